@@ -16,6 +16,9 @@ _VISIBLE = r"\P{IsWhite_Space}"
 _UPPER = r"\p{IsUppercase}"
 _LOWER = r"\p{IsLowercase}"
 _CASED = rf"{_UPPER}{_LOWER}\p{{IsTitlecase}}"
+# What Unicode's casing rules look past within a word: marks, modifiers, apostrophes, dots and colons.
+_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'‘’.:·]"
+_WORD_GOES_ON = f"{_CASE_IGNORABLE}*+[{_CASED}]"
 
 
 def strip(text: Column) -> Column:
@@ -99,12 +102,14 @@ def swap_case(text: Column) -> Column:
     swapped = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(same_case), 0), swap), "")
     # Sigma has its own form at the end of a word, which a run cut out of that word cannot know.
     plain_sigmas = F.replace(swapped, F.lit("ς"), F.lit("σ"))
-    return F.regexp_replace(plain_sigmas, rf"σ(?<=[{_CASED}]\p{{M}}{{0,4}}σ)(?!\p{{M}}*+[{_CASED}])", "ς")
+    return F.regexp_replace(plain_sigmas, f"σ(?<=[{_CASED}]{_CASE_IGNORABLE}{{0,30}}σ)(?!{_WORD_GOES_ON})", "ς")
 
 
 def title_case(text: Column) -> Column:
     """Title-case every run of cased letters, so that "o'neil" becomes "O'Neil"."""
-    words = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
+    # A sigma that ends a run but not its word must not take the final form.
+    settled = F.regexp_replace(text, f"Σ(?<=[{_CASED}]Σ)(?={_WORD_GOES_ON})", "σ")
+    words = F.regexp_extract_all(settled, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
     return F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
 
 

@@ -4,7 +4,12 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import DataFrame
 
 from tablemill.ml.network import DenseNetworkClassifier
@@ -12,7 +17,7 @@ from tablemill.ml.network import DenseNetworkClassifier
 
 def logistic_regression(**params: Any) -> LogisticRegression:
     """Spark's logistic regression, by default unpenalised, run until it has reached the optimum."""
-    return LogisticRegression(**{"maxIter": 500, "tol": 1e-10, **params})
+    return LogisticRegression(**{"maxIter": 500, "tol": 1e-8, **params})
 
 
 class PenalisedLogisticRegression(Estimator):
@@ -27,14 +32,24 @@ class PenalisedLogisticRegression(Estimator):
         return logistic_regression(regParam=self.penalty / dataset.count(), standardization=False).fit(dataset)
 
 
-def random_forest(trees: int = 100, max_depth: int = 8, seed: int = 42) -> RandomForestClassifier:
+class RandomForest(Estimator):
     """A forest of bootstrapped trees that try the square root of the features at each split."""
-    return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="sqrt")
+
+    def __init__(self, trees: int = 100, max_depth: int = 8, seed: int = 42):
+        super().__init__()
+        self.forest = RandomForestClassifier(
+            numTrees=trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="sqrt"
+        )
+
+    def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        # Every row is worked on once per tree, so even a small table is worth all cores.
+        cores = dataset.sparkSession.sparkContext.defaultParallelism
+        return self.forest.fit(dataset if dataset.rdd.getNumPartitions() >= cores else dataset.repartition(cores))
 
 
 ALGORITHMS: dict[str, Callable[..., Estimator]] = {
     "LogisticRegression": PenalisedLogisticRegression,
-    "RandomForest": random_forest,
+    "RandomForest": RandomForest,
     "NeuralNetwork": DenseNetworkClassifier,
 }
 

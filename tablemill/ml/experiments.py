@@ -69,7 +69,9 @@ def run_experiment(
     preparation = PreprocessorByType(feature_columns, date_columns).fit(samples if learn_from_test else train)
     fitted = classifier.fit(checkpointed(preparation.transform(train).select("features", "label")))
     model = PipelineModel([*preparation.stages, fitted])
-    scored = checkpointed(score(model, samples).select(id_column, "label", split_name(is_test), "probability", "prediction"))
+    scored = checkpointed(
+        score(model, samples).select(id_column, "label", split_name(is_test), "probability", "prediction")
+    )
 
     run.evaluate(scored.where(F.col("split") == "test"), F.col("label"), F.col("prediction"))
     if isinstance(fitted, DenseNetworkModel):

@@ -96,8 +96,12 @@ class DenseNetworkModel(FittedStage):
             return pa.array(_forward(layers, _matrix(features))[-1].ravel().astype(np.float32))
 
         chance = F.col("_chance").cast("double")
-        outputs = {"probability": array_to_vector(F.array(1 - chance, chance)), "prediction": (chance > 0.5).cast("double")}
-        return dataset.withColumn("_chance", chance_of_one(vector_to_array("features"))).withColumns(outputs).drop("_chance")
+        return (
+            dataset.withColumn("_chance", chance_of_one(vector_to_array("features")))
+            .withColumn("probability", array_to_vector(F.array(1 - chance, chance)))
+            .withColumn("prediction", (chance > 0.5).cast("double"))
+            .drop("_chance")
+        )
 
 
 def _validate(model: DenseNetworkModel, rows: DataFrame) -> dict[str, float | None]:

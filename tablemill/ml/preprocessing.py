@@ -112,7 +112,8 @@ class PreprocessorByType(Estimator):
         texts, _ = _texts_and_others(dataset, self.names)
         declared = named_like_dates(texts) if self.date_columns is None else self.date_columns
         date_types = (DateType, TimestampType, TimestampNTZType)
-        return [name for name in self.names if name in declared or isinstance(dataset.schema[name].dataType, date_types)]
+        typed = [field.name for field in dataset.schema if isinstance(field.dataType, date_types)]
+        return [name for name in self.names if name in declared or name in typed]
 
 
 class UnitScaler(Estimator):

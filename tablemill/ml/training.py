@@ -180,7 +180,8 @@ def train_multiclass(
     run.save_model("model", model)
     run.finish()
     p_actual = F.get(vector_to_array("probability"), class_index).alias("p_actual")
-    return TrackedModel(model, run, model.transform(cleaned).select(*map(column, loaded.columns), p_actual, "prediction"))
+    scored = model.transform(cleaned).select(*map(column, loaded.columns), p_actual, "prediction")
+    return TrackedModel(model, run, scored)
 
 
 def _classes_of(samples: DataFrame, label_column: str) -> list:

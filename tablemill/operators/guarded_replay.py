@@ -202,6 +202,8 @@ def _chain_trials(
 def _open_slices(openings: DataFrame, sliced: DataFrame, history: SlicedWindow) -> DataFrame:
     """An exact opening entry for every slice of the split accounts. There are at most two slices per cut."""
     terms = openings.toArrow()
+    if not terms.num_rows:
+        return openings.limit(0)
     accounts = terms["account_id"].to_pylist()
     overdrafts = dict(zip(accounts, cents(terms["overdraft"].combine_chunks())))
     balances = dict(zip(accounts, cents(terms["opening"].combine_chunks())))

@@ -28,23 +28,25 @@ def initial_state(users: DataFrame) -> DataFrame:
     return users.withColumns(since_ever).select(*_STATE_COLUMNS)
 
 
+def _is_change() -> Column:
+    return F.col("kind").isin("add", "update", "delete") & F.col("username").isNotNull()
+
+
 def effective_changes(requests: DataFrame) -> DataFrame:
     """The requests that can change the table, in the shape of a user state."""
-    is_change = F.col("kind").isin("add", "update", "delete") & F.col("username").isNotNull()
-    return requests.where(is_change).withColumnRenamed("request_id", "row_id").select(*_STATE_COLUMNS)
+    return requests.where(_is_change()).withColumnRenamed("request_id", "row_id").select(*_STATE_COLUMNS)
 
 
 def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The user state after ``changes``. Only the rows of the usernames they name are regrouped."""
-    named = changes.select("username").distinct()
-    entries = checkpointed(join_skewed(state, named, "username", "semi").unionByName(changes))
+    """The user state after ``changes``."""
+    entries = state.unionByName(changes)
     kind, moment = F.col("kind"), F.struct("made_at", "row_id")
 
     def last_of(wanted: str) -> Column:
         return F.max(F.when(kind == wanted, F.struct(moment.alias("moment"), "email", "kind"))).alias(wanted)
 
-    update, delete = F.col("update"), F.col("delete")
     latest = checkpointed(entries.where(kind != "add").groupBy("username").agg(last_of("update"), last_of("delete")))
+    update, delete = F.col("update"), F.col("delete")
     live = (
         join_skewed(entries.where(kind == "add"), latest, "username", "left")
         .where(delete.isNull() | (delete["moment"] < moment))
@@ -53,8 +55,7 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
         .distinct()
     )
     markers = latest.select("username", F.inline(F.array_compact(F.array(update, delete))))
-    untouched = join_skewed(state, named, "username", "anti")
-    return live.unionByName(markers.select("kind", "username", "email", "moment.*")).unionByName(untouched)
+    return live.unionByName(markers.select("kind", "username", "email", "moment.*"))
 
 
 def live_users(state: DataFrame) -> DataFrame:
@@ -70,10 +71,9 @@ def answer_lookups(users: DataFrame, requests: DataFrame) -> DataFrame:
     from the last update, or from the add that found the username absent if that came later.
     """
     kind = F.col("kind")
-    log = requests.where(kind.isin("add", "get", "update", "delete")).select(*REQUEST_ORDER, "kind", "username", "email")
+    log = requests.where(_is_change() | (kind == "get")).select(*REQUEST_ORDER, "kind", "username", "email")
     oldest = first_per_key(users, "username", ["user_id"], ["email"]).withColumn("kind", F.lit("add"))
-    relevant = log.where(F.col("username").isNotNull() | (kind == "get")).distinct()
-    events = checkpointed(relevant.unionByName(oldest, allowMissingColumns=True))
+    events = checkpointed(log.distinct().unionByName(oldest, allowMissingColumns=True))
 
     history = SlicedWindow.fit(events, ["username"], REQUEST_ORDER)
     with_presence = history.running(events, previous={"exists": F.when(kind.isin("add", "delete"), kind == "add")})

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tablemill.operators.guarded_replay import AMOUNT, BALANCE, cents, closing_balances, replay
 from tablemill.operators.joins import join_skewed
 from tablemill.operators.sliced_window import SLICE, SlicedWindow
-from tablemill.scratch import checkpointed, written
+from tablemill.scratch import written
 from tablemill.sources.tables import table_from_rows
 
 TRANSACTION_ORDER = ("made_at", "txn_id")
@@ -66,18 +66,21 @@ def settle(accounts: DataFrame, transactions: DataFrame, one_task_legs: int = _O
     """
     openings = accounts.select("account_id", "opening")
     legs = written(post_legs(accounts, transactions))
-    decided = _replay_without(openings, legs, _refused_transfers(openings, legs, one_task_legs))
+    decided = _replay_without(openings, legs, _history(legs), _refused_transfers(openings, legs, one_task_legs))
     refused, is_transfer = ~F.col("accepted"), F.col("to_account").isNotNull()
     return closing_balances(
         openings, decided, refused_withdrawals=refused & ~is_transfer, refused_transfers=refused & is_transfer
     )
 
 
-def _replay_without(openings: DataFrame, legs: DataFrame, refused: DataFrame) -> DataFrame:
+def _history(legs: DataFrame) -> SlicedWindow:
+    return SlicedWindow.fit(legs, ["account_id"], LEG_ORDER)
+
+
+def _replay_without(openings: DataFrame, legs: DataFrame, history: SlicedWindow, refused: DataFrame) -> DataFrame:
     """Replay accounts as if the ``refused`` transfers never arrive. Their debits are decided afresh."""
-    marked = join_skewed(legs, refused.withColumn("was_refused", F.lit(True)), "txn_id", "left")
-    arriving = checkpointed(marked.where(F.col("was_refused").isNull() | (F.col("delta") < 0)))
-    history = SlicedWindow.fit(arriving, ["account_id"], LEG_ORDER)
+    marked = legs.join(refused.withColumn("was_refused", F.lit(True)), "txn_id", "left")
+    arriving = marked.where(F.col("was_refused").isNull() | (F.col("delta") < 0))
     accounts = openings.withColumn("overdraft", F.lit(0))
     return replay(accounts, arriving, history, keep=["txn_id", "to_account", "was_refused"])
 
@@ -89,11 +92,11 @@ def _refused_transfers(openings: DataFrame, legs: DataFrame, one_task_legs: int)
     # What happens to an account after its last outgoing transfer cannot change any verdict.
     deciding = written(join_skewed(legs, last_sent, "account_id").where("made_at <= last_sent").drop("last_sent"))
 
-    refused = table_from_rows(legs.sparkSession, [], "txn_id bigint")
+    history, refused = _history(deciding), table_from_rows(legs.sparkSession, [], "txn_id bigint")
     swept_accounts, swept_legs = openings, deciding
     all_corrections, previous_count, slow_sweeps = [], math.inf, 0
     while slow_sweeps < _SLOW_SWEEPS_ALLOWED:
-        decided = _replay_without(swept_accounts, swept_legs, refused)
+        decided = _replay_without(swept_accounts, swept_legs, history, refused)
         changed = F.col("accepted") == F.col("was_refused").isNotNull()
         corrections = written(decided.where(is_sending & changed).select("txn_id", "to_account"))
         count = corrections.count()
@@ -106,7 +109,7 @@ def _refused_transfers(openings: DataFrame, legs: DataFrame, one_task_legs: int)
         turns = reduce(DataFrame.unionByName, all_corrections).groupBy("txn_id").count()
         refused = turns.where(F.col("count") % 2 == 1).select("txn_id")
         receivers = corrections.select(F.col("to_account").alias("account_id")).distinct()
-        swept_accounts = join_skewed(openings, receivers, "account_id", "semi")
+        swept_accounts = openings.join(receivers, "account_id", "semi")
         swept_legs = join_skewed(deciding, receivers, "account_id", "semi")
     return _refused_by_period(openings, deciding, one_task_legs)
 
@@ -124,7 +127,7 @@ def _refused_by_period(openings: DataFrame, legs: DataFrame, one_task_legs: int)
         else:
             found.append(written(_refused_transfers(openings, period, one_task_legs)))
         if number < periods.cut_count:
-            closings = closing_balances(openings, _replay_without(openings, period, found[-1]))
+            closings = closing_balances(openings, _replay_without(openings, period, _history(period), found[-1]))
             openings = written(closings.withColumnRenamed("balance", "opening"))
     return reduce(DataFrame.unionByName, found)
 

@@ -1,7 +1,7 @@
 """Ordered work per key that stays parallel when one key holds a large share of the rows.
 
-Spark's ``Window.partitionBy(key)`` sends all rows of a key to one task. Here a sample picks cut points in
-the order of (key, position), and the few keys that a cut falls into are split into consecutive slices. The
+Spark's ``Window.partitionBy(key)`` sends all rows of a key to one task. Here a sample finds the keys that are
+too large for that, and picks cut points that split each of them into consecutive slices. The
 window runs per key and slice, and what earlier slices contribute is carried in from a table of at most two
 rows per cut. The cuts decide only how evenly the work is spread, never the result.
 """
@@ -54,12 +54,20 @@ class SlicedWindow:
         step = min(_SAMPLES_PER_SLICE, total // slices)
         positions = rows.select(F.struct(*keys, *order).alias("position"))
         cuts_type = ArrayType(positions.schema.toNullable()["position"].dataType)
-        picked = F.filter(F.sort_array(F.collect_set("position")), lambda _, i: (i > 0) & (i % step == 0))
-        parsed = F.from_json("cuts", cuts_type, _FULL_PRECISION)
+
+        def key_hash(position: Column) -> Column:
+            return _key_hash([position[key] for key in keys])
+
+        def is_cut(position: Column, index: Column) -> Column:
+            # A key is cut only where at least half a slice of it has gone before.
+            earlier = F.get("sample", index - math.ceil(step / 2))
+            return (index > 0) & (index % step == 0) & (key_hash(position) == key_hash(earlier))
+
         text, hashes = (
             positions.sample(step * slices / total, seed=0)
-            .agg(F.to_json(picked, _FULL_PRECISION).alias("cuts"))
-            .select("cuts", F.transform(parsed, lambda cut: _key_hash([cut[key] for key in keys])))
+            .agg(F.sort_array(F.collect_set("position")).alias("sample"))
+            .select(F.to_json(F.filter("sample", is_cut), _FULL_PRECISION).alias("cuts"))
+            .select("cuts", F.transform(F.from_json("cuts", cuts_type, _FULL_PRECISION), key_hash))
             .first()
         )
         return cls(keys, order, F.from_json(F.lit(text), cuts_type, _FULL_PRECISION), hashes)
@@ -129,14 +137,11 @@ class SlicedWindow:
     ) -> DataFrame:
         """For each slice of a split key, the running values at the end of the slices before it."""
         position = F.struct(*self.order)
-        totals = (
-            sliced.where(self.is_split)
-            .groupBy(*self.keys, SLICE)
-            .agg(
-                *(F.sum(value).alias(name) for name, value in sums.items()),
-                *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()),
-            )
-        )
+        per_slice = {name: F.sum(value) for name, value in sums.items()} | {
+            name: F.max_by(value, F.when(value.isNotNull(), position)) for name, value in previous.items()
+        }
+        slices = sliced.where(self.is_split).groupBy(*self.keys, SLICE)
+        totals = slices.agg(*(total.alias(name) for name, total in per_slice.items()))
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = totals.withColumns(
             {name: F.sum(name).over(earlier) for name in sums}

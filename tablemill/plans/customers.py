@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.text import tidy_name
@@ -33,11 +33,12 @@ SQL_BOUND_PARAMETERS_SQL = "SELECT * FROM shop_customers WHERE age > 23 AND cont
 def sort_customers_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row's place by rising and by falling age. Unknown ages come last in both."""
     ages = load_table(spark, data_dir, "shop_customers").select("customer_id", "age")
-    rising, falling = (
-        number_rows(ages, [by_age, "customer_id"]).select(F.lit(direction).alias("direction"), "position", *ages.columns)
-        for direction, by_age in (("asc", F.asc_nulls_last("age")), ("desc", F.desc_nulls_last("age")))
-    )
-    return rising.unionByName(falling)
+
+    def places(direction: str, by_age: Column) -> DataFrame:
+        numbered = number_rows(ages, [by_age, "customer_id"])
+        return numbered.select(F.lit(direction).alias("direction"), "position", *ages.columns)
+
+    return places("asc", F.asc_nulls_last("age")).unionByName(places("desc", F.desc_nulls_last("age")))
 
 
 SORT_CUSTOMERS_BY_AGE_SQL = " UNION ALL ".join(

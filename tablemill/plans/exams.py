@@ -56,10 +56,9 @@ HEART_FEATURE_TABLE_SQL = f"""
 
 def cast_exam_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exam columns converted between text, integer, float and boolean, with null where that is impossible."""
-    sources = {"age_text": "age", "chol_float": "chol", "fbs_int": "fbs", "oldpeak_int": "oldpeak", "slope_int": "slope"}
-    exams = load_table(spark, data_dir, "heart_exams").select("exam_id", *sources.values()).toDF("exam_id", *sources)
-    types = {"age_text": "string", "chol_float": "double", "fbs_int": "int", "oldpeak_int": "int", "slope_int": "int"}
-    return cast_columns(exams, types)
+    exams = load_table(spark, data_dir, "heart_exams").select("exam_id", "age", "chol", "fbs", "oldpeak", "slope")
+    converted = cast_columns(exams, {"age": "string", "chol": "double", "fbs": "int", "oldpeak": "int", "slope": "int"})
+    return converted.toDF("exam_id", "age_text", "chol_float", "fbs_int", "oldpeak_int", "slope_int")
 
 
 CAST_EXAM_COLUMNS_SQL = r"""

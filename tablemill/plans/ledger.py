@@ -43,7 +43,8 @@ def running_balances(accounts: DataFrame, entries: DataFrame, delta: Column, his
         sums={"balance": F.coalesce("opening", delta)},
         previous={"overdraft": F.col("granted")},
     )
-    return running.where(F.col("overdraft").isNotNull()).select(*entries.columns, F.col("balance").cast(BALANCE), "overdraft")
+    known = running.where(F.col("overdraft").isNotNull())
+    return known.select(*entries.columns, F.col("balance").cast(BALANCE), "overdraft")
 
 
 def decide_withdrawals(accounts: DataFrame, transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -173,7 +174,7 @@ def ledger_monthly_statement(
     spark: SparkSession, data_dir: str, table_path: str | None = None, before: date | None = None
 ) -> DataFrame:
     """Close the guarded ledger month by month into a stored table of statements."""
-    statements = StoredTable.starting_empty(spark, table_path or scratch_path(spark, "statements"), STATEMENT_SCHEMA)
+    statements = StoredTable.open_or_create(spark, table_path or scratch_path(spark, "statements"), STATEMENT_SCHEMA)
     return close_months(*_bank(spark, data_dir), statements, before)
 
 
@@ -250,7 +251,8 @@ def duration_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     end = F.when(elapsed >= 0, start + elapsed)
     return (
         load_table(spark, data_dir, "bank_transactions")
-        .select("txn_id", dates.seconds_of_day(made).alias("start"), dates.seconds_between(made, received).alias("elapsed"))
+        .select("txn_id", dates.seconds_of_day(made), dates.seconds_between(made, received))
+        .toDF("txn_id", "start", "elapsed")
         .distinct()
         .select(
             "txn_id",

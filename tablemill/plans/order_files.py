@@ -60,7 +60,8 @@ def csv_infer_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in ORDER_TYPES
     ]
-    return fields.groupBy("file_name").agg(F.array(profiles).alias("profiles")).select("file_name", F.inline("profiles"))
+    per_file = fields.groupBy("file_name").agg(F.array(profiles).alias("profiles"))
+    return per_file.select("file_name", F.inline("profiles"))
 
 
 CSV_INFER_MISSING_TOKENS_SQL = rf"""
@@ -102,7 +103,7 @@ def load_whole_files(lines: DataFrame, table: StoredTable) -> DataFrame:
 
 def checked_batch_load(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Load every order file into a stored table as an all-or-nothing batch."""
-    table = StoredTable.starting_empty(spark, table_path or scratch_path(spark, "orders"), LOADED_SCHEMA)
+    table = StoredTable.open_or_create(spark, table_path or scratch_path(spark, "orders"), LOADED_SCHEMA)
     return load_whole_files(load_table(spark, data_dir, "order_file_lines"), table)
 
 

@@ -150,9 +150,11 @@ PREPROCESS_BY_TYPE_SQL = f"""
         FROM samples),
     filled AS (SELECT *, coalesce(v, median(v) FILTER (learned) OVER (PARTITION BY i)) AS f FROM cells),
     scales AS (
-        SELECT i, avg(f) AS centre, if(min(f) = max(f), 1, stddev_pop(f)) AS spread FROM filled WHERE learned GROUP BY i),
+        SELECT i, avg(f) AS centre, if(min(f) = max(f), 1, stddev_pop(f)) AS spread
+        FROM filled WHERE learned GROUP BY i),
     scores AS (
-        SELECT sample_id, list((f - centre) / spread ORDER BY i) AS z FROM filled LEFT JOIN scales USING (i) GROUP BY 1),
+        SELECT sample_id, list((f - centre) / spread ORDER BY i) AS z
+        FROM filled LEFT JOIN scales USING (i) GROUP BY 1),
     known AS (
         SELECT col2 AS category, row_number() OVER (ORDER BY col2) - 1 AS place
         FROM earlier WHERE col2 IS NOT NULL GROUP BY col2)

@@ -60,7 +60,8 @@ UNION_USERNAMES_SQL = """
 def insert_returning_ids(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store every requested user under the next serial id, in request order, and return the ids."""
     table = _stored_users(spark, data_dir, table_path)
-    added = changes.with_serial_ids(table.read(), _requests(spark, data_dir, "add").distinct(), "user_id", REQUEST_ORDER)
+    requests = _requests(spark, data_dir, "add").distinct()
+    added = changes.with_serial_ids(table.read(), requests, "user_id", REQUEST_ORDER)
     table.append(added.select("user_id", "username", "email"))
     return added.select("request_id", "user_id", "username", "email")
 

@@ -4,13 +4,14 @@ Quoting follows RFC 4180. An empty field is null and a quoted empty field is emp
 be given up as a null marker. Spark's defaults would trim values and merge those two cases.
 """
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablemill.functions.conversion import MISSING_TOKENS, narrowest_type, null_if_missing
 from tablemill.functions.columns import column
+from tablemill.sources.filesystem import Folder
 from tablemill.sources.tables import Schema
 
 # Spark compares every field with its null marker, and hands an unquoted empty field over as that marker.
@@ -19,6 +20,7 @@ _NULL_MARKER = "\uffff\ufdd0\ufffe"
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
+_EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 ROWS_PER_FILE = 2_000_000
 
@@ -49,10 +51,17 @@ def read_csv_with_missing_tokens(
 
 
 def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write ``rows`` in place of any earlier output in ``path``, and return them as saved.
+    """Write ``rows`` in place of any earlier export in ``path``, and return them as saved.
 
-    Files are kept short so that they can be read in parallel even when values hold line breaks.
+    A path that holds anything but an earlier export, or that the rows are read from, is refused. Files are kept
+    short so that they can be read in parallel even when values hold line breaks.
     """
+    target = Folder(rows.sparkSession, path)
+    replacing = target.exists()
+    if replacing and not all(map(_EXPORT_FILE.fullmatch, target.names())):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    if replacing and target.holds_any(rows.inputFiles()):
+        raise ValueError(f"Cannot replace {path} with rows that are read from it")
     writer = rows.write.options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
@@ -61,5 +70,5 @@ def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE)
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=rows_per_file,
     )
-    writer.csv(path, mode="overwrite")
+    writer.csv(path, mode="overwrite" if replacing else "error")
     return read_csv(rows.sparkSession, path, rows.schema)

@@ -1,18 +1,33 @@
-"""Small bookkeeping files on any file system that Spark can reach."""
+"""Folders and small bookkeeping files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files that are written once and never changed."""
+    """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether anything is at the folder's path."""
+        return self._files.exists(self._root)
+
+    def names(self) -> Iterator[str]:
+        """The names of its entries."""
+        return (status.getPath().getName() for status in self._files.listStatus(self._root))
+
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether any of the files, named as by ``DataFrame.inputFiles``, lies in or below the folder."""
+        inside = self._files.makeQualified(self._root).toUri().getPath() + "/"
+        return any(unquote(urlsplit(uri).path).startswith(inside) for uri in uris)
+
     def has(self, name: str) -> bool:
         """Whether the file exists."""
         return self._files.exists(self._hadoop_path(self._root, name))

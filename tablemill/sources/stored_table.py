@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablemill.sources.filesystem import Folder
-from tablemill.sources.tables import Schema, table_from_rows
+from tablemill.sources.tables import Schema, as_struct, table_from_rows
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,12 @@ class StoredTable:
         self._versions = Folder(spark, f"{path}/versions")
 
     @classmethod
-    def starting_empty(cls, spark: SparkSession, path: str, schema: Schema) -> "StoredTable":
-        """Open the table in ``path``, which has no rows if nothing was stored there yet."""
-        return cls(spark, path, table_from_rows(spark, [], schema))
+    def open_or_create(cls, spark: SparkSession, path: str, schema: Schema) -> "StoredTable":
+        """Open the table in ``path``, creating it without rows if there is none."""
+        table = cls(spark, path)
+        if not (latest := table._latest()).number:
+            table._publish(latest, [], as_struct(schema).toNullable(), None)
+        return table
 
     def read(self) -> DataFrame:
         """The rows as of the last completed change."""
@@ -74,9 +77,7 @@ class StoredTable:
         base, current = self._latest(), self.read()
         if sorted(rows.columns) != sorted(current.columns):
             raise ValueError(f"The table has the columns {current.columns}, the rows have {rows.columns}")
-        folders = list(base.folders)
-        if not base.number and not current.isEmpty():
-            folders.append(self._write(current))
+        folders = base.folders if base.number else [self._write(current)]
         schema = current.schema.toNullable()
         added = self._write(rows.to(schema))
         self._publish(base, [*folders, added], schema, batch_id)
@@ -95,6 +96,8 @@ class StoredTable:
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return table_from_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _publish(self, base: _Version, folders: list[str], schema: StructType, batch_id: int | None) -> None:

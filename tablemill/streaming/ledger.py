@@ -29,7 +29,7 @@ def follow_balances(
     batch to one task.
     """
     spark = accounts.sparkSession
-    table = StoredTable.starting_empty(spark, table_path, BALANCE_SCHEMA)
+    table = StoredTable.open_or_create(spark, table_path, BALANCE_SCHEMA)
     movements = (
         own_movements(arriving_files(spark, pace).schema(TRANSACTION_SCHEMA).parquet(inbox), ARRIVAL_ORDER)
         .withColumn("arrival", F.col("received_at").cast("timestamp"))

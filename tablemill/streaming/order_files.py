@@ -27,8 +27,8 @@ def ingest_order_files(
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_orders(number_lines(batch))
         if not quarantine.has_batch(batch_id):
-            broken = parsed.where(~F.col("is_good")).select("file_name", "line_no", F.col("line_text").alias("raw_line"))
-            quarantine.append(broken, batch_id)
+            broken = parsed.where(~F.col("is_good")).withColumnRenamed("line_text", "raw_line")
+            quarantine.append(broken.select("file_name", "line_no", "raw_line"), batch_id)
         orders.append(parsed.where("is_good").select("file_name", *ORDER_TYPES), batch_id)
 
     return store_batches(located_lines(arriving_files(spark, pace).text(inbox)), orders, store, pace)
@@ -59,12 +59,12 @@ def follow_product_totals(spark: SparkSession, inbox: str, table_path: str, pace
             F.avg("quantity").alias("avg_quantity"),
         )
     )
-    table = StoredTable.starting_empty(spark, table_path, totals.schema)
+    table = StoredTable.open_or_create(spark, table_path, totals.schema)
     return store_batches(totals, table, table.replace, pace, output_mode="complete")
 
 
 def _ingest_tables(spark: SparkSession, table_path: str, quarantine_path: str) -> tuple[StoredTable, StoredTable]:
     return (
-        StoredTable.starting_empty(spark, table_path, LOADED_SCHEMA),
-        StoredTable.starting_empty(spark, quarantine_path, QUARANTINE_SCHEMA),
+        StoredTable.open_or_create(spark, table_path, LOADED_SCHEMA),
+        StoredTable.open_or_create(spark, quarantine_path, QUARANTINE_SCHEMA),
     )

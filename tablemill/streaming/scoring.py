@@ -33,8 +33,8 @@ def follow_predictions(
     def count(rows: DataFrame) -> DataFrame:
         return confusion_counts(rows, F.col(label_column), F.col("prediction"))
 
-    predictions = StoredTable.starting_empty(spark, predictions_path, scored.schema)
-    counts = StoredTable.starting_empty(spark, counts_path, count(scored).schema)
+    predictions = StoredTable.open_or_create(spark, predictions_path, scored.schema)
+    counts = StoredTable.open_or_create(spark, counts_path, count(scored).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         complete = batch.where(F.col("prediction").isNotNull())

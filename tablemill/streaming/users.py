@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablemill.operators.joins import join_skewed
 from tablemill.operators.request_log import effective_changes, initial_state, live_users, merge_changes
+from tablemill.scratch import checkpointed
 from tablemill.sources.stored_table import StoredTable
 from tablemill.streaming.batches import Pace, arriving_files, store_batches
 
@@ -19,7 +21,10 @@ def follow_user_requests(users: DataFrame, inbox: str, table_path: str, pace: Pa
     requests = arriving_files(users.sparkSession, pace).schema(REQUEST_SCHEMA).parquet(inbox)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.replace(merge_changes(table.read(), batch), batch_id)
+        # Only the usernames that the batch names are regrouped; all other rows are copied through.
+        state, named = table.read(), checkpointed(batch.select("username").distinct())
+        touched, untouched = (join_skewed(state, named, "username", how) for how in ("semi", "anti"))
+        table.replace(merge_changes(touched, batch).unionByName(untouched), batch_id)
 
     return store_batches(effective_changes(requests), table, store, pace)
 
