@@ -94,8 +94,8 @@ def swap_case(text: Column) -> Column:
     """Turn upper-case letters to lower case and lower-case letters to upper case."""
 
     def swap(run: Column) -> Column:
-        is_upper, is_lower = run.rlike(f"^{_UPPER}"), run.rlike(f"^{_LOWER}")
-        return F.when(is_lower, F.upper(run)).when(is_upper, F.lower(run)).otherwise(run)
+        lower, upper = F.lower(run), F.upper(run)
+        return F.when(run == lower, upper).when(run == upper, lower).otherwise(run)
 
     title = r"\p{IsTitlecase}"
     same_case = f"{_LOWER}[^{_UPPER}{title}]*+|{_UPPER}[^{_LOWER}{title}]*+|[^{_UPPER}{_LOWER}]++"

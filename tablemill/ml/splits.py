@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOWEST_LOT, _LOT_BITS = -(2**63), 64
-_BUCKET_BITS = 8
+_BUCKET_BITS = 12
 _FEW_LOTS = 100_000
 
 

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.operators.guarded_replay import AMOUNT, BALANCE, cents, closing_balances, replay
@@ -30,8 +30,8 @@ TRANSACTION_ORDER = ("made_at", "txn_id")
 LEG_ORDER = (*TRANSACTION_ORDER, "delta")
 
 _SLOW_SWEEPS_ALLOWED = 3
-_PERIODS = 8
-_ONE_TASK_LEGS = 2_000_000
+_MAX_PERIODS = 8
+_ONE_TASK_LEGS = 500_000
 
 
 def own_movements(transactions: DataFrame, order: Sequence[str] = TRANSACTION_ORDER) -> DataFrame:
@@ -65,14 +65,21 @@ def settle(accounts: DataFrame, transactions: DataFrame, one_task_legs: int = _O
     A withdrawal or transfer passes only if the sender's balance covers it; overdrafts play no part.
     """
     openings = accounts.select("account_id", "opening")
-    legs = written(post_legs(accounts, transactions))
-    decided = _replay_without(openings, legs, _history(legs), _refused_transfers(openings, legs, one_task_legs))
+    decided = _decide_in_sweeps(openings, written(post_legs(accounts, transactions)), one_task_legs)
     refused, is_transfer = ~F.col("accepted"), F.col("to_account").isNotNull()
     return closing_balances(
         openings, decided, refused_withdrawals=refused & ~is_transfer, refused_transfers=refused & is_transfer
     )
 
 
+def _decide_in_sweeps(openings: DataFrame, legs: DataFrame, one_task_legs: int) -> DataFrame:
+    return _replay_without(openings, legs, _history(legs), _refused_transfers(openings, legs, one_task_legs))
+
+
+def _is_sending() -> Column:
+    return F.col("to_account").isNotNull() & (F.col("delta") < 0)
+
+
 def _history(legs: DataFrame) -> SlicedWindow:
     return SlicedWindow.fit(legs, ["account_id"], LEG_ORDER)
 
@@ -87,8 +94,7 @@ def _replay_without(openings: DataFrame, legs: DataFrame, history: SlicedWindow,
 
 def _refused_transfers(openings: DataFrame, legs: DataFrame, one_task_legs: int) -> DataFrame:
     """The ``txn_id`` of every transfer that its sender cannot cover."""
-    is_sending = F.col("to_account").isNotNull() & (F.col("delta") < 0)
-    last_sent = legs.where(is_sending).groupBy("account_id").agg(F.max("made_at").alias("last_sent"))
+    last_sent = legs.where(_is_sending()).groupBy("account_id").agg(F.max("made_at").alias("last_sent"))
     # What happens to an account after its last outgoing transfer cannot change any verdict.
     deciding = written(join_skewed(legs, last_sent, "account_id").where("made_at <= last_sent").drop("last_sent"))
 
@@ -98,7 +104,7 @@ def _refused_transfers(openings: DataFrame, legs: DataFrame, one_task_legs: int)
     while slow_sweeps < _SLOW_SWEEPS_ALLOWED:
         decided = _replay_without(swept_accounts, swept_legs, history, refused)
         changed = F.col("accepted") == F.col("was_refused").isNotNull()
-        corrections = written(decided.where(is_sending & changed).select("txn_id", "to_account"))
+        corrections = written(decided.where(_is_sending() & changed).select("txn_id", "to_account"))
         count = corrections.count()
         if not count:
             return refused
@@ -116,40 +122,40 @@ def _refused_transfers(openings: DataFrame, legs: DataFrame, one_task_legs: int)
 
 def _refused_by_period(openings: DataFrame, legs: DataFrame, one_task_legs: int) -> DataFrame:
     """Find the refused transfers of consecutive periods, carrying the balances from each to the next."""
-    if legs.count() <= one_task_legs:
-        return _refused_in_one_task(openings, legs)
-    periods = SlicedWindow.fit(legs, [], TRANSACTION_ORDER, slices=_PERIODS)
+    period_count = min(math.ceil(2 * legs.count() / one_task_legs), _MAX_PERIODS)
+    periods = SlicedWindow.fit(legs, [], TRANSACTION_ORDER, slices=period_count)
+    by_period = written(periods.with_slices(legs), partition_by=[SLICE])
     found = []
     for number in range(periods.cut_count + 1):
-        period = written(periods.with_slices(legs).where(F.col(SLICE) == number).drop(SLICE))
+        period = by_period.where(F.col(SLICE) == number).drop(SLICE)
         if period.count() <= one_task_legs:
-            found.append(_refused_in_one_task(openings, period))
+            decided = written(_decide_in_one_task(openings, period))
         else:
-            found.append(written(_refused_transfers(openings, period, one_task_legs)))
-        if number < periods.cut_count:
-            closings = closing_balances(openings, _replay_without(openings, period, _history(period), found[-1]))
-            openings = written(closings.withColumnRenamed("balance", "opening"))
+            decided = written(_decide_in_sweeps(openings, period, one_task_legs))
+        found.append(decided.where(_is_sending() & ~F.col("accepted")).select("txn_id"))
+        openings = written(closing_balances(openings, decided).withColumnRenamed("balance", "opening"))
     return reduce(DataFrame.unionByName, found)
 
 
-def _refused_in_one_task(openings: DataFrame, legs: DataFrame) -> DataFrame:
-    in_order = join_skewed(legs, openings, "account_id").repartition(1).sortWithinPartitions(*LEG_ORDER)
-    typed = in_order.withColumns({"opening": F.col("opening").cast(BALANCE), "delta": F.col("delta").cast(AMOUNT)})
-    refused_debits = typed.mapInArrow(_walk_period, typed.schema)
-    return written(refused_debits.where(F.col("to_account").isNotNull()).select("txn_id"))
+def _decide_in_one_task(openings: DataFrame, legs: DataFrame) -> DataFrame:
+    funded = join_skewed(legs, openings, "account_id").withColumns(
+        {"opening": F.col("opening").cast(BALANCE), "delta": F.col("delta").cast(AMOUNT)}
+    )
+    in_order = funded.repartition(1).sortWithinPartitions(*LEG_ORDER)
+    return in_order.mapInArrow(_walk_period, in_order.withColumn("accepted", F.lit(True)).schema)
 
 
 def _walk_period(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply the sorted legs of one short period across all its accounts, and keep the refused debits."""
+    """Apply the sorted legs of one short period across all its accounts, and add which are ``accepted``."""
     balances, refused_txn = {}, None
     for batch in batches:
         ids = batch["txn_id"].to_pylist(), batch["account_id"].to_pylist()
-        refusals = []
+        verdicts = []
         for txn, account, opening, delta in zip(*ids, cents(batch["opening"]), cents(batch["delta"])):
             after = balances.get(account, opening) + delta
-            refusals.append(delta < 0 and after < 0)
-            if refusals[-1]:
+            if delta < 0 and after < 0:
                 refused_txn = txn
-            elif txn != refused_txn:
+            if txn != refused_txn:
                 balances[account] = after
-        yield batch.filter(pa.array(refusals, pa.bool_()))
+            verdicts.append(txn != refused_txn)
+        yield batch.append_column("accepted", pa.array(verdicts, pa.bool_()))

@@ -17,6 +17,28 @@ log = logging.getLogger(__name__)
 NAME_LIMIT = 50
 
 
+def customers_over_age(spark: SparkSession, data_dir: str, age: int = 30) -> DataFrame:
+    """The id, name and age as text of the customers above an age."""
+    customers = load_table(spark, data_dir, "shop_customers").where(F.col("age") > age)
+    return customers.select("customer_id", F.col("customer_name").alias("name"), F.col("age").cast("string"))
+
+
+CUSTOMERS_OVER_AGE_SQL = """
+    SELECT customer_id, customer_name AS name, age::VARCHAR AS age FROM shop_customers WHERE age > 30
+"""
+
+
+def customer_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per age, null included: how many customer rows there are, and how many of them have a name."""
+    ages = load_table(spark, data_dir, "shop_customers").groupBy("age")
+    return ages.agg(F.count("*").alias("customer_rows"), F.count("customer_name").alias("named_rows"))
+
+
+CUSTOMER_AGE_COUNTS_SQL = """
+    SELECT age, count(*) AS customer_rows, count(customer_name) AS named_rows FROM shop_customers GROUP BY age
+"""
+
+
 def sql_bound_parameters(spark: SparkSession, data_dir: str, min_age: int = 23, fragment: str = "d'") -> DataFrame:
     """The customers above an age whose name holds a fragment, found by SQL with both values bound."""
     return run_query(

@@ -83,7 +83,7 @@ def insert_unique_keys(spark: SparkSession, data_dir: str, table_path: str | Non
     first_users = changes.first_per_key(_users(spark, data_dir), "username", ["user_id"], ["email"])
     path = table_path or scratch_path(spark, "unique-users")
     table = StoredTable(spark, path, first_users, check=partial(check_primary_key, key="username"))
-    requests = _requests(spark, data_dir, "add").distinct()
+    requests = checkpointed(_requests(spark, data_dir, "add").distinct())
     tried = checkpointed(changes.insert_outcomes(table.read(), requests, "username", REQUEST_ORDER))
     table.append(tried.where(F.col("outcome") == "inserted").select("username", "email"))
     return tried.select("request_id", "username", "outcome")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablemill.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,8 +42,9 @@ def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into Parquet files in the shared folder.
 
     Unlike a checkpoint, the files tell Spark the true size of the rows, so it can broadcast them if they
-    turn out to be small.
+    turn out to be small. They are removed when the application ends.
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path, partitionBy=list(partition_by))
+    Folder(rows.sparkSession, path).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -28,6 +28,10 @@ class Folder:
         inside = self._files.makeQualified(self._root).toUri().getPath() + "/"
         return any(unquote(urlsplit(uri).path).startswith(inside) for uri in uris)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the file exists."""
         return self._files.exists(self._hadoop_path(self._root, name))

@@ -27,10 +27,9 @@ def split_lines(
 
     A line is well formed if it is exactly that many fields. Other lines and missing tokens give nulls.
     """
-    # Exploding a one-element array keeps later filters from repeating the split once per field.
-    split = lines.withColumn("_fields", F.explode(F.array(_fields(F.col("line_text"), len(names)))))
     fields = F.col("_fields")
-    values = {name: null_if_missing(_unquoted(fields[i]), missing_tokens) for i, name in enumerate(names)}
+    values = {name: null_if_missing(_unquoted(F.get(fields, i)), missing_tokens) for i, name in enumerate(names)}
+    split = lines.withColumn("_fields", _fields(F.col("line_text"), len(names)))
     return split.withColumns({**values, "well_formed": fields.isNotNull()}).drop("_fields")
 
 
@@ -45,8 +44,10 @@ def parse_lines(
     typed = {field.name: parse_exactly(F.col(field.name), field.dataType) for field in struct}
     readable = (F.col(name).isNull() | value.isNotNull() for name, value in typed.items())
     is_good = reduce(and_, readable, F.col("well_formed"))
-    fields = split_lines(lines, struct.names, missing_tokens)
-    return fields.withColumns({**typed, "is_good": is_good}).drop("well_formed")
+    record = F.struct(*(value.alias(name) for name, value in typed.items()), is_good.alias("is_good"))
+    # Spark pushes no filter through a generator. Otherwise a later filter on the result would inline the whole
+    # parse once per mention, giving a method too long for the JVM to compile.
+    return split_lines(lines, struct.names, missing_tokens).select(*lines.columns, F.inline(F.array(record)))
 
 
 def _fields(line: Column, count: int) -> Column:

@@ -72,12 +72,16 @@ class StoredTable:
         """Whether a stream's batch was stored already. Spark repeats a batch that a stop interrupted."""
         return batch_id <= self._latest().last_batch
 
+    def folder_count(self) -> int:
+        """How many folders make up the table. Each append adds one, and a replacement leaves a single one."""
+        return len(self._latest().folders)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored. Earlier files are not rewritten."""
         base, current = self._latest(), self.read()
         if sorted(rows.columns) != sorted(current.columns):
             raise ValueError(f"The table has the columns {current.columns}, the rows have {rows.columns}")
-        folders = base.folders if base.number else [self._write(current)]
+        folders = base.folders if base.number or current.isEmpty() else [self._write(current)]
         schema = current.schema.toNullable()
         added = self._write(rows.to(schema))
         self._publish(base, [*folders, added], schema, batch_id)

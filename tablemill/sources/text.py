@@ -12,33 +12,23 @@ from tablemill.scratch import checkpointed, written
 
 
 def located_lines(files: DataFrame) -> DataFrame:
-    """Tag the rows of Spark's text source, batch or stream, with their file and their block within it.
-
-    A file that was delivered in parts, in a folder called ``file_name=<name>``, goes by that name.
-    """
-    path = F.col("_metadata.file_path")
-    folder = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
-    name = F.coalesce(_unescaped(folder), F.col("_metadata.file_name"))
-    return files.select(
-        _unescaped(name).alias("file_name"),
-        path.alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
+    """Tag the rows of Spark's text source, batch or stream, with their file and their block within it."""
+    return files.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
 
 
 def number_lines(located: DataFrame) -> DataFrame:
     """Turn the result of ``located_lines`` into ``file_name``, ``line_no`` and ``line_text``.
 
     Spark reads the blocks of a large file in parallel. Each block counts its own lines and is then shifted
-    by the lengths of the blocks before it, so no task needs a whole file.
+    by the lengths of the blocks before it, so no task needs a whole file. Files in a folder called
+    ``file_name=<name>``, as a partitioned write leaves them, go by that name.
     """
-    block = ["file_path", "block_start"]
+    block = ["file_path", "file_block_start"]
     lines = checkpointed(located.withColumn("serial", F.monotonically_increasing_id()))
     sizes = lines.groupBy(block).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start")) - 1
-    shifts = sizes.select(*block, (last_line_no - F.col("last_serial")).alias("shift"))
-    return join_skewed(lines, written(shifts), block).select(
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - 1
+    blocks = sizes.select(*block, _file_name(), (last_line_no - F.col("last_serial")).alias("shift"))
+    return join_skewed(lines, written(blocks), block).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -69,5 +59,9 @@ def line_range(lines: DataFrame, start: int, end: int, block_lines: int = 25) ->
     )
 
 
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _file_name() -> Column:
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    folder = F.nullif(F.regexp_extract("file_path", "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
+    return unescaped(F.coalesce(unescaped(folder), F.substring_index("file_path", "/", -1))).alias("file_name")

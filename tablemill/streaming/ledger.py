@@ -1,6 +1,6 @@
 """Guarded account balances that follow deposits and withdrawals as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,8 +8,9 @@ from tablemill.operators.guarded_replay import AMOUNT, BALANCE, closing_balances
 from tablemill.operators.settlement import own_movements
 from tablemill.operators.sliced_window import SlicedWindow
 from tablemill.scratch import checkpointed
-from tablemill.sources.stored_table import StoredTable
+from tablemill.sources.tables import table_from_rows
 from tablemill.streaming.batches import Pace, arriving_files, store_batches
+from tablemill.streaming.keyed_table import KeyedTable
 
 TRANSACTION_SCHEMA = f"txn_id bigint, account_id bigint, kind string, amount {AMOUNT}, received_at timestamp_ntz"
 BALANCE_SCHEMA = f"account_id bigint, balance {BALANCE}, accepted bigint, refused bigint"
@@ -29,7 +30,7 @@ def follow_balances(
     batch to one task.
     """
     spark = accounts.sparkSession
-    table = StoredTable.open_or_create(spark, table_path, BALANCE_SCHEMA)
+    table = _balances(spark, table_path)
     movements = (
         own_movements(arriving_files(spark, pace).schema(TRANSACTION_SCHEMA).parquet(inbox), ARRIVAL_ORDER)
         .withColumn("arrival", F.col("received_at").cast("timestamp"))
@@ -41,26 +42,32 @@ def follow_balances(
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(batch)
         if not arrived.isEmpty():
-            table.replace(apply_movements(accounts, table.read(), arrived), batch_id)
+            table.replace_keys(_balances_after(accounts, table, arrived), batch_id)
 
-    return store_batches(movements, table, store, pace)
+    return store_batches(movements, table.stored, store, pace)
 
 
-def apply_movements(accounts: DataFrame, balances: DataFrame, movements: DataFrame) -> DataFrame:
-    """The stored ``balances`` after one more batch. Only the accounts that it names are replayed."""
+def current_balances(spark: SparkSession, table_path: str) -> DataFrame:
+    """Each active account's balance and counts as of the last stored batch."""
+    return _balances(spark, table_path).read()
+
+
+def _balances(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(table_path, table_from_rows(spark, [], BALANCE_SCHEMA), "account_id")
+
+
+def _balances_after(accounts: DataFrame, balances: KeyedTable, movements: DataFrame) -> DataFrame:
+    """The new rows of the accounts that ``movements`` name. An account without a row starts at its opening."""
     named = movements.select("account_id").distinct()
-    before = balances.join(named, "account_id", "semi")
-    active = (
+    active = checkpointed(
         accounts.join(named, "account_id", "semi")
-        .join(before, "account_id", "left")
+        .join(balances.read(named), "account_id", "left")
         .select("account_id", F.coalesce("balance", "opening").alias("opening"), "overdraft", "accepted", "refused")
-        .transform(checkpointed)
     )
     decided = replay(active, movements, SlicedWindow.fit(movements, ["account_id"], ARRIVAL_ORDER))
     closings = closing_balances(active, decided, now_accepted=F.col("accepted"), now_refused=~F.col("accepted"))
-    after = closings.join(active, "account_id").select(
+    return active.join(closings, "account_id").select(
         "account_id",
         "balance",
         *((F.zeroifnull(count) + F.col(f"now_{count}")).alias(count) for count in ("accepted", "refused")),
     )
-    return balances.join(named, "account_id", "anti").unionByName(after)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemill.operators.joins import join_skewed
 from tablemill.operators.request_log import effective_changes, initial_state, live_users, merge_changes
 from tablemill.scratch import checkpointed
-from tablemill.sources.stored_table import StoredTable
 from tablemill.streaming.batches import Pace, arriving_files, store_batches
+from tablemill.streaming.keyed_table import KeyedTable
 
 REQUEST_SCHEMA = "request_id bigint, kind string, username string, email string, made_at timestamp_ntz"
 
@@ -16,17 +15,16 @@ def follow_user_requests(users: DataFrame, inbox: str, table_path: str, pace: Pa
     """Merge the Parquet files of requests in ``inbox`` into a table that starts as ``users``.
 
     Merging gives the same result in any order, so the stream needs no watermark and no request is too late.
+    Only the usernames that a batch names are regrouped and written.
     """
     table = _user_state(users, table_path)
     requests = arriving_files(users.sparkSession, pace).schema(REQUEST_SCHEMA).parquet(inbox)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Only the usernames that the batch names are regrouped; all other rows are copied through.
-        state, named = table.read(), checkpointed(batch.select("username").distinct())
-        touched, untouched = (join_skewed(state, named, "username", how) for how in ("semi", "anti"))
-        table.replace(merge_changes(touched, batch).unionByName(untouched), batch_id)
+        named = checkpointed(table.read(batch.select("username").distinct()))
+        table.replace_keys(merge_changes(named, batch), batch_id)
 
-    return store_batches(effective_changes(requests), table, store, pace)
+    return store_batches(effective_changes(requests), table.stored, store, pace)
 
 
 def current_users(users: DataFrame, table_path: str) -> DataFrame:
@@ -34,5 +32,5 @@ def current_users(users: DataFrame, table_path: str) -> DataFrame:
     return live_users(_user_state(users, table_path).read())
 
 
-def _user_state(users: DataFrame, table_path: str) -> StoredTable:
-    return StoredTable(users.sparkSession, table_path, initial_state(users))
+def _user_state(users: DataFrame, table_path: str) -> KeyedTable:
+    return KeyedTable(table_path, initial_state(users), "username")

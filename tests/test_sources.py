@@ -128,6 +128,16 @@ def test_a_failed_append_adds_nothing(spark, database):
     assert bag(database.read_table(spark, "keyed")) == bag([(50,), (0,), (1,)])
 
 
+def test_bulk_updates_and_deletes_reach_all_rows_of_a_key(spark, database):
+    def members(*rows):
+        return table_from_rows(spark, rows, "card int, note string")
+
+    database.append(members((1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (None, "f")), "members")
+    assert database.update(members((1, "new"), (2, None), (9, "absent"), (None, "x")), "members", "card") == 3
+    assert database.delete(members((3, "x"), (3, "y"), (None, "z")), "members", "card") == 1
+    assert bag(database.read_table(spark, "members")) == bag([(1, "new"), (1, "new"), (2, None), (4, "e"), (None, "f")])
+
+
 def test_a_partition_that_commits_twice_is_stored_once(spark, database, monkeypatch):
     write, repeats = Database._write, iter([True])
 

@@ -14,9 +14,10 @@ from tablemill.ml.scoring import score_with_saved_model
 from tablemill.plans.order_files import ORDER_TYPES, parse_orders
 from tablemill.plans.samples import save_numeric_model
 from tablemill.sources.stored_table import StoredTable
-from tablemill.sources.tables import load_table
+from tablemill.sources.tables import load_table, table_from_rows
 from tablemill.streaming import ledger, order_files, scoring, users
 from tablemill.streaming.batches import Pace
+from tablemill.streaming.keyed_table import KeyedTable
 from tests import brute_force
 from tests.awkward_tables import read_rows
 from tests.support import assert_same_rows, bag
@@ -64,12 +65,25 @@ def crash_after_first_stored_change():
         yield
 
 
+def test_a_keyed_table_shows_only_the_newest_rows_of_each_key(spark, tmp_path):
+    def rows(*values):
+        return table_from_rows(spark, values, "key string, value int")
+
+    table = KeyedTable(str(tmp_path), rows(("a", 0), ("a", 0), ("b", 0), (None, 0)), "key", rewrite_every=3)
+    expected = table.read().collect()
+    for batch_id, batch in enumerate([[("a", 1)], [("a", 2), ("a", 3), ("c", 4)], [("b", 5)], [("c", 6)]]):
+        table.replace_keys(rows(*batch), batch_id)
+        expected = [row for row in expected if row[0] not in dict(batch)] + batch
+        assert bag(table.read()) == bag(expected)
+    assert table.stored.folder_count() == 2
+
+
 def test_balances_follow_arrivals(spark, awkward_folder, inbox, tmp_path):
-    accounts, table = load_table(spark, awkward_folder, "bank_accounts"), StoredTable(spark, f"{tmp_path}/balances")
+    accounts, path = load_table(spark, awkward_folder, "bank_accounts"), f"{tmp_path}/balances"
     first, second, third = thirds(awkward_folder, "bank_transactions", *ledger.ARRIVAL_ORDER)
 
     def catch_up():
-        ledger.follow_balances(accounts, str(inbox), table.path, ONE_FILE).awaitTermination()
+        ledger.follow_balances(accounts, str(inbox), path, ONE_FILE).awaitTermination()
 
     def expected(*parts):
         arrived = [row for part in parts for row in part.to_pylist()]
@@ -81,10 +95,10 @@ def test_balances_follow_arrivals(spark, awkward_folder, inbox, tmp_path):
     deliver(inbox, first, second)
     with crash_after_first_stored_change():
         catch_up()
-    assert bag(table.read()) == expected(first)
+    assert bag(ledger.current_balances(spark, path)) == expected(first)
     deliver(inbox, third, first, third)
     catch_up()
-    assert bag(table.read()) == expected(first, second, third)
+    assert bag(ledger.current_balances(spark, path)) == expected(first, second, third)
 
 
 def test_users_follow_requests_in_any_order(spark, awkward_folder, inbox, tmp_path):
