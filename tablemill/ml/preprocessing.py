@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
@@ -133,7 +134,12 @@ class UnitScaler(Estimator):
         inputs = [f"{name}_index" if name in texts else name for name in self.names]
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
         scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withStd=True, withMean=False)
-        return PipelineModel([*stages, scaler.fit(PipelineModel(stages).transform(dataset))])
+        if dataset.isEmpty():
+            # Spark's scaler cannot be fitted to nothing. One row gives it the same deviations of 0.
+            assembled = dataset.sparkSession.createDataFrame([(Vectors.zeros(len(inputs)),)], ["features"])
+        else:
+            assembled = PipelineModel(stages).transform(dataset)
+        return PipelineModel([*stages, scaler.fit(assembled)])
 
 
 def _texts_and_others(rows: DataFrame, names: Sequence[str]) -> tuple[list[str], list[str]]:

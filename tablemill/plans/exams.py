@@ -28,8 +28,6 @@ def _is_ill() -> Column:
 def heart_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heart model's input as plain columns: gaps filled, text ranked by frequency, all at unit deviation."""
     exams = fill_and_drop(load_table(spark, data_dir, "heart_exams"), [*HEART_FEATURES, "num"])
-    if exams.isEmpty():
-        return exams.select("exam_id", *(F.lit(0.0).alias(name) for name in HEART_FEATURES), "num")
     scaled = UnitScaler(HEART_FEATURES).fit(exams).transform(exams)
     features = (F.col("values")[index].alias(name) for index, name in enumerate(HEART_FEATURES))
     return scaled.withColumn("values", vector_to_array("scaled_features")).select("exam_id", *features, "num")
