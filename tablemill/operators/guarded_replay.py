@@ -3,38 +3,35 @@
 A refusal changes all later balances, so no window sum can express this: some code has to walk each account's
 movements in order. Spark groups and sorts them, and a short loop walks the Arrow batches as they stream by.
 
-A busy account is cut into slices, so that no task gets all of it. The funds at the start of each slice are
-found by trial. All slices are walked side by side from guessed funds, and each reports its closing funds and
-how far the guess could be off without changing a decision. Chaining those reports proves some starts and
-improves the other guesses, and only slices whose guess was too far off are walked again. Every wave proves at
-least one more slice per account, and an account that never runs dry needs a single wave.
+A busy account is cut into slices that are decided side by side, once the balance at the start of each is known.
+Window sums tell how much money sees a slice through without a refusal. If its start has that much, the next start
+follows by addition. Only where funds run short does anything happen in sequence: the bare amounts of a bounded
+stretch of slices, packed into arrays, are walked by one task to find the starts within it.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
-from typing import NamedTuple
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablemill.operators.money import AMOUNT, BALANCE, to_balances, to_cents
 from tablemill.operators.sliced_window import SLICE, SlicedWindow
-from tablemill.scratch import checkpointed
+from tablemill.scratch import written
 from tablemill.sources.tables import table_from_rows
 
-AMOUNT = "decimal(18,2)"
-BALANCE = "decimal(28,2)"
+STRETCH_ROWS_SETTING = "spark.tablemill.stretchRows"
+_STRETCH_ROWS = 2_000_000
+_PACK_ROWS = 256
 
-_SliceId = tuple[int, int]
+_OPENING_SCHEMA = f"account_id bigint, {SLICE} int, opening {BALANCE}, overdraft {BALANCE}"
+_Opening = tuple[int, int, Decimal, Decimal]
 
 
-def replay(
-    accounts: DataFrame, movements: DataFrame, history: SlicedWindow, keep: Sequence[str] = ()
-) -> DataFrame:
+def replay(accounts: DataFrame, movements: DataFrame, history: SlicedWindow, keep: Sequence[str] = ()) -> DataFrame:
     """Decide every movement. Credits always pass; a debit needs ``amount <= balance + overdraft``.
 
     ``accounts`` has a unique ``account_id``, its ``opening`` balance and its ``overdraft``, null meaning none.
@@ -45,69 +42,44 @@ def replay(
     """
     openings = accounts.select(
         "account_id",
-        F.col("opening").cast(BALANCE),
-        F.coalesce("overdraft", F.lit(0)).cast(BALANCE).alias("overdraft"),
         F.lit(0).alias(SLICE),
+        F.col("opening").cast(BALANCE),
+        F.zeroifnull("overdraft").cast(BALANCE).alias("overdraft"),
     )
     sliced = history.with_slices(movements.withColumn("delta", F.col("delta").cast(AMOUNT)))
-    if history.cut_count:
-        slice_openings = _open_slices(openings.where(history.is_split), sliced.where(history.is_split), history)
+    if history.cut_count and (split_accounts := openings.where(history.is_split).collect()):
+        packs = _packed_amounts(sliced.where(history.is_split), history)
+        slice_openings = table_from_rows(accounts.sparkSession, _open_slices(split_accounts, packs), _OPENING_SCHEMA)
         openings = openings.where(~history.is_split).unionByName(slice_openings)
 
-    entries = _in_walking_order(
-        sliced.unionByName(openings, allowMissingColumns=True), [F.isnull("opening"), *history.order]
+    entries = (
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .repartition("account_id", SLICE)
+        .sortWithinPartitions("account_id", SLICE, F.isnull("opening"), *history.order)
+        .select("account_id", "delta", *keep, "opening", "overdraft")
     )
-    shown = entries.select("account_id", "delta", *keep)
-    result = shown.withColumns({"accepted": F.lit(None).cast("boolean"), "balance": F.lit(None).cast(BALANCE)})
-    decided = entries.select(*shown.columns, "opening", "overdraft").mapInArrow(_decide, result.schema)
-    return decided.where(F.col("accepted").isNotNull())
+    result = entries.select("account_id", "delta", *keep, F.lit(None).cast("boolean").alias("accepted"))
+    schema = result.withColumn("balance", F.lit(None).cast(BALANCE)).schema
+    return entries.mapInArrow(_decide, schema).where(F.col("accepted").isNotNull())
 
 
 def closing_balances(accounts: DataFrame, decided: DataFrame, **counted: Column) -> DataFrame:
     """Each account's ``balance`` after its decided movements, and how many of them meet each condition."""
-    applied = decided.withColumn("opening", F.when(F.col("accepted"), F.col("delta")))
-    together = applied.unionByName(accounts.select("account_id", "opening"), allowMissingColumns=True)
-    return together.groupBy("account_id").agg(
-        F.sum("opening").cast(BALANCE).alias("balance"),
-        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-    )
-
-
-def cents(money: pa.Array) -> list[int]:
-    """Two-place decimals as exact whole cents, with 0 for null."""
-    whole = money.view(pa.decimal128(money.type.precision, 0))
-    try:
-        return _integers(whole.cast(pa.int64()))
-    except pa.ArrowInvalid:
-        return [int(amount or 0) for amount in whole.to_pylist()]
-
-
-def _integers(numbers: pa.Array) -> list[int]:
-    return numbers.fill_null(0).to_numpy().tolist()
-
-
-def _money(amounts: list[int]) -> pa.Array:
-    """Whole cents as balances. Going through 64 bits is much faster, where it is possible."""
-    whole = pa.decimal128(28, 0)
-    try:
-        unscaled = pa.array(amounts, pa.int64()).cast(whole)
-    except OverflowError:
-        unscaled = pa.array(amounts, whole)
-    return unscaled.view(pa.decimal128(28, 2))
-
-
-def _in_walking_order(entries: DataFrame, order: Sequence) -> DataFrame:
-    return entries.repartition("account_id", SLICE).sortWithinPartitions("account_id", SLICE, *order)
+    applied = decided.withColumn("change", F.when(F.col("accepted"), F.col("delta")))
+    opened = accounts.select("account_id", F.col("opening").alias("change"))
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    per_account = applied.unionByName(opened, allowMissingColumns=True).groupBy("account_id")
+    return per_account.agg(F.sum("change").cast(BALANCE).alias("balance"), *counts)
 
 
 def _decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk sorted entries, in which an opening entry comes before the movements of each account and slice."""
     opened, balance, overdraft = None, 0, 0
     for batch in batches:
-        terms = zip(cents(batch["opening"].drop_null()), cents(batch["overdraft"].drop_null()))
+        terms = zip(to_cents(batch["opening"].drop_null()), to_cents(batch["overdraft"].drop_null()))
         is_opening = batch["opening"].is_valid().to_numpy(zero_copy_only=False).tolist()
         verdicts, balances = [], []
-        for account, opens, delta in zip(_integers(batch["account_id"]), is_opening, cents(batch["delta"])):
+        for account, opens, delta in zip(batch["account_id"].to_numpy().tolist(), is_opening, to_cents(batch["delta"])):
             accepted = None
             if opens:
                 opened, (balance, overdraft) = account, next(terms)
@@ -120,112 +92,78 @@ def _decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield (
             batch.drop_columns(["opening", "overdraft"])
             .append_column("accepted", pa.array(verdicts, pa.bool_()))
-            .append_column("balance", _money(balances))
+            .append_column("balance", to_balances(balances))
         )
 
 
-class _Trial(NamedTuple):
-    """What walking one slice from guessed funds showed. Funds are balance plus overdraft, in cents."""
-
-    guess: int
-    closing: int
-    lowest: int  # Starts from here ...
-    highest: int  # ... up to here lead to the same decisions as the guess.
-    ample: int  # From this start on, nothing is refused.
-    net: int
-
-    def closing_from(self, start: int) -> int | None:
-        """The closing funds for another start, if this trial proves them."""
-        if start >= self.ample:
-            return start + self.net
-        if self.lowest <= start <= self.highest:
-            return self.closing + start - self.guess
-        return None
-
-
-_UNBOUNDED = 10**37
-_TRIAL_SCHEMA = pa.schema(
-    [("account_id", pa.int64()), (SLICE, pa.int32()), *((name, pa.decimal128(38, 0)) for name in _Trial._fields)]
-)
-
-
-def _try_slice(guess: int, deltas: Iterable[int]) -> _Trial:
-    funds, net, ample = guess, 0, -_UNBOUNDED
-    least_spare = least_short = _UNBOUNDED
-    for delta in deltas:
-        net += delta
-        after = funds + delta
-        if delta >= 0:
-            funds = after
-            continue
-        ample = max(ample, -net)
-        if after >= 0:
-            funds, least_spare = after, min(least_spare, after)
-        else:
-            least_short = min(least_short, -after)
-    return _Trial(guess, funds, guess - least_spare, guess + least_short - 1, ample, net)
-
-
-def _try_slices(
-    guesses: Mapping[_SliceId, int], funds: Mapping[int, int], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Try each sorted slice from its guess, or from its account's opening funds if it has none yet."""
-    rows = chain.from_iterable(
-        zip(_integers(batch["account_id"]), _integers(batch[SLICE]), cents(batch["delta"])) for batch in batches
-    )
-    for (account, number), movements in groupby(rows, itemgetter(0, 1)):
-        if account in funds:
-            trial = _try_slice(guesses.get((account, number), funds[account]), map(itemgetter(2), movements))
-            report = {"account_id": account, SLICE: number, **trial._asdict()}
-            yield pa.RecordBatch.from_pylist([report], _TRIAL_SCHEMA)
-
-
-def _chain_trials(
-    trials: Mapping[_SliceId, _Trial], funds: Mapping[int, int]
-) -> tuple[dict[_SliceId, int], list[_SliceId]]:
-    """The best known start of every slice, and the slices to try again. With none of those, all are exact."""
-    starts, unproven = {}, []
-    for account, group in groupby(sorted(trials), itemgetter(0)):
-        *earlier, last = group
-        start = funds[account]
-        for slice_id in earlier:
-            starts[slice_id] = start
-            start = trials[slice_id].closing_from(start)
-            if start is None:
-                # Walks that run dry tend to forget where they began, so the old closing is the best guess.
-                unproven.append(slice_id)
-                start = trials[slice_id].closing
-        starts[last] = start
-    return starts, unproven
-
-
-def _open_slices(openings: DataFrame, sliced: DataFrame, history: SlicedWindow) -> DataFrame:
-    """An exact opening entry for every slice of the split accounts. There are at most two slices per cut."""
-    terms = openings.toArrow()
-    if not terms.num_rows:
-        return openings.limit(0)
-    accounts = terms["account_id"].to_pylist()
-    overdrafts = dict(zip(accounts, cents(terms["overdraft"].combine_chunks())))
-    balances = dict(zip(accounts, cents(terms["opening"].combine_chunks())))
-    funds = {account: balances[account] + overdrafts[account] for account in accounts}
-
-    walks = checkpointed(_in_walking_order(sliced, history.order).select("account_id", SLICE, "delta"))
-    trials, starts, pending = {}, {}, walks
-    while True:
-        wave = pending.mapInArrow(partial(_try_slices, starts, funds), from_arrow_schema(_TRIAL_SCHEMA))
-        trials.update({(account, number): _Trial(*map(int, rest)) for account, number, *rest in wave.collect()})
-        starts, unproven = _chain_trials(trials, funds)
-        if not unproven:
-            break
-        retried_accounts, retried_slices = map(set, zip(*unproven))
-        pending = walks.where(F.col("account_id").isin(retried_accounts) & F.col(SLICE).isin(retried_slices))
+def _packed_amounts(sliced: DataFrame, history: SlicedWindow) -> DataFrame:
+    """Each slice's ``deltas`` in numbered packs, stored so that a few slices can be read without the others.
 
-    entries = (
-        (account, _decimal(start - overdrafts[account]), _decimal(overdrafts[account]), number)
-        for (account, number), start in starts.items()
+    A slice that starts with the largest ``needed`` of its packs has no refusal.
+    """
+    so_far = Window.partitionBy("account_id", SLICE).orderBy(*history.order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = sliced.repartition("account_id", SLICE).withColumns(
+        {"turn": F.row_number().over(so_far), "spent": -F.sum("delta").over(so_far)}
     )
-    return table_from_rows(openings.sparkSession, entries, openings.schema)
-
-
-def _decimal(amount: int) -> Decimal:
-    return Decimal(f"{amount}e-2")
+    packs = counted.groupBy("account_id", SLICE, F.floor(F.col("turn") / _PACK_ROWS).alias("pack")).agg(
+        F.sort_array(F.collect_list(F.struct("turn", "delta")))["delta"].alias("deltas"),
+        F.count("*").alias("movements"),
+        F.sum("delta").alias("net"),
+        F.max("spent").alias("needed"),
+    )
+    return written(packs, partition_by=[SLICE])
+
+
+def _open_slices(accounts: Sequence[Row], packs: DataFrame) -> Iterator[_Opening]:
+    """The exact opening entry of every slice of the split accounts. There are at most two slices per cut."""
+    totals = F.sum("movements").alias("movements"), F.sum("net").alias("net"), F.max("needed").alias("needed")
+    ahead = defaultdict(deque)
+    for summary in sorted(packs.groupBy("account_id", SLICE).agg(*totals).collect()):
+        ahead[summary.account_id].append(summary)
+    balances = {account.account_id: account.opening for account in accounts}
+    overdrafts = {account.account_id: account.overdraft for account in accounts}
+    stretch_rows = int(packs.sparkSession.conf.get(STRETCH_ROWS_SETTING, str(_STRETCH_ROWS)))
+
+    while any(ahead[account] for account in balances):
+        to_walk = []
+        for account, overdraft in overdrafts.items():
+            slices, stretch = ahead[account], 0
+            # Where the last slice ends is of no interest, so it is never walked.
+            while slices and (len(slices) == 1 or balances[account] + overdraft >= slices[0].needed):
+                yield account, slices[0][SLICE], balances[account], overdraft
+                balances[account] += slices.popleft().net
+            while len(slices) > 1 and stretch < stretch_rows:
+                to_walk.append((account, slices[0][SLICE], balances[account], overdraft))
+                stretch += slices.popleft().movements
+        for account, number, closing in sorted(_walk_stretches(packs, to_walk)):
+            yield account, number, balances[account], overdrafts[account]
+            balances[account] = closing
+
+
+def _walk_stretches(packs: DataFrame, slices: Sequence[_Opening]) -> list[Row]:
+    """The closing balance of each of ``slices``, which all carry the opening of their account's stretch."""
+    if not slices:
+        return []
+    terms = F.broadcast(table_from_rows(packs.sparkSession, slices, _OPENING_SCHEMA))
+    numbers = {number for _, number, _, _ in slices}
+    stretches = packs.where(F.col(SLICE).isin(numbers)).join(terms, ["account_id", SLICE])
+    in_order = stretches.repartition("account_id").sortWithinPartitions("account_id", SLICE, "pack")
+    return in_order.mapInArrow(_close_slices, f"account_id bigint, {SLICE} bigint, closing {BALANCE}").collect()
+
+
+def _close_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk sorted packs, each account from its opening, and give the balance at the end of each slice."""
+    balances, closings = {}, {}
+    for batch in batches:
+        slice_ids = batch["account_id"].to_pylist(), batch[SLICE].to_pylist()
+        terms = to_cents(batch["opening"]), to_cents(batch["overdraft"])
+        deltas = iter(to_cents(batch["deltas"].flatten()))
+        for account, number, opening, overdraft, count in zip(*slice_ids, *terms, batch["movements"].to_pylist()):
+            balance = balances.get(account, opening)
+            for delta in islice(deltas, count):
+                if delta >= 0 or -delta <= balance + overdraft:
+                    balance += delta
+            balances[account] = closings[account, number] = balance
+    if closings:
+        accounts, numbers = zip(*closings)
+        yield pa.record_batch({"account_id": accounts, SLICE: numbers, "closing": to_balances(list(closings.values()))})

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.operators.guarded_replay import AMOUNT, BALANCE, cents, closing_balances, replay
+from tablemill.operators.guarded_replay import closing_balances, replay
 from tablemill.operators.joins import join_skewed
+from tablemill.operators.money import AMOUNT, BALANCE, to_cents
 from tablemill.operators.sliced_window import SLICE, SlicedWindow
 from tablemill.scratch import written
 from tablemill.sources.tables import table_from_rows
@@ -125,6 +126,7 @@ def _refused_by_period(openings: DataFrame, legs: DataFrame, one_task_legs: int)
     period_count = min(math.ceil(2 * legs.count() / one_task_legs), _MAX_PERIODS)
     periods = SlicedWindow.fit(legs, [], TRANSACTION_ORDER, slices=period_count)
     by_period = written(periods.with_slices(legs), partition_by=[SLICE])
+    openings = written(openings.join(legs.select("account_id").distinct(), "account_id", "semi"))
     found = []
     for number in range(periods.cut_count + 1):
         period = by_period.where(F.col(SLICE) == number).drop(SLICE)
@@ -151,7 +153,7 @@ def _walk_period(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["txn_id"].to_pylist(), batch["account_id"].to_pylist()
         verdicts = []
-        for txn, account, opening, delta in zip(*ids, cents(batch["opening"]), cents(batch["delta"])):
+        for txn, account, opening, delta in zip(*ids, to_cents(batch["opening"]), to_cents(batch["delta"])):
             after = balances.get(account, opening) + delta
             if delta < 0 and after < 0:
                 refused_txn = txn

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tablemill.functions import dates
 from tablemill.functions.numeric import percent_of
 from tablemill.functions.rules import recode
-from tablemill.operators.guarded_replay import BALANCE, closing_balances, replay
+from tablemill.operators.guarded_replay import closing_balances, replay
+from tablemill.operators.money import BALANCE
 from tablemill.operators.sets import subset_remainder
 from tablemill.operators.settlement import LEG_ORDER, TRANSACTION_ORDER, own_movements, post_legs, settle
 from tablemill.operators.sliced_window import SlicedWindow

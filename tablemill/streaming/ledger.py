@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemill.operators.guarded_replay import AMOUNT, BALANCE, closing_balances, replay
+from tablemill.operators.guarded_replay import closing_balances, replay
+from tablemill.operators.money import AMOUNT, BALANCE
 from tablemill.operators.settlement import own_movements
 from tablemill.operators.sliced_window import SlicedWindow
 from tablemill.scratch import checkpointed

@@ -11,7 +11,11 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings under which a few hundred rows take the paths that are meant for very large tables.
-AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.tablemill.minSliceRows": "20"}
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.tablemill.minSliceRows": "20",
+    "spark.tablemill.stretchRows": "150",
+}
 
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
