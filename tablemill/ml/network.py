@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 _MIN_SHARD_ROWS = 2_000
 _MOMENTUM_DECAY, _SQUARES_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+# Keeps the running means of unused weights from decaying into subnormal numbers, which are slow to compute with.
+_NEVER_ZERO = 1e-12
 
 
 class DenseNetworkClassifier(Estimator):
@@ -167,18 +169,18 @@ def _train_shard(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Take one Adam step per mini-batch of a shard, and report the resulting state."""
-    state, random, examples = start.copy(), np.random.default_rng(seed), 0
+    state, random, examples = start.astype(np.float32), np.random.default_rng(seed), 0
     weights, momentum, squares, steps = _split_state(state)
     layers = _layers(weights, sizes)
     for batch in batches:
-        inputs, labels = _matrix(batch["features"]), batch["label"].to_numpy()
+        inputs, labels = _matrix(batch["features"]), batch["label"].to_numpy().astype(np.float32)
         examples += len(labels)
         for picked in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / batch_size)):
-            gradient = _gradient(layers, inputs[picked], labels[picked])
+            gradient = _gradient(layers, inputs[picked], labels[picked]) + _NEVER_ZERO
             steps += 1
             momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
             squares += (1 - _SQUARES_DECAY) * (gradient * gradient - squares)
             rate = learning_rate * math.sqrt(1 - _SQUARES_DECAY ** steps[0]) / (1 - _MOMENTUM_DECAY ** steps[0])
             weights -= rate * momentum / (np.sqrt(squares) + _EPSILON)
     if examples:
-        yield pa.record_batch({"examples": [float(examples)], "state": [state]})
+        yield pa.record_batch({"examples": [float(examples)], "state": [state.astype(np.float64)]})
