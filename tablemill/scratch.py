@@ -35,7 +35,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without new column ids, Spark can fail to join a checkpoint to the rows that it was derived from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,17 @@
 """The request log's merged table and answers against applying the requests one by one."""
 
+import pytest
+
 from tablemill.plans import users
 from tests import brute_force
 from tests.awkward_tables import read_rows
-from tests.support import bag
+from tests.support import bag, settings
 
 
-def test_merge_and_answers_equal_a_replay(spark, at_scale, awkward_folder):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_merge_and_answers_equal_a_replay(spark, at_scale, awkward_folder, adaptive):
     tables = read_rows(awkward_folder, "library_users"), read_rows(awkward_folder, "user_requests")
     table, answers = brute_force.apply_requests(*tables)
-    assert bag(users.user_requests_merge(spark, awkward_folder)) == bag(table)
-    assert bag(users.user_requests_answers(spark, awkward_folder)) == bag(answers)
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        assert bag(users.user_requests_merge(spark, awkward_folder)) == bag(table)
+        assert bag(users.user_requests_answers(spark, awkward_folder)) == bag(answers)
