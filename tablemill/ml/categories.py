@@ -1,22 +1,26 @@
 """Numbering the values of text columns.
 
-Spark's ``StringIndexer`` gathers all distinct values in one place and sends them to every task. Here they stay
-a table that is joined to the rows, so a column may have any number of them. Text is ordered by code point.
+Spark's ``StringIndexer`` gathers all distinct values in one place and sends them to every task. Here that is done
+only for a column whose values were measured to be few. The values of any other column stay a table that is joined
+to the rows, so there may be any number of them. Text is ordered by code point.
 """
 
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.ml import Estimator
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import column
+from tablemill.functions.columns import column, constant_array
 from tablemill.ml.stage import FittedStage
 from tablemill.operators.joins import join_skewed
 from tablemill.operators.sliced_window import SlicedWindow
 from tablemill.scratch import checkpointed, written
 
+_FEW_VALUES, _FEW_BYTES = 128, 65_536
+
 
 def commonest_values(rows: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
     """Each text column's commonest non-null value, the smallest on a tie, or None if it has none."""
@@ -33,34 +37,48 @@ class CategoryIndexer(Estimator):
 
     def _fit(self, dataset: DataFrame) -> "CategoryIndexModel":
         counts = checkpointed(_value_counts(dataset, self.names))
-        summary = counts.groupBy("feature").agg(F.count("*"), _commonest()).collect()
-        window = SlicedWindow.fit(counts, ["feature"], ["rarity", "value"] if self.commonest_first else ["value"])
-        ranked = window.running(counts, sums={"rank": F.lit(1)})
+        measures = F.count("*").alias("size"), F.sum(F.octet_length("value")).alias("bytes"), _commonest()
+        summary = counts.groupBy("feature").agg(*measures).collect()
+        many = [row.feature for row in summary if row.size > _FEW_VALUES or row.bytes > _FEW_BYTES]
+        order = ["rarity", "value"] if self.commonest_first else ["value"]
+
+        listed = {name: [] for name in self.names if name not in many}
+        for row in sorted(counts.where(F.col("feature").isin(*listed)).collect(), key=itemgetter(*order)):
+            listed[row.feature].append(row.value)
         model = CategoryIndexModel(
-            sizes=dict.fromkeys(self.names, 0) | {name: size for name, size, _ in summary},
-            commonest={name: value for name, _, value in summary},
+            sizes=dict.fromkeys(self.names, 0) | {row.feature: row.size for row in summary},
+            commonest={row.feature: row.commonest for row in summary},
+            listed=listed,
         )
-        model.vocabulary = written(ranked.select("feature", "value", (F.col("rank") - 1).alias("index")))
+        if many:
+            values = counts.where(F.col("feature").isin(many))
+            ranked = SlicedWindow.fit(values, ["feature"], order).running(values, sums={"rank": F.lit(1)})
+            model.vocabulary = written(ranked.select("feature", "value", "rank"))
         return model
 
 
 class CategoryIndexModel(FittedStage):
     """Adds ``<name>_index``. Null counts as the commonest value, and all unseen values share the next index."""
 
-    vocabulary: DataFrame
+    vocabulary: DataFrame | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         indexed = dataset
         for name, size in self["sizes"].items():
-            known = self.vocabulary.where(F.col("feature") == name).selectExpr("value AS _value", "index AS _index")
-            filled = F.coalesce(column(name).cast("string"), F.lit(self["commonest"].get(name)))
             # Spark ML reads the number of categories from this metadata instead of scanning for it.
             categories = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-            index = F.coalesce("_index", F.lit(size)).cast("double").alias(f"{name}_index", metadata=categories)
-            joined = join_skewed(indexed.withColumn("_value", filled), known, "_value", "left")
-            indexed = joined.select(*map(column, indexed.columns), index)
+            index = F.when(F.col("_rank") > 0, F.col("_rank") - 1).otherwise(size).cast("double")
+            named_index = index.alias(f"{name}_index", metadata=categories)
+            indexed = self._with_rank(indexed, name).select(*map(column, indexed.columns), named_index)
         return indexed
 
+    def _with_rank(self, rows: DataFrame, name: str) -> DataFrame:
+        value = F.coalesce(column(name).cast("string"), F.lit(self["commonest"].get(name)))
+        if name in self["listed"]:
+            return rows.withColumn("_rank", F.array_position(constant_array(self["listed"][name], "string"), value))
+        known = self.vocabulary.where(F.col("feature") == name).selectExpr("value AS _value", "rank AS _rank")
+        return join_skewed(rows.withColumn("_value", value), known, "_value", "left")
+
     def write(self) -> DefaultParamsWriter:
         return _VocabularyWriter(self)
 
@@ -72,13 +90,15 @@ class CategoryIndexModel(FittedStage):
 class _VocabularyWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
+        if self.instance.vocabulary is not None:
+            self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
 
 
 class _VocabularyReader(DefaultParamsReader):
     def load(self, path: str) -> CategoryIndexModel:
         model = super().load(path)
-        model.vocabulary = self.sparkSession.read.parquet(f"{path}/vocabulary")
+        if model["sizes"].keys() != model["listed"].keys():
+            model.vocabulary = self.sparkSession.read.parquet(f"{path}/vocabulary")
         return model
 
 
@@ -90,4 +110,4 @@ def _value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _commonest() -> Column:
-    return F.min(F.struct("rarity", "value"))["value"]
+    return F.min(F.struct("rarity", "value"))["value"].alias("commonest")

@@ -13,7 +13,8 @@ from tablemill.functions.columns import column
 from tablemill.functions.numeric import finite
 from tablemill.ml.categories import CategoryIndexer, commonest_values
 from tablemill.ml.stage import FittedStage
-from tablemill.operators.date_columns import add_date_parts, named_like_dates, part_names
+from tablemill.operators.cleaning import fill_with_zero
+from tablemill.operators.date_columns import named_like_dates, part_columns
 from tablemill.operators.medians import approximate_medians, exact_medians
 
 
@@ -32,10 +33,17 @@ def impute(rows: DataFrame, names: Sequence[str], exact: bool = True) -> DataFra
 
 
 class DateParts(FittedStage):
-    """Runs ``add_date_parts`` on the columns ``names``."""
+    """Adds the year, month and day of each of the date columns ``names``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return add_date_parts(dataset, self["names"])
+        return dataset.withColumns(part_columns(dataset, self["names"]))
+
+
+class ZeroFill(FittedStage):
+    """Fills the gaps in the columns ``names`` with 0, '0' or false."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return fill_with_zero(dataset, self["names"])
 
 
 class Standardizer(Estimator):
@@ -91,11 +99,12 @@ class PreprocessorByType(Estimator):
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         dates = self._dates_in(dataset)
         texts, numbers = _texts_and_others(dataset, [name for name in self.names if name not in dates])
-        numbers += [part for name in dates for part in part_names(name)]
+        parts = part_columns(dataset, dates)
+        numbers += parts
         stages: list[Transformer] = [DateParts(names=dates)] if dates else []
         outputs = []
         if numbers:
-            standardizer = Standardizer(numbers).fit(add_date_parts(dataset, dates))
+            standardizer = Standardizer(numbers).fit(dataset.withColumns(parts))
             stages.append(standardizer)
             outputs += standardizer.learned_outputs
         if texts:

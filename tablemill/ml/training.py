@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column
 from tablemill.ml.classifiers import logistic_regression
-from tablemill.ml.preprocessing import UnitScaler
+from tablemill.ml.preprocessing import UnitScaler, ZeroFill
 from tablemill.ml.scoring import binary_label
 from tablemill.ml.splits import random_share, split_name
 from tablemill.ml.stage import FittedStage
@@ -176,7 +176,8 @@ def train_multiclass(
     report("prepared", examples)
 
     classifier = logistic_regression(featuresCol="scaled_features", family="multinomial").fit(examples)
-    model = PipelineModel([*preparation.stages, classifier, ClassNames(classes=classes)])
+    filling = ZeroFill(names=list(feature_columns))
+    model = PipelineModel([filling, *preparation.stages, classifier, ClassNames(classes=classes)])
     run.save_model("model", model)
     run.finish()
     p_actual = F.get(vector_to_array("probability"), class_index).alias("p_actual")

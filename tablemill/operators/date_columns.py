@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,17 +17,18 @@ def named_like_dates(names: Sequence[str]) -> list[str]:
     return [name for name in names if "date" in name]
 
 
-def part_names(name: str) -> list[str]:
-    """The columns that ``add_date_parts`` adds for a date column."""
-    return [f"{name}_{part}" for part in _PARTS]
+def part_columns(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """The columns ``<name>_year``, ``_month`` and ``_day`` of each date column."""
+    return {f"{name}_{part}": extract(_moment(rows, name)) for name in names for part, extract in _PARTS.items()}
 
 
 def add_date_parts(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Add ``<name>_year``, ``_month`` and ``_day`` for date columns, by default those named like dates.
-
-    A text column is parsed in place, with null for text that is not a real date.
-    """
+    """Parse date columns in place and add their parts. By default those are the columns named like dates."""
     names = named_like_dates(rows.columns) if names is None else names
-    texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
-    parts = {f"{name}_{part}": extract(column(name)) for name in names for part, extract in _PARTS.items()}
-    return rows.withColumns({name: parse_moment(column(name)) for name in texts}).withColumns(parts)
+    parsed = rows.withColumns({name: _moment(rows, name) for name in names})
+    return parsed.withColumns(part_columns(parsed, names))
+
+
+def _moment(rows: DataFrame, name: str) -> Column:
+    is_text = isinstance(rows.schema[name].dataType, StringType)
+    return parse_moment(column(name)) if is_text else column(name)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import integer_array
+from tablemill.functions.columns import constant_array
 from tablemill.session import shuffle_partitions
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -40,7 +40,7 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str = "inn
         return _join(rows, other, keys, how)
 
     def pieces_for(names: Sequence[str]) -> Column:
-        return F.get(integer_array(pieces), _bucket(names, len(pieces)))
+        return F.get(constant_array(pieces, "int"), _bucket(names, len(pieces)))
 
     # The partition number spreads exact copies of a row. Unlike a random salt, it is the same on a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), pieces_for(list(keys)))

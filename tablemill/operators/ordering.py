@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import integer_array
+from tablemill.functions.columns import constant_array
 from tablemill.scratch import checkpointed
 
 SortOrder = Sequence[Column | str]
@@ -30,7 +30,7 @@ def number_rows(rows: DataFrame, order: SortOrder, name: str = "position", start
     sizes = dict(counted.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     within = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return counted.withColumn(name, F.get(integer_array(list(firsts)), partition) + within)
+    return counted.withColumn(name, F.get(constant_array(list(firsts), "bigint"), partition) + within)
 
 
 def top_rows(rows: DataFrame, order: SortOrder, count: int = 20, name: str = "position") -> DataFrame:

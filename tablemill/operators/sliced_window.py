@@ -1,9 +1,9 @@
 """Ordered work per key that stays parallel when one key holds a large share of the rows.
 
-Spark's ``Window.partitionBy(key)`` sends all rows of a key to one task. Here a sample finds the keys that are
-too large for that, and picks cut points that split each of them into consecutive slices. The
-window runs per key and slice, and what earlier slices contribute is carried in from a table of at most two
-rows per cut. The cuts decide only how evenly the work is spread, never the result.
+Spark's ``Window.partitionBy(key)`` sends all rows of a key to one task. Here a sample finds the keys that are too
+large for that, and picks cut points that split each of them into consecutive slices. The window runs per key and
+slice, and what earlier slices contribute is carried in from a table of at most two rows per cut. The cuts decide
+only how evenly the work is spread, never the result.
 """
 
 import math
@@ -42,7 +42,7 @@ class SlicedWindow:
     def fit(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
     ) -> "SlicedWindow":
-        """Choose cuts from a sample of ``rows``, which holds about a million positions at most.
+        """Choose cuts from a sample of at most about a million of ``rows``.
 
         The window may then be used on other rows. Fit it on the cheapest DataFrame that is spread alike,
         such as the one before repeats are removed.

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tablemill.sources.filesystem import Folder
+
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Take a table made by ``recreate_table`` out of the catalog. Its files stay where they are."""
@@ -21,7 +23,9 @@ def recreate_table(spark: SparkSession, name: str, columns: str, folder: str) ->
     limits on every insert.
     """
     drop_table(spark, name)
+    location = f"{folder}/{uuid.uuid4().hex}"
+    Folder(spark, location).create()
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet LOCATION :location",
-        args={"name": name, "location": f"{folder}/{uuid.uuid4().hex}"},
+        args={"name": name, "location": location},
     )

@@ -19,6 +19,10 @@ class Folder:
         """Whether anything is at the folder's path."""
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        """Make the folder, and any missing ones above it."""
+        self._files.mkdirs(self._root)
+
     def names(self) -> Iterator[str]:
         """The names of its entries."""
         return (status.getPath().getName() for status in self._files.listStatus(self._root))

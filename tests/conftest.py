@@ -4,6 +4,9 @@ from tablemill.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import AT_SCALE, settings
 
+# Tests are short, so the JVM's quick compiler serves them better than its optimising one.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START}",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # A zone with daylight saving time shows up any code that lets the session's zone matter.
             "spark.sql.session.timeZone": "America/New_York",

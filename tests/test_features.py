@@ -1,6 +1,7 @@
 """Preprocessing and splits."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tablemill.ml.categories import CategoryIndexer, CategoryIndexModel
 from tablemill.ml.preprocessing import PreprocessorByType
 from tablemill.ml.splits import exact_share
 from tablemill.ml.training import prepare_features
@@ -32,6 +34,25 @@ def test_vectors_hold_numbers_then_indicators_also_after_saving(spark, tmp_path)
     }
 
 
+@pytest.mark.parametrize("commonest_first", [False, True])
+def test_a_column_with_many_values_is_numbered_like_one_with_few(spark, at_scale, tmp_path, commonest_first):
+    learned = [(f"📘{n % 300}" if n % 2 else f"ｚ{n % 170}", "ｚ📘a"[n % 3]) for n in range(900)]
+    schema = "many string, few string"
+    fitted = CategoryIndexer(["many", "few"], commonest_first).fit(table_from_rows(spark, learned, schema))
+    assert list(fitted["listed"]) == ["few"]
+    fitted.save(f"{tmp_path}/model")
+
+    def indexes(values):
+        counts = Counter(values)
+        by_frequency = sorted(counts, key=lambda value: (-counts[value], value))
+        known = {value: index for index, value in enumerate(by_frequency if commonest_first else sorted(counts))}
+        return known | {None: known[by_frequency[0]], "unseen": len(known)}
+
+    rows, (many, few) = [*learned, (None, None), ("unseen", "unseen")], map(indexes, zip(*learned))
+    indexed = CategoryIndexModel.load(f"{tmp_path}/model").transform(table_from_rows(spark, rows, schema))
+    assert bag(indexed) == bag((first, second, many[first], few[second]) for first, second in rows)
+
+
 def test_the_approximate_fill_is_one_middle_value_per_column(spark, awkward_folder):
     samples = read_rows(awkward_folder, "numeric_samples")
     filled = {row.sample_id: row for row in approx_median_impute(spark, awkward_folder).collect()}

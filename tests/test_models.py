@@ -93,7 +93,11 @@ def test_the_multiclass_model_is_at_its_optimum_and_is_saved(spark, exported):
     table, scored = by_id(heart_feature_table(spark, data_folder("sf0.01"))), by_id(trained.scored)
     design = np.c_[np.ones(len(table)), table[list(HEART_FEATURES)]]
 
-    fitted = PipelineModel.load(trained.run.artifacts["model"]).stages[-2]
+    saved = PipelineModel.load(trained.run.artifacts["model"])
+    rescored = by_id(saved.transform(rows.drop("num")).select("exam_id", "prediction"))
+    assert list(rescored.prediction[scored.index]) == list(scored.prediction)
+
+    fitted = saved.stages[-2]
     odds = np.exp(design @ np.c_[fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()].T)
     probabilities, actual = odds / odds.sum(axis=1, keepdims=True), pd.get_dummies(table.num).to_numpy()
     assert np.abs(design.T @ (probabilities - actual)).max() / len(table) < 1e-4
