@@ -19,8 +19,11 @@ from tablemill.plans import etl
 from tablemill.plans.documents import file_line_range
 from tablemill.session import build_session
 from tablemill.sources.csv import read_csv, write_csv
+from tablemill.sources.stored_table import StoredTable
 from tablemill.streaming.batches import Pace
-from tablemill.streaming.order_files import ingest_order_files, ingested_lines
+from tablemill.streaming.ledger import current_balances, follow_balances
+from tablemill.streaming.order_files import follow_product_totals, ingest_order_files, ingested_lines
+from tablemill.streaming.users import current_users, follow_user_requests
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -66,6 +69,26 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingested_lines(spark, args.table, args.quarantine).groupBy("status").count()
 
 
+def _totals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add new order files to the stored totals per product."""
+    follow_product_totals(spark, args.inbox, args.table, Pace(interval=args.every)).awaitTermination()
+    return StoredTable(spark, args.table).read()
+
+
+def _balances(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply new files of deposits and withdrawals to the stored balances."""
+    accounts = spark.read.parquet(args.accounts)
+    follow_balances(accounts, args.inbox, args.table, Pace(interval=args.every)).awaitTermination()
+    return current_balances(spark, args.table)
+
+
+def _users(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge new files of requests into the stored user table."""
+    registered = spark.read.parquet(args.registered)
+    follow_user_requests(registered, args.inbox, args.table, Pace(interval=args.every)).awaitTermination()
+    return current_users(registered, args.table)
+
+
 def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, evaluate, record and save a yes/no classifier on CSV files."""
     trained = run_experiment(
@@ -134,7 +157,13 @@ def _parser() -> ArgumentParser:
     lines.add_argument("--start", type=int, default=0)
     lines.add_argument("--end", type=int, default=100)
 
-    add(_ingest, "inbox", "table", "quarantine").add_argument("--every", help="keep running, as in '1 minute'")
+    for options in (
+        add(_ingest, "inbox", "table", "quarantine"),
+        add(_totals, "inbox", "table"),
+        add(_balances, "accounts", "inbox", "table"),
+        add(_users, "registered", "inbox", "table"),
+    ):
+        options.add_argument("--every", help="keep running and look for files this often, as in '1 minute'")
 
     experiment, multiclass = add(_experiment, "input", "log"), add(_multiclass, "input", "log")
     for options in (experiment, multiclass):

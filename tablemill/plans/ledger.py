@@ -20,7 +20,7 @@ from tablemill.operators.settlement import LEG_ORDER, TRANSACTION_ORDER, own_mov
 from tablemill.operators.sliced_window import SlicedWindow
 from tablemill.scratch import checkpointed, scratch_path
 from tablemill.sources.stored_table import StoredTable
-from tablemill.sources.tables import load_table
+from tablemill.sources.tables import load_table, table_from_columns
 
 STATEMENT_SCHEMA = (
     f"account_id bigint, month_start date, opening_balance {BALANCE}, deposited {BALANCE}, "
@@ -245,6 +245,30 @@ RECODE_TRANSACTION_KINDS_SQL = """
 """
 
 
+def requested_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions asked to move money into, out of and within the bank, and the net sum of each.
+
+    The meaning of the kinds is a small table given as lists. Transactions of other kinds have a null flow.
+    """
+    flows = table_from_columns(
+        spark, {"kind": ["deposit", "withdrawal", "transfer"], "flow": ["in", "out", "within"], "sign": [1, -1, 0]}
+    )
+    requests = load_table(spark, data_dir, "bank_transactions").select("txn_id", "kind", "amount").distinct()
+    per_kind = requests.groupBy("kind").agg(F.count("*").alias("requests"), F.sum("amount").alias("total"))
+    net = F.sum(F.col("total") * F.col("sign")).cast(BALANCE)
+    per_flow = per_kind.join(flows, "kind", "left").groupBy("flow")
+    return per_flow.agg(F.sum("requests").alias("transaction_count"), net.alias("net_amount"))
+
+
+REQUESTED_FLOW_TOTALS_SQL = """
+    SELECT flow, count(*) AS transaction_count, sum(amount::DECIMAL(28,2) * sign)::DECIMAL(28,2) AS net_amount
+    FROM (SELECT DISTINCT * FROM bank_transactions)
+    LEFT JOIN (VALUES ('deposit', 'in', 1), ('withdrawal', 'out', -1), ('transfer', 'within', 0)) f(kind, flow, sign)
+        USING (kind)
+    GROUP BY flow
+"""
+
+
 def duration_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's time of day, how long it took to arrive, and their sum on a clock that never wraps."""
     made, received = F.col("made_at"), F.col("received_at")

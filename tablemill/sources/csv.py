@@ -8,6 +8,7 @@ import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemill.functions.conversion import MISSING_TOKENS, narrowest_type, null_if_missing
 from tablemill.functions.columns import column
@@ -20,6 +21,7 @@ _NULL_MARKER = "\uffff\ufdd0\ufffe"
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
+_INFINITIES = ("inf", "-inf", "Inf", "-Inf", "Infinity", "-Infinity")
 _EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 ROWS_PER_FILE = 2_000_000
@@ -46,7 +48,9 @@ def read_csv_with_missing_tokens(
     """Read CSV in which any of ``tokens`` means null, inferring each column's type from its other values."""
     raw = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST").csv(path)
     texts = raw.select([null_if_missing(column(name), tokens).alias(name) for name in raw.columns])
-    types = texts.agg(*(narrowest_type(column(name)) for name in raw.columns)).first()
+    # An infinity is no decimal number, but a column of floats may hold one.
+    judged = (F.when(column(name).isin(*_INFINITIES), "0.0").otherwise(column(name)) for name in raw.columns)
+    types = texts.agg(*map(narrowest_type, judged)).first()
     return texts.select([column(name).cast(_SPARK_TYPES[kind]) for name, kind in zip(raw.columns, types)])
 
 

@@ -99,7 +99,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "file_name text, line_no long, line_text text",
         [
             (name, number, order_line("clean" in name) if number else HEADER)
-            for name, length in {"clean.csv": 60, "clean 2+%.csv": 9, "header.csv": 1, "bad.csv": 120, "007": 4}.items()
+            for name, length in {"clean.csv": 60, "clean é+%.csv": 9, "header.csv": 1, "bad.csv": 120, "007": 4}.items()
             for number in range(length)
         ],
     )

@@ -1,6 +1,7 @@
 """The CSV jobs and the other commands, run as a user would. The people and orders are made up."""
 
 import shlex
+import shutil
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,6 +9,8 @@ from pyspark.ml import PipelineModel
 from tablemill.cli import main
 from tablemill.ml.tracking import RunLog
 from tablemill.sources.csv import read_csv
+from tests import brute_force
+from tests.awkward_tables import read_rows
 from tests.support import bag
 
 
@@ -60,6 +63,26 @@ def test_ingesting_and_showing_lines(run, tmp_path):
     report = run(f"ingest {tmp_path}/inbox {tmp_path}/orders {tmp_path}/quarantine")
     assert "|loaded|1|" in report and "|rejected|1|" in report
     assert "|a.csv|2|0|broken|" in run(f"lines {tmp_path}/inbox --start 2")
+    assert "|Rug|1|3|3.0|" in run(f"totals {tmp_path}/inbox {tmp_path}/totals")
+
+
+def follow(run, folder, tmp_path, command, start, arrivals):
+    """What a stream command prints for one file of arrivals, and the rows of both its tables."""
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{folder}/{arrivals}.parquet", tmp_path / "inbox")
+    report = run(f"{command} {folder}/{start}.parquet {tmp_path}/inbox {tmp_path}/table --rows 500")
+    return report, read_rows(folder, start), read_rows(folder, arrivals)
+
+
+def test_following_balances(run, awkward_folder, tmp_path):
+    report, *tables = follow(run, awkward_folder, tmp_path, "balances", "bank_accounts", "bank_transactions")
+    balances = {account: balance for _, account, _, balance in brute_force.replay(*tables, "received_at")}
+    assert all(f"\n|{account}|{balance}|" in report for account, balance in balances.items())
+
+
+def test_following_users(run, awkward_folder, tmp_path):
+    report, *tables = follow(run, awkward_folder, tmp_path, "users", "library_users", "user_requests")
+    assert all(f"|{origin}|{row_id}|" in report for origin, row_id, *_ in brute_force.apply_requests(*tables)[0])
 
 
 def test_training_then_scoring_with_the_saved_model(spark, run, tmp_path):

@@ -100,6 +100,23 @@ def test_long_ranges_are_whole_and_spread(spark):
     assert largest_share(ranges) < 0.35
 
 
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda rows: join_skewed(rows.drop("id"), rows.groupBy("key").count(), "key", "left"),
+        lambda rows: expand_by(rows, rows.where("id < 4").toDF("other_key", "other_id"), option_bytes=20),
+        lambda rows: SlicedWindow.fit(rows, ["key"], ["id"]).running(rows, sums={"total": F.col("id")}),
+    ],
+    ids=["salted join", "expansion in blocks", "sliced window"],
+)
+def test_losing_shuffle_output_halfway_changes_no_row(spark, unmerged, step):
+    result, context = step(mostly_one_key(spark)).rdd, spark.sparkContext
+    undisturbed, partitions = bag(result.collect()), list(range(result.getNumPartitions()))
+    first_half = context.runJob(result, list, partitions[:4])
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+    assert bag(first_half + context.runJob(result, list, partitions[4:])) == undisturbed
+
+
 @pytest.mark.parametrize("few_values", [10, 100_000])
 def test_medians_are_exact(spark, few_values):
     draw, count = random.Random(1), 40_000

@@ -40,8 +40,10 @@ def thirds(folder: str, table: str, *order: str) -> list:
 def deliver(inbox: Path, *tables) -> None:
     for rows in tables:
         number = len(list(inbox.iterdir()))
-        pq.write_table(rows, inbox / f"{number}.parquet")
-        os.utime(inbox / f"{number}.parquet", (1e9 + number, 1e9 + number))
+        draft = inbox.parent / "draft.parquet"
+        pq.write_table(rows, draft)
+        os.utime(draft, (1e9 + number, 1e9 + number))
+        draft.rename(inbox / f"{number}.parquet")
 
 
 def deliver_order_files(inbox: Path, folder: str, names: list[str]) -> None:
@@ -113,12 +115,27 @@ def test_users_follow_requests_in_any_order(spark, awkward_folder, inbox, tmp_pa
     assert bag(users.current_users(registered, path)) == bag(brute_force.apply_requests(*tables)[0])
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, awkward_folder, inbox, tmp_path):
+    registered, path = load_table(spark, awkward_folder, "library_users"), f"{tmp_path}/users"
+    first = thirds(awkward_folder, "user_requests", "made_at")[0]
+    query = users.follow_user_requests(registered, str(inbox), path, Pace(interval="200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        deliver(inbox, first)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    expected, _ = brute_force.apply_requests(read_rows(awkward_folder, "library_users"), first.to_pylist())
+    assert bag(users.current_users(registered, path)) == bag(expected)
+
+
 def test_every_line_is_ingested_once(spark, awkward_folder, inbox, tmp_path):
     paths = f"{tmp_path}/orders", f"{tmp_path}/quarantine"
     deliver_order_files(inbox, awkward_folder, ["bad.csv", "header.csv"])
     with crash_after_first_stored_change():
         order_files.ingest_order_files(spark, str(inbox), *paths).awaitTermination()
-    deliver_order_files(inbox, awkward_folder, ["clean.csv", "clean 2+%.csv", "007"])
+    deliver_order_files(inbox, awkward_folder, ["clean.csv", "clean é+%.csv", "007"])
     for _ in range(2):
         order_files.ingest_order_files(spark, str(inbox), *paths).awaitTermination()
 
@@ -136,7 +153,7 @@ def test_product_totals_count_each_record_once(spark, awkward_folder, inbox, tmp
     deliver_order_files(inbox, awkward_folder, ["bad.csv", "clean.csv"])
     with crash_after_first_stored_change():
         order_files.follow_product_totals(spark, str(inbox), table.path, pace).awaitTermination()
-    deliver_order_files(inbox, awkward_folder, ["header.csv", "clean 2+%.csv", "007"])
+    deliver_order_files(inbox, awkward_folder, ["header.csv", "clean é+%.csv", "007"])
     (inbox / "sent again.csv").write_text((inbox / "clean.csv").read_text())
     order_files.follow_product_totals(spark, str(inbox), table.path, pace).awaitTermination()
 
