@@ -13,6 +13,6 @@ def column(name: str) -> Column:
     return F.col(f"`{escaped}`")
 
 
-def constant_array(values: Sequence[int | str], element_type: str) -> Column:
+def constant_array(values: Sequence[int | float | str], element_type: str) -> Column:
     """A constant array, sent to Spark in one piece. ``lit`` would build one expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

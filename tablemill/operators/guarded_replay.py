@@ -58,8 +58,7 @@ def replay(accounts: DataFrame, movements: DataFrame, history: SlicedWindow, kee
         .sortWithinPartitions("account_id", SLICE, F.isnull("opening"), *history.order)
         .select("account_id", "delta", *keep, "opening", "overdraft")
     )
-    result = entries.select("account_id", "delta", *keep, F.lit(None).cast("boolean").alias("accepted"))
-    schema = result.withColumn("balance", F.lit(None).cast(BALANCE)).schema
+    schema = f"{entries.drop('opening', 'overdraft').schema.toDDL()}, accepted boolean, balance {BALANCE}"
     return entries.mapInArrow(_decide, schema).where(F.col("accepted").isNotNull())
 
 

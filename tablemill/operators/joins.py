@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,10 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str = "inn
     ``on`` names shared key columns, which appear once, or maps the key columns of ``rows`` to differently
     named ones of ``other``, which all stay. ``how`` is inner, left, right, full, semi or anti.
 
-    If Spark finds ``other`` small enough to broadcast, nothing more is needed. Otherwise hot keys are salted.
-    Adaptive execution alone would not do: it leaves a skewed join whole if the other side is aggregated by
-    the join key, and it cannot split the optional side of a right or full join.
+    If Spark finds ``other`` small enough to broadcast, nothing more is needed. Otherwise hot keys are salted by
+    a hash of the whole row, so select the columns of ``rows`` before the join rather than after. Adaptive execution
+    alone would not do: it leaves a skewed join whole if the other side is aggregated by the join key, and it cannot
+    split the optional side of a right or full join.
     """
     keys = _key_pairs(on)
     if how in ("right", "full"):
@@ -35,16 +36,25 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str = "inn
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unknown join type {how!r}")
 
-    pieces = None if rows.isStreaming or _will_be_broadcast(other) else _pieces_per_bucket(rows, list(keys))
-    if not pieces:
+    if rows.isStreaming or _will_be_broadcast(other):
         return _join(rows, other, keys, how)
 
-    def pieces_for(names: Sequence[str]) -> Column:
-        return F.get(constant_array(pieces, "int"), _bucket(names, len(pieces)))
+    # Keys that are equal must hash alike, so both sides are hashed in the types that they have in common.
+    types = [field.dataType for field in rows.select(*keys).union(other.select(*keys.values())).schema]
+
+    def key_hash(names: Iterable[str]) -> Column:
+        return F.hash(*(F.col(name).cast(data_type) for name, data_type in zip(names, types)))
+
+    pieces = _pieces_per_bucket(rows, key_hash(keys))
+    if max(pieces) == 1:
+        return _join(rows, other, keys, how)
+
+    def pieces_for(names: Iterable[str]) -> Column:
+        return F.get(constant_array(pieces, "int"), F.pmod(key_hash(names), F.lit(len(pieces))))
 
     # The partition number spreads exact copies of a row. Unlike a random salt, it is the same on a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), pieces_for(list(keys)))
-    every_salt = F.explode(F.sequence(F.lit(0), pieces_for(list(keys.values())) - 1))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), pieces_for(keys))
+    every_salt = F.explode(F.sequence(F.lit(0), pieces_for(keys.values()) - 1))
     their_salt = "_salt" if _are_shared(keys) else "_their_salt"
     salted = rows.withColumn("_salt", salt), other.withColumn(their_salt, every_salt)
     return _join(*salted, {**keys, "_salt": their_salt}, how).drop("_salt", their_salt)
@@ -96,20 +106,14 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A hash bucket of the key's text, so that equal integers of different widths land together."""
-    return F.pmod(F.hash(*(F.col(key).cast("string") for key in keys)), F.lit(buckets))
-
-
-def _pieces_per_bucket(rows: DataFrame, keys: Sequence[str]) -> list[int] | None:
-    """Into how many pieces to cut each hash bucket of keys, or None if no bucket is overfull.
+def _pieces_per_bucket(rows: DataFrame, key_hash: Column) -> list[int]:
+    """Into how many pieces to cut each hash bucket of keys, so that no piece is overfull.
 
     Counting buckets, not keys, keeps the pass to a map-side aggregate of fixed size. A piece is at least
     four average buckets large, so salting adds at most half to the other side of the join.
     """
-    buckets = min(max(4 * _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MIN_BUCKETS), _MAX_BUCKETS)
-    counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
-    piece_count = min(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), buckets // 4)
-    piece_rows = max(1, math.ceil(sum(counts.values()) / piece_count))
-    pieces = [math.ceil(counts.get(bucket, 1) / piece_rows) for bucket in range(buckets)]
-    return pieces if max(pieces) > 1 else None
+    wanted_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    buckets = min(max(4 * wanted_pieces, _MIN_BUCKETS), _MAX_BUCKETS)
+    counts = dict(rows.groupBy(F.pmod(key_hash, F.lit(buckets))).count().collect())
+    piece_rows = max(1, math.ceil(sum(counts.values()) / min(wanted_pieces, buckets // 4)))
+    return [math.ceil(counts.get(bucket, 1) / piece_rows) for bucket in range(buckets)]

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import column
+from tablemill.functions.columns import column, constant_array
 from tablemill.functions.numeric import finite
 
 # The sketch is off by at most a tenth of a cell, so one spare cell on each side always covers its error.
@@ -60,8 +60,8 @@ def _look_into(value: Column, bracket: _Bracket, few_values: int) -> Column:
     if bracket.size <= few_values:
         marks = F.sort_array(F.collect_list(inside))
     else:
-        shares = F.split(F.lit(",".join(str(cell / _CELLS) for cell in range(_CELLS + 1))), ",")
-        marks = F.percentile_approx(inside, shares.cast("array<double>"), _SKETCH_ACCURACY)
+        shares = constant_array([cell / _CELLS for cell in range(_CELLS + 1)], "double")
+        marks = F.percentile_approx(inside, shares, _SKETCH_ACCURACY)
     return F.struct(
         F.count(value).alias("total"),
         F.count_if(value <= bracket.low).alias("up_to_low"),

@@ -11,6 +11,7 @@ each depend on the last. It is then settled one period after the other, and a pe
 walked by a single task.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -26,6 +27,8 @@ from tablemill.operators.sliced_window import SLICE, SlicedWindow
 from tablemill.scratch import written
 from tablemill.sources.tables import table_from_rows
 
+log = logging.getLogger(__name__)
+
 TRANSACTION_ORDER = ("made_at", "txn_id")
 # A debit is negative, so ordering by it puts a transfer's debit before its credit.
 LEG_ORDER = (*TRANSACTION_ORDER, "delta")
@@ -107,6 +110,7 @@ def _refused_transfers(openings: DataFrame, legs: DataFrame, one_task_legs: int)
         changed = F.col("accepted") == F.col("was_refused").isNotNull()
         corrections = written(decided.where(_is_sending() & changed).select("txn_id", "to_account"))
         count = corrections.count()
+        log.info("Sweep %d corrected %d transfers", len(all_corrections) + 1, count)
         if not count:
             return refused
         slow_sweeps += count > previous_count / 2
@@ -129,6 +133,7 @@ def _refused_by_period(openings: DataFrame, legs: DataFrame, one_task_legs: int)
     openings = written(openings.join(legs.select("account_id").distinct(), "account_id", "semi"))
     found = []
     for number in range(periods.cut_count + 1):
+        log.info("Settling period %d of %d", number + 1, periods.cut_count + 1)
         period = by_period.where(F.col(SLICE) == number).drop(SLICE)
         if period.count() <= one_task_legs:
             decided = written(_decide_in_one_task(openings, period))

@@ -48,6 +48,12 @@ def test_a_salted_join_equals_the_plain_one(spark, at_scale, how):
     assert bag(join_skewed(rows, renamed, {"key": "code"}, how)) == bag(rows.join(renamed, F.expr("key = code"), how))
 
 
+@pytest.mark.parametrize("key_type", ["double", "decimal(9,2)"])
+def test_a_salted_join_matches_equal_keys_of_different_types(spark, at_scale, key_type):
+    rows, other = mostly_one_key(spark, 400), spark.range(9).select(F.col("id").cast(key_type).alias("key"))
+    assert bag(join_skewed(rows, other, "key")) == bag(rows.join(other, "key"))
+
+
 def test_a_salted_join_spreads_even_exact_copies(spark, unmerged):
     totals = mostly_one_key(spark).groupBy("key").count()
     assert largest_share(join_skewed(mostly_one_key(spark).drop("id"), totals, "key", "left")) < 0.35
