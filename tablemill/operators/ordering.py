@@ -35,5 +35,5 @@ def number_rows(rows: DataFrame, order: SortOrder, name: str = "position", start
 
 def top_rows(rows: DataFrame, order: SortOrder, count: int = 20, name: str = "position") -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. Each task keeps only its own best rows."""
-    # A sorted limit comes back as one partition in order, so its row counter is the place.
-    return rows.orderBy(*order).limit(count).withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))

@@ -68,6 +68,8 @@ def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE)
         raise ValueError(f"Cannot replace {path} with rows that are read from it")
     writer = rows.write.options(
         **_DIALECT,
+        # A lone empty field would be a blank line, which is no record at all.
+        nullValue="" if len(rows.columns) > 1 else _NULL_MARKER,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

@@ -32,9 +32,11 @@ def follow_balances(
     """
     spark = accounts.sparkSession
     table = _balances(spark, table_path)
+    # Spark's watermark starts at 1970, so anything earlier would count as late.
+    arrival = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
     movements = (
         own_movements(arriving_files(spark, pace).schema(TRANSACTION_SCHEMA).parquet(inbox), ARRIVAL_ORDER)
-        .withColumn("arrival", F.col("received_at").cast("timestamp"))
+        .withColumn("arrival", arrival)
         .withWatermark("arrival", remember_for)
         .dropDuplicatesWithinWatermark(["txn_id"])
         .drop("arrival")

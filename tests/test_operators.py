@@ -13,7 +13,7 @@ from tablemill.operators.cleaning import cleaning_report
 from tablemill.operators.date_columns import add_date_parts
 from tablemill.operators.joins import expand_by, join_skewed
 from tablemill.operators.medians import approximate_medians, exact_medians
-from tablemill.operators.ordering import number_rows
+from tablemill.operators.ordering import number_rows, top_rows
 from tablemill.operators.ranges import explode_range
 from tablemill.operators.sliced_window import SLICE, SlicedWindow
 from tablemill.plans import orders, sales
@@ -99,6 +99,12 @@ def test_numbering_has_no_gaps_and_splits_a_run_of_equal_rows(spark, unmerged):
     assert number_rows(keys.limit(0), ["key"]).isEmpty()
 
 
+@pytest.mark.parametrize("count", [3, 50])
+def test_top_rows_are_numbered_also_when_the_limit_cuts_nothing(spark, unmerged, count):
+    expected = [(39 - index, index + 1) for index in range(min(count, 40))]
+    assert bag(top_rows(spark.range(40), [F.desc("id")], count)) == bag(expected)
+
+
 def test_long_ranges_are_whole_and_spread(spark):
     stops = [None, -1, 0, 1, 10, 11, 20, 1_005]
     ranges = explode_range(table_from_columns(spark, {"stop": stops}), F.col("stop"), "number", chunk=10)

@@ -24,6 +24,11 @@ def test_csv_round_trip_keeps_every_short_text(spark, tmp_path):
     assert bag(saved) == bag(rows)
 
 
+def test_csv_round_trip_keeps_the_nulls_of_a_single_column(spark, tmp_path):
+    rows = [(None,), ("",), (" ",), ("a",), (None,)]
+    assert bag(write_csv(table_from_rows(spark, rows, "only string"), f"{tmp_path}/out")) == bag(rows)
+
+
 def test_an_export_replaces_the_earlier_one(spark, awkward_folder, tmp_path):
     write_csv(spark.range(5), f"{tmp_path}/out")
     saved = export_books(spark, awkward_folder, f"{tmp_path}/out")

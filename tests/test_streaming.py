@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -103,6 +104,15 @@ def test_balances_follow_arrivals(spark, awkward_folder, inbox, tmp_path):
     assert bag(ledger.current_balances(spark, path)) == expected(first, second, third)
 
 
+def test_transactions_from_before_1970_are_not_taken_for_late(spark, inbox, tmp_path):
+    accounts = table_from_rows(spark, [(1, 0, 0)], "account_id bigint, opening int, overdraft int")
+    deposits = [(number, 1, "deposit", 5, datetime(year, 1, 1)) for number, year in enumerate([1960, 1965, 2024])]
+    arrivals = table_from_rows(spark, deposits, ledger.TRANSACTION_SCHEMA).toArrow()
+    deliver(inbox, arrivals.slice(0, 1), arrivals)
+    ledger.follow_balances(accounts, str(inbox), f"{tmp_path}/balances", ONE_FILE).awaitTermination()
+    assert bag(ledger.current_balances(spark, f"{tmp_path}/balances")) == bag([(1, 15, 3, 0)])
+
+
 def test_users_follow_requests_in_any_order(spark, awkward_folder, inbox, tmp_path):
     registered, path = load_table(spark, awkward_folder, "library_users"), f"{tmp_path}/users"
     first, second, third = thirds(awkward_folder, "user_requests", "made_at")
