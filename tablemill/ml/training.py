@@ -24,7 +24,7 @@ from tablemill.sources.tables import Schema, table_from_rows
 
 log = logging.getLogger(__name__)
 
-ROW_ID = "row_id"
+ROW_ID = "generated_id"
 _MAX_CLASSES = 1_000
 
 
@@ -159,7 +159,8 @@ def train_multiclass(
     run = (run_log or RunLog(spark)).start_run(experiment, "LogisticRegression")
 
     def report(stage: str, rows: DataFrame) -> None:
-        run.record({f"{stage}_rows": (count := rows.count())})
+        count = rows.count()
+        run.record({f"{stage}_rows": count})
         log.info("%s: %d rows are %s", experiment, count, stage)
         if not count:
             raise ValueError(f"No rows are left to train on once they are {stage}")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from tablemill.session import shuffle_partitions
 
@@ -37,6 +37,7 @@ class SlicedWindow:
     order: Sequence[str]
     cuts: Column | None = None
     cut_key_hashes: Sequence[int] = ()
+    key_types: Sequence[DataType] = ()
 
     @classmethod
     def fit(
@@ -70,7 +71,8 @@ class SlicedWindow:
             .select("cuts", F.transform(F.from_json("cuts", cuts_type, _FULL_PRECISION), key_hash))
             .first()
         )
-        return cls(keys, order, F.from_json(F.lit(text), cuts_type, _FULL_PRECISION), hashes)
+        key_types = [rows.schema[key].dataType for key in keys]
+        return cls(keys, order, F.from_json(F.lit(text), cuts_type, _FULL_PRECISION), hashes, key_types)
 
     @property
     def cut_count(self) -> int:
@@ -80,7 +82,8 @@ class SlicedWindow:
     @property
     def is_split(self) -> Column:
         """Whether a row's key may span several slices."""
-        return _key_hash([F.col(key) for key in self.keys]).isin(sorted(set(self.cut_key_hashes)))
+        keys = [F.col(key).try_cast(fitted_type) for key, fitted_type in zip(self.keys, self.key_types)]
+        return _key_hash(keys).isin(sorted(set(self.cut_key_hashes)))
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` number, which never falls along a key's rows and is 0 for keys left whole."""

@@ -57,6 +57,12 @@ def test_sliced_accounts_replay_exactly_even_if_all_times_tie(spark, at_scale, d
         assert bag(decisions(*tables)) == bag(brute_force.replay(*as_dicts(*tables)))
 
 
+def test_account_ids_may_differ_in_width_between_the_tables(spark, at_scale):
+    accounts, transactions = bank(spark, [(1, 100, 0)], [(1, "withdrawal", 1, None)] * 300)
+    narrow = accounts.withColumn("account_id", accounts.account_id.cast("int"))
+    assert bag(decisions(narrow, transactions)) == bag(brute_force.replay(*as_dicts(accounts, transactions)))
+
+
 def test_settlement_of_typical_tables(spark):
     folder = data_folder("sf0.01")
     expected = brute_force.settle(read_rows(folder, "bank_accounts"), read_rows(folder, "bank_transactions"))
