@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.money import AMOUNT, BALANCE, to_balances, to_cents
 from tablemill.operators.sliced_window import SLICE, SlicedWindow
-from tablemill.scratch import written
+from tablemill.scratch import checkpointed, written
 from tablemill.sources.tables import table_from_rows
 
 STRETCH_ROWS_SETTING = "spark.tablemill.stretchRows"
@@ -46,11 +46,15 @@ def replay(accounts: DataFrame, movements: DataFrame, history: SlicedWindow, kee
         F.col("opening").cast(BALANCE),
         F.zeroifnull("overdraft").cast(BALANCE).alias("overdraft"),
     )
-    sliced = history.with_slices(movements.withColumn("delta", F.col("delta").cast(AMOUNT)))
-    if history.cut_count and (split_accounts := openings.where(history.is_split).collect()):
-        packs = _packed_amounts(sliced.where(history.is_split), history)
-        slice_openings = table_from_rows(accounts.sparkSession, _open_slices(split_accounts, packs), _OPENING_SCHEMA)
-        openings = openings.where(~history.is_split).unionByName(slice_openings)
+    sliced = movements.withColumns({"delta": F.col("delta").cast(AMOUNT), SLICE: F.lit(0)})
+    if history.cut_count:
+        split_accounts, split = openings.where(history.is_split).collect(), sliced.where(history.is_split)
+        openings, sliced = openings.where(~history.is_split), sliced.where(~history.is_split)
+        if split_accounts:
+            split = checkpointed(history.with_slices(split))
+            starts = _open_slices(split_accounts, _packed_amounts(split, history))
+            openings = openings.unionByName(table_from_rows(accounts.sparkSession, starts, _OPENING_SCHEMA))
+            sliced = sliced.unionByName(split)
 
     entries = (
         sliced.unionByName(openings, allowMissingColumns=True)
@@ -96,7 +100,7 @@ def _decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed_amounts(sliced: DataFrame, history: SlicedWindow) -> DataFrame:
-    """Each slice's ``deltas`` in numbered packs, stored so that a few slices can be read without the others.
+    """Each slice's amounts as ``cents`` in numbered packs, stored so that slices can be read singly.
 
     A slice that starts with the largest ``needed`` of its packs has no refusal.
     """
@@ -104,8 +108,9 @@ def _packed_amounts(sliced: DataFrame, history: SlicedWindow) -> DataFrame:
     counted = sliced.repartition("account_id", SLICE).withColumns(
         {"turn": F.row_number().over(so_far), "spent": -F.sum("delta").over(so_far)}
     )
+    cents = (F.col("delta") * 100).cast("bigint").alias("cents")
     packs = counted.groupBy("account_id", SLICE, F.floor(F.col("turn") / _PACK_ROWS).alias("pack")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "delta")))["delta"].alias("deltas"),
+        F.sort_array(F.collect_list(F.struct("turn", cents)))["cents"].alias("cents"),
         F.count("*").alias("movements"),
         F.sum("delta").alias("net"),
         F.max("spent").alias("needed"),
@@ -156,7 +161,7 @@ def _close_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         slice_ids = batch["account_id"].to_pylist(), batch[SLICE].to_pylist()
         terms = to_cents(batch["opening"]), to_cents(batch["overdraft"])
-        deltas = iter(to_cents(batch["deltas"].flatten()))
+        deltas = iter(batch["cents"].flatten().to_numpy().tolist())
         for account, number, opening, overdraft, count in zip(*slice_ids, *terms, batch["movements"].to_pylist()):
             balance = balances.get(account, opening)
             for delta in islice(deltas, count):
