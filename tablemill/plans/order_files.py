@@ -19,9 +19,14 @@ ORDER_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in ORDER_TYPES.
 LOADED_SCHEMA = f"file_name string, {ORDER_SCHEMA}"
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines other than headers and empty ones."""
+    return lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))
+
+
 def parse_orders(lines: DataFrame) -> DataFrame:
-    """The lines other than headers and empty ones, with their typed values and whether each ``is_good``."""
-    return parse_lines(lines.where((F.col("line_no") != 0) & (F.col("line_text") != "")), ORDER_SCHEMA)
+    """The data lines, with their typed values and whether each ``is_good``."""
+    return parse_lines(data_lines(lines), ORDER_SCHEMA)
 
 
 _FIELD_SQL = '("(?:[^"]|"")*"|[^",]*)'

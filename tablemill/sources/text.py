@@ -17,7 +17,7 @@ def located_lines(files: DataFrame) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Turn the result of ``located_lines`` into ``file_name``, ``line_no`` and ``line_text``.
+    """Replace the tags of ``located_lines`` by ``file_name`` and ``line_no``. No line may be filtered out before.
 
     Spark reads the blocks of a large file in parallel. Each block counts its own lines and is then shifted
     by the lengths of the blocks before it, so no task needs a whole file. Files in a folder called
@@ -29,7 +29,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - 1
     blocks = sizes.select(*block, _file_name(), (last_line_no - F.col("last_serial")).alias("shift"))
     return join_skewed(lines, written(blocks), block).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), *located.drop(*block).columns
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablemill.operators.cleaning import deduplicate_and_fill
 from tablemill.plans.etl import DEFAULT_TEXT
-from tablemill.plans.order_files import LOADED_SCHEMA, ORDER_SCHEMA, ORDER_TYPES, parse_orders
+from tablemill.plans.order_files import LOADED_SCHEMA, ORDER_SCHEMA, ORDER_TYPES, data_lines
 from tablemill.sources.records import parse_lines
 from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.text import located_lines, number_lines
@@ -25,7 +25,8 @@ def ingest_order_files(
     orders, quarantine = _ingest_tables(spark, table_path, quarantine_path)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_orders(number_lines(batch))
+        # Numbering checkpoints the lines, so parsing before it serves both writes.
+        parsed = data_lines(number_lines(parse_lines(batch, ORDER_SCHEMA)))
         if not quarantine.has_batch(batch_id):
             broken = parsed.where(~F.col("is_good")).withColumnRenamed("line_text", "raw_line")
             quarantine.append(broken.select("file_name", "line_no", "raw_line"), batch_id)
