@@ -136,9 +136,9 @@ class TrackedModel(NamedTuple):
     scored: DataFrame
 
 
-def fill_and_drop(samples: DataFrame, model_columns: Sequence[str]) -> DataFrame:
-    """Fill the gaps in a model's own columns with zeros, and drop the rows with a gap anywhere else."""
-    return drop_incomplete(fill_with_zero(samples, model_columns))
+def fill_and_drop(samples: DataFrame, filled: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """Fill the gaps in some columns with zeros, then drop the rows with a gap in a ``required`` one."""
+    return drop_incomplete(fill_with_zero(samples, filled), required)
 
 
 def train_multiclass(
@@ -147,14 +147,16 @@ def train_multiclass(
     feature_columns: Sequence[str],
     label_column: str,
     *,
+    required: Sequence[str] = (),
     run_log: RunLog | None = None,
     experiment: str = "multiclass",
     schema: Schema | None = None,
 ) -> TrackedModel:
     """Fit and save an unpenalised multinomial logistic model of a label from numbers, booleans and text.
 
-    The rows left after loading, cleaning and feature building are logged and recorded with the run. Each scored
-    sample has its ``prediction`` and ``p_actual``, the fitted probability of its own label.
+    Gaps in the features and the label count as zeros, and rows that lack a ``required`` column are dropped. The rows
+    left after loading, cleaning and feature building are logged and recorded with the run. Each scored sample has
+    its ``prediction`` and ``p_actual``, the fitted probability of its own label.
     """
     run = (run_log or RunLog(spark)).start_run(experiment, "LogisticRegression")
 
@@ -167,7 +169,7 @@ def train_multiclass(
 
     loaded = read_csv(spark, input_path, schema)
     report("loaded", loaded)
-    cleaned = for_many_passes(fill_and_drop(loaded, [*feature_columns, label_column]))
+    cleaned = for_many_passes(fill_and_drop(loaded, [*feature_columns, label_column], required))
     report("cleaned", cleaned)
 
     classes = _classes_of(cleaned, label_column)

@@ -36,7 +36,8 @@ def present_value(rows: DataFrame, name: str) -> Column:
 
 def is_complete(rows: DataFrame, names: Sequence[str] | None = None) -> Column:
     """Whether a row is free of null, NaN and infinity in the given columns, by default all."""
-    return reduce(and_, (present_value(rows, name).isNotNull() for name in names or rows.columns))
+    names = rows.columns if names is None else names
+    return reduce(and_, (present_value(rows, name).isNotNull() for name in names), F.lit(True))
 
 
 def drop_incomplete(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.text import tidy_name
 from tablemill.operators.ordering import number_rows
+from tablemill.plans import etl
 from tablemill.scratch import scratch_path
 from tablemill.sources.catalog import recreate_table
 from tablemill.sources.stored_table import StoredTable
@@ -14,9 +15,16 @@ from tablemill.sources.tables import load_table, run_query
 
 log = logging.getLogger(__name__)
 
+CUSTOMER_SCHEMA = "customer_id bigint, customer_name string, age int, city string"
 NAME_LIMIT = 50
 
 
+def clean_customers(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Clean a CSV export of customers, and save each one's id, name and city as CSV."""
+    steps = [etl.rename("customer_name", "name"), etl.select("customer_id", "name", "city")]
+    return etl.transform_csv(spark, input_path, output_path, {"city": etl.DEFAULT_TEXT}, steps, CUSTOMER_SCHEMA)
+
+
 def customers_over_age(spark: SparkSession, data_dir: str, age: int = 30) -> DataFrame:
     """The id, name and age as text of the customers above an age."""
     customers = load_table(spark, data_dir, "shop_customers").where(F.col("age") > age)

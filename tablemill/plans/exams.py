@@ -1,4 +1,6 @@
-"""Features of the heart exams, and how well simple screening rules agree with the diagnosis."""
+"""Features and a model of the heart exams, and how well simple screening rules agree with the diagnosis."""
+
+from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tablemill.ml.evaluation import binary_metrics, confusion_counts, with_empty_cells
 from tablemill.ml.preprocessing import UnitScaler
 from tablemill.ml.tracking import RunLog
-from tablemill.ml.training import fill_and_drop
+from tablemill.ml.training import TrackedModel, fill_and_drop, train_multiclass
 from tablemill.operators.cleaning import cast_columns
 from tablemill.sources.tables import load_table
 
@@ -15,6 +17,10 @@ from tablemill.sources.tables import load_table
 HEART_FEATURES = (
     "age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalch", "exang", "oldpeak", "slope", "ca", "thal",
 )
+EXAM_SCHEMA = (
+    "exam_id bigint, age int, sex string, site string, cp string, trestbps int, chol int, fbs boolean, "
+    "restecg string, thalch int, exang boolean, oldpeak double, slope string, ca int, thal string, num int"
+)
 
 
 def _diagnosed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +31,21 @@ def _is_ill() -> Column:
     return (F.col("num") > 0).cast("int")
 
 
+def train_heart_model(
+    spark: SparkSession,
+    input_path: str,
+    feature_columns: Sequence[str] = HEART_FEATURES,
+    label_column: str = "num",
+    run_log: RunLog | None = None,
+) -> TrackedModel:
+    """Fit, record and save a multi-class model of the diagnosis from CSV files. Exams without a site are left out."""
+    settings = {"required": ["site"], "run_log": run_log, "experiment": "heart_disease", "schema": EXAM_SCHEMA}
+    return train_multiclass(spark, input_path, feature_columns, label_column, **settings)
+
+
 def heart_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heart model's input as plain columns: gaps filled, text ranked by frequency, all at unit deviation."""
-    exams = fill_and_drop(load_table(spark, data_dir, "heart_exams"), [*HEART_FEATURES, "num"])
+    exams = fill_and_drop(load_table(spark, data_dir, "heart_exams"), [*HEART_FEATURES, "num"], required=["site"])
     scaled = UnitScaler(HEART_FEATURES).fit(exams).transform(exams)
     features = (F.col("values")[index].alias(name) for index, name in enumerate(HEART_FEATURES))
     return scaled.withColumn("values", vector_to_array("scaled_features")).select("exam_id", *features, "num")

@@ -13,6 +13,7 @@ from tablemill.operators.cleaning import cleaning_report, validate
 from tablemill.operators.ordering import top_rows
 from tablemill.operators.ranges import explode_range
 from tablemill.plans import etl
+from tablemill.plans.order_files import ORDER_SCHEMA
 from tablemill.scratch import scratch_path
 from tablemill.sources.tables import load_table
 
@@ -276,6 +277,12 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _orders(spark, data_dir).groupBy("product").agg(F.count("*").alias("order_rows"), buyers.alias("buyers"))
 
 
+def aggregate_orders(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Clean a CSV export of orders, and save the mean and the sum of the quantity per product as CSV."""
+    fill_values = {"product": etl.DEFAULT_TEXT}
+    return etl.aggregate_csv(spark, input_path, output_path, fill_values, "product", "quantity", ORDER_SCHEMA)
+
+
 def custom_step_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's mean price per unit sold: the cleaning job with a caller's own filter and aggregates."""
 

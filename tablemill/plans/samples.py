@@ -1,6 +1,7 @@
-"""Derived columns, imputation, preprocessing, splits and scoring for the training sets."""
+"""Derived columns, imputation, preprocessing, splits, scoring and experiments for the training sets."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,18 @@ from tablemill.functions import numeric
 from tablemill.functions.arrays import in_rows_of
 from tablemill.functions.dates import parse_moment
 from tablemill.ml.categories import CategoryIndexModel
+from tablemill.ml.experiments import run_experiment
 from tablemill.ml.preprocessing import PreprocessorByType, impute
 from tablemill.ml.scoring import binary_label, score_with_saved_model
 from tablemill.ml.splits import exact_share, split_name
-from tablemill.ml.training import fit_classifier
+from tablemill.ml.training import TrackedModel, fit_classifier
 from tablemill.operators.date_columns import add_date_parts
 from tablemill.scratch import scratch_path
 from tablemill.sources.tables import load_table
 
 NUMERIC_FEATURES = ("feature1", "feature2", "feature3")
+NUMERIC_SCHEMA = "sample_id bigint, feature1 double, feature2 double, feature3 double, target int"
+MIXED_SCHEMA = "sample_id bigint, col1 double, col2 string, col3 int, col4 double, data_col string, target string"
 
 
 def numeric_features(spark: SparkSession, data_dir: str, point: tuple[float, float] = (4, 6)) -> DataFrame:
@@ -184,3 +188,33 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, model_path: str | No
     samples = load_table(spark, data_dir, "numeric_samples")
     scored = score_with_saved_model(save_numeric_model(spark, data_dir, model_path), samples)
     return scored.select("sample_id", "probability", "prediction")
+
+
+def numeric_experiment(
+    spark: SparkSession,
+    algorithm: str,
+    input_path: str,
+    feature_columns: Sequence[str] = ("feature1", "feature2"),
+    **options: Any,
+) -> TrackedModel:
+    """Run a tracked experiment on CSV files of numeric samples, leaving out the incomplete ones."""
+    layout = {"experiment": "numeric_samples", "schema": NUMERIC_SCHEMA, "id_column": "sample_id", "fill_gaps": False}
+    return run_experiment(spark, algorithm, feature_columns, input_path, **(layout | options))
+
+
+def mixed_experiment(
+    spark: SparkSession,
+    algorithm: str,
+    input_path: str,
+    feature_columns: Sequence[str] = ("col1", "col2", "data_col"),
+    **options: Any,
+) -> TrackedModel:
+    """Run a tracked experiment on CSV files of mixed samples, preprocessing each feature by its type."""
+    layout = {
+        "experiment": "mixed_samples",
+        "schema": MIXED_SCHEMA,
+        "id_column": "sample_id",
+        "date_columns": ["data_col"],
+        "positive": "positive",
+    }
+    return run_experiment(spark, algorithm, feature_columns, input_path, **(layout | options))

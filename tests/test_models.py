@@ -15,8 +15,8 @@ from tablemill.ml.experiments import run_experiment
 from tablemill.ml.scoring import score_with_saved_model
 from tablemill.ml.tracking import RunLog
 from tablemill.ml.training import train_classifier, train_multiclass
-from tablemill.plans.exams import HEART_FEATURES, heart_feature_table, run_metrics_log
-from tablemill.plans.samples import NUMERIC_FEATURES, saved_model_scoring
+from tablemill.plans.exams import HEART_FEATURES, heart_feature_table, run_metrics_log, train_heart_model
+from tablemill.plans.samples import NUMERIC_FEATURES, mixed_experiment, numeric_experiment, saved_model_scoring
 from tablemill.sources.csv import write_csv
 from tablemill.sources.tables import load_table
 from tests.support import bag, data_folder
@@ -74,7 +74,7 @@ def test_any_classifier_can_be_fitted_but_not_to_nothing(spark, tmp_path):
     with pytest.raises(ValueError, match="No complete"):
         train_classifier(spark, str(tmp_path), ["x", "z"], "y", schema="x double, y int, z double")
     with pytest.raises(ValueError, match="once they are cleaned"):
-        train_multiclass(spark, str(tmp_path), ["x"], "y")
+        train_multiclass(spark, str(tmp_path), ["x"], "y", required=["z"])
 
 
 def test_a_saved_model_scores_all_complete_rows_and_no_others(spark, awkward_folder):
@@ -89,7 +89,7 @@ def test_a_saved_model_scores_all_complete_rows_and_no_others(spark, awkward_fol
 
 def test_the_multiclass_model_is_at_its_optimum_and_is_saved(spark, exported):
     rows, path = exported("heart_exams")
-    trained = train_multiclass(spark, path, HEART_FEATURES, "num", schema=rows.schema)
+    trained = train_heart_model(spark, path)
     table, scored = by_id(heart_feature_table(spark, data_folder("sf0.01"))), by_id(trained.scored)
     design = np.c_[np.ones(len(table)), table[list(HEART_FEATURES)]]
 
@@ -138,14 +138,9 @@ def assert_near_penalised_optimum(scored: pd.DataFrame, features: np.ndarray) ->
     assert scored.probability.to_numpy() == pytest.approx(chances(features, weights), abs=1e-4)
 
 
-def mixed_experiment(spark, path, algorithm, **options):
-    columns = {"positive": "positive", "id_column": "sample_id", "date_columns": ["data_col"]}
-    return run_experiment(spark, algorithm, ["col1", "col2", "data_col"], path, **columns, **options)
-
-
 def test_the_numeric_experiment(spark, exported, awkward_folder):
     (rows, path), names = exported("numeric_samples", awkward_folder), ["feature1", "feature2"]
-    trained = run_experiment(spark, "LogisticRegression", names, path, id_column="sample_id", fill_gaps=False)
+    trained = numeric_experiment(spark, "LogisticRegression", path)
     scored, features = by_id(trained.scored), usable(by_id(rows), names)[names]
     assert list(scored.index) == list(features.index)
     assert_near_penalised_optimum(scored, ((features - features.mean()) / features.std(ddof=0)).to_numpy())
@@ -154,7 +149,7 @@ def test_the_numeric_experiment(spark, exported, awkward_folder):
 
 def test_the_mixed_logistic_experiment(spark, exported):
     rows, path = exported("mixed_samples", data_folder("sf0.001"))
-    trained = mixed_experiment(spark, path, "LogisticRegression")
+    trained = mixed_experiment(spark, "LogisticRegression", path)
     samples, scored = by_id(rows), by_id(trained.scored)
     well_formed = samples.data_col.str.fullmatch(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", na=False)
     dates = pd.to_datetime(samples.data_col.where(well_formed), format="ISO8601", errors="coerce").dt
@@ -171,7 +166,7 @@ def test_the_mixed_logistic_experiment(spark, exported):
 )
 def test_nonlinear_models_beat_the_commoner_label_and_reload(spark, exported, algorithm, options):
     rows, path = exported("mixed_samples")
-    trained = mixed_experiment(spark, path, algorithm, **options)
+    trained = mixed_experiment(spark, algorithm, path, **options)
     scored = by_id(trained.scored)
     positive_share = scored.label[scored.split == "test"].mean()
     assert trained.run.metrics["accuracy"] >= max(positive_share, 1 - positive_share) + 0.10
