@@ -40,30 +40,24 @@ def replay(accounts: DataFrame, movements: DataFrame, history: SlicedWindow, kee
 
     Returns ``account_id``, ``delta``, the columns ``keep``, ``accepted`` and the ``balance`` afterwards.
     """
-    openings = accounts.select(
-        "account_id",
-        F.lit(0).alias(SLICE),
-        F.col("opening").cast(BALANCE),
-        F.zeroifnull("overdraft").cast(BALANCE).alias("overdraft"),
-    )
-    sliced = movements.withColumns({"delta": F.col("delta").cast(AMOUNT), SLICE: F.lit(0)})
+    overdraft = F.zeroifnull("overdraft").cast(BALANCE).alias("overdraft")
+    openings = accounts.select("account_id", F.col("opening").cast(BALANCE), overdraft)
+    movements = movements.where(F.col("account_id").isNotNull()).withColumn("delta", F.col("delta").cast(AMOUNT))
+
+    # Each account takes part as its own first entry, which spares a join on the skewed account id.
+    entries = movements.unionByName(openings, allowMissingColumns=True).withColumn(SLICE, F.lit(0))
     if history.cut_count:
-        split_accounts, split = openings.where(history.is_split).collect(), sliced.where(history.is_split)
-        openings, sliced = openings.where(~history.is_split), sliced.where(~history.is_split)
-        if split_accounts:
-            split = checkpointed(history.with_slices(split))
-            starts = _open_slices(split_accounts, _packed_amounts(split, history))
-            openings = openings.unionByName(table_from_rows(accounts.sparkSession, starts, _OPENING_SCHEMA))
-            sliced = sliced.unionByName(split)
-
-    entries = (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .repartition("account_id", SLICE)
+        split = _split_entries(openings.where(history.is_split), movements.where(history.is_split), history)
+        entries = entries.where(~history.is_split).unionByName(split, allowMissingColumns=True)
+
+    shown = ["account_id", "delta", *keep]
+    return (
+        entries.repartition("account_id", SLICE)
         .sortWithinPartitions("account_id", SLICE, F.isnull("opening"), *history.order)
-        .select("account_id", "delta", *keep, "opening", "overdraft")
+        .select(*shown, "opening", "overdraft")
+        .mapInArrow(_decide, f"{entries.select(shown).schema.toDDL()}, accepted boolean, balance {BALANCE}")
+        .where(F.col("accepted").isNotNull())
     )
-    schema = f"{entries.drop('opening', 'overdraft').schema.toDDL()}, accepted boolean, balance {BALANCE}"
-    return entries.mapInArrow(_decide, schema).where(F.col("accepted").isNotNull())
 
 
 def closing_balances(accounts: DataFrame, decided: DataFrame, **counted: Column) -> DataFrame:
@@ -99,6 +93,16 @@ def _decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _split_entries(openings: DataFrame, movements: DataFrame, history: SlicedWindow) -> DataFrame:
+    """The sliced movements of the split accounts, at most one account per cut, and an opening entry per slice."""
+    accounts = openings.collect()
+    if not accounts:
+        return movements.limit(0)
+    sliced = checkpointed(history.with_slices(movements))
+    starts = _open_slices(accounts, _packed_amounts(sliced, history))
+    return sliced.unionByName(table_from_rows(sliced.sparkSession, starts, _OPENING_SCHEMA), allowMissingColumns=True)
+
+
 def _packed_amounts(sliced: DataFrame, history: SlicedWindow) -> DataFrame:
     """Each slice's amounts as ``cents`` in numbered packs, stored so that slices can be read singly.
 

@@ -77,6 +77,7 @@ def settle(accounts: DataFrame, transactions: DataFrame, one_task_legs: int = _O
 
 
 def _decide_in_sweeps(openings: DataFrame, legs: DataFrame, one_task_legs: int) -> DataFrame:
+    """Whether each leg is ``accepted``, from one replay once the refused transfers are known."""
     return _replay_without(openings, legs, _history(legs), _refused_transfers(openings, legs, one_task_legs))
 
 
@@ -145,6 +146,7 @@ def _refused_by_period(openings: DataFrame, legs: DataFrame, one_task_legs: int)
 
 
 def _decide_in_one_task(openings: DataFrame, legs: DataFrame) -> DataFrame:
+    """Whether each leg is ``accepted``, for a period that was counted and found short enough."""
     funded = join_skewed(legs, openings, "account_id").withColumns(
         {"opening": F.col("opening").cast(BALANCE), "delta": F.col("delta").cast(AMOUNT)}
     )
