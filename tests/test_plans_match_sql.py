@@ -2,27 +2,49 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tablemill import plans
-from tests.support import assert_matches_sql, data_folder
+from tests.support import AT_SCALE, assert_matches_sql, data_folder, settings
 
 MODULES = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-JOBS_WITH_SQL = [
-    pytest.param(job, getattr(module, f"{name.upper()}_SQL"), id=name)
+JOBS_WITH_SQL = {
+    name: (job, getattr(module, f"{name.upper()}_SQL"))
     for module in MODULES
     for name, job in vars(module).items()
     if callable(job) and hasattr(module, f"{name.upper()}_SQL")
-]
+}
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL)
-def test_on_typical_tables(spark, job, sql):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(job(spark, folder), sql, folder)
+def compare_side_by_side(request, test, spark, folder: str) -> dict[str, Future]:
+    """The outcomes for the selected cases of a test. A small job leaves most cores idle, so several run at once."""
 
+    def compare(job, sql):
+        assert_matches_sql(job(spark, folder), sql, folder)
 
-@pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL)
-def test_on_awkward_tables_as_if_large(spark, at_scale, awkward_folder, job, sql):
-    assert_matches_sql(job(spark, awkward_folder), sql, awkward_folder)
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, *JOBS_WITH_SQL[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def typical_outcomes(request, spark):
+    return compare_side_by_side(request, test_on_typical_tables, spark, data_folder("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_folder):
+    with settings(spark, AT_SCALE):
+        return compare_side_by_side(request, test_on_awkward_tables_as_if_large, spark, awkward_folder)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_on_typical_tables(typical_outcomes, name):
+    typical_outcomes[name].result()
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_on_awkward_tables_as_if_large(awkward_outcomes, name):
+    awkward_outcomes[name].result()
