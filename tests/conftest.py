@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # A zone with daylight saving time shows up any code that lets the session's zone matter.
             "spark.sql.session.timeZone": "America/New_York",

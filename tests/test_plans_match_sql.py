@@ -1,13 +1,14 @@
-"""Every job that has an SQL statement of its result gives that result, with the same names and types."""
+"""Every job that has an SQL statement of its result gives that result, names and types, by a plan that scales."""
 
 import importlib
 import pkgutil
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tablemill import plans
-from tests.support import AT_SCALE, assert_matches_sql, data_folder, settings
+from tests.support import AT_SCALE, assert_matches_sql, data_folder, executed_plan, settings
 
 MODULES = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
 JOBS_WITH_SQL = {
@@ -16,13 +17,16 @@ JOBS_WITH_SQL = {
     for name, job in vars(module).items()
     if callable(job) and hasattr(module, f"{name.upper()}_SQL")
 }
+SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 def compare_side_by_side(request, test, spark, folder: str) -> dict[str, Future]:
     """The outcomes for the selected cases of a test. A small job leaves most cores idle, so several run at once."""
 
     def compare(job, sql):
-        assert_matches_sql(job(spark, folder), sql, folder)
+        result = job(spark, folder)
+        assert_matches_sql(result, sql, folder)
+        assert not SLOW_OPERATORS.findall(executed_plan(result))
 
     names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
     with ThreadPoolExecutor(max_workers=4) as pool:
