@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import constant_array
-from tablemill.session import shuffle_partitions
+from tablemill.session import estimated_bytes, shuffle_partitions
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
@@ -102,8 +102,7 @@ def _join(rows: DataFrame, other: DataFrame, keys: Mapping[str, str], how: str)
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _pieces_per_bucket(rows: DataFrame, key_hash: Column) -> list[int]:

@@ -1,25 +1,30 @@
 """Working space in the folder that all machines share, so that it outlives any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tablemill.session import changed_settings
 from tablemill.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Stored rows are never computed again, so Spark may free the shuffles behind them at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    A single-machine session without one gets a temporary folder. On a cluster that is an error.
+    A single-process session without one gets a temporary folder. With separate executors that is an error.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tablemill-")
     if context.getCheckpointDir() is None:
@@ -39,13 +44,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into Parquet files in the shared folder.
+class ScratchTable:
+    """Rows computed once into a new Parquet folder inside the shared one.
 
-    Unlike a checkpoint, the files tell Spark the true size of the rows, so it can broadcast them if they
-    turn out to be small. They are removed when the application ends.
+    Unlike a checkpoint, the files tell Spark the true size of the rows, so it can broadcast them if they turn out
+    to be small. ``totals`` are aggregates that are taken during the write. The folder is removed by ``drop``, or
+    else when the application ends.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    Folder(rows.sparkSession, path).remove_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, rows: DataFrame, partition_by: Sequence[str] = (), **totals: Column):
+        spark, schema, observation = rows.sparkSession, rows.schema, Observation()
+        path = scratch_path(spark, "rows")
+        if totals:
+            rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+        with changed_settings(spark, _FREE_SHUFFLES):
+            rows.write.parquet(path, partitionBy=list(partition_by))
+        self._folder = Folder(spark, path)
+        self._folder.remove_on_exit()
+        self.rows = spark.read.schema(schema).parquet(path)
+        self.totals = observation.get if totals else {}
+
+    def drop(self) -> None:
+        """Free the space. Nothing may read ``rows`` afterwards."""
+        self._folder.remove()
+
+
+def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows of a ``ScratchTable`` that lasts as long as the application."""
+    return ScratchTable(rows, partition_by).rows

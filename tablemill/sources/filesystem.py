@@ -32,6 +32,18 @@ class Folder:
         inside = self._files.makeQualified(self._root).toUri().getPath() + "/"
         return any(unquote(urlsplit(uri).path).startswith(inside) for uri in uris)
 
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def remove(self) -> None:
+        """Remove the folder with all it holds. This is meant for scratch folders only."""
+        self._files.delete(self._root, True)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._root)
