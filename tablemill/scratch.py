@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,9 +13,6 @@ from tablemill.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Stored rows are never computed again, so Spark may free the shuffles behind them at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -44,30 +42,42 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-class ScratchTable:
-    """Rows computed once into a new Parquet folder inside the shared one.
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block for writes whose rows are never computed again, so that Spark may free their shuffles at once."""
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+class ScratchFolder:
+    """A new folder inside the shared one. It is removed by ``drop``, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = scratch_path(spark, purpose)
+        self._folder = Folder(spark, self.path)
+        self._folder.create()
+        self._folder.remove_on_exit()
+
+    def drop(self) -> None:
+        """Free the space. Nothing may read from the folder afterwards."""
+        self._folder.remove()
+
+
+class ScratchTable(ScratchFolder):
+    """Rows computed once into a scratch folder, as Parquet.
 
     Unlike a checkpoint, the files tell Spark the true size of the rows, so it can broadcast them if they turn out
-    to be small. ``totals`` are aggregates that are taken during the write. The folder is removed by ``drop``, or
-    else when the application ends.
+    to be small. ``totals`` are aggregates that are taken during the write.
     """
 
     def __init__(self, rows: DataFrame, partition_by: Sequence[str] = (), **totals: Column):
         spark, schema, observation = rows.sparkSession, rows.schema, Observation()
-        path = scratch_path(spark, "rows")
+        super().__init__(spark, "rows")
         if totals:
             rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-        with changed_settings(spark, _FREE_SHUFFLES):
-            rows.write.parquet(path, partitionBy=list(partition_by))
-        self._folder = Folder(spark, path)
-        self._folder.remove_on_exit()
-        self.rows = spark.read.schema(schema).parquet(path)
+        with freeing_shuffles(spark):
+            rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by))
+        self.rows = spark.read.schema(schema).parquet(self.path)
         self.totals = observation.get if totals else {}
 
-    def drop(self) -> None:
-        """Free the space. Nothing may read ``rows`` afterwards."""
-        self._folder.remove()
-
 
 def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """The rows of a ``ScratchTable`` that lasts as long as the application."""
