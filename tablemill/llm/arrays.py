@@ -1,5 +1,7 @@
 """NumPy steps that the operators share: hashing byte spans, numbering equal values and handling ranges."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 
@@ -28,10 +30,22 @@ def combine(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
     return hashes
 
 
+def chain(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One hash for each ordered pair of hashes."""
+    return mix(before * _FIRST + after)
+
+
+def slide(values: np.ndarray, length: int, join: Callable[..., np.ndarray], reached: int = 1) -> np.ndarray:
+    """From values for windows of ``reached`` positions, those for ``length``, by joining halves that may overlap."""
+    while reached < length:
+        step = min(reached, length - reached)
+        values, reached = join(values[:-step], values[step:]), reached + step
+    return values
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """For each position, a hash of the ``length`` values from there on. Zeros stand in beyond the end."""
-    padded = np.concatenate([hashes, np.zeros(length - 1, np.uint64)])
-    return combine(*(padded[shift : shift + len(hashes)] for shift in range(length)))
+    """For each position, a hash of the ``length`` hashes from there on. Zeros stand in beyond the end."""
+    return slide(np.concatenate([hashes, np.zeros(length - 1, np.uint64)]), length, chain)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -65,6 +79,16 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def owners_of(bounds: np.ndarray) -> np.ndarray:
+    """For each position, the number of the run that it lies in."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def window_starts(bounds: np.ndarray, length: int) -> np.ndarray:
+    """The positions at which ``length`` consecutive positions of one run begin."""
+    return ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+
+
 def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the values between each two neighbouring bounds, which cover all values. Empty runs give 0."""
     sums = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
@@ -110,6 +134,38 @@ def group_order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
+class HashGroups:
+    """Positions grouped by their 64-bit hash, and by a second hash if one is given. Groups are in hash order."""
+
+    def __init__(self, hashes: np.ndarray, checks: np.ndarray | None = None):
+        # Sorting hashes whose low bits are their positions is several times faster than an indirect sort.
+        low = np.uint64((1 << len(hashes).bit_length()) - 1)
+        order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+        columns = [hashes[order]] if checks is None else [hashes[order], checks[order]]
+        starts = run_starts(*columns)
+        if len(run_starts(columns[0][starts] | low)) < len(starts):
+            mended = np.lexsort(columns[::-1])
+            order, starts = order[mended], run_starts(*(column[mended] for column in columns))
+        self._order, self._starts = order, starts
+        self.firsts, self.sizes = order[starts], np.diff(starts, append=len(order))
+
+    def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """One value per group, from one per position."""
+        return operation.reduceat(values[self._order], self._starts)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """One value per position, from one per group."""
+        result = np.empty(len(self._order), values.dtype)
+        result[self._order] = np.repeat(values, self.sizes)
+        return result
+
+    def first_per_owner(self, owners: np.ndarray) -> np.ndarray:
+        """Which positions are the first of their group with their owner. ``owners`` must be sorted."""
+        first = np.zeros(len(self._order), bool)
+        first[self.firsts] = first[self._order[run_starts(owners[self._order])]] = True
+        return first
+
+
 class HashIndex:
     """An open-addressing table that numbers up to ``capacity`` 64-bit hashes in the order they are added."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablemill.llm.arrays import bounds_of, ranges, run_sums
 from tablemill.llm.packing_plan import Pattern, plan_sequences
-from tablemill.llm.texts import Texts, spread, text_batches, text_bytes
+from tablemill.llm.texts import Texts, numbered_texts, restore_ids, text_batches
 from tablemill.llm.tokenizing import PretokenCache, read_tokenizer
 from tablemill.llm.workers import PerWorker
 from tablemill.scratch import written
@@ -53,7 +53,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
     caches = PerWorker(docs.sparkSession, PretokenCache, *read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, doc_ids, unnamed in text_batches(batches):
+        for texts, doc_ids, named in text_batches(batches):
             cache = caches.get()
             pretokens = cache.encoder.pretokens(texts)
             ids, lengths = cache.ids(texts, pretokens)
@@ -64,7 +64,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
             piece_lengths = np.minimum(totals - starts, window)
             yield pa.record_batch(
                 {
-                    "doc_id": pa.array(np.repeat(doc_ids, pieces), mask=np.repeat(unnamed, pieces)),
+                    "doc_id": np.repeat(doc_ids, pieces),
+                    "named": np.repeat(named, pieces),
                     "start": starts,
                     "length": piece_lengths,
                     "doc_tokens": totals,
@@ -72,9 +73,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
                 }
             )
 
-    doc_id = F.col("doc_id").cast("long")
-    rows = docs.select(text_bytes(), F.coalesce(doc_id, F.lit(0)), doc_id.isNull()).toDF("text", "doc_id", "unnamed")
-    return spread(rows).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, named boolean, start long, length long, doc_tokens long, ids binary"
+    return restore_ids(numbered_texts(docs).mapInArrow(cut, schema))
 
 
 def place_pieces(pieces: DataFrame, window: int, depth: int = 3, sizes: int = 256) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablemill.llm.arrays import bounds_of, ranges, run_starts, span_hashes
+from tablemill.llm.arrays import bounds_of, owners_of, ranges, run_starts, span_hashes, window_starts
 from tablemill.session import estimated_bytes
 from tablemill.sources.tables import as_struct
 
@@ -36,11 +36,11 @@ class Spans(NamedTuple):
 
     def owners(self) -> np.ndarray:
         """The text of each span."""
-        return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
+        return owners_of(self.bounds)
 
     def window_starts(self, length: int) -> np.ndarray:
         """The spans at which ``length`` consecutive spans of one text begin."""
-        return ranges(self.bounds[:-1], np.maximum(self.counts() - length + 1, 0))
+        return window_starts(self.bounds, length)
 
 
 class Texts(NamedTuple):
@@ -134,6 +134,18 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return spread(rows.where(F.col("doc_id").isNotNull())).sortWithinPartitions("doc_id", "text")
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """``text`` as bytes and ``doc_id`` for all rows. NumPy has no null, so ``named`` tells whether there is an id."""
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(text_bytes(), F.coalesce(doc_id, F.lit(0)), doc_id.isNotNull())
+    return spread(rows.toDF("text", "doc_id", "named"))
+
+
+def restore_ids(rows: DataFrame) -> DataFrame:
+    """Turn the ``doc_id`` and ``named`` of ``numbered_texts`` into one column again."""
+    return rows.withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named")
+
+
 def text_batches(batches: Iterable[pa.RecordBatch | Sequence[pa.Array]], size: int = _BATCH_BYTES) -> Iterator[tuple]:
     """Cut Arrow batches whose first column is a text into ``Texts`` of about ``size`` bytes. No text is cut.
 
@@ -149,9 +161,7 @@ def text_batches(batches: Iterable[pa.RecordBatch | Sequence[pa.Array]], size: i
             yield texts, *(column[low:high] for column in others)
 
 
-def annotate(
-    docs: DataFrame, function: Callable[..., Sequence], schema: str, extra: Column | None = None, size: int = _BATCH_BYTES
-) -> DataFrame:
+def annotate(docs: DataFrame, function: Callable[..., Sequence], schema: str, extra: Column | None = None) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` computes from ``Texts`` and, if given, the ``extra`` column.
 
     They replace columns of the same names. Nothing but the function's input leaves the JVM.
@@ -160,9 +170,9 @@ def annotate(
     fields, arguments = list(to_arrow_schema(struct)), 1 if extra is None else 2
 
     def compute(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in text_batches(batches, size):
+        for batch in text_batches(batches):
             columns = zip(function(*batch[:arguments]), fields, strict=True)
-            yield pa.StructArray.from_arrays([_as_arrow(values, field.type) for values, field in columns], fields=fields)
+            yield pa.StructArray.from_arrays([as_arrow(values, field.type) for values, field in columns], fields=fields)
 
     # Spark would otherwise run the function once more for a filter on its result.
     udf = F.arrow_udf(compute, struct).asNondeterministic()
@@ -171,5 +181,6 @@ def annotate(
     return rows.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
-def _as_arrow(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
+def as_arrow(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
+    """Arrow, NumPy or Python values as an Arrow array of the given type."""
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
