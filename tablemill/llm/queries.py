@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.llm.exact_dedup import find_copies
+from tablemill.llm.jaccard_join import JaccardJoin
+from tablemill.llm.language_model import score_documents, train_language_model
 from tablemill.llm.mixing import plan_mixture, repeating_weights
 from tablemill.llm.packing import pack_documents
 from tablemill.llm.quality import fit_log_ratios, judge_quality
+from tablemill.llm.substring_dedup import remove_repeated_passages
+from tablemill.llm.suffix_dedup import remove_repeated_strings
 from tablemill.llm.token_counts import count_tokens
+from tablemill.scratch import ScratchFolder
 from tablemill.sources.tables import load_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -47,12 +52,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of the corpus, from which about one in seven is held out."""
+    docs, folder = _texts(spark, data_dir), ScratchFolder(spark, "ngrams")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out), folder.path)
+    scores = score_documents(docs, model)
+    folder.drop()
+    scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document a mixture takes that is as large as the corpus and weighs sources 1, 2, 3 in turn."""
     plan = plan_mixture(load_table(spark, data_dir, "documents"), repeating_weights(SOURCE_WEIGHTS), MAX_EPOCHS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 90% Jaccard similarity between sets of three-word shingles."""
+    return JaccardJoin(_texts(spark, data_dir), length=3, percent=90).components()
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and byte-level BPE tokens, and whether it has more than ``limit`` tokens."""
     counted = count_tokens(_texts(spark, data_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
@@ -65,5 +86,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses with the 13-word windows that an earlier one has, and a digest of the rest."""
+    cut = remove_repeated_passages(_texts(spark, data_dir), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses with the 200-byte strings that occur twice in the corpus, and a digest of the rest."""
+    cut = remove_repeated_strings(_texts(spark, data_dir), min_length=200)
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents").select("doc_id", "text")
