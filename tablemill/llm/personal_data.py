@@ -120,7 +120,8 @@ def _rule_spans(texts: Texts) -> Iterator[tuple[int, int, str, bool]]:
         own = telltales[np.isin(texts.data[telltales], list(rule.telltales))]
         searched, pattern = np.unique(np.searchsorted(lines.starts, own, "right") - 1), re.compile(rule.pattern)
         for start, end in zip(lines.starts[searched].tolist(), lines.ends[searched].tolist()):
-            yield from ((*match.span(), kind, True) for match in filter(rule.passes, pattern.finditer(content, start, end)))
+            for match in filter(rule.passes, pattern.finditer(content[start:end])):
+                yield start + match.start(), start + match.end(), kind, True
 
 
 def _span_lists(texts: Texts, spans: list[tuple[int, int, str, bool]]) -> pa.Array:
