@@ -61,14 +61,17 @@ def find_copies(docs: DataFrame, keep: str = "smallest", memory_bytes: int = 96
     named = groups.select(ordered("identifier"), ordered("owner"), "weight", "leads", "digest")
     nobody = F.lit(None).cast("long")
     unnamed = docs.where(F.col("doc_id").isNull())
-    unnamed = unnamed.select(nobody, nobody, F.lit(1), F.lit(True), F.unhex(F.sha2(text_bytes(), 256)))
+    unnamed = unnamed.select(nobody, nobody, F.lit(1), F.lit(True), _digest())
     return named.union(unnamed).toDF("doc_id", "keep_id", "group_size", "kept", "digest")
 
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns. Of rows that share an id, one stays at most."""
-    verdicts = find_copies(docs, keep).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    return drop_documents(docs, verdicts)
+    """The rows that ``find_copies`` keeps, with all their columns."""
+    return drop_documents(docs, find_copies(docs, keep), digest=_digest())
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_bytes(), 256))
 
 
 def _settle(rows: DataFrame, memory_bytes: int) -> DataFrame:

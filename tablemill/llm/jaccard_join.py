@@ -119,5 +119,4 @@ class JaccardJoin:
 def drop_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Of each component of the ``JaccardJoin``, the row with the least id, with all its columns."""
     components = JaccardJoin(docs, length, percent).components()
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    return drop_documents(docs, components.groupBy("doc_id").agg(leads.alias("kept"), F.count("*").alias("rows")))
+    return drop_documents(docs, components.withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -1,24 +1,25 @@
-"""Applying verdicts by id to the documents themselves."""
+"""Applying verdicts to the documents themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column
 from tablemill.scratch import ScratchTable
 
 
-def drop_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each id that is kept, and all rows without an id.
+def drop_documents(docs: DataFrame, verdicts: DataFrame, **further_keys: Column) -> DataFrame:
+    """One row of ``docs`` for each key that is kept, and all rows without an id.
 
-    ``verdicts`` has one row per ``doc_id``, with ``kept`` and the number of ``rows`` that carry the id. Only the
-    exceptions are stored and joined, so Spark can broadcast them where they are few.
+    ``verdicts`` has a row for each document, with its ``doc_id`` and whether it is ``kept``. Rows that share an id are
+    told apart by the verdicts' columns ``further_keys``, given as expressions over ``docs``. Only the exceptions are
+    stored and joined, so Spark can broadcast them where they are few.
     """
-    kept = F.col("kept")
-    unusual = verdicts.where(F.col("doc_id").isNotNull() & (~kept | (F.col("rows") > 1))).select("doc_id", "kept")
-    exceptions = ScratchTable(unusual, repeated=F.count_if(kept))
-    wrapped = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("document"))
-    named, unnamed = wrapped.where(F.col("doc_id").isNotNull()), wrapped.where(F.col("doc_id").isNull())
-    result = named.join(exceptions.rows, "doc_id", "anti").union(unnamed)
+    kept, has_id, keys = F.col("kept"), F.col("doc_id").isNotNull(), ["doc_id", *further_keys]
+    per_id = verdicts.where(has_id).groupBy("doc_id").agg(F.bool_or(kept).alias("kept"), F.count("*").alias("rows"))
+    exceptions = ScratchTable(per_id.where(~kept | (F.col("rows") > 1)).drop("rows"), repeated=F.count_if(kept))
+    wrapped = docs.select("doc_id", *further_keys.values(), F.struct(*map(column, docs.columns))).toDF(*keys, "document")
+    result = wrapped.where(has_id).join(exceptions.rows, "doc_id", "anti").union(wrapped.where(~has_id))
     if exceptions.totals["repeated"]:
-        result = result.union(named.join(exceptions.rows.where(kept), "doc_id", "semi").dropDuplicates(["doc_id"]))
+        repeated = wrapped.join(exceptions.rows.where(kept), "doc_id", "semi")
+        result = result.union(repeated.join(verdicts.where(kept), keys, "semi").dropDuplicates(keys))
     return result.select("document.*")
