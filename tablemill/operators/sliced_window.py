@@ -65,7 +65,7 @@ class SlicedWindow:
             return (index > 0) & (index % step == 0) & (key_hash(position) == key_hash(earlier))
 
         text, hashes = (
-            positions.sample(step * slices / total, seed=0)
+            positions.sample(fraction=step * slices / total, seed=0)
             .agg(F.sort_array(F.collect_set("position")).alias("sample"))
             .select(F.to_json(F.filter("sample", is_cut), _FULL_PRECISION).alias("cuts"))
             .select("cuts", F.transform(F.from_json("cuts", cuts_type, _FULL_PRECISION), key_hash))
