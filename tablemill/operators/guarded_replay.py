@@ -1,19 +1,22 @@
 """Replaying account movements in order, refusing every debit that the funds do not cover.
 
-A refusal changes all later balances, so no window sum can express this: some code has to walk each account's
-movements in order. Spark groups and sorts them, and a short loop walks the Arrow batches as they stream by.
+A window sum gives each balance as if nothing were refused. Refusals only leave more money, so a debit that this sum
+covers passes, and an account is decided by the sum alone up to its first shortfall. From there on, a debit with a
+shortfall passes only if earlier refusals have saved as much. A short loop over just those debits finds the savings.
 
 A busy account is cut into slices that are decided side by side, once the balance at the start of each is known.
-Window sums tell how much money sees a slice through without a refusal. If its start has that much, the next start
-follows by addition. Only where funds run short does anything happen in sequence: the bare amounts of a bounded
-stretch of slices, packed into arrays, are walked by one task to find the starts within it.
+If a slice starts with enough to see it through, the next start follows by addition. Only where funds run short does
+anything happen in sequence: one task goes through a bounded stretch of slices, whose debits are packed into arrays,
+and opens only the packs that hold a refusal.
 """
 
+import logging
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from itertools import islice
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -23,9 +26,11 @@ from tablemill.operators.sliced_window import SLICE, SlicedWindow
 from tablemill.scratch import checkpointed, written
 from tablemill.sources.tables import table_from_rows
 
+log = logging.getLogger(__name__)
+
 STRETCH_ROWS_SETTING = "spark.tablemill.stretchRows"
 _STRETCH_ROWS = 2_000_000
-_PACK_ROWS = 256
+_PACK_ROWS = 64
 
 _OPENING_SCHEMA = f"account_id bigint, {SLICE} int, opening {BALANCE}, overdraft {BALANCE}"
 _Opening = tuple[int, int, Decimal, Decimal]
@@ -51,13 +56,11 @@ def replay(accounts: DataFrame, movements: DataFrame, history: SlicedWindow, kee
         entries = entries.where(~history.is_split).unionByName(split, allowMissingColumns=True)
 
     shown = ["account_id", "delta", *keep]
-    return (
-        entries.repartition("account_id", SLICE)
-        .sortWithinPartitions("account_id", SLICE, F.isnull("opening"), *history.order)
-        .select(*shown, "opening", "overdraft")
-        .mapInArrow(_decide, f"{entries.select(shown).schema.toDDL()}, accepted boolean, balance {BALANCE}")
-        .where(F.col("accepted").isNotNull())
-    )
+    hoped = _without_refusals(entries, history.order).select(*shown, "balance", "shortfall", "shortfalls")
+    funded = hoped.where("shortfalls = 0").select(*shown, F.lit(True).alias("accepted"), "balance")
+    schema = f"{hoped.schema.toDDL()}, accepted boolean, saved {BALANCE}"
+    doubtful = hoped.where("shortfalls > 0").mapInArrow(_decide, schema)
+    return funded.union(doubtful.select(*shown, "accepted", (F.col("balance") + F.col("saved")).cast(BALANCE)))
 
 
 def closing_balances(accounts: DataFrame, decided: DataFrame, **counted: Column) -> DataFrame:
@@ -69,28 +72,38 @@ def closing_balances(accounts: DataFrame, decided: DataFrame, **counted: Column)
     return per_account.agg(F.sum("change").cast(BALANCE).alias("balance"), *counts)
 
 
+def _without_refusals(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The movements in order, with their ``balance`` if all pass, a debit's ``shortfall`` and the count of those."""
+    in_turn = Window.partitionBy("account_id", SLICE).orderBy(F.isnull("opening"), *order)
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
+    lacking = -(F.col("balance") + F.col("overdraft")).cast(BALANCE)
+    sums = {"balance": F.sum(F.coalesce("opening", "delta")), "overdraft": F.max("overdraft")}
+    return (
+        entries.repartition("account_id", SLICE)
+        .withColumns({name: total.over(so_far).cast(BALANCE) for name, total in sums.items()})
+        .withColumn("shortfall", F.when((F.col("delta") < 0) & (lacking > 0), lacking))
+        .withColumn("shortfalls", F.count("shortfall").over(so_far))
+        .where(F.col("opening").isNull() & F.col("overdraft").isNotNull())
+    )
+
+
 def _decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted entries, in which an opening entry comes before the movements of each account and slice."""
-    opened, balance, overdraft = None, 0, 0
+    """Add the verdict, and what refusals have ``saved`` so far, to sorted movements from each first shortfall on."""
+    saved = 0
     for batch in batches:
-        terms = zip(to_cents(batch["opening"].drop_null()), to_cents(batch["overdraft"].drop_null()))
-        is_opening = batch["opening"].is_valid().to_numpy(zero_copy_only=False).tolist()
-        verdicts, balances = [], []
-        for account, opens, delta in zip(batch["account_id"].to_numpy().tolist(), is_opening, to_cents(batch["delta"])):
-            accepted = None
-            if opens:
-                opened, (balance, overdraft) = account, next(terms)
-            elif account == opened:
-                accepted = delta >= 0 or -delta <= balance + overdraft
-                if accepted:
-                    balance += delta
-            verdicts.append(accepted)
-            balances.append(balance)
-        yield (
-            batch.drop_columns(["opening", "overdraft"])
-            .append_column("accepted", pa.array(verdicts, pa.bool_()))
-            .append_column("balance", to_balances(balances))
-        )
+        is_short = batch["shortfall"].is_valid().to_numpy(zero_copy_only=False)
+        numbers, shortfalls, deltas = batch.select(["shortfalls", "shortfall", "delta"]).filter(is_short)
+        verdicts, savings = [True], [saved]
+        for number, shortfall, delta in zip(numbers.to_numpy().tolist(), to_cents(shortfalls), to_cents(deltas)):
+            if number == 1:
+                saved = 0
+            verdicts.append(saved >= shortfall)
+            if saved < shortfall:
+                saved -= delta
+            savings.append(saved)
+        latest = np.cumsum(is_short)
+        decided = batch.append_column("accepted", pa.array(np.array(verdicts)[latest] | ~is_short))
+        yield decided.append_column("saved", to_balances(savings).take(latest))
 
 
 def _split_entries(openings: DataFrame, movements: DataFrame, history: SlicedWindow) -> DataFrame:
@@ -99,25 +112,25 @@ def _split_entries(openings: DataFrame, movements: DataFrame, history: SlicedWin
     if not accounts:
         return movements.limit(0)
     sliced = checkpointed(history.with_slices(movements))
-    starts = _open_slices(accounts, _packed_amounts(sliced, history))
+    starts = _open_slices(accounts, _packed_debits(sliced, history))
     return sliced.unionByName(table_from_rows(sliced.sparkSession, starts, _OPENING_SCHEMA), allowMissingColumns=True)
 
 
-def _packed_amounts(sliced: DataFrame, history: SlicedWindow) -> DataFrame:
-    """Each slice's amounts as ``cents`` in numbered packs, stored so that slices can be read singly.
+def _packed_debits(sliced: DataFrame, history: SlicedWindow) -> DataFrame:
+    """Each slice's ``debits`` in numbered packs, stored so that slices can be read singly.
 
-    A slice that starts with the largest ``needed`` of its packs has no refusal.
+    A debit has its ``delta`` and what the slice has ``spent`` with it. A pack's largest such sum is what it ``needed``.
     """
     so_far = Window.partitionBy("account_id", SLICE).orderBy(*history.order).rowsBetween(Window.unboundedPreceding, 0)
     counted = sliced.repartition("account_id", SLICE).withColumns(
-        {"turn": F.row_number().over(so_far), "spent": -F.sum("delta").over(so_far)}
+        {"turn": F.row_number().over(so_far), "spent": -F.sum("delta").over(so_far).cast(BALANCE)}
     )
-    cents = (F.col("delta") * 100).cast("bigint").alias("cents")
+    is_debit = F.col("delta") < 0
     packs = counted.groupBy("account_id", SLICE, F.floor(F.col("turn") / _PACK_ROWS).alias("pack")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", cents)))["cents"].alias("cents"),
+        F.sort_array(F.collect_list(F.when(is_debit, F.struct("turn", "spent", "delta")))).alias("debits"),
         F.count("*").alias("movements"),
         F.sum("delta").alias("net"),
-        F.max("spent").alias("needed"),
+        F.max(F.when(is_debit, F.col("spent"))).alias("needed"),
     )
     return written(packs, partition_by=[SLICE])
 
@@ -125,53 +138,61 @@ def _packed_amounts(sliced: DataFrame, history: SlicedWindow) -> DataFrame:
 def _open_slices(accounts: Sequence[Row], packs: DataFrame) -> Iterator[_Opening]:
     """The exact opening entry of every slice of the split accounts. There are at most two slices per cut."""
     totals = F.sum("movements").alias("movements"), F.sum("net").alias("net"), F.max("needed").alias("needed")
-    ahead = defaultdict(deque)
-    for summary in sorted(packs.groupBy("account_id", SLICE).agg(*totals).collect()):
+    summaries, ahead = sorted(packs.groupBy("account_id", SLICE).agg(*totals).collect()), defaultdict(deque)
+    for summary in summaries:
         ahead[summary.account_id].append(summary)
     balances = {account.account_id: account.opening for account in accounts}
     overdrafts = {account.account_id: account.overdraft for account in accounts}
-    stretch_rows = int(packs.sparkSession.conf.get(STRETCH_ROWS_SETTING, str(_STRETCH_ROWS)))
+    stretch_rows, walked = int(packs.sparkSession.conf.get(STRETCH_ROWS_SETTING, str(_STRETCH_ROWS))), 0
 
     while any(ahead[account] for account in balances):
-        to_walk = []
+        hoped, to_walk = [], []
         for account, overdraft in overdrafts.items():
             slices, stretch = ahead[account], 0
-            # Where the last slice ends is of no interest, so it is never walked.
-            while slices and (len(slices) == 1 or balances[account] + overdraft >= slices[0].needed):
-                yield account, slices[0][SLICE], balances[account], overdraft
-                balances[account] += slices.popleft().net
-            while len(slices) > 1 and stretch < stretch_rows:
-                to_walk.append((account, slices[0][SLICE], balances[account], overdraft))
-                stretch += slices.popleft().movements
-        for account, number, closing in sorted(_walk_stretches(packs, to_walk)):
-            yield account, number, balances[account], overdrafts[account]
-            balances[account] = closing
-
-
-def _walk_stretches(packs: DataFrame, slices: Sequence[_Opening]) -> list[Row]:
-    """The closing balance of each of ``slices``, which all carry the opening of their account's stretch."""
+            while slices and stretch < stretch_rows:
+                summary = slices.popleft()
+                hoped.append((account, summary[SLICE], balances[account], overdraft))
+                # Where the last slice ends is of no interest, so it is never walked.
+                if slices and summary.needed is not None and summary.needed > balances[account] + overdraft:
+                    to_walk.append(hoped[-1])
+                    stretch += summary.movements
+                balances[account] += summary.net
+        outcomes, saved = _walk_stretches(packs, to_walk), dict.fromkeys(balances, 0)
+        for account, number, opening, overdraft in hoped:
+            yield account, number, opening + saved[account], overdraft
+            if outcome := outcomes.get((account, number)):
+                saved[account], walked = outcome.saved, walked + outcome.walked
+        balances = {account: balance + saved[account] for account, balance in balances.items()}
+    log.info("Walked %d of the %d movements of split accounts in sequence", walked, sum(s.movements for s in summaries))
+
+
+def _walk_stretches(packs: DataFrame, slices: Sequence[_Opening]) -> dict[tuple[int, int], Row]:
+    """What refusals have ``saved`` by the end of each of ``slices``, whose openings assume that there are none."""
     if not slices:
-        return []
+        return {}
     terms = F.broadcast(table_from_rows(packs.sparkSession, slices, _OPENING_SCHEMA))
     numbers = {number for _, number, _, _ in slices}
     stretches = packs.where(F.col(SLICE).isin(numbers)).join(terms, ["account_id", SLICE])
-    in_order = stretches.repartition("account_id").sortWithinPartitions("account_id", SLICE, "pack")
-    return in_order.mapInArrow(_close_slices, f"account_id bigint, {SLICE} bigint, closing {BALANCE}").collect()
+    short = stretches.withColumn("funds", (F.col("opening") + F.col("overdraft")).cast(BALANCE)).where("needed > funds")
+    in_order = short.repartition("account_id").sortWithinPartitions("account_id", SLICE, "pack")
+    outcomes = in_order.mapInArrow(_walk_packs, f"account_id bigint, {SLICE} bigint, saved {BALANCE}, walked bigint")
+    return {(outcome.account_id, outcome[SLICE]): outcome for outcome in outcomes.collect()}
 
 
-def _close_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted packs, each account from its opening, and give the balance at the end of each slice."""
-    balances, closings = {}, {}
+def _walk_packs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    saved, savings, walked = defaultdict(int), {}, defaultdict(int)
     for batch in batches:
-        slice_ids = batch["account_id"].to_pylist(), batch[SLICE].to_pylist()
-        terms = to_cents(batch["opening"]), to_cents(batch["overdraft"])
-        deltas = iter(batch["cents"].flatten().to_numpy().tolist())
-        for account, number, opening, overdraft, count in zip(*slice_ids, *terms, batch["movements"].to_pylist()):
-            balance = balances.get(account, opening)
-            for delta in islice(deltas, count):
-                if delta >= 0 or -delta <= balance + overdraft:
-                    balance += delta
-            balances[account] = closings[account, number] = balance
-    if closings:
-        accounts, numbers = zip(*closings)
-        yield pa.record_batch({"account_id": accounts, SLICE: numbers, "closing": to_balances(list(closings.values()))})
+        slice_ids = zip(batch["account_id"].to_pylist(), batch[SLICE].to_pylist())
+        debits = list(zip(*map(to_cents, batch["debits"].values.flatten()[1:])))
+        terms = to_cents(batch["funds"]), to_cents(batch["needed"])
+        for key, funds, needed, (low, high) in zip(slice_ids, *terms, pairwise(batch["debits"].offsets.to_pylist())):
+            if needed > (available := funds + saved[key[0]]):
+                for spent, delta in debits[low:high]:
+                    if spent > available:
+                        available -= delta
+                saved[key[0]] = savings[key] = available - funds
+                walked[key] += high - low
+    if savings:
+        accounts, numbers = zip(*savings)
+        columns = accounts, numbers, to_balances(list(savings.values())), list(walked.values())
+        yield pa.record_batch(dict(zip(["account_id", SLICE, "saved", "walked"], columns)))
