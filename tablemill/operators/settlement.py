@@ -3,29 +3,25 @@
 Transfers tie accounts together: whether one passes depends on the transfers its sender received before.
 Yet once the refused transfers are known, every account can be replayed on its own. They are found by
 correction. A first sweep assumes that every transfer arrives and replays all senders side by side. Each
-further sweep replays only the receivers of the transfers whose verdict changed. The earliest wrong verdict
-is put right by every sweep, so a sweep without changes has the result of one pass over the whole log in order.
+further sweep replays only the receivers of the transfers whose verdict changed, from the earliest of these on. The
+earliest wrong verdict is put right by every sweep, so a sweep without changes has the result of one pass over the
+whole log in order.
 
-Corrections usually shrink tenfold per sweep. Where they do not, the log holds a long chain of transfers that
-each depend on the last. It is then settled one period after the other, and a period that is short enough is
-walked by a single task.
+Corrections usually shrink tenfold per sweep. A chain of transfers that each depend on the last takes a sweep per
+link, but legs are stored by account, so such a sweep reads little more than the one account that it is about.
 """
 
 import logging
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.operators.guarded_replay import closing_balances, replay
 from tablemill.operators.joins import join_skewed
-from tablemill.operators.money import AMOUNT, BALANCE, to_cents
-from tablemill.operators.sliced_window import SLICE, SlicedWindow
-from tablemill.scratch import written
-from tablemill.sources.tables import table_from_rows
+from tablemill.operators.sliced_window import SlicedWindow
+from tablemill.scratch import ScratchTable, written
+from tablemill.session import buckets_for
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +29,6 @@ TRANSACTION_ORDER = ("made_at", "txn_id")
 # A debit is negative, so ordering by it puts a transfer's debit before its credit.
 LEG_ORDER = (*TRANSACTION_ORDER, "delta")
 
-_SLOW_SWEEPS_ALLOWED = 3
-_MAX_PERIODS = 8
-_ONE_TASK_LEGS = 500_000
-
 
 def own_movements(transactions: DataFrame, order: Sequence[str] = TRANSACTION_ORDER) -> DataFrame:
     """Every delivery of a deposit or withdrawal with a positive amount, as a signed ``delta``."""
@@ -63,108 +55,80 @@ def post_legs(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     return both.unionByName(own_movements(transactions), allowMissingColumns=True).distinct()
 
 
-def settle(accounts: DataFrame, transactions: DataFrame, one_task_legs: int = _ONE_TASK_LEGS) -> DataFrame:
+def settle(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each account's final ``balance`` and its ``refused_withdrawals`` and ``refused_transfers``.
 
     A withdrawal or transfer passes only if the sender's balance covers it; overdrafts play no part.
     """
-    openings = accounts.select("account_id", "opening")
-    decided = _decide_in_sweeps(openings, written(post_legs(accounts, transactions)), one_task_legs)
+    openings, legs = accounts.select("account_id", "opening"), written(post_legs(accounts, transactions))
+    history = SlicedWindow.fit(legs, ["account_id"], LEG_ORDER)
+    decided = _replay_arrivals(openings, _marked(legs, _refusals(openings, legs, history), "was_refused"), history)
     refused, is_transfer = ~F.col("accepted"), F.col("to_account").isNotNull()
     return closing_balances(
         openings, decided, refused_withdrawals=refused & ~is_transfer, refused_transfers=refused & is_transfer
     )
 
 
-def _decide_in_sweeps(openings: DataFrame, legs: DataFrame, one_task_legs: int) -> DataFrame:
-    """Whether each leg is ``accepted``, from one replay once the refused transfers are known."""
-    return _replay_without(openings, legs, _history(legs), _refused_transfers(openings, legs, one_task_legs))
-
-
-def _is_sending() -> Column:
-    return F.col("to_account").isNotNull() & (F.col("delta") < 0)
+def _marked(legs: DataFrame, transactions: DataFrame, name: str) -> DataFrame:
+    """Add whether each leg belongs to one of the distinct ``transactions``."""
+    return legs.join(transactions.select("txn_id", F.lit(True).alias(name)), "txn_id", "left").fillna({name: False})
 
 
-def _history(legs: DataFrame) -> SlicedWindow:
-    return SlicedWindow.fit(legs, ["account_id"], LEG_ORDER)
+def _replay_arrivals(openings: DataFrame, legs: DataFrame, history: SlicedWindow) -> DataFrame:
+    """Replay accounts without the credit of any transfer that ``was_refused``. All debits are decided afresh."""
+    arriving = legs.where(~F.col("was_refused") | (F.col("delta") < 0))
+    keep = [*TRANSACTION_ORDER, "to_account", "was_refused"]
+    return replay(openings.withColumn("overdraft", F.lit(0)), arriving, history, keep)
 
 
-def _replay_without(openings: DataFrame, legs: DataFrame, history: SlicedWindow, refused: DataFrame) -> DataFrame:
-    """Replay accounts as if the ``refused`` transfers never arrive. Their debits are decided afresh."""
-    marked = legs.join(refused.withColumn("was_refused", F.lit(True)), "txn_id", "left")
-    arriving = marked.where(F.col("was_refused").isNull() | (F.col("delta") < 0))
-    accounts = openings.withColumn("overdraft", F.lit(0))
-    return replay(accounts, arriving, history, keep=["txn_id", "to_account", "was_refused"])
+def _corrections(openings: DataFrame, legs: DataFrame, history: SlicedWindow) -> DataFrame:
+    """The transactions whose debits get another verdict than they had."""
+    decided = _replay_arrivals(openings, legs, history)
+    return decided.where(F.col("accepted") == F.col("was_refused")).select(*TRANSACTION_ORDER, "to_account")
 
 
-def _refused_transfers(openings: DataFrame, legs: DataFrame, one_task_legs: int) -> DataFrame:
-    """The ``txn_id`` of every transfer that its sender cannot cover."""
-    last_sent = legs.where(_is_sending()).groupBy("account_id").agg(F.max("made_at").alias("last_sent"))
-    # What happens to an account after its last outgoing transfer cannot change any verdict.
+def _refusals(openings: DataFrame, legs: DataFrame, history: SlicedWindow) -> DataFrame:
+    """The ``txn_id`` of every refused transfer, and of the refused withdrawals before one."""
+    sent = legs.where(F.col("to_account").isNotNull() & (F.col("delta") < 0))
+    last_sent = sent.groupBy("account_id").agg(F.max("made_at").alias("last_sent"))
+    # What happens to an account after its last outgoing transfer cannot change any other account.
     deciding = written(join_skewed(legs, last_sent, "account_id").where("made_at <= last_sent").drop("last_sent"))
-
-    history, refused = _history(deciding), table_from_rows(legs.sparkSession, [], "txn_id bigint")
-    swept_accounts, swept_legs = openings, deciding
-    all_corrections, previous_count, slow_sweeps = [], math.inf, 0
-    while slow_sweeps < _SLOW_SWEEPS_ALLOWED:
-        decided = _replay_without(swept_accounts, swept_legs, history, refused)
-        changed = F.col("accepted") == F.col("was_refused").isNotNull()
-        corrections = written(decided.where(_is_sending() & changed).select("txn_id", "to_account"))
-        count = corrections.count()
-        log.info("Sweep %d corrected %d transfers", len(all_corrections) + 1, count)
-        if not count:
-            return refused
-        slow_sweeps += count > previous_count / 2
-        previous_count = count
-
-        all_corrections.append(corrections)
-        turns = reduce(DataFrame.unionByName, all_corrections).groupBy("txn_id").count()
-        refused = turns.where(F.col("count") % 2 == 1).select("txn_id")
-        receivers = corrections.select(F.col("to_account").alias("account_id")).distinct()
-        swept_accounts = openings.join(receivers, "account_id", "semi")
-        swept_legs = join_skewed(deciding, receivers, "account_id", "semi")
-    return _refused_by_period(openings, deciding, one_task_legs)
-
-
-def _refused_by_period(openings: DataFrame, legs: DataFrame, one_task_legs: int) -> DataFrame:
-    """Find the refused transfers of consecutive periods, carrying the balances from each to the next."""
-    period_count = min(math.ceil(2 * legs.count() / one_task_legs), _MAX_PERIODS)
-    periods = SlicedWindow.fit(legs, [], TRANSACTION_ORDER, slices=period_count)
-    by_period = written(periods.with_slices(legs), partition_by=[SLICE])
-    openings = written(openings.join(legs.select("account_id").distinct(), "account_id", "semi"))
-    found = []
-    for number in range(periods.cut_count + 1):
-        log.info("Settling period %d of %d", number + 1, periods.cut_count + 1)
-        period = by_period.where(F.col(SLICE) == number).drop(SLICE)
-        if period.count() <= one_task_legs:
-            decided = written(_decide_in_one_task(openings, period))
-        else:
-            decided = written(_decide_in_sweeps(openings, period, one_task_legs))
-        found.append(decided.where(_is_sending() & ~F.col("accepted")).select("txn_id"))
-        openings = written(closing_balances(openings, decided).withColumnRenamed("balance", "opening"))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _decide_in_one_task(openings: DataFrame, legs: DataFrame) -> DataFrame:
-    """Whether each leg is ``accepted``, for a period that was counted and found short enough."""
-    funded = join_skewed(legs, openings, "account_id").withColumns(
-        {"opening": F.col("opening").cast(BALANCE), "delta": F.col("delta").cast(AMOUNT)}
-    )
-    in_order = funded.repartition(1).sortWithinPartitions(*LEG_ORDER)
-    return in_order.mapInArrow(_walk_period, in_order.withColumn("accepted", F.lit(True)).schema)
-
-
-def _walk_period(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply the sorted legs of one short period across all its accounts, and add which are ``accepted``."""
-    balances, refused_txn = {}, None
-    for batch in batches:
-        ids = batch["txn_id"].to_pylist(), batch["account_id"].to_pylist()
-        verdicts = []
-        for txn, account, opening, delta in zip(*ids, to_cents(batch["opening"]), to_cents(batch["delta"])):
-            after = balances.get(account, opening) + delta
-            if delta < 0 and after < 0:
-                refused_txn = txn
-            if txn != refused_txn:
-                balances[account] = after
-            verdicts.append(txn != refused_txn)
-        yield batch.append_column("accepted", pa.array(verdicts, pa.bool_()))
+    first = written(_corrections(openings, deciding.withColumn("was_refused", F.lit(False)), history))
+    buckets = buckets_for(deciding)
+
+    def bucket_of(account: Column) -> Column:
+        return F.pmod(F.xxhash64(account.cast("bigint")), F.lit(buckets))
+
+    def store(changes: DataFrame) -> ScratchTable:
+        receiver = F.when(F.col("fresh"), F.col("to_account"))
+        needed = F.collect_set(F.when(receiver.isNotNull(), bucket_of(receiver)))
+        return ScratchTable(changes, count=F.count(receiver), buckets=needed, low=F.min(receiver), high=F.max(receiver))
+
+    # An opening is stored as a leg from before all time.
+    opened = openings.select("account_id", F.col("opening").alias("delta"), F.lit(False).alias("refused_at_first"))
+    entries = _marked(deciding, first, "refused_at_first").unionByName(opened, allowMissingColumns=True)
+    dealt = entries.withColumn("bucket", bucket_of(F.col("account_id"))).hint("rebalance", "bucket")
+    by_account = written(dealt.sortWithinPartitions("bucket", "account_id"), partition_by=["bucket"])
+
+    # A verdict is flipped if it differs from that of the first sweep, and fresh if the latest sweep changed it.
+    changes = store(first.withColumns({"flipped": F.lit(False), "fresh": F.lit(True)}))
+    while (reach := changes.totals)["count"]:
+        log.info("A sweep corrected %d transfers", reach["count"])
+        near = F.col("bucket").isin(*reach["buckets"]) & F.col("account_id").between(reach["low"], reach["high"])
+        earlier, changes = changes, store(_sweep(by_account.where(near), changes.rows, history))
+        earlier.drop()
+    both = first.select("txn_id").union(changes.rows.where("flipped").select("txn_id"))
+    return both.groupBy("txn_id").count().where("count = 1")
+
+
+def _sweep(entries: DataFrame, changes: DataFrame, history: SlicedWindow) -> DataFrame:
+    """The changes after replaying each receiver of a fresh change, from the earliest one on."""
+    fresh, flipped = changes.where("fresh"), changes.where("flipped")
+    unsettled = fresh.groupBy(F.col("to_account").alias("account_id")).agg(F.min("made_at").alias("since"))
+    legs = _marked(join_skewed(entries, unsettled, "account_id"), flipped, "flipped")
+    legs = legs.withColumn("was_refused", F.col("refused_at_first") != F.col("flipped"))
+    is_open = (F.col("made_at") >= F.col("since")).eqNullSafe(True)
+    starts = legs.where(~is_open & ~F.col("was_refused")).groupBy("account_id").agg(F.sum("delta").alias("opening"))
+    corrected = _corrections(starts, legs.where(is_open), history)
+    turns = corrected.withColumn("fresh", F.lit(True)).union(flipped.select(*corrected.columns, F.lit(False)))
+    return turns.groupBy(corrected.columns).agg((F.count("*") == 1).alias("flipped"), F.bool_or("fresh").alias("fresh"))

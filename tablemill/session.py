@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BUCKET_BYTES = 256 << 20
+
 
 def build_session(
     app_name: str = "tablemill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,6 +48,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def buckets_for(rows: DataFrame) -> int:
+    """Into how many folders to deal ``rows`` by key, so that reading a few keys skips most of them."""
+    return min(max(estimated_bytes(rows) // _BUCKET_BYTES, 8), 1024)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
