@@ -3,12 +3,16 @@
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
+from importlib import import_module
 
 import pytest
 
+from tablemill.operators import guarded_replay, settlement
 from tablemill.operators.settlement import settle
 from tablemill.plans import ledger
-from tablemill.sources.tables import table_from_rows
+from tablemill.sources.stored_table import StoredTable
+from tablemill.sources.tables import load_table, table_from_rows
 from tests import brute_force
 from tests.awkward_tables import read_rows
 from tests.support import bag, data_folder, settings
@@ -63,6 +67,26 @@ def test_account_ids_may_differ_in_width_between_the_tables(spark, at_scale):
     assert bag(decisions(narrow, transactions)) == bag(brute_force.replay(*as_dicts(accounts, transactions)))
 
 
+@pytest.mark.parametrize("slice_rows", ["20", "25000"])
+def test_an_account_that_is_always_funded_never_reaches_python(spark, monkeypatch, slice_rows):
+    def only_account_two(function):
+        def guarded(batches):
+            batches = list(batches)
+            assert all(set(batch["account_id"].to_pylist()) == {2} for batch in batches)
+            return function(batches)
+
+        return guarded
+
+    # The workers must get the unpatched functions, which they can only import by name.
+    for name in ("_decide", "_walk_packs"):
+        original = partial(lambda name, batches: getattr(import_module(guarded_replay.__name__), name)(batches), name)
+        monkeypatch.setattr(guarded_replay, name, only_account_two(original))
+    operations = [(account, kind, 10, None) for kind in ("withdrawal", "withdrawal", "deposit") for account in (1, 2)]
+    tables = bank(spark, [(1, 1000, 10), (2, 15, None)], operations * 100)
+    with settings(spark, {"spark.tablemill.minSliceRows": slice_rows}):
+        assert bag(decisions(*tables)) == bag(brute_force.replay(*as_dicts(*tables)))
+
+
 def test_settlement_of_typical_tables(spark):
     folder = data_folder("sf0.01")
     expected = brute_force.settle(read_rows(folder, "bank_accounts"), read_rows(folder, "bank_transactions"))
@@ -75,13 +99,49 @@ def test_settlement_with_a_sliced_account_that_sends_and_receives(spark, at_scal
         assert bag(ledger.ledger_guarded_transfers(spark, awkward_folder)) == bag(brute_force.settle(*tables))
 
 
-@pytest.mark.parametrize("one_task_legs", [10_000, 300])
-def test_a_long_chain_of_dependent_refusals_is_settled(spark, one_task_legs):
+def test_a_long_chain_of_dependent_refusals_is_settled(spark):
     # Money that does not exist is passed along a ring, so each refusal shows only after the one before.
     operations = [(step % 7, "transfer", 100, (step + 1) % 7) for step in range(200)]
     operations.insert(150, (3, "deposit", 100, None))
     tables = bank(spark, [(key, 1, None) for key in range(7)], operations)
-    assert bag(settle(*tables, one_task_legs)) == bag(brute_force.settle(*as_dicts(*tables)))
+    assert bag(settle(*tables)) == bag(brute_force.settle(*as_dicts(*tables)))
+
+
+def test_a_chain_among_typical_tables_is_swept_without_the_unrelated_accounts(spark, monkeypatch):
+    chain = range(10**15, 10**15 + 11)
+    passed_on = [(key, "transfer", 5, key + 1) for key in chain[:-1]]
+    new_accounts, links = bank(spark, [(key, 0, None) for key in chain], passed_on)
+    added = {"bank_accounts": new_accounts, "bank_transactions": links.withColumn("txn_id", -1 - links.txn_id)}
+    accounts, transactions = (
+        load_table(spark, data_folder("sf0.001"), name).select(rows.columns).union(rows) for name, rows in added.items()
+    )
+    swept, sweep = [], settlement._corrections
+
+    def watched(openings, legs, history):
+        swept.append({row.account_id for row in legs.collect()})
+        return sweep(openings, legs, history)
+
+    monkeypatch.setattr(settlement, "_corrections", watched)
+    assert bag(settle(accounts, transactions)) == bag(brute_force.settle(*as_dicts(accounts, transactions)))
+    assert swept[-4:] == [{chain[7]}, {chain[8]}, {chain[9]}, set()]
+
+
+def test_statements_closed_from_a_growing_log_equal_those_closed_at_once(spark, tmp_path):
+    deltas = [(1, 10), (2, 7), (1, 100), (1, -50), (2, -9)] * 2
+    operations = [(account, "deposit" if delta > 0 else "withdrawal", abs(delta), None) for account, delta in deltas]
+    accounts, log = bank(spark, [(1, 0, 0), (2, 0, 0)], operations, gap=timedelta(days=12))
+
+    def close(transactions, name):
+        table = StoredTable.open_or_create(spark, f"{tmp_path}/{name}", ledger.STATEMENT_SCHEMA)
+        return bag(ledger.close_months(accounts, transactions, table))
+
+    for number, arrived in enumerate(["txn_id = 0", "txn_id IN (0, 2, 3, 4)", "txn_id <> 1", "true"]):
+        assert close(log.where(arrived), "growing") == close(log.where(arrived), f"at once {number}")
+    assert close(log.where("txn_id > 7"), "growing") == close(log, "whole")
+
+    close(log.where("txn_id <> 1"), "archived")
+    with pytest.raises(ValueError, match="log lacks"):
+        close(log.where("txn_id = 1"), "archived")
 
 
 def test_closing_months_in_steps_equals_closing_them_at_once(spark, awkward_folder, tmp_path):
