@@ -15,7 +15,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,12 +30,14 @@ class _Version:
     folders: Sequence[str] = ()
     schema: dict | None = None
     last_batch: int = -1
+    receipts: Sequence[str] = ()
 
 
 class StoredTable:
     """A table in ``path`` that holds the rows of ``initial`` until its first change.
 
-    ``check`` is shown the table as each change would leave it, and refuses the change by raising.
+    ``check`` is shown the table as each change would leave it, and refuses the change by raising. A change may store
+    ``receipts`` with it, rows that say which requests it carried out, so that a job can be run again safely.
     """
 
     def __init__(
@@ -59,11 +61,11 @@ class StoredTable:
             table._publish(latest, [], as_struct(schema).toNullable(), None)
         return table
 
-    def read(self) -> DataFrame:
-        """The rows as of the last completed change."""
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows as of the last completed change, or those in some of its ``folders``."""
         version = self._latest()
         if version.number:
-            return self._scan(version.folders, StructType.fromJson(version.schema))
+            return self._scan(version.folders if folders is None else folders, StructType.fromJson(version.schema))
         if self._initial is None:
             raise FileNotFoundError(f"No table is stored in {self.path}")
         return self._initial
@@ -72,11 +74,15 @@ class StoredTable:
         """Whether a stream's batch was stored already. Spark repeats a batch that a stop interrupted."""
         return batch_id <= self._latest().last_batch
 
-    def folder_count(self) -> int:
-        """How many folders make up the table. Each append adds one, and a replacement leaves a single one."""
-        return len(self._latest().folders)
+    def folders(self) -> Sequence[str]:
+        """The folders that make up the table. Each append adds one, and a replacement leaves a single one."""
+        return self._latest().folders
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def receipts(self, schema: Schema) -> DataFrame:
+        """The receipts of all completed changes."""
+        return self._scan(self._latest().receipts, as_struct(schema))
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, receipts: DataFrame | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored. Earlier files are not rewritten."""
         base, current = self._latest(), self.read()
         if sorted(rows.columns) != sorted(current.columns):
@@ -84,19 +90,34 @@ class StoredTable:
         folders = base.folders if base.number or current.isEmpty() else [self._write(current)]
         schema = current.schema.toNullable()
         added = self._write(rows.to(schema))
-        self._publish(base, [*folders, added], schema, batch_id)
+        self._publish(self._with_receipts(base, receipts), [*folders, added], schema, batch_id)
         return self._scan([added], schema)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make ``rows``, which may be derived from the table, its whole content. Returns them as stored."""
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, receipts: DataFrame | None = None, notes: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make ``rows``, which may be derived from the table, its whole content. Returns them as stored.
+
+        The columns ``notes`` are returned too, but do not become part of the table.
+        """
         base = self._latest()
         folders = [self._write(rows)]
-        self._publish(base, folders, rows.schema, batch_id)
+        self._publish(self._with_receipts(base, receipts), folders, rows.drop(*notes).schema, batch_id)
         return self._scan(folders, rows.schema)
 
-    def _write(self, rows: DataFrame) -> str:
+    def replace_folders(self, old: Sequence[str], rows: DataFrame, partition_by: str, batch_id: int) -> None:
+        """Put ``rows`` in the place of some folders, in one folder per value of a column that the table lacks."""
+        base, parent = self._latest(), self._write(rows, partition_by)
+        added = [name for name in Folder(self.spark, f"{self.path}/{parent}").names() if name.startswith(partition_by)]
+        folders = [*sorted(set(base.folders) - set(old)), *(f"{parent}/{name}" for name in added)]
+        self._publish(base, folders, rows.drop(partition_by).schema, batch_id)
+
+    def _with_receipts(self, base: _Version, receipts: DataFrame | None) -> _Version:
+        return base if receipts is None else replace(base, receipts=[*base.receipts, self._write(receipts)])
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -108,7 +129,7 @@ class StoredTable:
         if self._check:
             self._check(self._scan(folders, schema))
         last_batch = base.last_batch if batch_id is None else batch_id
-        version = _Version(base.number + 1, folders, schema.jsonValue(), last_batch)
+        version = _Version(base.number + 1, folders, schema.jsonValue(), last_batch, base.receipts)
         self._versions.publish(f"{version.number}.json", json.dumps(asdict(version)))
 
     def _latest(self) -> _Version:
