@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.functions.text import count_occurrences, find, has_token
+from tablemill.functions.text import WHITE_SPACE, count_occurrences, find, has_token
 from tablemill.sources.tables import load_table
 from tablemill.sources.text import explode_lines, line_range, read_lines
 
@@ -59,7 +59,7 @@ TEXT_COUNT_OVERLAPPING_SQL = """
 def text_line_range(spark: SparkSession, data_dir: str, start: int = 0, end: int = 100) -> DataFrame:
     """The stripped lines of each document whose number lies in a range, in blocks of 25."""
     lines = explode_lines(load_table(spark, data_dir, "documents").select("doc_id", "text"), "text")
-    return line_range(lines, start, end).select("doc_id", "line_no", "block", "line_text")
+    return line_range(lines, start, end).select("doc_id", "line_no", F.col("block").cast("int"), "line_text")
 
 
 TEXT_LINE_RANGE_SQL = r"""
@@ -71,6 +71,11 @@ TEXT_LINE_RANGE_SQL = r"""
 """
 
 
-def file_line_range(spark: SparkSession, folder: str, start: int = 0, end: int = 100) -> DataFrame:
-    """What ``text_line_range`` gives for documents, for a folder of text files of any size."""
-    return line_range(read_lines(spark, folder), start, end).select("file_name", "line_no", "block", "line_text")
+def file_line_range(spark: SparkSession, folder: str, start: int = 0, end: int | None = None) -> DataFrame:
+    """A range of stripped lines, in blocks of 25, of each text file in and below a folder, whatever its size.
+
+    The separator characters U+001C to U+001F are stripped too. A byte order mark stays part of the first line.
+    """
+    lines = read_lines(spark, folder, keep_byte_order_marks=True)
+    chosen = line_range(lines, start, end, blanks=WHITE_SPACE + "\x1c\x1d\x1e\x1f")
+    return chosen.select(F.col("file_name").alias("file_path"), "line_no", "block", "line_text")

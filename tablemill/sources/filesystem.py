@@ -1,12 +1,21 @@
 """Folders and small bookkeeping files on any file system that Spark can reach."""
 
+import re
+import string
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote, urlsplit
+from contextlib import closing
+from urllib.parse import quote, unquote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path under which Python code in a task finds what Spark calls ``uri``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=string.punctuation)))
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -60,6 +69,11 @@ class Folder:
         finally:
             stream.close()
 
+    def beginning(self, name: str, size: int) -> bytes:
+        """The first bytes of one file, which may also be named by its full address."""
+        with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:
+            return bytes(stream.readNBytes(size))
+
     def publish(self, name: str, content: str) -> None:
         """Make a new file appear with all its content at once. Fails if the name is taken."""
         draft = self._hadoop_path(self._root, f"_{uuid.uuid4().hex}")

@@ -3,12 +3,21 @@
 Lines end at LF, CR LF or CR, a final line end starts no further line, and numbering starts at 0.
 """
 
+import re
+from collections.abc import Iterable, Iterator
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablemill.functions.text import strip
+from tablemill.functions.text import WHITE_SPACE
 from tablemill.operators.joins import join_skewed
 from tablemill.scratch import checkpointed, written
+from tablemill.sources.filesystem import Folder, task_file_system
+
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def located_lines(files: DataFrame) -> DataFrame:
@@ -16,26 +25,52 @@ def located_lines(files: DataFrame) -> DataFrame:
     return files.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
 
 
-def number_lines(located: DataFrame) -> DataFrame:
+def number_lines(located: DataFrame, folder: str) -> DataFrame:
     """Replace the tags of ``located_lines`` by ``file_name`` and ``line_no``. No line may be filtered out before.
 
     Spark reads the blocks of a large file in parallel. Each block counts its own lines and is then shifted
-    by the lengths of the blocks before it, so no task needs a whole file. Files in a folder called
-    ``file_name=<name>``, as a partitioned write leaves them, go by that name.
+    by the lengths of the blocks before it, so no task needs a whole file. A file's name is its path from the
+    ``folder`` that was read.
     """
     block = ["file_path", "file_block_start"]
     lines = checkpointed(located.withColumn("serial", F.monotonically_increasing_id()))
     sizes = lines.groupBy(block).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - 1
-    blocks = sizes.select(*block, _file_name(), (last_line_no - F.col("last_serial")).alias("shift"))
+    shift = (last_line_no - F.col("last_serial")).alias("shift")
+    blocks = sizes.select(*block, _file_name(located.sparkSession, folder), shift)
     return join_skewed(lines, written(blocks), block).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), *located.drop(*block).columns
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line_text`` of every line in a file or a folder of text files."""
-    return number_lines(located_lines(spark.read.text(path, recursiveFileLookup=True)))
+def without_first_lines(located: DataFrame) -> DataFrame:
+    """The ``line_text`` of all ``located_lines`` but the first of each file. Unlike numbering, it works on streams."""
+
+    def skip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.nulls(1, pa.int64())
+        for batch in batches:
+            files = pa.concat_arrays([last, batch["file"]])
+            further = pc.or_kleene(batch["file"].is_null(), pc.equal(files[1:], files[:-1]))
+            last = files[-1:]
+            yield batch.select(["line_text"]).filter(further)
+
+    # A task reads each of its blocks from front to back, so a first line is where a first block begins.
+    file = F.when(F.col("file_block_start") == 0, F.xxhash64("file_path")).alias("file")
+    return located.select(file, "line_text").mapInArrow(skip, "line_text string")
+
+
+def read_lines(spark: SparkSession, path: str, keep_byte_order_marks: bool = False) -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``line_text`` of every line in a file, or in and below a folder."""
+    lines = number_lines(located_lines(spark.read.text(path, recursiveFileLookup=True)), path)
+    if not keep_byte_order_marks:
+        return lines
+    # Spark's reader drops the mark, so the files' first bytes are looked at again.
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path", "length")
+    is_marked = F.arrow_udf(_open_with_mark, "boolean")("file_path")
+    marked = written(listing.where(is_marked).select(_file_name(spark, path), F.lit(0).alias("line_no"), "length"))
+    mark = F.when(F.col("length").isNotNull(), BYTE_ORDER_MARK)
+    firsts = lines.where("line_no = 0").join(marked, ["file_name", "line_no"], "full")
+    return lines.where("line_no > 0").union(firsts.select("file_name", "line_no", F.concat_ws("", mark, "line_text")))
 
 
 def explode_lines(rows: DataFrame, text_column: str) -> DataFrame:
@@ -51,17 +86,32 @@ def explode_lines(rows: DataFrame, text_column: str) -> DataFrame:
     )
 
 
-def line_range(lines: DataFrame, start: int, end: int, block_lines: int = 25) -> DataFrame:
-    """The stripped lines with ``start <= line_no < end``, each with the number of its ``block`` of lines."""
+def line_range(
+    lines: DataFrame, start: int, end: int | None, block_lines: int = 25, blanks: str = WHITE_SPACE
+) -> DataFrame:
+    """The lines with ``start <= line_no < end``, without outer ``blanks``, each with the number of its ``block``."""
     line_no = F.col("line_no")
-    return lines.where((line_no >= start) & (line_no < end)).withColumns(
-        {"block": F.floor(line_no / block_lines).cast("int"), "line_text": strip(F.col("line_text"))}
-    )
+    chosen = lines.where(line_no >= start if end is None else (line_no >= start) & (line_no < end))
+    stripped = F.btrim("line_text", F.lit(blanks))
+    return chosen.withColumns({"block": F.floor(line_no / block_lines), "line_text": stripped})
+
+
+def unescaped(text: Column) -> Column:
+    """Part of a path with its percent escapes decoded."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The ``file_path`` from ``folder`` on. Of a file or a pattern, the last plain folder counts."""
+    plain = re.sub(r"/[^/]*(\*|%3F|%5B|%7B).*", "", urlsplit(Folder(spark, folder).uri()).path).rstrip("/")
+    beginning = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{plain.count('/')}}}/"
+    return unescaped(F.regexp_replace("file_path", beginning, "")).alias("file_name")
 
 
-def _file_name() -> Column:
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _open_with_mark(uris: pa.Array) -> pa.Array:
+    def opens_with_mark(uri: str) -> bool:
+        files, path = task_file_system(uri)
+        with files.open_input_stream(path) as stream:
+            return stream.read(3) == BYTE_ORDER_MARK.encode()
 
-    folder = F.nullif(F.regexp_extract("file_path", "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
-    return unescaped(F.coalesce(unescaped(folder), F.substring_index("file_path", "/", -1))).alias("file_name")
+    return pa.array(map(opens_with_mark, uris.to_pylist()), pa.bool_())
