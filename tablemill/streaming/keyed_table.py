@@ -1,44 +1,67 @@
 """A stored table in which each batch of a stream replaces the rows of some keys."""
 
-from pyspark.sql import DataFrame
+import re
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import join_skewed
+from tablemill.session import buckets_for
 from tablemill.sources.stored_table import StoredTable
 
 _BATCH = "stored_by_batch"
+_BUCKET_FOLDER = re.compile(r".*/bucket_of_(\d+)=(\d+)")
 
 
 class KeyedTable:
-    """The table in ``path``, which starts as ``initial``.
+    """The table in ``path``, which starts as ``initial``. Its Parquet files are partitioned by a hash of the key.
 
-    Rewriting a large table for every batch would cost far more than the batch itself. So a batch's rows are
-    appended under its id, where they hide the older rows of their keys, and the table is rewritten without the
-    hidden rows only once per ``rewrite_every`` batches.
+    A batch reads and writes only the buckets of its keys. Its rows are added under its id, where they hide the older
+    rows of their keys, and a bucket is rewritten without hidden rows once ``rewrite_every`` batches have added to it.
+    The number of ``buckets`` is fixed by the first batch.
     """
 
-    def __init__(self, path: str, initial: DataFrame, key: str, rewrite_every: int = 16):
+    def __init__(self, path: str, initial: DataFrame, key: str, rewrite_every: int = 16, buckets: int | None = None):
         self.stored = StoredTable(initial.sparkSession, path, _tagged(initial, None))
         self.key = key
-        self._columns = initial.columns
+        self._schema = initial.schema
         self._rewrite_every = rewrite_every
+        self._buckets = buckets or buckets_for(initial)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the distinct ``keys``."""
-        rows = self.stored.read()
-        newest = rows.where(F.col(_BATCH).isNotNull()).groupBy(self.key).agg(F.max(_BATCH).alias("newest"))
-        if keys is not None:
-            rows = join_skewed(rows, keys, self.key, "semi")
-        current = join_skewed(rows, newest, self.key, "left").where(F.col(_BATCH).eqNullSafe(F.col("newest")))
-        return current.select(self._columns)
+        if keys is None:
+            return self._current(self.stored.read())
+        count, bucket_of = self._layout()
+        wanted = {bucket for (bucket,) in keys.select(self._bucket(count)).distinct().collect()} if bucket_of else ()
+        rows = self.stored.read([folder for folder in bucket_of if bucket_of[folder] in wanted] if bucket_of else None)
+        return self._current(join_skewed(rows, keys, self.key, "semi"))
 
     def replace_keys(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the only rows of the non-null keys that they hold, all at once."""
-        if self.stored.folder_count() < self._rewrite_every:
-            self.stored.append(_tagged(rows, batch_id), batch_id)
-        else:
-            others = join_skewed(self.read(), rows.select(self.key).distinct(), self.key, "anti")
-            self.stored.replace(_tagged(others.unionByName(rows), None), batch_id)
+        count, bucket_of = self._layout()
+        layers, changed, name = Counter(bucket_of.values()), _tagged(rows, batch_id), f"bucket_of_{count}"
+        crowded = [folder for folder, bucket in bucket_of.items() if layers[bucket] >= self._rewrite_every]
+        if crowded or not bucket_of:
+            rewritten = self._current(self.stored.read(crowded or None))
+            others = join_skewed(rewritten, rows.select(self.key).distinct(), self.key, "anti")
+            changed = changed.unionByName(_tagged(others, None))
+        dealt = changed.withColumn(name, self._bucket(count)).hint("rebalance", name)
+        self.stored.replace_folders(crowded if bucket_of else self.stored.folders(), dealt, name, batch_id)
+
+    def _layout(self) -> tuple[int, dict[str, int]]:
+        """The number of buckets, and the bucket of each folder."""
+        matches = list(filter(None, map(_BUCKET_FOLDER.fullmatch, self.stored.folders())))
+        return int(matches[0][1]) if matches else self._buckets, {match[0]: int(match[2]) for match in matches}
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast(self._schema[self.key].dataType)), F.lit(count))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        newest = rows.where(F.col(_BATCH).isNotNull()).groupBy(self.key).agg(F.max(_BATCH).alias("newest"))
+        current = join_skewed(rows, newest, self.key, "left").where(F.col(_BATCH).eqNullSafe(F.col("newest")))
+        return current.select(self._schema.names)
 
 
 def _tagged(rows: DataFrame, batch_id: int | None) -> DataFrame:

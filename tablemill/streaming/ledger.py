@@ -9,6 +9,7 @@ from tablemill.operators.money import AMOUNT, BALANCE
 from tablemill.operators.settlement import own_movements
 from tablemill.operators.sliced_window import SlicedWindow
 from tablemill.scratch import checkpointed
+from tablemill.session import buckets_for
 from tablemill.sources.tables import table_from_rows
 from tablemill.streaming.batches import Pace, arriving_files, store_batches
 from tablemill.streaming.keyed_table import KeyedTable
@@ -18,29 +19,20 @@ BALANCE_SCHEMA = f"account_id bigint, balance {BALANCE}, accepted bigint, refuse
 ARRIVAL_ORDER = ("received_at", "txn_id")
 
 
-def follow_balances(
-    accounts: DataFrame, inbox: str, table_path: str, pace: Pace = Pace(), remember_for: str = "30 days"
-) -> StreamingQuery:
+def follow_balances(accounts: DataFrame, inbox: str, table_path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each active account's balance and its counts of accepted and refused transactions in a table.
 
-    ``inbox`` receives Parquet files of transactions in order of ``received_at``. A transaction that is delivered
-    again keeps its first ``received_at``. So ids need to be remembered only for ``remember_for``: a row that is
-    older than that when it comes is taken for a repeat.
+    ``inbox`` receives Parquet files of transactions. Those of one batch apply in order of ``received_at``, and a file
+    that is delayed applies when it comes. Each ``txn_id`` counts once however late or often it is delivered, so the
+    stream remembers every id; its state is spread over the cluster by id.
 
     Batches go through ``replay`` rather than a per-key state function, which would give a busy account's whole
     batch to one task.
     """
     spark = accounts.sparkSession
-    table = _balances(spark, table_path)
-    # Spark's watermark starts at 1970, so anything earlier would count as late.
-    arrival = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-    movements = (
-        own_movements(arriving_files(spark, pace).schema(TRANSACTION_SCHEMA).parquet(inbox), ARRIVAL_ORDER)
-        .withColumn("arrival", arrival)
-        .withWatermark("arrival", remember_for)
-        .dropDuplicatesWithinWatermark(["txn_id"])
-        .drop("arrival")
-    )
+    table = _balances(spark, table_path, buckets_for(accounts))
+    deliveries = arriving_files(spark, pace).schema(TRANSACTION_SCHEMA).parquet(inbox)
+    movements = own_movements(deliveries, ARRIVAL_ORDER).dropDuplicates(["txn_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(batch)
@@ -55,8 +47,8 @@ def current_balances(spark: SparkSession, table_path: str) -> DataFrame:
     return _balances(spark, table_path).read()
 
 
-def _balances(spark: SparkSession, table_path: str) -> KeyedTable:
-    return KeyedTable(table_path, table_from_rows(spark, [], BALANCE_SCHEMA), "account_id")
+def _balances(spark: SparkSession, table_path: str, buckets: int | None = None) -> KeyedTable:
+    return KeyedTable(table_path, table_from_rows(spark, [], BALANCE_SCHEMA), "account_id", buckets=buckets)
 
 
 def _balances_after(accounts: DataFrame, balances: KeyedTable, movements: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading and totalling the CSV order files that stores drop into a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,7 @@ from tablemill.plans.etl import DEFAULT_TEXT
 from tablemill.plans.order_files import LOADED_SCHEMA, ORDER_SCHEMA, ORDER_TYPES, data_lines
 from tablemill.sources.records import parse_lines
 from tablemill.sources.stored_table import StoredTable
-from tablemill.sources.text import located_lines, number_lines
+from tablemill.sources.text import located_lines, number_lines, unescaped, without_first_lines
 from tablemill.streaming.batches import Pace, arriving_files, store_batches
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
@@ -26,7 +26,8 @@ def ingest_order_files(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Numbering checkpoints the lines, so parsing before it serves both writes.
-        parsed = data_lines(number_lines(parse_lines(batch, ORDER_SCHEMA)))
+        parsed = data_lines(number_lines(parse_lines(batch, ORDER_SCHEMA), inbox))
+        parsed = parsed.withColumn("file_name", _sent_name())
         if not quarantine.has_batch(batch_id):
             broken = parsed.where(~F.col("is_good")).withColumnRenamed("line_text", "raw_line")
             quarantine.append(broken.select("file_name", "line_no", "raw_line"), batch_id)
@@ -46,10 +47,10 @@ def ingested_lines(spark: SparkSession, table_path: str, quarantine_path: str) -
 def follow_product_totals(spark: SparkSession, inbox: str, table_path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each product's order count and its sum and mean of quantities in a table.
 
-    Lines that are not good records, which includes headers, are ignored. Equal records count once however far
-    apart they arrive, so the stream remembers every record; its state is spread over the cluster by record.
+    The first line of each file and all lines that are not good records are ignored. Equal records count once however
+    far apart they arrive, so the stream remembers every record; its state is spread over the cluster by record.
     """
-    lines = arriving_files(spark, pace).text(inbox).select(F.col("value").alias("line_text"))
+    lines = without_first_lines(located_lines(arriving_files(spark, pace).text(inbox)))
     records = parse_lines(lines, ORDER_SCHEMA).where("is_good").select(*ORDER_TYPES)
     totals = (
         deduplicate_and_fill(records, {"product": DEFAULT_TEXT})
@@ -64,6 +65,12 @@ def follow_product_totals(spark: SparkSession, inbox: str, table_path: str, pace
     return store_batches(totals, table, table.replace, pace, output_mode="complete")
 
 
+def _sent_name() -> Column:
+    """Files in a folder called ``file_name=<name>``, as a partitioned write leaves them, go by that name."""
+    folder = F.nullif(F.regexp_extract("file_name", "(?:^|/)file_name=([^/]+)/[^/]+$", 1), F.lit(""))
+    return F.coalesce(unescaped(folder), "file_name")
+
+
 def _ingest_tables(spark: SparkSession, table_path: str, quarantine_path: str) -> tuple[StoredTable, StoredTable]:
     return (
         StoredTable.open_or_create(spark, table_path, LOADED_SCHEMA),

@@ -21,7 +21,7 @@ from tablemill.streaming.batches import Pace
 from tablemill.streaming.keyed_table import KeyedTable
 from tests import brute_force
 from tests.awkward_tables import read_rows
-from tests.support import assert_same_rows, bag
+from tests.support import assert_same_rows, bag, settings
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -68,17 +68,30 @@ def crash_after_first_stored_change():
         yield
 
 
-def test_a_keyed_table_shows_only_the_newest_rows_of_each_key(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_a_keyed_table_shows_only_the_newest_rows_of_each_key(spark, tmp_path, buckets):
     def rows(*values):
         return table_from_rows(spark, values, "key string, value int")
 
-    table = KeyedTable(str(tmp_path), rows(("a", 0), ("a", 0), ("b", 0), (None, 0)), "key", rewrite_every=3)
+    table = KeyedTable(str(tmp_path), rows(("a", 0), ("a", 0), ("b", 0), (None, 0)), "key", 2, buckets)
     expected = table.read().collect()
     for batch_id, batch in enumerate([[("a", 1)], [("a", 2), ("a", 3), ("c", 4)], [("b", 5)], [("c", 6)]]):
         table.replace_keys(rows(*batch), batch_id)
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert bag(table.read()) == bag(expected)
-    assert table.stored.folder_count() == 2
+    assert max(Counter(folder.split("/")[-1] for folder in table.stored.folders()).values()) <= 2
+
+
+def test_a_batch_of_one_key_reads_and_writes_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), spark.range(800).withColumn("value", F.lit(0)), "id", buckets=8)
+    one_key = table_from_rows(spark, [(5, 1)], "id bigint, value int")
+    table.replace_keys(one_key, 0)
+    before = set(table.stored.folders())
+    table.replace_keys(one_key, 1)
+    (added,) = set(table.stored.folders()) ^ before
+    reopened = KeyedTable(str(tmp_path), one_key, "id", buckets=3).read(one_key.select(F.col("id").cast("int")))
+    assert bag(reopened) == bag([(5, 1)]) and len(before) == 8
+    assert {Path(file).parent.name for file in reopened.inputFiles()} == {Path(added).name}
 
 
 def test_balances_follow_arrivals(spark, awkward_folder, inbox, tmp_path):
@@ -113,6 +126,15 @@ def test_transactions_from_before_1970_are_not_taken_for_late(spark, inbox, tmp_
     assert bag(ledger.current_balances(spark, f"{tmp_path}/balances")) == bag([(1, 15, 3, 0)])
 
 
+def test_a_long_delayed_file_counts_and_a_long_delayed_repeat_does_not(spark, inbox, tmp_path):
+    accounts = table_from_rows(spark, [(1, 0, 0)], "account_id bigint, opening int, overdraft int")
+    deposits = [(number, 1, "deposit", 5, datetime(2024, month, 1)) for number, month in enumerate([1, 6, 12, 2])]
+    arrivals = table_from_rows(spark, deposits, ledger.TRANSACTION_SCHEMA).toArrow()
+    deliver(inbox, *(arrivals.slice(number, 1) for number in (0, 1, 2, 3, 0)))
+    ledger.follow_balances(accounts, str(inbox), f"{tmp_path}/balances", ONE_FILE).awaitTermination()
+    assert bag(ledger.current_balances(spark, f"{tmp_path}/balances")) == bag([(1, 20, 4, 0)])
+
+
 def test_users_follow_requests_in_any_order(spark, awkward_folder, inbox, tmp_path):
     registered, path = load_table(spark, awkward_folder, "library_users"), f"{tmp_path}/users"
     first, second, third = thirds(awkward_folder, "user_requests", "made_at")
@@ -172,6 +194,16 @@ def test_product_totals_count_each_record_once(spark, awkward_folder, inbox, tmp
     assert_same_rows(table.read(), products.agg(F.count("*"), F.sum("quantity"), F.avg("quantity")).collect())
 
 
+def test_a_first_line_is_skipped_even_if_it_is_a_good_record(spark, inbox, tmp_path):
+    (inbox / "no header.csv").write_text("".join(f"{number},1,x,5,5\n" for number in range(60)))
+    (inbox / "blank first.csv").write_text("\n1,1,y,2,5\n")
+    (inbox / "one line.csv").write_text("1,1,z,2,5")
+    in_pieces = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, in_pieces):
+        order_files.follow_product_totals(spark, str(inbox), f"{tmp_path}/totals").awaitTermination()
+    assert bag(StoredTable(spark, f"{tmp_path}/totals").read()) == bag([("x", 59, 295, 5.0), ("y", 1, 2, 2.0)])
+
+
 def test_each_sample_is_scored_and_counted_once(spark, awkward_folder, inbox, tmp_path):
     model, samples = save_numeric_model(spark, awkward_folder), load_table(spark, awkward_folder, "numeric_samples")
     paths = f"{tmp_path}/predictions", f"{tmp_path}/counts"
