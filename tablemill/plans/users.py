@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from tablemill.operators import changes, request_log
 from tablemill.operators.cleaning import check_primary_key
+from tablemill.operators.joins import join_skewed
 from tablemill.operators.request_log import REQUEST_ORDER
 from tablemill.operators.sets import union_with_counts
 from tablemill.scratch import checkpointed, scratch_path
+from tablemill.sources.database import Database
 from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import load_table
 
+_RECEIPT_SCHEMA = "request_id bigint, user_id bigint"
+
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "library_users")
@@ -58,12 +62,15 @@ UNION_USERNAMES_SQL = """
 
 
 def insert_returning_ids(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Store every requested user under the next serial id, in request order, and return the ids."""
+    """Store every requested user under the next serial id, in request order, and return the ids.
+
+    A request that an earlier run carried out is not carried out again, and keeps its id.
+    """
     table = _stored_users(spark, data_dir, table_path)
-    requests = _requests(spark, data_dir, "add").distinct()
-    added = changes.with_serial_ids(table.read(), requests, "user_id", REQUEST_ORDER)
-    table.append(added.select("user_id", "username", "email"))
-    return added.select("request_id", "user_id", "username", "email")
+    requests, done = _requests(spark, data_dir, "add").distinct(), table.receipts(_RECEIPT_SCHEMA)
+    added = changes.with_serial_ids(table.read(), requests.join(done, "request_id", "anti"), "user_id", REQUEST_ORDER)
+    table.append(added.select("user_id", "username", "email"), receipts=added.select(done.columns))
+    return added.unionByName(requests.join(done, "request_id")).select("request_id", "user_id", "username", "email")
 
 
 INSERT_RETURNING_IDS_SQL = """
@@ -103,9 +110,7 @@ def update_user_emails(spark: SparkSession, data_dir: str, table_path: str | Non
     """Give all rows of a username the email of its latest update request, and tell which rows matched."""
     table = _stored_users(spark, data_dir, table_path)
     latest = changes.last_per_key(_requests(spark, data_dir, "update"), "username", REQUEST_ORDER, ["email"])
-    updated = changes.update_matching(table.read(), latest, "username")
-    table.replace(updated.drop("matched"))
-    return updated
+    return table.replace(changes.update_matching(table.read(), latest, "username"), notes=["matched"])
 
 
 _LATEST_EMAILS_SQL = """
@@ -124,8 +129,7 @@ def upsert_user_emails(spark: SparkSession, data_dir: str, table_path: str | Non
     table = _stored_users(spark, data_dir, table_path)
     latest = changes.last_per_key(_requests(spark, data_dir, "add", "update"), "username", REQUEST_ORDER, ["email"])
     merged = changes.upsert(table.read(), checkpointed(latest), "username", "user_id")
-    table.replace(merged.drop("outcome"))
-    return merged.drop("user_id")
+    return table.replace(merged, notes=["outcome"]).drop("user_id")
 
 
 UPSERT_USER_EMAILS_SQL = f"""
@@ -148,10 +152,15 @@ DELETE_USERS_SQL = """
 
 
 def delete_first_match(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Let each delete request remove only the earliest row left of its username, and return the users left."""
+    """Let each delete request remove only the earliest row left of its username, and return the users left.
+
+    A request that an earlier run carried out is not carried out again.
+    """
     table = _stored_users(spark, data_dir, table_path)
     requests = _requests(spark, data_dir, "delete").select("request_id", "username").distinct()
-    return table.replace(changes.delete_earliest(table.read(), requests, "username", ["user_id"]))
+    new = checkpointed(requests.join(table.receipts(_RECEIPT_SCHEMA), "request_id", "anti"))
+    left = changes.delete_earliest(table.read(), new, "username", ["user_id"])
+    return table.replace(left, receipts=new.select("request_id"))
 
 
 DELETE_FIRST_MATCH_SQL = """
@@ -161,6 +170,22 @@ DELETE_FIRST_MATCH_SQL = """
 """
 
 
+def change_database_users(database: Database, table: str, requests: DataFrame) -> DataFrame:
+    """Apply update and delete requests to a user table inside a database, all or none, and read what it then holds.
+
+    Spark matches the usernames, exactly, whatever the database's collation. The database changes rows by ``user_id``.
+    No update brings a deleted user back, so only the latest update of a username that is never deleted matters.
+    """
+    spark, kind = requests.sparkSession, F.col("kind")
+    user_id = database.column_names(spark, table, ["user_id"])["user_id"]
+    held = checkpointed(database.read_table(spark, table, user_id).select("user_id", "username"))
+    removed = join_skewed(held, requests.where(kind == "delete").select("username").distinct(), "username", "semi")
+    latest = changes.last_per_key(requests.where(kind == "update"), "username", REQUEST_ORDER, ["email"])
+    updated = join_skewed(held, latest, "username").select("user_id", "email")
+    database.change(table, "user_id", deletes=checkpointed(removed), updates=checkpointed(updated))
+    return database.read_table(spark, table, user_id).select("user_id", "username", "email")
+
+
 def user_requests_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the whole request log into the stored users, in the order the requests were made.
 

@@ -56,6 +56,7 @@ def test_inserted_users_are_stored_under_the_returned_ids(spark, awkward_folder,
     added = users.insert_returning_ids(spark, awkward_folder, str(tmp_path))
     before = load_table(spark, awkward_folder, "library_users")
     assert bag(StoredTable(spark, str(tmp_path)).read()) == bag(before) + bag(added.drop("request_id"))
+    assert bag(users.insert_returning_ids(spark, awkward_folder, str(tmp_path))) == bag(added)
 
 
 def test_upserted_users_keep_their_ids_and_new_ones_get_unused_ids(spark, awkward_folder, tmp_path):
@@ -69,10 +70,12 @@ def test_upserted_users_keep_their_ids_and_new_ones_get_unused_ids(spark, awkwar
 @pytest.mark.parametrize(
     "job",
     [
+        users.insert_returning_ids,
         users.insert_unique_keys,
         users.update_user_emails,
         users.upsert_user_emails,
         users.delete_users,
+        users.delete_first_match,
         users.user_requests_merge,
         checked_batch_load,
     ],
