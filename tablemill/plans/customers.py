@@ -10,6 +10,7 @@ from tablemill.operators.ordering import number_rows
 from tablemill.plans import etl
 from tablemill.scratch import scratch_path
 from tablemill.sources.catalog import recreate_table
+from tablemill.sources.csv import CsvSource
 from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import load_table, run_query
 
@@ -19,10 +20,10 @@ CUSTOMER_SCHEMA = "customer_id bigint, customer_name string, age int, city strin
 NAME_LIMIT = 50
 
 
-def clean_customers(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def clean_customers(spark: SparkSession, source: CsvSource, output_path: str) -> DataFrame:
     """Clean a CSV export of customers, and save each one's id, name and city as CSV."""
     steps = [etl.rename("customer_name", "name"), etl.select("customer_id", "name", "city")]
-    return etl.transform_csv(spark, input_path, output_path, {"city": etl.DEFAULT_TEXT}, steps, CUSTOMER_SCHEMA)
+    return etl.transform_csv(spark, source, output_path, {"city": etl.DEFAULT_TEXT}, steps, CUSTOMER_SCHEMA)
 
 
 def customers_over_age(spark: SparkSession, data_dir: str, age: int = 30) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import column
 from tablemill.operators.aggregates import describe, mean_and_sum
 from tablemill.operators.cleaning import FillValues, deduplicate_and_fill
-from tablemill.sources.csv import read_csv, write_csv
+from tablemill.sources.csv import CsvSource, read_csv, write_csv
 from tablemill.sources.tables import Schema
 
 Step = Callable[[DataFrame], DataFrame]
@@ -44,19 +44,19 @@ def clean_and_apply(rows: DataFrame, fill_values: FillValues | None = None, step
 
 def transform_csv(
     spark: SparkSession,
-    input_path: str,
+    source: CsvSource,
     output_path: str,
     fill_values: FillValues | None = None,
     steps: Sequence[Step] = (),
     schema: Schema | None = None,
 ) -> DataFrame:
     """Run ``clean_and_apply`` from CSV to CSV, replacing earlier output, and return the saved rows."""
-    return write_csv(clean_and_apply(read_csv(spark, input_path, schema), fill_values, steps), output_path)
+    return write_csv(clean_and_apply(read_csv(spark, source, schema), fill_values, steps), output_path)
 
 
 def aggregate_csv(
     spark: SparkSession,
-    input_path: str,
+    source: CsvSource,
     output_path: str,
     fill_values: FillValues | None,
     group_column: str,
@@ -65,10 +65,10 @@ def aggregate_csv(
 ) -> DataFrame:
     """Clean CSV files and save the mean and the sum of a column per group."""
     steps = [aggregate(group_column, *mean_and_sum(value_column))]
-    return transform_csv(spark, input_path, output_path, fill_values, steps, schema)
+    return transform_csv(spark, source, output_path, fill_values, steps, schema)
 
 
-def describe_csv(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def describe_csv(spark: SparkSession, paths: Mapping[str, CsvSource]) -> DataFrame:
     """The columns, inferred types and counts of CSV exports, given as a path per table name."""
     reports = (
         describe(read_csv(spark, path)).select(F.lit(name).alias("table_name"), "*") for name, path in paths.items()

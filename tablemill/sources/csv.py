@@ -5,53 +5,84 @@ be given up as a null marker. Spark's defaults would trim values and merge those
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tablemill.functions.conversion import MISSING_TOKENS, narrowest_type, null_if_missing
 from tablemill.functions.columns import column
+from tablemill.functions.conversion import narrowest_type, null_if_missing
 from tablemill.sources.filesystem import Folder
-from tablemill.sources.tables import Schema
+from tablemill.sources.tables import Schema, as_struct
 
 # Spark compares every field with its null marker, and hands an unquoted empty field over as that marker.
 # Unicode reserves these noncharacters for internal use, so real text is not mistaken for null.
 _NULL_MARKER = "\uffff\ufdd0\ufffe"
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
+_SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 _INFINITIES = ("inf", "-inf", "Inf", "-Inf", "Infinity", "-Infinity")
 _EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+# The end of a header. Control bytes before it mean a compressed file, whose line end is left to Spark.
+_LINE_END = re.compile(rb"[^\x00-\x08\r\n]*+(\r\n?|\n)")
+_PARALLEL_LOOKS = 16
 
 ROWS_PER_FILE = 2_000_000
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: Schema | None = None, *, line_breaks: bool = True
-) -> DataFrame:
-    """Read a CSV file or a folder of them. A record that does not fit the columns fails the job.
+@dataclass(frozen=True)
+class CsvFiles:
+    """A CSV file or a folder of them, and what is known about them. Every job takes one in place of a plain path.
 
-    Without a ``schema`` the types are inferred from all values, which takes an extra pass. With one, the
-    header has to name its columns in order. A file whose values may hold ``line_breaks`` has to be read by
-    one task; say that there are none and Spark cuts large files into pieces.
+    Attributes:
+        line_breaks: Whether values may hold line breaks. Such a file has to be read by one task. Say that there are
+            none, and Spark cuts large files into pieces.
+        line_end: What ends the records of files with line breaks. Naming it saves a look at the start of each file.
+        missing_tokens: Texts that mean null, such as ``conversion.MISSING_TOKENS``.
+        empty_type: The inferred type of a column that holds nothing but such tokens.
     """
-    reader = spark.read.options(
-        **_DIALECT, nullValue=_NULL_MARKER, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False
-    )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
 
+    path: str
+    line_breaks: bool = True
+    line_end: str | None = None
+    missing_tokens: Collection[str] = ()
+    empty_type: str = "string"
+
+    @classmethod
+    def of(cls, source: "CsvSource") -> "CsvFiles":
+        """Accept a plain path too."""
+        return cls(source) if isinstance(source, str) else source
+
+
+CsvSource = CsvFiles | str
+
+
+def read_csv(spark: SparkSession, source: CsvSource, schema: Schema | None = None) -> DataFrame:
+    """Read CSV files. A record that does not fit the columns fails the job.
+
+    Without a ``schema`` the types are inferred from all values but the missing ones, which takes an extra pass. With
+    one, the header has to name its columns in order. Files without text columns are always read in pieces.
+    """
+    files, struct = CsvFiles.of(source), schema and as_struct(schema)
+    if struct and not any(isinstance(field.dataType, StringType) for field in struct):
+        files = replace(files, line_breaks=False)
+    if not files.missing_tokens:
+        return _scan(spark, files, struct, inferSchema=not struct)
 
-def read_csv_with_missing_tokens(
-    spark: SparkSession, path: str, tokens: Collection[str] = MISSING_TOKENS, *, line_breaks: bool = True
-) -> DataFrame:
-    """Read CSV in which any of ``tokens`` means null, inferring each column's type from its other values."""
-    raw = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST").csv(path)
-    texts = raw.select([null_if_missing(column(name), tokens).alias(name) for name in raw.columns])
+    raw = _scan(spark, files, struct and StructType([StructField(name, StringType()) for name in struct.names]))
+    texts = raw.select([null_if_missing(column(name), files.missing_tokens).alias(name) for name in raw.columns])
+    if struct:
+        return texts.select([column(field.name).cast(field.dataType) for field in struct])
     # An infinity is no decimal number, but a column of floats may hold one.
     judged = (F.when(column(name).isin(*_INFINITIES), "0.0").otherwise(column(name)) for name in raw.columns)
-    types = texts.agg(*map(narrowest_type, judged)).first()
-    return texts.select([column(name).cast(_SPARK_TYPES[kind]) for name, kind in zip(raw.columns, types)])
+    types = (_SPARK_TYPES.get(kind, files.empty_type) for kind in texts.agg(*map(narrowest_type, judged)).first())
+    return texts.select([column(name).cast(sql_type) for name, sql_type in zip(raw.columns, types)])
 
 
 def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -77,4 +108,34 @@ def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE)
         maxRecordsPerFile=rows_per_file,
     )
     writer.csv(path, mode="overwrite" if replacing else "error")
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(rows.sparkSession, CsvFiles(path, line_end="\n"), rows.schema)
+
+
+def _scan(spark: SparkSession, files: CsvFiles, schema: StructType | None, **options: bool | str) -> DataFrame:
+    options |= {**_DIALECT, "nullValue": _NULL_MARKER, "mode": "FAILFAST", "enforceSchema": False}
+
+    def reader(line_end: str | None) -> DataFrameReader:
+        lines = {"multiLine": True, **({"lineSep": line_end} if line_end else {})} if files.line_breaks else {}
+        return spark.read.options(**options, **lines)
+
+    rows = reader(files.line_end).csv(files.path, schema)
+    if files.line_end or not files.line_breaks:
+        return rows
+    # Left to detect a line end other than LF, Spark would turn it into LF inside values too.
+    by_line_end = _files_by_line_end(Folder(spark, files.path), list(map(unquote, rows.inputFiles())))
+    if by_line_end.keys() <= {"\n", None}:
+        return rows
+    parts = (reader(end).option("__globPaths__", False).csv(paths, rows.schema) for end, paths in by_line_end.items())
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _files_by_line_end(folder: Folder, paths: list[str]) -> dict[str | None, list[str]]:
+    def line_end(path: str) -> str | None:
+        header = _LINE_END.match(folder.beginning(path, 1 << 15))
+        return header and header[1].decode()
+
+    found = defaultdict(list)
+    with ThreadPoolExecutor(_PARALLEL_LOOKS) as pool:
+        for path, end in zip(paths, pool.map(line_end, paths)):
+            found[end].append(path)
+    return found

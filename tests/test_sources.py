@@ -5,14 +5,18 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from tablemill.functions.conversion import MISSING_TOKENS
 from tablemill.plans.books import book_database_append, export_books
 from tablemill.plans.customers import load_clients
 from tablemill.plans.documents import file_line_range
+from tablemill.plans.users import change_database_users
 from tablemill.sources.catalog import drop_table
-from tablemill.sources.csv import read_csv, read_csv_with_missing_tokens, write_csv
+from tablemill.sources.csv import CsvFiles, read_csv, write_csv
 from tablemill.sources.database import Database
 from tablemill.sources.tables import load_table, run_query, table_from_columns, table_from_rows
 from tablemill.sources.text import read_lines
+from tests import brute_force
+from tests.awkward_tables import read_rows
 from tests.support import bag, executed_plan, settings
 
 
@@ -53,6 +57,16 @@ def test_csv_from_elsewhere_is_inferred_from_all_values(spark, tmp_path):
     assert bag(rows) == bag([(1, 2.0, "x")] * 2000 + [(3_000_000_000, 2.5, " y")])
 
 
+@pytest.mark.parametrize("ends", [["\n"], ["\r\n"], ["\n", "\r\n", "\r"]])
+def test_line_ends_inside_quotes_survive(spark, tmp_path, ends):
+    values = ["x\r\ny", "x\ny", "x\ry", "\r\n"]
+    for number, end in enumerate(ends):
+        lines = ["a,b", *(f'"{value}",z' for value in values), 'z,"\r"', ""]
+        (tmp_path / f"file [{number}].csv").write_bytes(end.join(lines).encode())
+    rows = read_csv(spark, str(tmp_path), "a string, b string")
+    assert bag(rows) == bag([*((value, "z") for value in values), ("z", "\r")] * len(ends))
+
+
 @pytest.mark.parametrize("content", ["a,b\n1,two\n", "b,a\n1,2\n"])
 def test_csv_that_contradicts_its_schema_fails(spark, tmp_path, content):
     (tmp_path / "a.csv").write_text(content)
@@ -62,7 +76,9 @@ def test_csv_that_contradicts_its_schema_fails(spark, tmp_path, content):
 
 def test_missing_tokens_do_not_change_inferred_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,unit.price,word,blank\n1,NA,x,\nN/A,2.5,null,NULL\n-3,1e2,7,NaN\n")
-    rows = read_csv_with_missing_tokens(spark, str(tmp_path))
+    files = CsvFiles(str(tmp_path), missing_tokens=MISSING_TOKENS)
+    rows = read_csv(spark, files)
+    assert bag(read_csv(spark, files, rows.schema)) == bag(rows)
     assert [sql_type for _, sql_type in rows.dtypes] == ["bigint", "double", "string", "string"]
     assert bag(rows) == bag([(1, None, "x", None), (None, 2.5, None, None), (-3, 100.0, "7", None)])
 
@@ -82,6 +98,17 @@ def test_a_line_range_of_files_is_stripped_and_blocked(spark, tmp_path):
     assert bag(file_line_range(spark, str(tmp_path), 24, 26)) == bag([("a.txt", 24, 0, "24"), ("a.txt", 25, 1, "25")])
 
 
+def test_equal_names_in_different_folders_stay_apart_and_keep_their_byte_order_marks(spark, tmp_path):
+    root = tmp_path / "in 100%"
+    for name, content in {"a/f.txt": "\ufeffone\n", "b é+%/f.txt": "two\x1c", "f.txt": "\ufeff"}.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(content)
+    lines = file_line_range(spark, f"{root}/").select("file_path", "line_text")
+    assert bag(lines) == bag([("a/f.txt", "\ufeffone"), ("b é+%/f.txt", "two"), ("f.txt", "\ufeff")])
+    assert bag(read_lines(spark, f"{root}/*/f.txt").select("file_name")) == bag([("a/f.txt",), ("b é+%/f.txt",)])
+    assert bag(read_lines(spark, f"{root}/a/f.txt")) == bag([("f.txt", 0, "one")])
+
+
 def test_a_table_from_lists_needs_equal_lengths(spark):
     assert bag(table_from_columns(spark, {"id": [1, 2], "name": [" a", None]})) == bag([(1, " a"), (2, None)])
     with pytest.raises(ValueError, match="equally long"):
@@ -143,6 +170,47 @@ def test_bulk_updates_and_deletes_reach_all_rows_of_a_key(spark, database):
     assert bag(database.read_table(spark, "members")) == bag([(1, "new"), (1, "new"), (2, None), (4, "e"), (None, "f")])
 
 
+@pytest.mark.parametrize("key_type", ["CLOB", "VARCHAR(20)"])
+def test_text_keys_match_exactly(spark, database, key_type):
+    def people(*rows):
+        return table_from_rows(spark, rows, "username string, note int")
+
+    table, others = f"people_{key_type[0]}", [(name, 0) for name in ("Ann", "anna and more", "bo", " ", None)]
+    database.execute(spark, f"CREATE TABLE {table} (username {key_type}, note INT)")
+    for name, note in [*others[:-1], ("ann", 0), ("ann ", 0), ("bo ", 0), ("", 0)]:
+        database.execute(spark, f"INSERT INTO {table} VALUES (?, ?)", name, note)
+    database.execute(spark, f"INSERT INTO {table} VALUES (NULL, 0)")
+    assert database.update(people(("ann", 1), ("ann ", 2), (None, 3)), table, "username") == 2
+    assert database.delete(people(("bo ", 0), ("", 0), (None, 0)), table, "username") == 2
+    assert bag(database.read_table(spark, table)) == bag([*others, ("ann", 1), ("ann ", 2)])
+
+
+def test_values_bound_in_a_database_query_are_only_data(spark, database, awkward_folder):
+    fee = F.lit(1.5).cast("decimal(5,2)").alias("fee")
+    books = load_table(spark, awkward_folder, "library_books").select("book_id", "title", fee)
+    database.append(books, "shelf")
+    query = 'SELECT * FROM shelf WHERE LOCATE(?, "title") > 0'
+    for part in ['"', "'", "long", "%", "x') > 0 OR (1=1"]:
+        found = database.read_query(spark, query, key='"book_id"', values=[part])
+        assert found.dtypes == books.dtypes and bag(found) == bag(books.where(books.title.contains(part)))
+    with pytest.raises(Exception, match="(?i)absent"):
+        database.read_query(spark, "SELECT * FROM absent WHERE 1 = ?", values=[1])
+
+
+def test_user_requests_change_a_database_table_completely_or_not_at_all(spark, database, awkward_folder):
+    users, requests = (load_table(spark, awkward_folder, name) for name in ("library_users", "user_requests"))
+    database.append(users, "readers")
+    impossible = users.select(F.max("user_id").alias("user_id"), F.lit(1).alias("absent_column"))
+    with pytest.raises(Exception, match="absent_column"):
+        database.change("readers", "user_id", deletes=users.where("user_id < 30"), updates=impossible)
+    assert bag(database.read_table(spark, "readers")) == bag(users)
+
+    changes = [row for row in read_rows(awkward_folder, "user_requests") if row["kind"] in ("update", "delete")]
+    expected, _ = brute_force.apply_requests(read_rows(awkward_folder, "library_users"), changes)
+    for _ in range(2):
+        assert bag(change_database_users(database, "readers", requests)) == bag(row[1:] for row in expected)
+
+
 def test_a_partition_that_commits_twice_is_stored_once(spark, database, monkeypatch):
     write, repeats = Database._write, iter([True])
 
