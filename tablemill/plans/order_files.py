@@ -4,12 +4,12 @@ The jobs here work on numbered lines: ``file_name``, ``line_no`` from 0 and ``li
 ``order_file_lines`` table or from ``read_lines``. ``streaming.order_files`` follows a folder as files arrive.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.conversion import narrowest_type
 from tablemill.operators.joins import join_skewed
-from tablemill.scratch import scratch_path, written
+from tablemill.scratch import ScratchTable, scratch_path, written
 from tablemill.sources.records import parse_lines, split_lines
 from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import load_table
@@ -19,9 +19,13 @@ ORDER_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in ORDER_TYPES.
 LOADED_SCHEMA = f"file_name string, {ORDER_SCHEMA}"
 
 
+def _is_data() -> Column:
+    return (F.col("line_no") != 0) & (F.col("line_text") != "")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines other than headers and empty ones."""
-    return lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))
+    return lines.where(_is_data())
 
 
 def parse_orders(lines: DataFrame) -> DataFrame:
@@ -91,17 +95,18 @@ def load_whole_files(lines: DataFrame, table: StoredTable) -> DataFrame:
     All files are checked side by side, and those that pass become visible together in one change. Files that
     the table already holds are skipped, so the job can simply be run again after a failure.
     """
+    # Headers and empty lines stay, without a verdict, so that a file without records is reported too.
+    verdict = F.when(_is_data(), F.col("is_good")).alias("is_good")
+    parsed = ScratchTable(parse_lines(lines, ORDER_SCHEMA).select("file_name", *ORDER_TYPES, verdict))
     verdicts = written(
-        parse_orders(lines)
-        .select("file_name", "is_good")
-        .unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
-        .groupBy("file_name")
+        parsed.rows.groupBy("file_name")
         .agg(F.count("is_good").alias("data_lines"), F.count_if(~F.col("is_good")).alias("bad_lines"))
         .withColumn("committed", F.col("bad_lines") == 0)
     )
     stored_files = table.read().select("file_name").distinct()
     new_files = verdicts.where("committed").select("file_name").join(stored_files, "file_name", "anti")
-    table.append(parse_orders(join_skewed(lines, new_files, "file_name", "semi")).select("file_name", *ORDER_TYPES))
+    table.append(join_skewed(parsed.rows.where("is_good").drop("is_good"), new_files, "file_name", "semi"))
+    parsed.drop()
     stored_rows = table.read().groupBy("file_name").agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored_rows, "file_name", "left").fillna({"stored_rows": 0})
 

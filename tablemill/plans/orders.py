@@ -15,6 +15,7 @@ from tablemill.operators.ranges import explode_range
 from tablemill.plans import etl
 from tablemill.plans.order_files import ORDER_SCHEMA
 from tablemill.scratch import scratch_path
+from tablemill.sources.csv import CsvSource
 from tablemill.sources.tables import load_table
 
 BULK_QUANTITY = 2
@@ -180,7 +181,10 @@ FIXED_WIDTH_EXPORT_SQL = """
 def validate_orders(
     spark: SparkSession, data_dir: str, output_path: str | None = None, price_cap: int = 1000
 ) -> DataFrame:
-    """Check every order, and write it below ``output_path`` to ``valid`` or, with its reasons, to ``quarantine``."""
+    """Check every order in one pass, and return the orders as written below ``output_path``.
+
+    The valid ones are in the folder ``outcome=valid``, and the others, with their reasons, in ``outcome=quarantine``.
+    """
     faults = {
         "no_product": F.col("product").isNull(),
         "negative_quantity": F.col("quantity") < 0,
@@ -189,9 +193,9 @@ def validate_orders(
     }
     checked = validate(_orders(spark, data_dir), faults)
     folder = output_path or scratch_path(spark, "checked-orders")
-    checked.where("is_valid").drop("is_valid", "reasons").write.parquet(f"{folder}/valid")
-    checked.where("NOT is_valid").drop("is_valid").write.parquet(f"{folder}/quarantine")
-    return checked
+    outcome = F.when(F.col("is_valid"), "valid").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.parquet(folder, partitionBy="outcome")
+    return spark.read.schema(checked.schema).parquet(folder).drop("outcome")
 
 
 VALIDATE_ORDERS_SQL = """
@@ -277,10 +281,10 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _orders(spark, data_dir).groupBy("product").agg(F.count("*").alias("order_rows"), buyers.alias("buyers"))
 
 
-def aggregate_orders(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def aggregate_orders(spark: SparkSession, source: CsvSource, output_path: str) -> DataFrame:
     """Clean a CSV export of orders, and save the mean and the sum of the quantity per product as CSV."""
     fill_values = {"product": etl.DEFAULT_TEXT}
-    return etl.aggregate_csv(spark, input_path, output_path, fill_values, "product", "quantity", ORDER_SCHEMA)
+    return etl.aggregate_csv(spark, source, output_path, fill_values, "product", "quantity", ORDER_SCHEMA)
 
 
 def custom_step_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
