@@ -11,8 +11,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablemill.ml.network import DenseNetworkClassifier
+from tablemill.ml.splits import ROW_ID
+
+_FOREST_PARTITION_ROWS = 250_000
 
 
 def logistic_regression(**params: Any) -> LogisticRegression:
@@ -33,7 +37,11 @@ class PenalisedLogisticRegression(Estimator):
 
 
 class RandomForest(Estimator):
-    """A forest of bootstrapped trees that try the square root of the features at each split."""
+    """A forest of bootstrapped trees that try the square root of the features at each split.
+
+    Spark draws its samples by partition, so the rows are first laid out by their content and their ``ROW_ID``, if any.
+    Then a seed gives the same forest on any cluster.
+    """
 
     def __init__(self, trees: int = 100, max_depth: int = 8, seed: int = 42):
         super().__init__()
@@ -42,9 +50,10 @@ class RandomForest(Estimator):
         )
 
     def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
-        # Every row is worked on once per tree, so even a small table is worth all cores.
-        cores = dataset.sparkSession.sparkContext.defaultParallelism
-        return self.forest.fit(dataset if dataset.rdd.getNumPartitions() >= cores else dataset.repartition(cores))
+        # Every row is worked on once per tree, so even a small table is worth several tasks.
+        partitions = max(dataset.count() // _FOREST_PARTITION_ROWS, 8)
+        lot = F.xxhash64(F.unwrap_udt("features"), *(name for name in ("label", ROW_ID) if name in dataset.columns))
+        return self.forest.fit(dataset.repartition(partitions, lot).sortWithinPartitions(lot))
 
 
 ALGORITHMS: dict[str, Callable[..., Estimator]] = {

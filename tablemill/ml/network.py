@@ -1,39 +1,44 @@
 """A dense network of ReLU layers with a sigmoid output, trained in parallel.
 
 Spark's ``MultilayerPerceptronClassifier`` has only sigmoid layers and no mini-batches. Here the rows are
-dealt at random into shards. Every task improves the current weights with Adam on its own shard, then Spark
-averages the results (local SGD; Stich, 2019). A large training set is cut into several segments per pass, with
-an average after each, so that the tasks' weights never drift far apart.
+dealt at random into a fixed number of shards. Adam improves the current weights on each shard, then the results are
+averaged (local SGD; Stich, 2019). A large training set is cut into several segments per pass, with an average after
+each, so that the shards' weights never drift far apart. Neither the cores nor the layout of the rows change the model.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.ml.splits import exact_share
+from tablemill.ml.splits import ROW_ID, exact_share
 from tablemill.ml.stage import FittedStage
-from tablemill.scratch import checkpointed, written
+from tablemill.scratch import ScratchTable, checkpointed
 
 log = logging.getLogger(__name__)
 
-_MIN_SHARD_ROWS = 2_000
+_FAN_IN = 8
+_STATE_SCHEMA = "shard int, examples double, state binary"
+_SCORED_CELLS = 1 << 22
 _MOMENTUM_DECAY, _SQUARES_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 # Keeps the running means of unused weights from decaying into subnormal numbers, which are slow to compute with.
 _NEVER_ZERO = 1e-12
 
 
 class DenseNetworkClassifier(Estimator):
-    """Fits a 0/1 ``label`` to ``features``. ``validation_share`` of the rows are held out and only scored."""
+    """Fits a 0/1 ``label`` to ``features``. ``validation_share`` of the rows are held out and only scored.
+
+    Rows are drawn by their unique ``ROW_ID``, if they have one. Every task holds all weights and two running means of
+    them, so a network of more than ``max_weights`` is refused.
+    """
 
     def __init__(
         self,
@@ -43,7 +48,9 @@ class DenseNetworkClassifier(Estimator):
         batch_size: int = 32,
         validation_share: float = 0.2,
         seed: int = 42,
+        shards: int = 8,
         shard_rows: int = 100_000,
+        max_weights: int = 4_000_000,
     ):
         super().__init__()
         self.layers = list(layers)
@@ -52,54 +59,62 @@ class DenseNetworkClassifier(Estimator):
         self.batch_size = batch_size
         self.validation_share = validation_share
         self.seed = seed
+        self.shards = shards
         self.shard_rows = shard_rows
+        self.max_weights = max_weights
 
     def _fit(self, dataset: DataFrame) -> "DenseNetworkModel":
-        rows = checkpointed(dataset.select("features", "label", F.monotonically_increasing_id().alias("row_id")))
-        held_out = exact_share(rows, "row_id", self.validation_share, self.seed)
-        examples = rows.where(~held_out).withColumn("features", vector_to_array("features", "float32"))
-        count, width = examples.agg(F.count("*"), F.max(F.size("features"))).first()
+        if ROW_ID not in dataset.columns:
+            dataset = checkpointed(dataset.select("features", "label", F.monotonically_increasing_id().alias(ROW_ID)))
+        held_out = exact_share(dataset, ROW_ID, self.validation_share, self.seed)
+        count, example = dataset.where(~held_out).agg(F.count("*"), F.first("features")).first()
         if not count:
             raise ValueError("There are no rows to train the network on")
+        sizes = [len(example), *self.layers, 1]
+        if _weight_count(sizes) > self.max_weights:
+            raise ValueError(f"A network of sizes {sizes} has more than {self.max_weights} weights")
 
-        sizes = [width, *self.layers, 1]
-        segments = self._segments(examples, count)
-        state = _initial_state(sizes, self.seed)
+        segments = math.ceil(count / (self.shards * self.shard_rows))
+        examples, state = self._deal(dataset.where(~held_out), segments), _initial_state(sizes, self.seed)
         for epoch in range(self.epochs):
-            for segment in segments:
-                train = partial(_train_shard, state, sizes, self.learning_rate, self.batch_size, self.seed + epoch)
-                shards = segment.mapInArrow(train, "examples double, state array<double>")
-                state = shards.agg(Summarizer.mean(array_to_vector("state"), F.col("examples"))).first()[0].toArray()
+            for segment in range(segments):
+                train = partial(_train_shards, state, sizes, self.learning_rate, self.batch_size, self.seed + epoch)
+                states = examples.rows.where(F.col("segment") == segment).mapInArrow(train, _STATE_SCHEMA)
+                state = _tree_average(states, self.shards, state)
+        examples.drop()
 
         weights = _split_state(state)[0].tolist()
-        report = _validate(DenseNetworkModel(sizes=sizes, weights=weights), rows.where(held_out))
+        report = _validate(DenseNetworkModel(sizes=sizes, weights=weights), dataset.where(held_out))
         log.info("Trained a network of sizes %s: %s", sizes, report)
         return DenseNetworkModel(sizes=sizes, weights=weights, report=report)
 
-    def _segments(self, examples: DataFrame, count: int) -> list[DataFrame]:
-        """The examples in random order, as folders that hold one file of about ``shard_rows`` per task."""
-        tasks = max(1, min(examples.sparkSession.sparkContext.defaultParallelism, count // _MIN_SHARD_ROWS))
-        segments = math.ceil(count / (tasks * self.shard_rows))
-        lot = F.xxhash64("row_id", F.lit(self.seed))
-        dealt = examples.withColumn("segment", F.pmod(lot, F.lit(segments))).repartition(tasks, "row_id")
-        stored = written(dealt.sortWithinPartitions("segment", lot).drop("row_id"), partition_by=["segment"])
-        return [stored.where(F.col("segment") == number).drop("segment") for number in range(segments)]
+    def _deal(self, examples: DataFrame, segments: int) -> ScratchTable:
+        """The examples in random order, with a folder per segment and in it a file per shard."""
+        lot = F.xxhash64(ROW_ID, F.lit(self.seed))
+        places = {"shard": F.pmod(lot, F.lit(self.shards)), "segment": F.pmod(F.xxhash64(lot), F.lit(segments))}
+        placed = examples.withColumns({name: place.cast("int") for name, place in places.items()})
+        dealt = placed.repartitionById(self.shards * segments, F.col("segment") * self.shards + F.col("shard"))
+        ordered = dealt.sortWithinPartitions("segment", lot, ROW_ID).withColumn("features", F.unwrap_udt("features"))
+        return ScratchTable(ordered.select("shard", "features", "label", "segment"), partition_by=["segment"])
 
 
 class DenseNetworkModel(FittedStage):
     """Adds ``probability`` and ``prediction`` as Spark's own classifiers do."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        layers = _layers(np.array(self["weights"]), self["sizes"])
+        layers, width = _layers(np.array(self["weights"]), self["sizes"]), self["sizes"][0]
 
         @F.arrow_udf("float")
         def chance_of_one(features: pa.Array) -> pa.Array:
+            vectors = _Vectors(features, width)
+            parts = np.array_split(np.arange(len(features)), len(features) * width // _SCORED_CELLS + 1)
+            chances = [_forward(layers, vectors.dense(rows))[-1] for rows in parts]
             # Single precision hides the last-bit differences between equal rows of one matrix product.
-            return pa.array(_forward(layers, _matrix(features))[-1].ravel().astype(np.float32))
+            return pa.array(np.concatenate(chances).ravel().astype(np.float32))
 
         chance = F.col("_chance").cast("double")
         return (
-            dataset.withColumn("_chance", chance_of_one(vector_to_array("features")))
+            dataset.withColumn("_chance", chance_of_one(F.unwrap_udt("features")))
             .withColumn("probability", array_to_vector(F.array(1 - chance, chance)))
             .withColumn("prediction", (chance > 0.5).cast("double"))
             .drop("_chance")
@@ -115,8 +130,26 @@ def _validate(model: DenseNetworkModel, rows: DataFrame) -> dict[str, float | No
     return report.first().asDict()
 
 
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1)
+class _Vectors:
+    """Spark's vectors, of which the sparse ones stay sparse until a few rows are wanted."""
+
+    def __init__(self, vectors: pa.StructArray, width: int):
+        values, indices = vectors.field("values"), vectors.field("indices")
+        self._width, self._counts = width, values.value_lengths().to_numpy()
+        self._starts, self._values = np.cumsum(self._counts) - self._counts, values.flatten().to_numpy()
+        self._columns = np.arange(len(self._values)) - np.repeat(self._starts, self._counts)
+        is_sparse = np.repeat(indices.is_valid().to_numpy(zero_copy_only=False), self._counts)
+        self._columns[is_sparse] = indices.flatten().to_numpy()
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        counts, matrix = self._counts[rows], np.zeros((len(rows), self._width), np.float32)
+        cells = np.arange(counts.sum()) + np.repeat(self._starts[rows] - np.cumsum(counts) + counts, counts)
+        matrix[np.repeat(np.arange(len(rows)), counts), self._columns[cells]] = self._values[cells]
+        return matrix
+
+
+def _weight_count(sizes: Sequence[int]) -> int:
+    return sum((inputs + 1) * outputs for inputs, outputs in pairwise(sizes))
 
 
 def _layers(flat: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
@@ -134,7 +167,7 @@ def _split_state(state: np.ndarray) -> tuple[np.ndarray, ...]:
 def _initial_state(sizes: Sequence[int], seed: int) -> np.ndarray:
     """Glorot-uniform weights, with everything else at zero."""
     random = np.random.default_rng(seed)
-    state = np.zeros(3 * sum((inputs + 1) * outputs for inputs, outputs in pairwise(sizes)) + 1)
+    state = np.zeros(3 * _weight_count(sizes) + 1, np.float32)
     for layer in _layers(_split_state(state)[0], sizes):
         limit = math.sqrt(6 / sum(layer[:-1].shape))
         layer[:-1] = random.uniform(-limit, limit, layer[:-1].shape)
@@ -156,11 +189,12 @@ def _gradient(layers: Sequence[np.ndarray], inputs: np.ndarray, labels: np.ndarr
     error, pieces = (chances - labels[:, None]) / len(labels), []
     for layer, seen in zip(reversed(layers), reversed(layer_inputs)):
         pieces += [error.sum(axis=0), (seen.T @ error).ravel()]
-        error = (error @ layer[:-1].T) * (seen > 0)
+        if layer is not layers[0]:
+            error = (error @ layer[:-1].T) * (seen > 0)
     return np.concatenate(pieces[::-1])
 
 
-def _train_shard(
+def _train_shards(
     start: np.ndarray,
     sizes: Sequence[int],
     learning_rate: float,
@@ -168,19 +202,44 @@ def _train_shard(
     seed: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Take one Adam step per mini-batch of a shard, and report the resulting state."""
-    state, random, examples = start.astype(np.float32), np.random.default_rng(seed), 0
-    weights, momentum, squares, steps = _split_state(state)
-    layers = _layers(weights, sizes)
-    for batch in batches:
-        inputs, labels = _matrix(batch["features"]), batch["label"].to_numpy().astype(np.float32)
-        examples += len(labels)
-        for picked in np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / batch_size)):
-            gradient = _gradient(layers, inputs[picked], labels[picked]) + _NEVER_ZERO
+    """For each shard, take one Adam step per mini-batch from the ``start``, and report the resulting state."""
+    for shard, pieces in groupby(_by_shard(batches), key=lambda piece: piece["shard"][0].as_py()):
+        rows, state = pa.concat_batches(list(pieces)), start.copy()
+        weights, momentum, squares, steps = _split_state(state)
+        layers, inputs = _layers(weights, sizes), _Vectors(rows["features"], sizes[0])
+        labels, order = rows["label"].to_numpy().astype(np.float32), np.random.default_rng(seed).permutation(len(rows))
+        for picked in np.array_split(order, math.ceil(len(rows) / batch_size)):
+            gradient = _gradient(layers, inputs.dense(picked), labels[picked]) + _NEVER_ZERO
             steps += 1
             momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
             squares += (1 - _SQUARES_DECAY) * (gradient * gradient - squares)
             rate = learning_rate * math.sqrt(1 - _SQUARES_DECAY ** steps[0]) / (1 - _MOMENTUM_DECAY ** steps[0])
             weights -= rate * momentum / (np.sqrt(squares) + _EPSILON)
-    if examples:
-        yield pa.record_batch({"examples": [float(examples)], "state": [state.astype(np.float64)]})
+        yield _state_row(shard, len(rows), state)
+
+
+def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[low:high] for low, high in pairwise(cuts.tolist()))
+
+
+def _state_row(shard: int, examples: float, state: np.ndarray) -> pa.RecordBatch:
+    content = state.astype(np.float32).tobytes()
+    return pa.record_batch({"shard": np.array([shard], np.int32), "examples": [float(examples)], "state": [content]})
+
+
+def _average(states: pa.Table) -> pa.Table:
+    """The weighted mean of neighbouring shards' states, always added up in the same order."""
+    shards, examples, contents = (values.to_pylist() for values in states.sort_by("shard").columns[:3])
+    total = sum(np.frombuffer(content, np.float32) * np.float64(count) for count, content in zip(examples, contents))
+    return pa.table(_state_row(shards[0] // _FAN_IN, sum(examples), total / sum(examples)))
+
+
+def _tree_average(states: DataFrame, shards: int, default: np.ndarray) -> np.ndarray:
+    """The mean state. No machine gets more than ``_FAN_IN`` states at once."""
+    while shards > _FAN_IN:
+        grouped = states.withColumn("group", F.floor(F.col("shard") / _FAN_IN)).groupBy("group")
+        states, shards = grouped.applyInArrow(_average, _STATE_SCHEMA), math.ceil(shards / _FAN_IN)
+    last = states.toArrow()
+    return np.frombuffer(_average(last)["state"][0].as_py(), np.float32) if len(last) else default
