@@ -3,14 +3,15 @@
 import importlib
 import json
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.ml.classifiers import ALGORITHMS
+from tablemill.functions.conversion import MISSING_TOKENS
+from tablemill.ml.classifiers import ALGORITHMS, RandomForest
 from tablemill.ml.experiments import run_experiment
 from tablemill.ml.scoring import score_with_saved_model
 from tablemill.ml.tracking import Run, RunLog
@@ -18,7 +19,7 @@ from tablemill.ml.training import train_multiclass
 from tablemill.plans import etl
 from tablemill.plans.documents import file_line_range
 from tablemill.session import build_session
-from tablemill.sources.csv import read_csv, write_csv
+from tablemill.sources.csv import CsvFiles, read_csv, write_csv
 from tablemill.sources.stored_table import StoredTable
 from tablemill.streaming.batches import Pace
 from tablemill.streaming.ledger import current_balances, follow_balances
@@ -45,22 +46,22 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the columns, inferred types and counts of CSV files."""
-    return etl.describe_csv(spark, {path: path for path in args.inputs})
+    return etl.describe_csv(spark, {path: _files(args, path) for path in args.inputs})
 
 
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Remove repeats from CSV files, fill gaps, rename and select columns, and save as CSV."""
-    return etl.transform_csv(spark, args.input, args.output, dict(args.fill), args.steps, args.schema)
+    return etl.transform_csv(spark, _files(args), args.output, dict(args.fill), args.steps, args.schema)
 
 
 def _aggregate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Remove repeats from CSV files, fill gaps, and save a column's mean and sum per group as CSV."""
-    return etl.aggregate_csv(spark, args.input, args.output, dict(args.fill), args.group, args.value, args.schema)
+    return etl.aggregate_csv(spark, _files(args), args.output, dict(args.fill), args.group, args.value, args.schema)
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a range of lines of each text file in a folder."""
-    return file_line_range(spark, args.folder, args.start, args.end).orderBy("file_name", "line_no")
+    return file_line_range(spark, args.folder, args.start, args.end).orderBy("file_path", "line_no")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,11 +96,12 @@ def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
         spark,
         args.algorithm,
         args.features,
-        args.input,
+        _files(args),
         target_column=args.target,
         positive=args.positive,
         id_column=args.id,
         date_columns=args.dates,
+        learn_from_test=not args.train_only,
         run_log=RunLog(spark, args.log),
         experiment=args.name,
         schema=args.schema,
@@ -109,14 +111,20 @@ def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _multiclass(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Train, record and save a multi-class logistic model on CSV files."""
+    """Train, record and save a multi-class model on CSV files."""
+    classifier = RandomForest(args.trees) if args.trees else None
     settings = {"run_log": RunLog(spark, args.log), "experiment": args.name, "schema": args.schema}
-    return _logged(train_multiclass(spark, args.input, args.features, args.target, **settings).run)
+    return _logged(train_multiclass(spark, _files(args), args.features, args.target, classifier, **settings).run)
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score CSV files with a saved yes/no model and save the result as CSV."""
-    return write_csv(score_with_saved_model(args.model, read_csv(spark, args.input, args.schema)), args.output)
+    return write_csv(score_with_saved_model(args.model, read_csv(spark, _files(args), args.schema)), args.output)
+
+
+def _files(args: Namespace, path: str | None = None) -> CsvFiles:
+    tokens = MISSING_TOKENS if args.missing == [] else args.missing or ()
+    return CsvFiles(path or args.input, args.line_breaks, missing_tokens=tokens)
 
 
 def _logged(run: Run) -> DataFrame:
@@ -135,6 +143,10 @@ def _parser() -> ArgumentParser:
             options.add_argument(path)
         if "input" in paths:
             options.add_argument("--schema", help="the input's columns as DDL; inferred if left out")
+        if "input" in paths or command is _describe:
+            breaks = "whether values may hold line breaks; without any, large files are read in parallel"
+            options.add_argument("--line-breaks", action=BooleanOptionalAction, default=True, help=breaks)
+            options.add_argument("--missing", nargs="*", help="texts that mean null; NA and its like if none is given")
         return options
 
     run = add(_run)
@@ -155,7 +167,7 @@ def _parser() -> ArgumentParser:
 
     lines = add(_lines, "folder")
     lines.add_argument("--start", type=int, default=0)
-    lines.add_argument("--end", type=int, default=100)
+    lines.add_argument("--end", type=int)
 
     for options in (
         add(_ingest, "inbox", "table", "quarantine"),
@@ -170,6 +182,8 @@ def _parser() -> ArgumentParser:
         options.add_argument("--features", nargs="+", required=True)
         options.add_argument("--target", default="target")
         options.add_argument("--name", default="classification", help="the experiment that the run belongs to")
+    multiclass.add_argument("--trees", type=int, help="fit a forest of so many trees instead of a logistic model")
+    experiment.add_argument("--train-only", action="store_true", help="learn fills and scales from train rows alone")
     experiment.add_argument("--algorithm", choices=ALGORITHMS, required=True)
     experiment.add_argument("--positive", help="the target value of class 1, if the target is not 0 or 1")
     experiment.add_argument("--id", help="a unique column that makes the split repeatable")

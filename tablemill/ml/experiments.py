@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column
@@ -12,12 +12,12 @@ from tablemill.ml.classifiers import classifier_named
 from tablemill.ml.network import DenseNetworkModel
 from tablemill.ml.preprocessing import PreprocessorByType
 from tablemill.ml.scoring import binary_label, score
-from tablemill.ml.splits import exact_share, split_name
+from tablemill.ml.splits import ROW_ID, exact_share, split_name
 from tablemill.ml.tracking import RunLog
-from tablemill.ml.training import ROW_ID, TrackedModel, for_many_passes
+from tablemill.ml.training import TrackedModel, for_many_passes
 from tablemill.operators.cleaning import drop_incomplete
 from tablemill.scratch import checkpointed
-from tablemill.sources.csv import read_csv
+from tablemill.sources.csv import CsvSource, read_csv
 from tablemill.sources.tables import Schema
 
 
@@ -25,7 +25,7 @@ def run_experiment(
     spark: SparkSession,
     algorithm: str,
     feature_columns: Sequence[str],
-    input_path: str,
+    source: CsvSource,
     *,
     target_column: str = "target",
     positive: Any = None,
@@ -47,8 +47,8 @@ def run_experiment(
     and ``prediction``.
 
     Args:
-        positive: The target value of class 1; all others, null included, are class 0. Without it the target
-            has to be 0 or 1, and other rows are dropped.
+        positive: The target value of class 1; all others, null included, are class 0. It may also be a condition,
+            and then the rows for which that is null are dropped. Without it the target has to be 0 or 1.
         id_column: A unique id, which makes the split the same however the files are laid out.
         date_columns: See ``PreprocessorByType``.
         fill_gaps: Whether samples with missing features are imputed rather than dropped.
@@ -58,7 +58,7 @@ def run_experiment(
     classifier = classifier_named(algorithm, **options)
     run = (run_log or RunLog(spark)).start_run(experiment, algorithm)
 
-    labelled = _labelled(read_csv(spark, input_path, schema), target_column, positive, [id_column, *feature_columns])
+    labelled = _labelled(read_csv(spark, source, schema), target_column, positive, [id_column, *feature_columns])
     samples = for_many_passes(labelled if fill_gaps else drop_incomplete(labelled, feature_columns), id_column)
     id_column = id_column or ROW_ID
     is_test = exact_share(samples, id_column, test_share, split_seed)
@@ -66,23 +66,25 @@ def run_experiment(
     if train.isEmpty():
         raise ValueError("No rows are left to train on")
 
-    preparation = PreprocessorByType(feature_columns, date_columns).fit(samples if learn_from_test else train)
-    fitted = classifier.fit(checkpointed(preparation.transform(train).select("features", "label")))
+    preprocessor = PreprocessorByType(feature_columns, date_columns, default_median=0.0)
+    preparation = preprocessor.fit(samples if learn_from_test else train)
+    examples = preparation.transform(train).select(column(id_column).alias(ROW_ID), "features", "label")
+    fitted = classifier.fit(checkpointed(examples))
     model = PipelineModel([*preparation.stages, fitted])
-    scored = checkpointed(
-        score(model, samples).select(id_column, "label", split_name(is_test), "probability", "prediction")
-    )
+    samples = samples.select("*", split_name(is_test))
+    scored = checkpointed(score(model, samples).select(id_column, "label", "split", "probability", "prediction"))
 
     run.evaluate(scored.where(F.col("split") == "test"), F.col("label"), F.col("prediction"))
     if isinstance(fitted, DenseNetworkModel):
         run.record(fitted["report"])
     run.save_model(f"{algorithm}_model", model)
     run.finish()
-    return TrackedModel(model, run, scored)
+    return TrackedModel(model, run, scored, samples)
 
 
 def _labelled(samples: DataFrame, target_column: str, positive: Any, keep: Sequence[str | None]) -> DataFrame:
     target = column(target_column)
     if positive is None:
-        samples, positive = samples.where(target.isin(0, 1)), 1
-    return samples.select(*(column(name) for name in keep if name), binary_label(target.eqNullSafe(positive)))
+        positive = F.when(target.isin(0, 1), target == 1)
+    is_one = positive if isinstance(positive, Column) else target.eqNullSafe(positive)
+    return samples.where(is_one.isNotNull()).select(*(column(name) for name in keep if name), binary_label(is_one))

@@ -47,14 +47,19 @@ class ZeroFill(FittedStage):
 
 
 class Standardizer(Estimator):
-    """Learns to fill numeric gaps with the exact median, centre, and divide by the population deviation."""
+    """Learns to fill numeric gaps with the exact median, centre, and divide by the population deviation.
 
-    def __init__(self, names: Sequence[str]):
+    ``default_median`` stands in for the median of a column without any value.
+    """
+
+    def __init__(self, names: Sequence[str], default_median: float | None = None):
         super().__init__()
         self.names = list(names)
+        self.default_median = default_median
 
     def _fit(self, dataset: DataFrame) -> "StandardizerModel":
-        medians = exact_medians(dataset, self.names)
+        found = exact_medians(dataset, self.names)
+        medians = {name: self.default_median if median is None else median for name, median in found.items()}
         scales = dataset.agg(*(self._scale(_filled(name, medians[name])) for name in self.names)).first()
         return StandardizerModel(columns={name: [medians[name], *scale] for name, scale in zip(self.names, scales)})
 
@@ -88,13 +93,17 @@ class PreprocessorByType(Estimator):
 
     Dates give their year, month and day. Those and other numbers are filled and standardised, and come first.
     Each text column follows with one indicator per learned value; an unseen value sets none. Text columns count
-    as dates if they are among ``date_columns``, which by default are the ones named like dates.
+    as dates if they are among ``date_columns``, which by default are the ones named like dates. A number column without
+    any value is left out, unless there is a ``default_median``.
     """
 
-    def __init__(self, names: Sequence[str], date_columns: Sequence[str] | None = None):
+    def __init__(
+        self, names: Sequence[str], date_columns: Sequence[str] | None = None, default_median: float | None = None
+    ):
         super().__init__()
         self.names = list(names)
         self.date_columns = date_columns
+        self.default_median = default_median
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         dates = self._dates_in(dataset)
@@ -104,7 +113,7 @@ class PreprocessorByType(Estimator):
         stages: list[Transformer] = [DateParts(names=dates)] if dates else []
         outputs = []
         if numbers:
-            standardizer = Standardizer(numbers).fit(dataset.withColumns(parts))
+            standardizer = Standardizer(numbers, self.default_median).fit(dataset.withColumns(parts))
             stages.append(standardizer)
             outputs += standardizer.learned_outputs
         if texts:

@@ -14,15 +14,17 @@ def binary_label(is_one: Column) -> Column:
     return is_one.cast("int").alias("label", metadata={"ml_attr": {"type": "binary"}})
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score(model: PipelineModel, rows: DataFrame, **details: Column) -> DataFrame:
     """Add the ``probability`` of class 1, and the ``prediction``, which is 1 above one half.
 
-    Both are null for a row with a gap that the model does not fill. Works on streams too.
+    Both are null for a row with a gap that the model does not fill. Works on streams too. ``details`` are further
+    columns, which may draw on those that the model's stages add.
     """
     features = vector_to_array("features")
     is_complete = is_finite(F.array_min(features)) & is_finite(F.array_max(features))
     probability = F.when(is_complete, vector_to_array("probability")[1])
-    scored = model.transform(rows).select(*map(column, rows.columns), probability.alias("probability"))
+    added = (value.alias(name) for name, value in {**details, "probability": probability}.items())
+    scored = model.transform(rows).select(*map(column, rows.columns), *added)
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 

@@ -14,17 +14,16 @@ from tablemill.functions.columns import column
 from tablemill.ml.classifiers import logistic_regression
 from tablemill.ml.preprocessing import UnitScaler, ZeroFill
 from tablemill.ml.scoring import binary_label
-from tablemill.ml.splits import random_share, split_name
+from tablemill.ml.splits import ROW_ID, random_share, split_name
 from tablemill.ml.stage import FittedStage
 from tablemill.ml.tracking import Run, RunLog
 from tablemill.operators.cleaning import drop_incomplete, fill_with_zero, is_complete
 from tablemill.scratch import checkpointed
-from tablemill.sources.csv import read_csv
+from tablemill.sources.csv import CsvSource, read_csv
 from tablemill.sources.tables import Schema, table_from_rows
 
 log = logging.getLogger(__name__)
 
-ROW_ID = "generated_id"
 _MAX_CLASSES = 1_000
 
 
@@ -60,7 +59,7 @@ class FeatureSets(NamedTuple):
 
 def prepare_features(
     spark: SparkSession,
-    input_path: str,
+    source: CsvSource,
     feature_columns: Sequence[str],
     target_column: str,
     *,
@@ -70,7 +69,7 @@ def prepare_features(
     schema: Schema | None = None,
 ) -> FeatureSets:
     """Drop incomplete samples, scale the features to unit deviation, and split the samples at random."""
-    samples = for_many_passes(drop_incomplete(read_csv(spark, input_path, schema)), id_column)
+    samples = for_many_passes(drop_incomplete(read_csv(spark, source, schema)), id_column)
     id_column = id_column or ROW_ID
     scaled = UnitScaler(feature_columns).fit(samples).transform(samples)
     split = split_name(~random_share(id_column, train_share, seed))
@@ -111,14 +110,14 @@ def fit_classifier(
 
 def train_classifier(
     spark: SparkSession,
-    input_path: str,
+    source: CsvSource,
     feature_columns: Sequence[str],
     label_column: str,
     classifier: Estimator | None = None,
     schema: Schema | None = None,
 ) -> TrainedClassifier:
     """Run ``fit_classifier`` on CSV files."""
-    return fit_classifier(read_csv(spark, input_path, schema), feature_columns, label_column, classifier)
+    return fit_classifier(read_csv(spark, source, schema), feature_columns, label_column, classifier)
 
 
 class ClassNames(FittedStage):
@@ -129,11 +128,19 @@ class ClassNames(FittedStage):
 
 
 class TrackedModel(NamedTuple):
-    """A fitted model, the run that recorded it, and the samples as it scores them."""
+    """A fitted model, the run that recorded it, the samples as it scores them, and the samples themselves."""
 
     model: PipelineModel
     run: Run
     scored: DataFrame
+    samples: DataFrame
+
+
+class ScaledAsFeatures(FittedStage):
+    """Puts ``scaled_features`` in the place of ``features``, where classifiers look by default."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.drop("features").withColumnRenamed("scaled_features", "features")
 
 
 def fill_and_drop(samples: DataFrame, filled: Sequence[str], required: Sequence[str]) -> DataFrame:
@@ -143,53 +150,73 @@ def fill_and_drop(samples: DataFrame, filled: Sequence[str], required: Sequence[
 
 def train_multiclass(
     spark: SparkSession,
-    input_path: str,
+    source: CsvSource,
     feature_columns: Sequence[str],
     label_column: str,
+    classifier: Estimator | None = None,
     *,
     required: Sequence[str] = (),
     run_log: RunLog | None = None,
     experiment: str = "multiclass",
     schema: Schema | None = None,
 ) -> TrackedModel:
-    """Fit and save an unpenalised multinomial logistic model of a label from numbers, booleans and text.
+    """Fit and save a model of a label of several classes from numbers, booleans and text.
 
-    Gaps in the features and the label count as zeros, and rows that lack a ``required`` column are dropped. The rows
-    left after loading, cleaning and feature building are logged and recorded with the run. Each scored sample has
-    its ``prediction`` and ``p_actual``, the fitted probability of its own label.
+    ``classifier`` is any estimator of ``label`` from ``features`` that gives a ``probability``, by default unpenalised
+    multinomial logistic regression. Gaps in the features and the label count as zeros, and rows that lack a
+    ``required`` column are dropped. The rows left after loading, cleaning and feature building are logged and recorded
+    with the run. Each scored sample has its ``prediction`` and ``p_actual``, the fitted probability of its own label.
     """
-    run = (run_log or RunLog(spark)).start_run(experiment, "LogisticRegression")
+    classifier = classifier or logistic_regression(family="multinomial")
+    run = (run_log or RunLog(spark)).start_run(experiment, type(classifier).__name__)
 
-    def report(stage: str, rows: DataFrame) -> None:
-        count = rows.count()
+    def report(stage: str, count: int) -> None:
         run.record({f"{stage}_rows": count})
         log.info("%s: %d rows are %s", experiment, count, stage)
         if not count:
             raise ValueError(f"No rows are left to train on once they are {stage}")
 
-    loaded = read_csv(spark, input_path, schema)
-    report("loaded", loaded)
-    cleaned = for_many_passes(fill_and_drop(loaded, [*feature_columns, label_column], required))
-    report("cleaned", cleaned)
+    loaded = for_many_passes(read_csv(spark, source, schema)).drop(ROW_ID)
+    report("loaded", loaded.count())
+    cleaned = fill_and_drop(loaded, [*feature_columns, label_column], required)
+    class_sizes = _class_sizes(cleaned, label_column)
+    report("cleaned", sum(class_sizes.values()))
 
-    classes = _classes_of(cleaned, label_column)
+    classes = sorted(class_sizes)
     class_index = (F.array_position(F.lit(classes), column(label_column)) - 1).cast("int")
-    preparation = UnitScaler(feature_columns).fit(cleaned)
-    examples = checkpointed(preparation.transform(cleaned).select("scaled_features", class_index.alias("label")))
-    report("prepared", examples)
+    preparation = PipelineModel([*UnitScaler(feature_columns).fit(cleaned).stages, ScaledAsFeatures()])
+    label = class_index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}})
+    examples = checkpointed(preparation.transform(cleaned).select("features", label))
+    report("prepared", examples.count())
 
-    classifier = logistic_regression(featuresCol="scaled_features", family="multinomial").fit(examples)
     filling = ZeroFill(names=list(feature_columns))
-    model = PipelineModel([filling, *preparation.stages, classifier, ClassNames(classes=classes)])
+    model = PipelineModel([filling, *preparation.stages, classifier.fit(examples), ClassNames(classes=classes)])
     run.save_model("model", model)
     run.finish()
     p_actual = F.get(vector_to_array("probability"), class_index).alias("p_actual")
     scored = model.transform(cleaned).select(*map(column, loaded.columns), p_actual, "prediction")
-    return TrackedModel(model, run, scored)
-
-
-def _classes_of(samples: DataFrame, label_column: str) -> list:
-    classes = sorted(row[0] for row in samples.select(column(label_column)).distinct().take(_MAX_CLASSES + 1))
-    if len(classes) > _MAX_CLASSES:
+    return TrackedModel(model, run, scored, cleaned)
+
+
+def class_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Each row once per ``class_label`` of the model, with its ``probability`` and whether it is ``predicted``."""
+    classes = model.stages[-1]["classes"]
+    chances = F.posexplode(F.slice(vector_to_array("probability"), 1, len(classes))).alias("_class", "_chance")
+    class_label = F.get(F.lit(classes), "_class")
+    return (
+        model.transform(rows)
+        .select(*map(column, rows.columns), "prediction", chances)
+        .select(
+            *map(column, rows.columns),
+            class_label.alias("class_label"),
+            F.col("_chance").alias("probability"),
+            (class_label == F.col("prediction")).alias("predicted"),
+        )
+    )
+
+
+def _class_sizes(samples: DataFrame, label_column: str) -> dict:
+    sizes = dict(samples.groupBy(column(label_column)).count().take(_MAX_CLASSES + 1))
+    if len(sizes) > _MAX_CLASSES:
         raise ValueError(f"{label_column} has more than {_MAX_CLASSES} values, so it is no class label")
-    return classes
+    return sizes

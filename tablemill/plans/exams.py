@@ -1,16 +1,23 @@
 """Features and a model of the heart exams, and how well simple screening rules agree with the diagnosis."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from typing import Any
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.functions.conversion import MISSING_TOKENS
 from tablemill.ml.evaluation import binary_metrics, confusion_counts, with_empty_cells
+from tablemill.ml.experiments import run_experiment
 from tablemill.ml.preprocessing import UnitScaler
+from tablemill.ml.scoring import score
 from tablemill.ml.tracking import RunLog
-from tablemill.ml.training import TrackedModel, fill_and_drop, train_multiclass
-from tablemill.operators.cleaning import cast_columns
+from tablemill.ml.training import TrackedModel, class_probabilities, fill_and_drop, train_multiclass
+from tablemill.operators.cleaning import cast_columns, present_value
+from tablemill.sources.csv import CsvFiles, CsvSource
 from tablemill.sources.tables import load_table
 
 # The exam's measurements and findings, from which the diagnosis ``num`` is modelled.
@@ -33,14 +40,43 @@ def _is_ill() -> Column:
 
 def train_heart_model(
     spark: SparkSession,
-    input_path: str,
+    source: CsvSource,
     feature_columns: Sequence[str] = HEART_FEATURES,
     label_column: str = "num",
+    classifier: Estimator | None = None,
     run_log: RunLog | None = None,
 ) -> TrackedModel:
     """Fit, record and save a multi-class model of the diagnosis from CSV files. Exams without a site are left out."""
     settings = {"required": ["site"], "run_log": run_log, "experiment": "heart_disease", "schema": EXAM_SCHEMA}
-    return train_multiclass(spark, input_path, feature_columns, label_column, **settings)
+    return train_multiclass(spark, source, feature_columns, label_column, classifier, **settings)
+
+
+def diagnosis_probabilities(spark: SparkSession, source: CsvSource, classifier: Estimator, **options: Any) -> DataFrame:
+    """Run ``train_heart_model`` with a caller's classifier, and give every exam's probability for each diagnosis."""
+    trained = train_heart_model(spark, source, classifier=classifier, **options)
+    chances = class_probabilities(trained.model, trained.samples)
+    return chances.select("exam_id", "class_label", "num", "probability", "predicted")
+
+
+def illness_experiment(
+    spark: SparkSession,
+    algorithm: str,
+    source: CsvSource,
+    feature_columns: Sequence[str] = HEART_FEATURES,
+    missing_tokens: Collection[str] = MISSING_TOKENS,
+    **options: Any,
+) -> DataFrame:
+    """Run a tracked experiment on whether a patient is ill, from CSV files without a schema that spell out their gaps.
+
+    Types are inferred without the gaps, so a stray 'NA' does not turn a measurement into thousands of categories.
+    Each diagnosed exam comes with its ``gap_count``, the model's ``feature_count`` and its ``probability``.
+    """
+    files = replace(CsvFiles.of(source), missing_tokens=missing_tokens, empty_type="double")
+    layout = {"experiment": "heart_illness", "id_column": "exam_id", "positive": F.col("num") > 0}
+    trained = run_experiment(spark, algorithm, feature_columns, files, **(layout | options))
+    gaps = sum(present_value(trained.samples, name).isNull().cast("int") for name in feature_columns)
+    scored = score(trained.model, trained.samples, gap_count=gaps, feature_count=F.size(vector_to_array("features")))
+    return scored.select("exam_id", "label", "gap_count", "feature_count", "split", "probability")
 
 
 def heart_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

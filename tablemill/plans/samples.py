@@ -11,12 +11,13 @@ from tablemill.functions.arrays import in_rows_of
 from tablemill.functions.dates import parse_moment
 from tablemill.ml.categories import CategoryIndexModel
 from tablemill.ml.experiments import run_experiment
-from tablemill.ml.preprocessing import PreprocessorByType, impute
-from tablemill.ml.scoring import binary_label, score_with_saved_model
+from tablemill.ml.preprocessing import PreprocessorByType, StandardizerModel, impute
+from tablemill.ml.scoring import binary_label, score, score_with_saved_model
 from tablemill.ml.splits import exact_share, split_name
 from tablemill.ml.training import TrackedModel, fit_classifier
 from tablemill.operators.date_columns import add_date_parts
 from tablemill.scratch import scratch_path
+from tablemill.sources.csv import CsvSource
 from tablemill.sources.tables import load_table
 
 NUMERIC_FEATURES = ("feature1", "feature2", "feature3")
@@ -193,19 +194,19 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, model_path: str | No
 def numeric_experiment(
     spark: SparkSession,
     algorithm: str,
-    input_path: str,
+    source: CsvSource,
     feature_columns: Sequence[str] = ("feature1", "feature2"),
     **options: Any,
 ) -> TrackedModel:
     """Run a tracked experiment on CSV files of numeric samples, leaving out the incomplete ones."""
     layout = {"experiment": "numeric_samples", "schema": NUMERIC_SCHEMA, "id_column": "sample_id", "fill_gaps": False}
-    return run_experiment(spark, algorithm, feature_columns, input_path, **(layout | options))
+    return run_experiment(spark, algorithm, feature_columns, source, **(layout | options))
 
 
 def mixed_experiment(
     spark: SparkSession,
     algorithm: str,
-    input_path: str,
+    source: CsvSource,
     feature_columns: Sequence[str] = ("col1", "col2", "data_col"),
     **options: Any,
 ) -> TrackedModel:
@@ -217,4 +218,20 @@ def mixed_experiment(
         "date_columns": ["data_col"],
         "positive": "positive",
     }
-    return run_experiment(spark, algorithm, feature_columns, input_path, **(layout | options))
+    return run_experiment(spark, algorithm, feature_columns, source, **(layout | options))
+
+
+def train_only_experiment(spark: SparkSession, algorithm: str, source: CsvSource, **options: Any) -> DataFrame:
+    """Run ``mixed_experiment`` with all statistics taken from the train rows, so that no test row can flatter it.
+
+    Each sample comes with the features that the model saw: its standardised numbers and its filled category.
+    """
+    trained = mixed_experiment(spark, algorithm, source, learn_from_test=False, **options)
+    details = {}
+    for stage in trained.model.stages:
+        if isinstance(stage, StandardizerModel):
+            details |= {name.replace("data_col_", ""): F.col(name) for name in stage.learned_outputs}
+        elif isinstance(stage, CategoryIndexModel):
+            details["category"] = F.coalesce("col2", F.lit(stage["commonest"].get("col2")))
+    scored = score(trained.model, trained.samples, **details)
+    return scored.select("sample_id", "label", "split", *details, "probability", "prediction")

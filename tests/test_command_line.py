@@ -50,6 +50,11 @@ def test_describing_counts_empty_text_and_na_as_values(run, people):
     assert "|city|2|text|5|4|3|" in report and "|age|3|integer|5|4|4|" in report
 
 
+def test_missing_tokens_can_be_named_or_taken_as_usual(run, people):
+    assert "|city|2|text|5|4|1|" in run(f"describe {people} --no-line-breaks --missing")
+    assert "|city|2|text|5|4|2|" in run(f"describe {people} --missing none")
+
+
 def test_running_a_report_by_name(spark, run, awkward_folder, tmp_path):
     assert "|position|" in run(f"run orders.top_orders_preview {awkward_folder} --output {tmp_path}/top")
     assert spark.read.parquet(f"{tmp_path}/top").count() == 20

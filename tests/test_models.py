@@ -7,19 +7,34 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tablemill.ml import network
+from tablemill.ml.classifiers import RandomForest, classifier_named
 from tablemill.ml.experiments import run_experiment
 from tablemill.ml.scoring import score_with_saved_model
+from tablemill.ml.splits import ROW_ID
 from tablemill.ml.tracking import RunLog
 from tablemill.ml.training import train_classifier, train_multiclass
-from tablemill.plans.exams import HEART_FEATURES, heart_feature_table, run_metrics_log, train_heart_model
-from tablemill.plans.samples import NUMERIC_FEATURES, mixed_experiment, numeric_experiment, saved_model_scoring
-from tablemill.sources.csv import write_csv
+from tablemill.plans.exams import (
+    HEART_FEATURES,
+    diagnosis_probabilities,
+    heart_feature_table,
+    illness_experiment,
+    run_metrics_log,
+    train_heart_model,
+)
+from tablemill.plans.samples import (
+    NUMERIC_FEATURES,
+    mixed_experiment,
+    numeric_experiment,
+    saved_model_scoring,
+    train_only_experiment,
+)
+from tablemill.sources.csv import CsvFiles, write_csv
 from tablemill.sources.tables import load_table
-from tests.support import bag, data_folder
+from tests.support import bag, data_folder, settings
 
 
 def optimal_weights(features: np.ndarray, labels: np.ndarray, penalty: float = 0.0) -> np.ndarray:
@@ -147,13 +162,60 @@ def test_the_numeric_experiment(spark, exported, awkward_folder):
     assert_recorded(spark, trained, scored)
 
 
+def mixed_numbers(samples: pd.DataFrame) -> pd.DataFrame:
+    well_formed = samples.data_col.str.fullmatch(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", na=False)
+    dates = pd.to_datetime(samples.data_col.where(well_formed), format="ISO8601", errors="coerce").dt
+    return pd.DataFrame({"col1": samples.col1, "year": dates.year, "month": dates.month, "day": dates.day})
+
+
+def test_train_only_statistics_leave_the_test_rows_out(spark, exported):
+    rows, path = exported("mixed_samples", data_folder("sf0.001"))
+    samples, scored = by_id(rows), by_id(train_only_experiment(spark, "LogisticRegression", path))
+    train, numbers = scored.split == "train", mixed_numbers(samples)
+    numbers = numbers.fillna(numbers[train].median())
+    z = ((numbers - numbers[train].mean()) / numbers[train].std(ddof=0)).to_numpy()
+    category = samples.col2.fillna(samples.col2[train].mode().min())
+    assert scored[["z_col1", "z_year", "z_month", "z_day"]].to_numpy() == pytest.approx(z)
+    assert list(scored.category) == list(category)
+    assert_near_penalised_optimum(scored, np.c_[z, pd.get_dummies(category)[category[train].unique()].to_numpy(float)])
+
+
+def test_spelled_out_gaps_leave_a_number_one_feature(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,target\nNA,1\n" + "".join(f"{number},{number % 2}\n" for number in range(100)))
+    trained = run_experiment(spark, "LogisticRegression", ["x"], CsvFiles(str(tmp_path), missing_tokens=["NA"]))
+    assert trained.model.stages[-1].numFeatures == 1
+
+
+def test_the_experiment_on_raw_files_with_gaps(spark, tmp_path):
+    rows = load_table(spark, data_folder("sf0.001"), "heart_exams")
+    rows.write.csv(f"{tmp_path}/exams", header=True, nullValue="N/A", ignoreTrailingWhiteSpace=False)
+    scored = by_id(illness_experiment(spark, "LogisticRegression", f"{tmp_path}/exams"))
+    exams = by_id(rows.where("num IS NOT NULL"))
+    numbers = exams[list(HEART_FEATURES)].select_dtypes("number")
+    others = exams[list(HEART_FEATURES)].drop(columns=numbers.columns).astype("string")
+    numbers, others = numbers.fillna(numbers.median()), others.fillna(others.mode().iloc[0])
+    features = np.c_[(numbers - numbers.mean()) / numbers.std(ddof=0), pd.get_dummies(others).to_numpy(float)]
+    assert list(scored.gap_count) == list(exams[list(HEART_FEATURES)].isna().sum(axis=1))
+    assert set(scored.feature_count) == {features.shape[1]} and list(scored.label) == list(exams.num > 0)
+    assert_near_penalised_optimum(scored, features)
+
+
+def test_a_callers_classifier_gives_a_probability_for_every_class(spark, exported):
+    _, path = exported("heart_exams")
+    chances = diagnosis_probabilities(spark, path, RandomForest()).toPandas()
+    per_exam, chosen = chances.groupby("exam_id"), chances[chances.predicted].set_index("exam_id").sort_index()
+    assert per_exam.probability.sum().to_numpy() == pytest.approx(1) and set(per_exam.size()) == {5}
+    assert list(chosen.probability) == list(per_exam.probability.max())
+    assert (chosen.class_label == chosen.num).mean() > chosen.num.value_counts(normalize=True).max() + 0.03
+    means = chances.groupby(["class_label", chances.class_label == chances.num]).probability.mean().unstack()
+    assert (means[True] > means[False]).all()
+
+
 def test_the_mixed_logistic_experiment(spark, exported):
     rows, path = exported("mixed_samples", data_folder("sf0.001"))
     trained = mixed_experiment(spark, "LogisticRegression", path)
     samples, scored = by_id(rows), by_id(trained.scored)
-    well_formed = samples.data_col.str.fullmatch(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", na=False)
-    dates = pd.to_datetime(samples.data_col.where(well_formed), format="ISO8601", errors="coerce").dt
-    numbers = pd.DataFrame({"col1": samples.col1, "year": dates.year, "month": dates.month, "day": dates.day})
+    numbers = mixed_numbers(samples)
     numbers = numbers.fillna(numbers.median())
     indicators = pd.get_dummies(samples.col2.fillna(samples.col2.mode().min())).to_numpy(float)
     assert list(scored.label) == list((samples.target == "positive").astype(int))
@@ -202,11 +264,33 @@ def test_averaged_shards_learn_what_no_linear_model_can(spark):
     points = spark.range(12_000).select(F.randn(1).alias("x"), F.randn(200).alias("y"))
     label = (F.col("x") * F.col("y") > 0).cast("int").alias("label")
     examples = points.select(array_to_vector(F.array("x", "y")).alias("features"), label).orderBy("label")
-    classifier = network.DenseNetworkClassifier([16], learning_rate=0.01, epochs=3, shard_rows=1_500)
+    classifier = network.DenseNetworkClassifier([16], learning_rate=0.01, epochs=3, shards=4, shard_rows=1_500)
     report = classifier.fit(examples)["report"]
     assert report["validation_accuracy"] > 0.95 and report["validation_loss"] < 0.25
 
 
+@pytest.mark.parametrize(
+    ("algorithm", "options"), [("RandomForest", {"trees": 5}), ("NeuralNetwork", {"epochs": 2, "shards": 11})]
+)
+def test_a_seed_gives_the_same_model_on_few_and_on_many_cores(spark, algorithm, options):
+    def probabilities(cores: int):
+        point = array_to_vector(F.array(F.sin("id"), F.cos(F.col("id") * 3)))
+        rows = spark.range(900, numPartitions=cores).select("id", point, F.col("id") % 2)
+        rows = rows.toDF(ROW_ID, "features", "label")
+        layout = {"leafNodeDefaultParallelism": cores, "execution.arrow.maxRecordsPerBatch": 9 * cores}
+        with settings(spark, {f"spark.sql.{name}": str(value) for name, value in layout.items()}):
+            scored = classifier_named(algorithm, **options).fit(rows).transform(rows)
+            return bag(scored.select(ROW_ID, F.round(vector_to_array("probability")[1], 6)))
+
+    assert probabilities(2) == probabilities(16)
+
+
+def test_an_oversized_network_is_refused(spark):
+    rows = spark.range(10).select(array_to_vector(F.array_repeat(F.lit(1.0), 1000)), F.lit(1)).toDF("features", "label")
+    with pytest.raises(ValueError, match="more than 5000 weights"):
+        network.DenseNetworkClassifier([8], max_weights=5000).fit(rows)
+
+
 def test_the_log_keeps_earlier_runs_and_no_failed_ones(spark, awkward_folder, tmp_path):
     run_log = RunLog(spark, str(tmp_path))
     with pytest.raises(ValueError, match="no rows"):
