@@ -175,3 +175,10 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "vec_id long, embedding reals",
         [(-1, None)] + [(length, draw.choices([None, nan, 0.5, -2.0], k=length)) for length in (0, 1, 7, 8, 9, 16, 21)],
     )
+    pieces = [None, "", "\r", "\n", "\r\n", "\ufeff", " a\x1c", "\xa0b\u2028c\x85", "\u200b", "📘\x0b"]
+    write(
+        "text_file_pieces",
+        "piece_id long, folder_id long, file_no int, content text",
+        [(number, skewed([*range(8)]), skewed([*range(8)]), pick(pieces)) for number in range(300)]
+        + [(-1, 9, 0, "\ufeff"), (-2, 9, 1, None)],
+    )
