@@ -69,8 +69,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=bounds[1:])
-    return bounds
+    bounds[1:] = lengths
+    return np.cumsum(bounds, out=bounds)
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
@@ -99,8 +99,10 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The rows that differ from the row before them, the first one included."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(differs)
 
 
@@ -134,6 +136,13 @@ def group_order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
+def inverse_order(order: np.ndarray) -> np.ndarray:
+    """The place of each position in ``order``."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
 class HashGroups:
     """Positions grouped by their 64-bit hash, and by a second hash if one is given. Groups are in hash order."""
 
@@ -146,12 +155,16 @@ class HashGroups:
         if len(run_starts(columns[0][starts] | low)) < len(starts):
             mended = np.lexsort(columns[::-1])
             order, starts = order[mended], run_starts(*(column[mended] for column in columns))
-        self._order, self._starts = order, starts
-        self.firsts, self.sizes = order[starts], np.diff(starts, append=len(order))
+        self._order, self._bounds = order, np.append(starts, len(order))
+        self.firsts, self.sizes = order[starts], np.diff(self._bounds)
 
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """One value per group, from one per position."""
-        return operation.reduceat(values[self._order], self._starts)
+        return operation.reduceat(values[self._order], self._bounds[:-1])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of each group's integers. Most groups are tiny, so this is faster than ``reduce``."""
+        return np.diff(bounds_of(values[self._order])[self._bounds])
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """One value per position, from one per group."""

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablemill.llm.array_files import ArrayFolder
-from tablemill.llm.arrays import bounds_of, group_order, number_groups
-from tablemill.llm.packets import PACKETS, address, deliver, pack, shard_bits_for, shards_of, unpack
+from tablemill.llm.arrays import bounds_of, group_order, inverse_order, number_groups
+from tablemill.llm.packets import PACKETS, address, deliver, pack, records_of, shard_bits_for, shards_of, unpack
 from tablemill.llm.texts import as_arrow, text_batches
 from tablemill.scratch import ScratchFolder, ScratchTable
 from tablemill.session import shuffle_partitions
@@ -27,7 +27,16 @@ from tablemill.sources.tables import as_struct
 BLOCK_SIZE_SETTING = "spark.tablemill.blockKeys"
 
 Arrays = Mapping[str, np.ndarray]
-Inquiry = Generator[np.ndarray | Sequence, np.ndarray, None]
+
+
+class Questions(NamedTuple):
+    """A block's distinct 64-bit hashes, and a way to compute the further fields that go with them."""
+
+    keys: np.ndarray
+    fields: Callable[[], Arrays] = dict
+
+
+Inquiry = Generator[Questions | Sequence, np.ndarray, None]
 """A block's work. It yields its questions, is sent their answers, and yields the columns of its result."""
 
 
@@ -49,7 +58,7 @@ class Block(NamedTuple):
 class Owner(NamedTuple):
     """What shards do: ``answer(shard, questions)`` gives one record for each question, in their order.
 
-    Questions have a 64-bit hash as their field ``key``, and come in the order of their blocks.
+    Questions are records with the hash as their field ``key``, and come in the order of their blocks.
     """
 
     question_layout: np.dtype
@@ -95,8 +104,9 @@ class Blocks:
         shard_bits = shard_bits or shard_bits_for(numbers.sparkSession, self.keys)
 
         def ask(key: tuple, _: pa.Table) -> pa.Table:
-            questions = next(work(Block(folder, key[0].as_py())))
-            return pa.table(address(questions, shards_of(questions["key"], shard_bits), key[0].as_py()))
+            keys, fields = next(work(Block(folder, key[0].as_py())))
+            questions = records_of(owner.question_layout, key=keys, **fields())
+            return pa.table(address(questions, shards_of(keys, shard_bits), key[0].as_py()))
 
         def answer(shard: int, packets: pa.Table) -> pa.Table:
             questions, bounds, blocks = unpack(packets, owner.question_layout)
@@ -104,9 +114,8 @@ class Blocks:
 
         def conclude(key: tuple, packets: pa.Table) -> pa.Table:
             inquiry = work(Block(folder, key[0].as_py()))
-            sent = group_order(shards_of(next(inquiry)["key"], shard_bits))
-            answers = np.empty(len(sent), owner.answer_layout)
-            answers[sent] = unpack(packets, owner.answer_layout)[0]
+            sent = group_order(shards_of(next(inquiry).keys, shard_bits))
+            answers = unpack(packets, owner.answer_layout)[0].take(inverse_order(sent))
             return pa.table(list(map(as_arrow, inquiry.send(answers), result.types)), schema=result)
 
         questions = numbers.repartition(partitions, "block").groupBy("block").applyInArrow(ask, PACKETS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablemill.llm.array_files import ArrayFolder
 from tablemill.llm.arrays import HashGroups, bounds_of, chain, mix, ranges, run_sums
-from tablemill.llm.blocks import Block, Inquiry, Owner, load_words, word_blocks
+from tablemill.llm.blocks import Block, Inquiry, Owner, Questions, load_words, word_blocks
 from tablemill.llm.hash_arrays import build_table, find_rows
 from tablemill.llm.packets import records_of, shard_bits_for
 from tablemill.llm.texts import numbered_texts, restore_ids
@@ -33,7 +33,7 @@ _DESCRIPTION = "model.json"
 _EXTENSIONS = ("once", "twice", "often")
 _CONTEXT_FIELDS = [("total", "u8"), *((name, "u4") for name in _EXTENSIONS)]
 _LOOKUP = np.dtype([("key", "u8"), ("length", "u1")])
-_ENTRY = np.dtype([("discounted", "f4"), ("total", "f4"), ("backoff", "f4"), ("occurrences", "f4")])
+_ENTRY = np.dtype([("count", "f4"), ("total", "f4"), ("backoff", "f4"), ("occurrences", "f4")])
 
 
 @dataclass(frozen=True)
@@ -151,14 +151,17 @@ def _count(length: int, order: int, block: Block) -> Inquiry:
     *_, hashes = _ngrams(tokens, bounds, length)
     predicted = np.ones(len(tokens), bool)
     predicted[bounds[:-1]] = False
-    shares = {"count": predicted, "occurrences": predicted}
-    if length < order:
-        longer = block.load(f"length{length + 1}")["represented"]
-        following = np.roll(longer, -1)
-        shares |= dict(zip(_EXTENSIONS, [following == 1, following == 2, following > 2]), count=longer > 0, total=following)
-    groups, layout = HashGroups(hashes), _count_layout(length, order)
-    sums = {name: groups.reduce(np.add, shares[name]) for name in layout.names[1:]}
-    counts = yield records_of(layout, key=hashes[groups.firsts], **sums)
+    groups = HashGroups(hashes)
+
+    def contributions() -> dict[str, np.ndarray]:
+        shares = {"count": predicted, "occurrences": predicted}
+        if length < order:
+            longer = block.load(f"length{length + 1}")["represented"]
+            after = np.roll(longer, -1)
+            shares |= {"count": longer > 0, "total": after, "once": after == 1, "twice": after == 2, "often": after > 2}
+        return {name: groups.sums(shares[name]) for name in _count_layout(length, order).names[1:]}
+
+    counts = yield Questions(hashes[groups.firsts], contributions)
 
     if length > 1:
         represented = np.zeros(len(tokens), np.min_scalar_type(counts.max()))
@@ -171,7 +174,7 @@ def _count(length: int, order: int, block: Block) -> Inquiry:
 def _store_counts(folder: ArrayFolder, length: int, shard_bits: int, shard: int, shares: np.ndarray) -> np.ndarray:
     """Store one shard of one length. The first block with an n-gram is told its count, and the others 0."""
     groups = HashGroups(shares["key"])
-    counts = {name: groups.reduce(np.add, shares[name].astype(np.int64)) for name in shares.dtype.names[1:]}
+    counts = {name: groups.sums(shares[name]) for name in shares.dtype.names[1:]}
     table = build_table(shares["key"][groups.firsts], counts, shard_bits, np.uint64 if length == 1 else np.uint32)
     folder.save(f"{length}-grams-{shard}", table)
     answers = np.zeros(len(shares), np.uint64)
@@ -182,16 +185,19 @@ def _store_counts(folder: ArrayFolder, length: int, shard_bits: int, shard: int,
 def _score(model: LanguageModel, block: Block) -> Inquiry:
     words, word_bounds, columns = load_words(block)
     tokens, bounds = _marked_tokens(words, word_bounds)
-    levels, questions = [], []
-    for length, hashes in enumerate(_ngrams(tokens, bounds, len(model.discounts)), 1):
+    levels, keys = [], []
+    for hashes in _ngrams(tokens, bounds, len(model.discounts)):
         levels.append(HashGroups(hashes))
-        questions.append(records_of(_LOOKUP, key=hashes[levels[-1].firsts], length=length))
-    answers = np.split((yield np.concatenate(questions)), np.cumsum(list(map(len, questions))))
-
-    probability, total, backoff = np.full(len(tokens), 1 / (model.vocabulary + 1)), model.total, model.backoff
-    for groups, entries in zip(levels, answers):
-        entries = groups.spread(entries)
-        probability = entries["discounted"] / np.maximum(total, 1) + backoff * probability
+        keys.append(hashes[levels[-1].firsts])
+    sizes, lengths = list(map(len, keys)), np.arange(1, len(keys) + 1, dtype=np.uint8)
+    answers = yield Questions(np.concatenate(keys), lambda: {"length": np.repeat(lengths, sizes)})
+
+    answers = np.split(answers, np.cumsum(sizes))
+    probability, total, backoff = 1 / (model.vocabulary + 1), model.total, model.backoff
+    for groups, entries, discounts in zip(levels, answers, model.discounts):
+        entries = entries.take(groups.spread(np.arange(len(entries), dtype=np.int32)))
+        discounted = entries["count"] - np.array([0, *discounts]).take(entries["count"].astype(np.int64), mode="clip")
+        probability = discounted / np.maximum(total, 1) + backoff * probability
         total, backoff = np.roll(entries["total"], 1), np.roll(entries["backoff"], 1)
     occurrences = levels[0].spread(answers[0]["occurrences"].astype(np.float64))
     add_one = (occurrences + 1) / (model.tokens + model.vocabulary + 1)
@@ -202,10 +208,9 @@ def _score(model: LanguageModel, block: Block) -> Inquiry:
 
 def _look_up(model: LanguageModel, shard_bits: int, shard: int, questions: np.ndarray) -> np.ndarray:
     answers = np.empty(len(questions), _ENTRY)
-    for length, discounts in enumerate(model.discounts, 1):
+    for length in range(1, len(model.discounts) + 1):
         table = ArrayFolder(model.uri).load(f"{length}-grams-{shard >> shard_bits - model.shard_bits}")
-        taken = np.array([0, *discounts])[np.minimum(table["count"], 3)]
-        entries = records_of(_ENTRY, discounted=table["count"] - taken, occurrences=table.get("occurrences", 0))
+        entries = records_of(_ENTRY, count=table["count"], occurrences=table.get("occurrences", 0))
         if length < len(model.discounts):
             freed = np.dot(model.discounts[length], [table[name] for name in _EXTENSIONS])
             entries["total"] = table["total"]

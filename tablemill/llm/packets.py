@@ -51,7 +51,7 @@ def pack(records: np.ndarray, bounds: np.ndarray, sender: int, receivers: np.nda
     A packet holds all first bytes, then all second ones and so on, which Spark compresses far better than records.
     """
     matrix, cuts = records.view(np.uint8).reshape(-1, records.itemsize), bounds.tolist()
-    contents = pa.array([matrix[low:high].T.tobytes() for low, high in zip(cuts, cuts[1:])], pa.binary())
+    contents = pa.array([matrix[low:high].T.copy().tobytes() for low, high in zip(cuts, cuts[1:])], pa.binary())
     return pa.record_batch({"sender": np.full(len(receivers), sender), "receiver": receivers, "records": contents})
 
 

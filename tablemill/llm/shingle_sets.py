@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.arrays import HashGroups, bounds_of, mix, owners_of, ranges, run_sums, window_hashes
-from tablemill.llm.blocks import Block, Inquiry, Owner, load_words, word_blocks
-from tablemill.llm.packets import records_of
+from tablemill.llm.blocks import Block, Inquiry, Owner, Questions, load_words, word_blocks
 from tablemill.llm.texts import numbered_texts, restore_ids
 from tablemill.scratch import written
 
@@ -51,7 +50,7 @@ def _shingles(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
 
 def _magnitudes(_: int, holders: np.ndarray) -> np.ndarray:
     groups = HashGroups(holders["key"])
-    return groups.spread(np.log2(groups.reduce(np.add, holders["documents"])).astype(np.uint8))
+    return groups.spread(np.log2(groups.sums(holders["documents"])).astype(np.uint8))
 
 
 def _describe(length: int, percent: int, orders: int, block: Block) -> Inquiry:
@@ -59,7 +58,7 @@ def _describe(length: int, percent: int, orders: int, block: Block) -> Inquiry:
     tokens, owners = _shingles(words, word_bounds, length)
     groups = HashGroups(tokens)
     distinct = groups.first_per_owner(owners)
-    magnitudes = yield records_of(_HOLDERS, key=tokens[groups.firsts], documents=groups.reduce(np.add, distinct))
+    magnitudes = yield Questions(tokens[groups.firsts], lambda: {"documents": groups.sums(distinct)})
 
     tokens, owners, magnitudes = tokens[distinct], owners[distinct], groups.spread(magnitudes)[distinct]
     bounds = np.searchsorted(owners, np.arange(len(word_bounds)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.arrays import HashGroups, covered, mix, run_sums, window_hashes, window_starts
-from tablemill.llm.blocks import Block, Inquiry, Owner, load_words, word_blocks
+from tablemill.llm.blocks import Block, Inquiry, Owner, Questions, load_words, word_blocks
 from tablemill.llm.marks import (
     MARKS,
     SPANS,
@@ -26,7 +26,6 @@ from tablemill.llm.marks import (
     row_key,
     span_lists,
 )
-from tablemill.llm.packets import records_of
 from tablemill.llm.texts import Texts, is_space, spread, text_bytes
 from tablemill.scratch import ScratchTable
 from tablemill.sources.tables import table_from_rows
@@ -75,7 +74,7 @@ def _extend(length: int, longer: int, first: bool, block: Block) -> Inquiry:
     starts = _candidates(block, bounds, length, first)
     keys = window_hashes(words, length)[starts]
     groups = HashGroups(keys)
-    elsewhere = yield records_of(_SEEN, key=keys[groups.firsts])
+    elsewhere = yield Questions(keys[groups.firsts])
 
     doc_ids = np.repeat(columns["doc"], np.diff(bounds))[starts]
     shared, candidates = np.zeros((2, len(words)), bool)
@@ -98,7 +97,7 @@ def _settle(window: int, first: bool, block: Block) -> Inquiry:
     keys, checks = window_hashes(words, window)[starts], window_hashes(mix(words), window)[starts]
     groups, doc_ids = HashGroups(keys, checks), np.repeat(columns["doc"], np.diff(bounds))[starts]
     earliest = groups.reduce(np.minimum, doc_ids)
-    earlier = yield records_of(_SEEN_IN, key=keys[groups.firsts], check=checks[groups.firsts], doc=earliest)
+    earlier = yield Questions(keys[groups.firsts], lambda: {"check": checks[groups.firsts], "doc": earliest})
 
     repeated = groups.spread(earlier) | (doc_ids > groups.spread(earliest))
     owners, *span = mark_windows(starts[repeated], window, bounds)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.arrays import HashGroups, bounds_of, chain, eight_bytes, mix, slide, window_starts
-from tablemill.llm.blocks import Arrays, Block, Blocks, Inquiry, Owner
+from tablemill.llm.blocks import Arrays, Block, Blocks, Inquiry, Owner, Questions
 from tablemill.llm.marks import (
     MARKS,
     SPANS,
@@ -25,7 +25,6 @@ from tablemill.llm.marks import (
     row_key,
     span_lists,
 )
-from tablemill.llm.packets import records_of
 from tablemill.llm.suffix_index import SuffixIndex
 from tablemill.llm.texts import Texts, text_batches, text_bytes, total_bytes
 from tablemill.scratch import ScratchFolder
@@ -83,7 +82,7 @@ def _compare(length: int, block: Block) -> Inquiry:
     keys = slide(octets, length, chain, reached=8)[starts]
     checks = slide(mix(octets), length, chain, reached=8)[starts].astype(np.uint32)
     groups = HashGroups(keys, checks)
-    elsewhere = yield records_of(_WINDOW, key=keys[groups.firsts], check=checks[groups.firsts])
+    elsewhere = yield Questions(keys[groups.firsts], lambda: {"check": checks[groups.firsts]})
 
     owners, *span = mark_windows(starts[groups.spread(elsewhere | (groups.sizes > 1))], length, bounds)
     yield content["doc"][owners], content["version"][owners], *(edge + content["start"][owners] for edge in span)
