@@ -7,6 +7,7 @@ lie in the shared folder, where any executor can take them up.
 
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablemill.llm.array_files import ArrayFolder
-from tablemill.llm.arrays import bounds_of, group_order, inverse_order, number_groups
-from tablemill.llm.packets import PACKETS, address, deliver, pack, records_of, shard_bits_for, shards_of, unpack
+from tablemill.llm.arrays import bounds_of, number_groups
+from tablemill.llm.packets import PACKETS, Route, empty_packets, records_of, shard_bits_for, shards_of, unpack_replies
 from tablemill.llm.texts import as_arrow, text_batches
 from tablemill.scratch import ScratchFolder, ScratchTable
 from tablemill.session import shuffle_partitions
@@ -58,7 +59,7 @@ class Block(NamedTuple):
 class Owner(NamedTuple):
     """What shards do: ``answer(shard, questions)`` gives one record for each question, in their order.
 
-    Questions are records with the hash as their field ``key``, and come in the order of their blocks.
+    Questions are records with the hash as their field ``key``, and always come in the same order.
     """
 
     question_layout: np.dtype
@@ -100,28 +101,23 @@ class Blocks:
         """
         numbers = self.numbers if among is None else among.select("block")
         folder, result = self._folder, to_arrow_schema(as_struct(schema))
-        partitions = shuffle_partitions(numbers.sparkSession)
-        shard_bits = shard_bits or shard_bits_for(numbers.sparkSession, self.keys)
-
-        def ask(key: tuple, _: pa.Table) -> pa.Table:
-            keys, fields = next(work(Block(folder, key[0].as_py())))
-            questions = records_of(owner.question_layout, key=keys, **fields())
-            return pa.table(address(questions, shards_of(keys, shard_bits), key[0].as_py()))
-
-        def answer(shard: int, packets: pa.Table) -> pa.Table:
-            questions, bounds, blocks = unpack(packets, owner.question_layout)
-            return pa.table(pack(owner.answer(shard, questions), bounds, shard, blocks))
-
-        def conclude(key: tuple, packets: pa.Table) -> pa.Table:
-            inquiry = work(Block(folder, key[0].as_py()))
-            sent = group_order(shards_of(next(inquiry).keys, shard_bits))
-            answers = unpack(packets, owner.answer_layout)[0].take(inverse_order(sent))
+        spark, partitions = numbers.sparkSession, shuffle_partitions(numbers.sparkSession)
+        shard_bits = shard_bits or shard_bits_for(spark, self.keys)
+        route = Route.plan(spark, owner.question_layout, itemgetter("key"), shard_bits)
+
+        def ask(block: tuple, _: pa.Table) -> pa.Table:
+            keys, fields = next(work(Block(folder, block[0].as_py())))
+            return pa.table(route.send(records_of(route.layout, key=keys, **fields()), block[0].as_py()))
+
+        def conclude(block: tuple, replies: pa.Table) -> pa.Table:
+            inquiry = work(Block(folder, block[0].as_py()))
+            answers = unpack_replies(replies, owner.answer_layout, shards_of(next(inquiry).keys, route.first_bits))
             return pa.table(list(map(as_arrow, inquiry.send(answers), result.types)), schema=result)
 
         questions = numbers.repartition(partitions, "block").groupBy("block").applyInArrow(ask, PACKETS)
         # A block without questions gets no answers, but must still conclude.
-        answers = deliver(questions, shard_bits, answer, PACKETS).union(numbers.select(F.lit(0), "block", F.lit(b"")))
-        return answers.repartition(partitions, "receiver").groupBy("receiver").applyInArrow(conclude, schema)
+        replies = route.ask(questions, owner.answer, owner.answer_layout).union(empty_packets(numbers))
+        return replies.repartition(partitions, "receiver").groupBy("receiver").applyInArrow(conclude, schema)
 
     def drop(self) -> None:
         """Free the space. Results of ``inquire`` must have been stored before."""

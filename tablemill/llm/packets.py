@@ -2,20 +2,24 @@
 
 A corpus has about as many n-grams as words, and a row for each costs several times their size. So all records that go
 from one sender to one receiver travel as one row. Records are addressed by the leading bits of a hash: its shard.
+
+With very many shards a sender has hardly anything for each, and its rows would hold single records again. They then
+travel in two hops, through relays that each serve a group of senders and a range of shards.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.llm.arrays import bounds_of, group_order, run_starts
+from tablemill.llm.arrays import bounds_of, group_order, inverse_order, run_starts
 from tablemill.session import shuffle_partitions
 
 PACKETS = "sender long, receiver long, records binary"
-NOBODY = -1
+DIRECT_BITS_SETTING = "spark.tablemill.directShardBits"
 
 _SHARD_RECORDS = 1_500_000
 
@@ -66,10 +70,68 @@ def unpack(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray,
     return matrix.reshape(-1).view(layout), bounds, senders[order]
 
 
-def deliver(packets: DataFrame, shard_bits: int, receive: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call ``receive(shard, its packets)`` once for every shard, also for one that gets no records."""
-    spark = packets.sparkSession
-    calls = spark.range(1 << shard_bits, numPartitions=1).select(F.lit(NOBODY), "id", F.lit(b""))
-    sharded = packets.union(calls).withColumn("shard", F.col("receiver").cast("int"))
-    grouped = sharded.repartitionById(shuffle_partitions(spark), "shard").groupBy("shard")
-    return grouped.applyInArrow(lambda key, table: receive(key[0].as_py(), table), schema)
+class Route(NamedTuple):
+    """How records of one layout get to the shards of their ``hashes``. Senders go by the ``first_bits`` of those."""
+
+    layout: np.dtype
+    hashes: Callable[[np.ndarray], np.ndarray]
+    shard_bits: int
+    first_bits: int
+
+    @classmethod
+    def plan(cls, spark: SparkSession, layout: np.dtype, hashes: Callable, shard_bits: int) -> "Route":
+        """A direct route for few shards, and one with relays for many. Shards get the same records either way."""
+        is_direct = shard_bits <= int(spark.conf.get(DIRECT_BITS_SETTING, "13"))
+        return cls(layout, hashes, shard_bits, shard_bits if is_direct else (shard_bits + 1) // 2)
+
+    def send(self, records: np.ndarray, sender: int) -> pa.RecordBatch:
+        """The packets of one sender."""
+        return address(records, shards_of(self.hashes(records), self.first_bits), sender)
+
+    def deliver(self, packets: DataFrame, receive: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``receive(shard, its packets)`` once for every shard, also for one that gets no records."""
+
+        def forward(relay: tuple, arrived: pa.Table) -> pa.Table:
+            records = unpack(arrived, self.layout)[0]
+            return pa.table(address(records, shards_of(self.hashes(records), self.shard_bits), relay[0].as_py()))
+
+        if self.first_bits < self.shard_bits:
+            packets = self._by_relay(packets).applyInArrow(forward, PACKETS)
+        spark, shards = packets.sparkSession, 1 << self.shard_bits
+        called = packets.union(empty_packets(spark.range(shards, numPartitions=shards // 100_000 + 1)))
+        sharded = called.withColumn("shard", F.col("receiver").cast("int"))
+        grouped = sharded.repartitionById(shuffle_partitions(spark), "shard").groupBy("shard")
+        return grouped.applyInArrow(lambda key, table: receive(key[0].as_py(), table), schema)
+
+    def ask(self, packets: DataFrame, answer: Callable[[int, np.ndarray], np.ndarray], layout: np.dtype) -> DataFrame:
+        """Packets back to the senders, with the record of ``layout`` that ``answer(shard, records)`` gives for each."""
+
+        def reply(shard: int, arrived: pa.Table) -> pa.Table:
+            records, bounds, senders = unpack(arrived, self.layout)
+            return pa.table(pack(answer(shard, records), bounds, shard, senders))
+
+        def hand_back(relay: tuple, arrived: pa.Table, replies: pa.Table) -> pa.Table:
+            records, bounds, senders = unpack(arrived, self.layout)
+            answers = unpack_replies(replies, layout, shards_of(self.hashes(records), self.shard_bits))
+            return pa.table(pack(answers, bounds, relay[0].as_py(), senders))
+
+        replies = self.deliver(packets, reply, PACKETS)
+        if self.first_bits == self.shard_bits:
+            return replies
+        return self._by_relay(packets).cogroup(replies.groupBy("receiver")).applyInArrow(hand_back, PACKETS)
+
+    def _by_relay(self, packets: DataFrame) -> GroupedData:
+        """There are as many relays as shards, numbered in the order of the shards that they serve."""
+        groups = 1 << self.shard_bits - self.first_bits
+        relayed = packets.withColumn("relay", F.col("receiver") * groups + F.pmod(F.xxhash64("sender"), F.lit(groups)))
+        return relayed.repartition(shuffle_partitions(packets.sparkSession), "relay").groupBy("relay")
+
+
+def unpack_replies(replies: pa.Table, layout: np.dtype, shards: np.ndarray) -> np.ndarray:
+    """The answers in the order of the records that were sent to these shards."""
+    return unpack(replies, layout)[0].take(inverse_order(group_order(shards)))
+
+
+def empty_packets(receivers: DataFrame) -> DataFrame:
+    """A packet without records for each number in a table's only column."""
+    return receivers.select(F.lit(-1), *receivers.columns, F.lit(b""))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemill.llm.array_files import ArrayFolder
 from tablemill.llm.arrays import combine, span_hashes
 from tablemill.llm.marks import MARKS, row_key
-from tablemill.llm.packets import PACKETS, address, deliver, shard_bits_for, shards_of, unpack
+from tablemill.llm.packets import PACKETS, Route, shard_bits_for, unpack
 from tablemill.llm.suffix_arrays import (
     DISPUTED,
     SHORTEST_MATCH,
@@ -69,7 +69,7 @@ class SuffixIndex:
         """Index a batch, completely or not at all. A ``name`` that was added before is skipped, so reruns are safe."""
         if name in self._state["batches"]:
             return
-        levels, shard_bits, change = self._state["levels"], self._state["shard_bits"], uuid.uuid4().hex
+        levels, change = self._state["levels"], uuid.uuid4().hex
         staying, size = list(levels), 1
         while staying and staying[-1][1] == size:
             size += staying.pop()[1]
@@ -77,13 +77,15 @@ class SuffixIndex:
 
         # The fixed order makes a task that runs again fold the same suffixes into the same entries.
         texts = spread(docs.select(text_bytes().alias("text"), *row_key())).sortWithinPartitions("doc", "version")
-        packets = texts.mapInArrow(partial(_sort_partition, self.min_length, shard_bits), PACKETS)
-        extend = partial(_extend_shard, self.min_length, older, len(staying), target)
+        route = Route.plan(self._spark, entry_layout(self.min_length), _hashes, self._state["shard_bits"])
+        packets = texts.mapInArrow(partial(_sort_partition, self.min_length, route), PACKETS)
+        extend = partial(_extend_shard, route.layout, older, len(staying), target)
         with freeing_shuffles(self._spark):
-            deliver(packets, shard_bits, extend, FINDINGS).write.parquet(f"{self._path}/findings-{change}")
+            route.deliver(packets, extend, FINDINGS).write.parquet(f"{self._path}/findings-{change}")
 
-        state = {**self._state, "levels": [*staying, [change, size]], "batches": {**self._state["batches"], name: change}}
-        self._folder.publish(f"{len(state['batches']):012}.json", json.dumps(state))
+        batches = {**self._state["batches"], name: change}
+        state = {**self._state, "levels": [*staying, [change, size]], "batches": batches}
+        self._folder.publish(f"{len(batches):012}.json", json.dumps(state))
         self._state = state
         for level in self._own_levels & dict(levels[len(staying) :]).keys():
             Folder(self._spark, self._level(level)).remove()
@@ -91,14 +93,15 @@ class SuffixIndex:
 
     def findings(self) -> DataFrame:
         """All stretches that are repeated whole or ``disputed``. No other stretch has a repeated window."""
-        paths = [f"{self._path}/findings-{change}" for change in self._state["batches"].values()]
-        return self._spark.read.schema(FINDINGS).parquet(*paths) if paths else table_from_rows(self._spark, [], FINDINGS)
+        if paths := [f"{self._path}/findings-{change}" for change in self._state["batches"].values()]:
+            return self._spark.read.schema(FINDINGS).parquet(*paths)
+        return table_from_rows(self._spark, [], FINDINGS)
 
     def _level(self, change: str) -> str:
         return f"{self._path}/level-{change}"
 
 
-def _sort_partition(min_length: int, shard_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_partition(min_length: int, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort and scan a partition's suffixes in runs of bounded size, and send each run's entries to their shards."""
     elected = (elect_suffixes(*batch, min_length) for batch in text_batches(batches, 1 << 18))
     sender = TaskContext.get().partitionId() << 20
@@ -111,20 +114,23 @@ def _sort_partition(min_length: int, shard_bits: int, batches: Iterator[pa.Recor
         if not taken:
             return
         array, findings = sort_and_scan(np.concatenate(taken))
-        heads = np.ascontiguousarray(array["head"])
-        starts = np.arange(len(heads)) * heads.itemsize
-        routes = [span_hashes(heads.view(np.uint8), starts, starts + heads.itemsize)]
-        routes.append(combine(findings["doc"], findings["version"], sender))
-        findings["head"], findings["digest"], findings["state"] = b"", 0, findings["state"] | _PASSING
-        yield address(np.concatenate([array, findings]), shards_of(np.concatenate(routes), shard_bits), sender)
+        findings["head"], findings["digest"], findings["state"] = b"", sender, findings["state"] | _PASSING
+        yield route.send(np.concatenate([array, findings]), sender)
         sender += 1
 
 
+def _hashes(entries: np.ndarray) -> np.ndarray:
+    """Entries go by their heads. Findings may go anywhere, so they are spread by document and sender."""
+    heads = np.ascontiguousarray(entries["head"])
+    starts = np.arange(len(heads)) * heads.itemsize
+    by_head = span_hashes(heads.view(np.uint8), starts, starts + heads.itemsize)
+    return np.where(entries["state"] < _PASSING, by_head, combine(entries["version"], entries["digest"]))
+
+
 def _extend_shard(
-    min_length: int, older: Sequence[ArrayFolder], staying: int, target: ArrayFolder, shard: int, packets: pa.Table
+    layout: np.dtype, older: Sequence[ArrayFolder], staying: int, target: ArrayFolder, shard: int, packets: pa.Table
 ) -> pa.Table:
     """Build one shard of the batch's suffix array, scan it against all levels, and merge it with the latest ones."""
-    layout = entry_layout(min_length)
     entries = unpack(packets, layout)[0]
     passing = entries["state"] >= _PASSING
     array, within_batch = sort_and_scan(entries[~passing])
