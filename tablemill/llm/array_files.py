@@ -1,9 +1,5 @@
 """NumPy arrays as Arrow files in a folder that all workers share."""
 
-import mmap
-import re
-import shutil
-import tempfile
 import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -13,7 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from tablemill.sources.filesystem import Folder
+from tablemill.sources.filesystem import Folder, task_file_system
 
 
 class ArrayFolder(NamedTuple):
@@ -26,29 +22,21 @@ class ArrayFolder(NamedTuple):
         """Make the folder, unless it is there."""
         folder = Folder(spark, path)
         folder.create()
-        return cls(re.sub("^s3[an]:", "s3:", folder.uri()))
+        return cls(folder.uri())
 
     def save(self, name: str, arrays: Mapping[str, np.ndarray], compression: str | None = None) -> None:
         """Make a file appear whole. A task that runs twice must save the same content under the same name."""
         row = pa.record_batch({key: pa.LargeListArray.from_arrays([0, len(v)], v) for key, v in arrays.items()})
         options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
-        files, path = fs.FileSystem.from_uri(f"{self.uri}/{name}.arrow")
+        files, path = task_file_system(f"{self.uri}/{name}.arrow")
         draft = f"{path}.{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, row.schema, options=options) as writer:
             writer.write(row)
         files.move(draft, path)
 
     def load(self, name: str) -> dict[str, np.ndarray]:
-        """The arrays of a file, read-only. Unless it is compressed, they are memory-mapped and not read."""
-        files, path = fs.FileSystem.from_uri(f"{self.uri}/{name}.arrow")
-        mapped = pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else map_copy(files, path)
-        row = pa.ipc.open_file(mapped, options=pa.ipc.IpcReadOptions(use_threads=False)).get_batch(0)
+        """The arrays of a file, read-only. They are memory-mapped if the folder is mounted, and fetched otherwise."""
+        files, path = task_file_system(f"{self.uri}/{name}.arrow")
+        with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as source:
+            row = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False)).get_batch(0)
         return {key: row[key].values.to_numpy(zero_copy_only=False) for key in row.schema.names}
-
-
-def map_copy(files: fs.FileSystem, path: str) -> pa.Buffer:
-    """Map a file that is not mounted through a nameless copy, which is gone as soon as nothing refers to it."""
-    with files.open_input_stream(path) as source, tempfile.TemporaryFile() as copy:
-        shutil.copyfileobj(source, copy)
-        copy.flush()
-        return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
