@@ -23,15 +23,17 @@ from tablemill.llm.blocks import Block, Inquiry, Owner, Questions, load_words, w
 from tablemill.llm.hash_arrays import build_table, find_rows
 from tablemill.llm.packets import records_of, shard_bits_for
 from tablemill.llm.texts import numbered_texts, restore_ids
-from tablemill.scratch import ScratchTable, written
+from tablemill.scratch import freeing_shuffles, written
 from tablemill.sources.filesystem import Folder
 
 _BEGIN, _END = mix(np.array([1, 2]))
 _DESCRIPTION = "model.json"
+_WORTH_A_WAVE = 5_000_000
 
 # As a context, an n-gram has the total count of its extensions, and how many have a count of 1, of 2 and of more.
 _EXTENSIONS = ("once", "twice", "often")
 _CONTEXT_FIELDS = [("total", "u8"), *((name, "u4") for name in _EXTENSIONS)]
+_TALLIES = "n1 long, n2 long, n3 long, n4 long, ngrams long, total long, tokens long"
 _LOOKUP = np.dtype([("key", "u8"), ("length", "u1")])
 _ENTRY = np.dtype([("count", "f4"), ("total", "f4"), ("backoff", "f4"), ("occurrences", "f4")])
 
@@ -72,15 +74,11 @@ def train_language_model(docs: DataFrame, path: str, order: int = 3) -> Language
         raise FileExistsError(f"{path} already holds a model")
     blocks, folder = word_blocks(numbered_texts(docs), lower_case=True), ArrayFolder.create(spark, path)
     shard_bits, discounts = shard_bits_for(spark, blocks.keys), []
-    sums = ["n1", "n2", "n3", "n4", "distinct", "total", "tokens"]
     for length in range(order, 0, -1):
-        layout = _count_layout(length, order)
-        owner = Owner(layout, np.dtype("u8"), partial(_store_counts, folder, length, shard_bits))
-        tallies = blocks.inquire(
-            partial(_count, length, order), owner, ", ".join(f"`{name}` long" for name in sums), shard_bits=shard_bits
-        )
-        totals = ScratchTable(tallies, **{name: F.sum(name) for name in sums}).totals
-        *rare, distinct, total, tokens = (totals[name] or 0 for name in sums)
+        owner = Owner(_count_layout(length, order), np.dtype("u8"), partial(_store_counts, folder, length, shard_bits))
+        tallies = blocks.inquire(partial(_count, length, order), owner, _TALLIES, shard_bits=shard_bits)
+        with freeing_shuffles(spark):
+            *rare, distinct, total, tokens = (value or 0 for value in tallies.groupBy().sum().first())
         discounts.insert(0, estimate_discounts(*rare))
     blocks.drop()
     freed = np.dot(discounts[0], [rare[0], rare[1], distinct - rare[0] - rare[1]])
@@ -103,13 +101,14 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> Da
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the log10 probability of the text, and ``base_score`` that under add-one word counts. ``n_known``
-    tokens occurred in training; all others are one unknown word. The corpus is scored in ``waves`` parts, one after
-    the other, which divides the disk that shuffles need and changes no result.
+    tokens occurred in training; all others are one unknown word. The corpus is scored in up to ``waves`` parts, one
+    after the other, which divides the disk that shuffles need and changes no result.
 
     Every row is scored by itself, whatever its id and however often it comes. A null or empty text is an end token
     alone. Other columns are ignored, and an empty table gives no rows.
     """
     blocks = word_blocks(numbered_texts(docs), lower_case=True)
+    waves = min(waves, blocks.keys // _WORTH_A_WAVE + 1)
     shard_bits = max(model.shard_bits, shard_bits_for(docs.sparkSession, blocks.keys * len(model.discounts) // waves))
     owner = Owner(_LOOKUP, _ENTRY, partial(_look_up, model, shard_bits))
     schema = "doc_id long, named boolean, n_tokens long, n_known long, base_score double, score double"
