@@ -1,6 +1,7 @@
-"""Ready-made reports: each applies one operator, with production settings, to all of ``<data_dir>/documents.parquet``."""
+"""Ready-made reports: each applies one operator, with production settings, to a whole table of documents."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tablemill.llm.packing import pack_documents
 from tablemill.llm.quality import fit_log_ratios, judge_quality
 from tablemill.llm.substring_dedup import remove_repeated_passages
 from tablemill.llm.suffix_dedup import remove_repeated_strings
+from tablemill.llm.texts import WORD_PATTERN
 from tablemill.llm.token_counts import count_tokens
 from tablemill.scratch import ScratchFolder
 from tablemill.sources.tables import load_table
@@ -60,7 +62,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_documents(docs, model)
     folder.drop()
     scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scores.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +77,24 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(_texts(spark, data_dir), length=3, percent=90).components()
 
 
+NEAR_COPY_COMPONENTS_SQL = f"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD_PATTERN}') w
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) s
+        FROM split WHERE len(w) > 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+    links AS MATERIALIZED (
+        SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (s)
+        GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))),
+    reach AS (SELECT * FROM links UNION SELECT r.doc_id, l.other FROM reach r JOIN links l ON l.doc_id = r.other)
+    SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shingles,
+           coalesce((SELECT min(other) FROM reach WHERE doc_id = d.doc_id), doc_id) AS component_id
+    FROM documents d
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and byte-level BPE tokens, and whether it has more than ``limit`` tokens."""
     counted = count_tokens(_texts(spark, data_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
@@ -86,12 +107,33 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+EXACT_COPIES_SQL = """
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+           sha256(coalesce(text, '')) AS text_sha256
+    FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses with the 13-word windows that an earlier one has, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, data_dir), window=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+    WITH split AS (SELECT doc_id, regexp_extract_all(text, '{WORD_PATTERN}') AS w FROM documents),
+    words AS (
+        SELECT doc_id, unnest(range(len(w))) AS place, unnest(w) AS word,
+               unnest([array_to_string(w[i:i + 12], ' ') FOR i IN range(1, len(w) - 11)]) AS passage
+        FROM split),
+    judged AS (SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS seen FROM words),
+    marked AS (SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM judged)
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+    FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses with the 200-byte strings that occur twice in the corpus, and a digest of the rest."""
     cut = remove_repeated_strings(_texts(spark, data_dir), min_length=200)
