@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while table.totals["moved"]:
         # Joined as a stored table, the parents can be broadcast if few, and a hub's edges can be split if many.
         parents = ScratchTable(table.rows.groupBy("node").agg(F.min("component").alias("parent")))
-        joined = table.rows.join(parents.rows, "node").join(parents.rows.toDF("component", "above"), "component", "left")
+        above = parents.rows.toDF("component", "above")
+        joined = table.rows.join(parents.rows, "node").join(above, "component", "left")
         to_parent = F.col("component") == F.col("parent")
         moved = joined.select(
             F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("one"),

@@ -95,7 +95,7 @@ def _settle(rows: DataFrame, memory_bytes: int) -> DataFrame:
     settled = everything.where(~is_open & ~is_folded).select("identifier", "owner", "weight", "leads", "digest")
     # The row that a folded row follows may itself have been folded in a later round.
     for number in reversed(range(len(rounds))):
-        folded = everything.where(F.col("folded_in") == number).select("identifier", "digest", F.col("owner").alias("via"))
+        folded = everything.where(F.col("folded_in") == number).selectExpr("identifier", "digest", "owner AS via")
         results = settled.select(F.col("identifier").alias("via"), "digest", "owner", "weight").distinct()
         followers = folded.join(results, ["via", "digest"]).drop("via").withColumn("leads", F.lit(False))
         settled = settled.unionByName(followers)

@@ -71,8 +71,8 @@ class JaccardJoin:
         bridges = with_component(with_component(bridges, "one", rough, "one"), "other", rough, "other")
         joined = connected_components(bridges.select("one", "other"))
 
-        placed = with_component(members, "doc_id", rough, "component_id")
-        return with_component(placed, "component_id", joined, "component_id").select("doc_id", "n_shingles", "component_id")
+        placed = with_component(with_component(members, "doc_id", rough, "part"), "part", joined, "component_id")
+        return placed.select("doc_id", "n_shingles", "component_id")
 
     def _find_postings(self) -> DataFrame:
         """The prefix tokens that could begin an overlap with another set, each with its bucket's pivot and tiles."""

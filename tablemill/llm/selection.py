@@ -17,7 +17,8 @@ def drop_documents(docs: DataFrame, verdicts: DataFrame, **further_keys: Column)
     kept, has_id, keys = F.col("kept"), F.col("doc_id").isNotNull(), ["doc_id", *further_keys]
     per_id = verdicts.where(has_id).groupBy("doc_id").agg(F.bool_or(kept).alias("kept"), F.count("*").alias("rows"))
     exceptions = ScratchTable(per_id.where(~kept | (F.col("rows") > 1)).drop("rows"), repeated=F.count_if(kept))
-    wrapped = docs.select("doc_id", *further_keys.values(), F.struct(*map(column, docs.columns))).toDF(*keys, "document")
+    whole_row = F.struct(*map(column, docs.columns))
+    wrapped = docs.select("doc_id", *further_keys.values(), whole_row).toDF(*keys, "document")
     result = wrapped.where(has_id).join(exceptions.rows, "doc_id", "anti").union(wrapped.where(~has_id))
     if exceptions.totals["repeated"]:
         repeated = wrapped.join(exceptions.rows.where(kept), "doc_id", "semi")

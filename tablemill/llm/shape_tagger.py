@@ -24,6 +24,7 @@ for _first, _last, _symbol in (b"aza", b"AZA", b"099", b"\x80\xffa"):
     _SHAPE[_first : _last + 1] = _symbol
 
 _NEIGHBOURS = range(-2, 3)
+_LEARNING_RATE, _MEAN_DECAY, _SQUARE_DECAY = 0.3, 0.8, 0.9
 _OPENING = string.punctuation.replace("+", "").replace("(", "").encode()
 _CLOSING = string.punctuation.encode()
 
@@ -152,9 +153,10 @@ def _fit(
         errors = (probabilities - seen_labels).T.copy()
         by_shape = np.array([[np.bincount(shapes, error, len(has)) for error in errors] for shapes in contexts])
         gradients = np.moveaxis(by_shape @ has, 2, 0), transitions - seen_transitions
+        rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             gradient = gradient + penalty * values
-            mean += 0.2 * (gradient - mean)
-            square += 0.1 * (gradient**2 - square)
-            values -= 0.3 * (1 - (step - 1) / steps) * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-8)
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+            values -= rate * mean / (np.sqrt(square) + 1e-8)
     return parameters

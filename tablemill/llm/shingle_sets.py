@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.llm.arrays import HashGroups, bounds_of, mix, owners_of, ranges, run_sums, window_hashes
+from tablemill.llm.arrays import HashGroups, bounds_of, mix, owners_of, ranges, run_sums, window_hashes, window_starts
 from tablemill.llm.blocks import Block, Inquiry, Owner, Questions, load_words, word_blocks
 from tablemill.llm.texts import numbered_texts, restore_ids
 from tablemill.scratch import written
@@ -27,7 +27,7 @@ _SETS = (
 def shingle_sets(docs: DataFrame, length: int, percent: int, orders: int) -> DataFrame:
     """One stored row per document, with the ``size`` of its set, and two sums that identify the set.
 
-    Only a set that has ``percent`` of its shingles in common with the rest of the corpus can be that similar to another.
+    Only a set that shares ``percent`` of its shingles with the rest of the corpus can be that similar to another.
     Such a set also has these ``shared`` shingles and its ``prefixes``: the tokens that lead it in each ``ordering``,
     each with the size of the ``rest`` from there on. ``oddness`` is low for the most typical of many near copies.
     """
@@ -44,8 +44,8 @@ def _shingles(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
     padded_bounds = bounds_of(np.where(counts > 0, np.maximum(counts, length), 0))
     padded = np.zeros(padded_bounds[-1], np.uint64)
     padded[ranges(padded_bounds[:-1], counts)] = words
-    shingle_counts = np.maximum(np.diff(padded_bounds) - length + 1, 0)
-    return window_hashes(padded, length)[ranges(padded_bounds[:-1], shingle_counts)], owners_of(bounds_of(shingle_counts))
+    starts = window_starts(padded_bounds, length)
+    return window_hashes(padded, length)[starts], owners_of(padded_bounds)[starts]
 
 
 def _magnitudes(_: int, holders: np.ndarray) -> np.ndarray:
@@ -75,7 +75,9 @@ def _describe(length: int, percent: int, orders: int, block: Block) -> Inquiry:
     yield columns["doc_id"], columns["named"], sizes, *sums, oddness, shared, prefixes
 
 
-def _prefixes(tokens: np.ndarray, magnitudes: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, orders: int) -> pa.Array:
+def _prefixes(
+    tokens: np.ndarray, magnitudes: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, orders: int
+) -> pa.Array:
     """For sets of these ``sizes``, laid end to end, the first ``lengths`` tokens under each order."""
     bounds = bounds_of(sizes)
     leading, classes = ranges(bounds[:-1], lengths), owners_of(bounds) << 8 | magnitudes

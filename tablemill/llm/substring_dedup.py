@@ -77,8 +77,9 @@ def _extend(length: int, longer: int, first: bool, block: Block) -> Inquiry:
     elsewhere = yield Questions(keys[groups.firsts])
 
     doc_ids = np.repeat(columns["doc"], np.diff(bounds))[starts]
+    in_two_here = groups.reduce(np.minimum, doc_ids) < groups.reduce(np.maximum, doc_ids)
     shared, candidates = np.zeros((2, len(words)), bool)
-    shared[starts] = groups.spread(elsewhere | (groups.reduce(np.minimum, doc_ids) < groups.reduce(np.maximum, doc_ids)))
+    shared[starts] = groups.spread(elsewhere | in_two_here)
     room = window_starts(bounds, longer)
     candidates[room] = shared[room] & shared[room + longer - length]
     block.save(f"length{longer}", candidates=candidates)

@@ -23,7 +23,11 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_WORD_CLEANING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_CLEANING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _KNOWN_SPLITTING = [
     (None, _BYTE_LEVEL),
     (
