@@ -1,6 +1,7 @@
 """NumPy steps that the operators share: hashing byte spans, numbering equal values and handling ranges."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,12 @@ def combine(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
 
 
 def chain(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """One hash for each ordered pair of hashes."""
-    return mix(before * _FIRST + after)
+    """One hash for each ordered pair of hashes. Both are scrambled already, so half a round of ``mix`` will do."""
+    hashes = before >> 29
+    hashes ^= before
+    hashes *= _FIRST
+    hashes += after
+    return hashes
 
 
 def slide(values: np.ndarray, length: int, join: Callable[..., np.ndarray], reached: int = 1) -> np.ndarray:
@@ -144,17 +149,25 @@ def inverse_order(order: np.ndarray) -> np.ndarray:
 
 
 class HashGroups:
-    """Positions grouped by their 64-bit hash, and by a second hash if one is given. Groups are in hash order."""
+    """Positions grouped by their 64-bit hash, and by a second hash if one is given.
+
+    Groups are in the order of their ``keys``. They have their ``sizes``, and their first positions in ``firsts``.
+    """
 
     def __init__(self, hashes: np.ndarray, checks: np.ndarray | None = None):
         # Sorting hashes whose low bits are their positions is several times faster than an indirect sort.
         low = np.uint64((1 << len(hashes).bit_length()) - 1)
-        order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+        tagged = hashes & ~low
+        tagged |= np.arange(len(hashes), dtype=np.uint64)
+        tagged.sort()
+        order = np.bitwise_and(tagged, low, out=tagged).view(np.int64)
         columns = [hashes[order]] if checks is None else [hashes[order], checks[order]]
         starts = run_starts(*columns)
-        if len(run_starts(columns[0][starts] | low)) < len(starts):
+        self.keys = columns[0][starts]
+        if (self.keys[1:] ^ self.keys[:-1] <= low).any():
             mended = np.lexsort(columns[::-1])
             order, starts = order[mended], run_starts(*(column[mended] for column in columns))
+            self.keys = hashes[order[starts]]
         self._order, self._bounds = order, np.append(starts, len(order))
         self.firsts, self.sizes = order[starts], np.diff(self._bounds)
 
@@ -179,6 +192,21 @@ class HashGroups:
         return first
 
 
+class NumberedGroups(NamedTuple):
+    """What ``HashGroups`` offers without a sort, where each position already has the number of its key."""
+
+    keys: np.ndarray
+    numbers: np.ndarray
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of each group's integers."""
+        return np.bincount(self.numbers, values, len(self.keys)).astype(np.int64)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """One value per position, from one per group."""
+        return values.take(self.numbers)
+
+
 class HashIndex:
     """An open-addressing table that numbers up to ``capacity`` 64-bit hashes in the order they are added."""
 

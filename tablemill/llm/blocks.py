@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablemill.llm.array_files import ArrayFolder
-from tablemill.llm.arrays import bounds_of, number_groups
+from tablemill.llm.arrays import NumberedGroups, bounds_of, number_groups
 from tablemill.llm.packets import PACKETS, Route, empty_packets, records_of, shard_bits_for, shards_of, unpack_replies
 from tablemill.llm.texts import as_arrow, text_batches
 from tablemill.scratch import ScratchFolder, ScratchTable
@@ -83,7 +83,7 @@ class Blocks:
         spark = rows.sparkSession
         self._scratch = ScratchFolder(spark, "blocks")
         self._folder = ArrayFolder.create(spark, self._scratch.path)
-        store = partial(_store, self._folder, int(spark.conf.get(BLOCK_SIZE_SETTING, "1400000")), cut, finish)
+        store = partial(_store, self._folder, int(spark.conf.get(BLOCK_SIZE_SETTING, "1000000")), cut, finish)
         self._listing = ScratchTable(rows.mapInArrow(store, "block long, keys long"), keys=F.sum("keys"))
         self.numbers, self.keys = self._listing.rows.select("block"), self._listing.totals["keys"] or 0
 
@@ -138,11 +138,17 @@ def word_blocks(rows: DataFrame, lower_case: bool = False) -> Blocks:
     return Blocks(rows, cut, _code_words)
 
 
+def load_vocabulary(block: Block) -> tuple[NumberedGroups, np.ndarray, Arrays]:
+    """A block's words grouped by their hashes, the bounds of its texts, and its other columns."""
+    content = block.load()
+    numbers = content["high"].astype(np.int64) << 16 | content["low"]
+    return NumberedGroups(content["words"], numbers), bounds_of(content["counts"]), content
+
+
 def load_words(block: Block) -> tuple[np.ndarray, np.ndarray, Arrays]:
     """The hashes of a block's words, the bounds of its texts, and its other columns."""
-    content = block.load()
-    low, high = content["low"], content["high"].astype(np.int64)
-    return content["words"][high << 16 | low], bounds_of(content["counts"]), content
+    words, bounds, content = load_vocabulary(block)
+    return words.spread(words.keys), bounds, content
 
 
 def _code_words(content: Arrays) -> Arrays:

@@ -9,7 +9,7 @@ Tokens are words with A to Z in lower case, and one end token per text. The firs
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.llm.array_files import ArrayFolder
-from tablemill.llm.arrays import HashGroups, bounds_of, chain, mix, ranges, run_sums
-from tablemill.llm.blocks import Block, Inquiry, Owner, Questions, load_words, word_blocks
+from tablemill.llm.arrays import HashGroups, NumberedGroups, bounds_of, chain, mix, run_sums
+from tablemill.llm.blocks import Arrays, Block, Inquiry, Owner, Questions, load_vocabulary, word_blocks
 from tablemill.llm.hash_arrays import build_table, find_rows
 from tablemill.llm.packets import records_of, shard_bits_for
 from tablemill.llm.texts import numbered_texts, restore_ids
 from tablemill.scratch import freeing_shuffles, written
+from tablemill.session import changed_settings, shuffle_partitions
 from tablemill.sources.filesystem import Folder
 
 _BEGIN, _END = mix(np.array([1, 2]))
 _DESCRIPTION = "model.json"
+_BITS_IN_A_SHARD = 48
 _WORTH_A_WAVE = 5_000_000
 
 # As a context, an n-gram has the total count of its extensions, and how many have a count of 1, of 2 and of more.
@@ -76,7 +78,7 @@ def train_language_model(docs: DataFrame, path: str, order: int = 3) -> Language
     shard_bits, discounts = shard_bits_for(spark, blocks.keys), []
     for length in range(order, 0, -1):
         owner = Owner(_count_layout(length, order), np.dtype("u8"), partial(_store_counts, folder, length, shard_bits))
-        tallies = blocks.inquire(partial(_count, length, order), owner, _TALLIES, shard_bits=shard_bits)
+        tallies = blocks.inquire(partial(_count, length, order, shard_bits), owner, _TALLIES, shard_bits=shard_bits)
         with freeing_shuffles(spark):
             *rare, distinct, total, tokens = (value or 0 for value in tallies.groupBy().sum().first())
         discounts.insert(0, estimate_discounts(*rare))
@@ -107,36 +109,41 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> Da
     Every row is scored by itself, whatever its id and however often it comes. A null or empty text is an end token
     alone. Other columns are ignored, and an empty table gives no rows.
     """
-    blocks = word_blocks(numbered_texts(docs), lower_case=True)
+    spark, blocks = docs.sparkSession, word_blocks(numbered_texts(docs), lower_case=True)
     waves = min(waves, blocks.keys // _WORTH_A_WAVE + 1)
-    shard_bits = max(model.shard_bits, shard_bits_for(docs.sparkSession, blocks.keys * len(model.discounts) // waves))
+    shard_bits = max(model.shard_bits, shard_bits_for(spark, blocks.keys * len(model.discounts) // waves))
     owner = Owner(_LOOKUP, _ENTRY, partial(_look_up, model, shard_bits))
     schema = "doc_id long, named boolean, n_tokens long, n_known long, base_score double, score double"
-    parts = []
-    for wave in range(waves):
-        among = blocks.numbers.where(F.pmod(F.col("block") + F.shiftright("block", 20), F.lit(waves)) == wave)
-        parts.append(written(blocks.inquire(partial(_score, model), owner, schema, among, shard_bits)))
+    parts, partitions = [], max(shuffle_partitions(spark) // waves, spark.sparkContext.defaultParallelism)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for wave in range(waves):
+            among = blocks.numbers.where(F.pmod(F.col("block") + F.shiftright("block", 20), F.lit(waves)) == wave)
+            parts.append(written(blocks.inquire(partial(_score, model), owner, schema, among, shard_bits)))
     blocks.drop()
     scores = restore_ids(reduce(lambda earlier, later: earlier.union(later), parts))
     return scores.withColumn("perplexity", 10 ** (-F.col("score") / F.col("n_tokens")))
 
 
-def _marked_tokens(words: np.ndarray, word_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words between a begin mark and an end token, and the new bounds."""
+def _load_tokens(block: Block) -> tuple[NumberedGroups, np.ndarray, Arrays]:
+    """Each text's words between a begin mark and an end token, the texts' bounds, and their other columns."""
+    words, word_bounds, columns = load_vocabulary(block)
     bounds = bounds_of(np.diff(word_bounds) + 2)
-    tokens = np.full(bounds[-1], _END)
-    tokens[bounds[:-1]] = _BEGIN
-    tokens[ranges(bounds[:-1] + 1, np.diff(word_bounds))] = words
-    return tokens, bounds
+    marks = np.tile([len(words.keys), len(words.keys) + 1], len(bounds) - 1)
+    numbers = np.insert(words.numbers, np.repeat(word_bounds, 2)[1:-1], marks)
+    return NumberedGroups(np.append(words.keys, [_BEGIN, _END]), numbers), bounds, columns
 
 
-def _ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """For each length up to ``order``, the hashes of the n-grams that end at each position."""
-    yield (hashes := tokens)
-    for _ in range(order - 1):
+def _ngrams(tokens: NumberedGroups, bounds: np.ndarray, length: int, shard_bits: int) -> NumberedGroups | HashGroups:
+    """The positions grouped by the n-grams that end there. Bits that the tables would not store are left out."""
+    if length == 1:
+        return tokens
+    hashes = single = tokens.spread(tokens.keys)
+    for _ in range(length - 1):
         contexts = np.roll(hashes, 1)
         contexts[bounds[:-1]] = _BEGIN
-        yield (hashes := chain(contexts, tokens))
+        hashes = chain(contexts, single)
+    hashes &= ~np.uint64((1 << max(64 - shard_bits - _BITS_IN_A_SHARD, 0)) - 1)
+    return HashGroups(hashes)
 
 
 def _count_layout(length: int, order: int) -> np.dtype:
@@ -144,13 +151,11 @@ def _count_layout(length: int, order: int) -> np.dtype:
     return np.dtype([("key", "u8"), ("count", "u4"), *as_context, *([("occurrences", "u4")] if length == 1 else [])])
 
 
-def _count(length: int, order: int, block: Block) -> Inquiry:
+def _count(length: int, order: int, shard_bits: int, block: Block) -> Inquiry:
     """Contribute to the counts of one length, and save the counts of the n-grams that this block represents."""
-    tokens, bounds = _marked_tokens(*load_words(block)[:2])
-    *_, hashes = _ngrams(tokens, bounds, length)
-    predicted = np.ones(len(tokens), bool)
+    tokens, bounds, _ = _load_tokens(block)
+    groups, predicted = _ngrams(tokens, bounds, length, shard_bits), np.ones(bounds[-1], bool)
     predicted[bounds[:-1]] = False
-    groups = HashGroups(hashes)
 
     def contributions() -> dict[str, np.ndarray]:
         shares = {"count": predicted, "occurrences": predicted}
@@ -160,10 +165,10 @@ def _count(length: int, order: int, block: Block) -> Inquiry:
             shares |= {"count": longer > 0, "total": after, "once": after == 1, "twice": after == 2, "often": after > 2}
         return {name: groups.sums(shares[name]) for name in _count_layout(length, order).names[1:]}
 
-    counts = yield Questions(hashes[groups.firsts], contributions)
+    counts = yield Questions(groups.keys, contributions)
 
     if length > 1:
-        represented = np.zeros(len(tokens), np.min_scalar_type(counts.max()))
+        represented = np.zeros(bounds[-1], np.min_scalar_type(counts.max()))
         represented[groups.firsts] = counts
         block.save(f"length{length}", represented=represented)
     rare = [np.count_nonzero(counts == count) for count in (1, 2, 3, 4)]
@@ -174,7 +179,7 @@ def _store_counts(folder: ArrayFolder, length: int, shard_bits: int, shard: int,
     """Store one shard of one length. The first block with an n-gram is told its count, and the others 0."""
     groups = HashGroups(shares["key"])
     counts = {name: groups.sums(shares[name]) for name in shares.dtype.names[1:]}
-    table = build_table(shares["key"][groups.firsts], counts, shard_bits, np.uint64 if length == 1 else np.uint32)
+    table = build_table(groups.keys, counts, shard_bits, np.uint64 if length == 1 else np.uint32)
     folder.save(f"{length}-grams-{shard}", table)
     answers = np.zeros(len(shares), np.uint64)
     answers[groups.firsts] = counts["count"]
@@ -182,14 +187,11 @@ def _store_counts(folder: ArrayFolder, length: int, shard_bits: int, shard: int,
 
 
 def _score(model: LanguageModel, block: Block) -> Inquiry:
-    words, word_bounds, columns = load_words(block)
-    tokens, bounds = _marked_tokens(words, word_bounds)
-    levels, keys = [], []
-    for hashes in _ngrams(tokens, bounds, len(model.discounts)):
-        levels.append(HashGroups(hashes))
-        keys.append(hashes[levels[-1].firsts])
-    sizes, lengths = list(map(len, keys)), np.arange(1, len(keys) + 1, dtype=np.uint8)
-    answers = yield Questions(np.concatenate(keys), lambda: {"length": np.repeat(lengths, sizes)})
+    tokens, bounds, columns = _load_tokens(block)
+    lengths = range(1, len(model.discounts) + 1)
+    levels = [_ngrams(tokens, bounds, length, model.shard_bits) for length in lengths]
+    keys, sizes = np.concatenate([groups.keys for groups in levels]), [len(groups.keys) for groups in levels]
+    answers = yield Questions(keys, lambda: {"length": np.repeat(np.array(lengths, np.uint8), sizes)})
 
     answers = np.split(answers, np.cumsum(sizes))
     probability, total, backoff = 1 / (model.vocabulary + 1), model.total, model.backoff

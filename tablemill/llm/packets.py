@@ -21,7 +21,7 @@ from tablemill.session import shuffle_partitions
 PACKETS = "sender long, receiver long, records binary"
 DIRECT_BITS_SETTING = "spark.tablemill.directShardBits"
 
-_SHARD_RECORDS = 1_500_000
+_SHARD_RECORDS = 1_200_000
 
 
 def records_of(layout: np.dtype, **columns: np.ndarray) -> np.ndarray:
@@ -44,9 +44,11 @@ def shards_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
 
 def address(records: np.ndarray, shards: np.ndarray, sender: int) -> pa.RecordBatch:
     """One packet for each shard that gets records. They keep their order within it."""
-    order = group_order(shards)
-    starts = run_starts(shards[order])
-    return pack(records.take(order), np.append(starts, len(order)), sender, shards[order[starts]])
+    if not _is_sorted(shards):
+        order = group_order(shards)
+        records, shards = records.take(order), shards[order]
+    starts = run_starts(shards)
+    return pack(records, np.append(starts, len(shards)), sender, shards[starts])
 
 
 def pack(records: np.ndarray, bounds: np.ndarray, sender: int, receivers: np.ndarray) -> pa.RecordBatch:
@@ -129,9 +131,14 @@ class Route(NamedTuple):
 
 def unpack_replies(replies: pa.Table, layout: np.dtype, shards: np.ndarray) -> np.ndarray:
     """The answers in the order of the records that were sent to these shards."""
-    return unpack(replies, layout)[0].take(inverse_order(group_order(shards)))
+    answers = unpack(replies, layout)[0]
+    return answers if _is_sorted(shards) else answers.take(inverse_order(group_order(shards)))
 
 
 def empty_packets(receivers: DataFrame) -> DataFrame:
     """A packet without records for each number in a table's only column."""
     return receivers.select(F.lit(-1), *receivers.columns, F.lit(b""))
+
+
+def _is_sorted(shards: np.ndarray) -> bool:
+    return (shards[1:] >= shards[:-1]).all()

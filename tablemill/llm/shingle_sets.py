@@ -58,7 +58,7 @@ def _describe(length: int, percent: int, orders: int, block: Block) -> Inquiry:
     tokens, owners = _shingles(words, word_bounds, length)
     groups = HashGroups(tokens)
     distinct = groups.first_per_owner(owners)
-    magnitudes = yield Questions(tokens[groups.firsts], lambda: {"documents": groups.sums(distinct)})
+    magnitudes = yield Questions(groups.keys, lambda: {"documents": groups.sums(distinct)})
 
     tokens, owners, magnitudes = tokens[distinct], owners[distinct], groups.spread(magnitudes)[distinct]
     bounds = np.searchsorted(owners, np.arange(len(word_bounds)))

@@ -72,9 +72,8 @@ def _extend(length: int, longer: int, first: bool, block: Block) -> Inquiry:
     """Save as candidates those windows of the longer length whose halves are both in two documents."""
     words, bounds, columns = load_words(block)
     starts = _candidates(block, bounds, length, first)
-    keys = window_hashes(words, length)[starts]
-    groups = HashGroups(keys)
-    elsewhere = yield Questions(keys[groups.firsts])
+    groups = HashGroups(window_hashes(words, length)[starts])
+    elsewhere = yield Questions(groups.keys)
 
     doc_ids = np.repeat(columns["doc"], np.diff(bounds))[starts]
     in_two_here = groups.reduce(np.minimum, doc_ids) < groups.reduce(np.maximum, doc_ids)
@@ -98,7 +97,7 @@ def _settle(window: int, first: bool, block: Block) -> Inquiry:
     keys, checks = window_hashes(words, window)[starts], window_hashes(mix(words), window)[starts]
     groups, doc_ids = HashGroups(keys, checks), np.repeat(columns["doc"], np.diff(bounds))[starts]
     earliest = groups.reduce(np.minimum, doc_ids)
-    earlier = yield Questions(keys[groups.firsts], lambda: {"check": checks[groups.firsts], "doc": earliest})
+    earlier = yield Questions(groups.keys, lambda: {"check": checks[groups.firsts], "doc": earliest})
 
     repeated = groups.spread(earlier) | (doc_ids > groups.spread(earliest))
     owners, *span = mark_windows(starts[repeated], window, bounds)

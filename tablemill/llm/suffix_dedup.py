@@ -82,7 +82,7 @@ def _compare(length: int, block: Block) -> Inquiry:
     keys = slide(octets, length, chain, reached=8)[starts]
     checks = slide(mix(octets), length, chain, reached=8)[starts].astype(np.uint32)
     groups = HashGroups(keys, checks)
-    elsewhere = yield Questions(keys[groups.firsts], lambda: {"check": checks[groups.firsts]})
+    elsewhere = yield Questions(groups.keys, lambda: {"check": checks[groups.firsts]})
 
     owners, *span = mark_windows(starts[groups.spread(elsewhere | (groups.sizes > 1))], length, bounds)
     yield content["doc"][owners], content["version"][owners], *(edge + content["start"][owners] for edge in span)
