@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablemill.session import changed_settings
 from tablemill.sources.filesystem import Folder
@@ -65,18 +65,18 @@ class ScratchTable(ScratchFolder):
     """Rows computed once into a scratch folder, as Parquet.
 
     Unlike a checkpoint, the files tell Spark the true size of the rows, so it can broadcast them if they turn out
-    to be small. ``totals`` are aggregates that are taken during the write.
+    to be small. ``totals`` are aggregates over the stored rows.
     """
 
     def __init__(self, rows: DataFrame, partition_by: Sequence[str] = (), **totals: Column):
-        spark, schema, observation = rows.sparkSession, rows.schema, Observation()
+        spark = rows.sparkSession
         super().__init__(spark, "rows")
-        if totals:
-            rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
         with freeing_shuffles(spark):
             rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by))
-        self.rows = spark.read.schema(schema).parquet(self.path)
-        self.totals = observation.get if totals else {}
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
+        # An observation would save this pass, but after one Spark 4.1 cannot apply a freshly fitted logistic model.
+        named = [total.alias(name) for name, total in totals.items()]
+        self.totals = self.rows.agg(*named).first().asDict() if totals else {}
 
 
 def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
