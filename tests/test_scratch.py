@@ -4,8 +4,11 @@ from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from tablemill.scratch import scratch_path, shared_folder, written
+from tablemill.scratch import ScratchTable, scratch_path, shared_folder, written
 from tablemill.sources.database import Database
 
 
@@ -15,10 +18,18 @@ def test_scratch_tables_go_to_new_paths_in_the_shared_folder(spark):
     assert urlsplit(file).path.startswith(urlsplit(shared_folder(spark)).path)
 
 
+def test_a_session_that_took_totals_can_still_apply_a_logistic_model(spark):
+    rows = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), (F.col("id") % 2).alias("label"))
+    table = ScratchTable(rows, ones=F.sum("label"))
+    assert table.totals == {"ones": 2}
+    assert len(LogisticRegression(maxIter=2).fit(table.rows).transform(table.rows).collect()) == 4
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 @pytest.mark.parametrize("needs_a_setting", [shared_folder, Database.for_session])
-def test_a_cluster_gets_no_machine_local_default(needs_a_setting):
+def test_a_cluster_gets_no_machine_local_default(needs_a_setting, master):
     cluster = Mock()
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="every executor can reach"):
         needs_a_setting(cluster)
