@@ -19,7 +19,7 @@ from tablemill.sources.tables import table_from_rows
 from tests.llm.corpora import table, words_of
 from tests.support import bag, executed_plan
 
-patient = settings(deadline=None, database=None)
+patient = settings(deadline=None, derandomize=True)
 
 
 @patient

@@ -24,7 +24,7 @@ def plain_groups(rows, choose):
             yield doc_id, choose(ids), len(ids), place == ids.index(choose(ids)), hashlib.sha256(text.encode()).digest()
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("ab", max_size=6).map(str.encode), min_size=1), st.sampled_from([1, 3000, 10**9]))
 def test_a_string_is_held_with_all_its_rows_or_spilled_with_all(strings, memory_bytes):
     trie = RadixTrie(memory_bytes)

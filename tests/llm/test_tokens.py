@@ -43,7 +43,7 @@ def small_cache(name):
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
-@settings(max_examples=600, deadline=None, database=None)
+@settings(max_examples=600, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6))
 def test_the_ids_of_pretokens_add_up_to_those_of_the_text(name, strings):
     texts, cached = Texts.of(pa.array(strings)), small_cache(name)
@@ -86,7 +86,7 @@ def test_least_squares_finds_a_perfect_packing_that_best_fit_misses():
     assert plan_sequences(np.bincount([3, 3, 4] * 1000, minlength=11)) == [((3, 3, 4), 1000)]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**12]), min_size=1, max_size=24))
 def test_a_plan_has_exactly_one_place_for_each_piece(counts):
     places = Counter()
