@@ -6,7 +6,7 @@ a suffix are consecutive and form its stretch. Where sorted neighbours have the
 equal too, and are repeated whole, or they differ, and are disputed: some of their windows may still be equal.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -20,6 +20,7 @@ SHORTEST_MATCH = 8
 REPEATED, DISPUTED = 1, 2
 
 _HEAD_BYTES = 32
+_WINDOWS_AT_ONCE = 100_000
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,27 +30,32 @@ def entry_layout(min_length: int) -> np.dtype:
     return np.dtype([("head", f"S{min(min_length, _HEAD_BYTES)}"), ("digest", "u8"), *place, ("state", "u1")])
 
 
-def elect_suffixes(texts: Texts, docs: np.ndarray, versions: np.ndarray, min_length: int) -> np.ndarray:
-    """The entries of a batch of texts, not yet sorted."""
-    layout, windows = entry_layout(min_length), window_starts(texts.bounds, min_length)
-    if not len(windows):
-        return np.zeros(0, layout)
-    data, head = np.ascontiguousarray(texts.data), layout["head"]
-    # The position in the low half lets the leftmost of equal suffixes win.
-    ranks = (eight_bytes(data) * _SCRAMBLER >> 32 << 32) + np.arange(len(data) + 1, dtype=np.uint64)
-    elected = slide(ranks, min_length - head.itemsize + 1, np.minimum).astype(np.uint32)[windows]
-    firsts = run_starts(elected)
-    starts, lengths = windows[firsts], np.diff(firsts, append=len(windows)) + min_length - 1
-    owners = np.searchsorted(texts.bounds, starts, "right") - 1
-    return records_of(
-        layout,
-        head=np.ndarray(len(data) - head.itemsize + 1, head, data, strides=(1,))[elected[firsts]],
-        digest=span_hashes(data, starts, starts + lengths),
-        doc=docs[owners],
-        version=versions[owners],
-        start=starts - texts.bounds[owners],
-        length=lengths,
-    )
+def elect_suffixes(texts: Texts, docs: np.ndarray, versions: np.ndarray, min_length: int) -> Iterator[np.ndarray]:
+    """The entries of a batch of texts, not yet sorted.
+
+    In a run of one byte every window elects a suffix of its own, so windows are taken in portions of bounded size.
+    """
+    layout = entry_layout(min_length)
+    head = layout["head"]
+    for low in range(0, len(texts.data), _WINDOWS_AT_ONCE):
+        data = np.ascontiguousarray(texts.data[low : low + _WINDOWS_AT_ONCE + min_length - 1])
+        if not len(windows := window_starts(np.clip(texts.bounds - low, 0, len(data)), min_length)):
+            continue
+        # The position in the low half lets the leftmost of equal suffixes win.
+        ranks = (eight_bytes(data) * _SCRAMBLER >> 32 << 32) + np.arange(len(data) + 1, dtype=np.uint64)
+        elected = slide(ranks, min_length - head.itemsize + 1, np.minimum).astype(np.uint32)[windows]
+        firsts = run_starts(elected)
+        starts, lengths = windows[firsts], np.diff(firsts, append=len(windows)) + min_length - 1
+        owners = np.searchsorted(texts.bounds, low + starts, "right") - 1
+        yield records_of(
+            layout,
+            head=np.ndarray(len(data) - head.itemsize + 1, head, data, strides=(1,))[elected[firsts]],
+            digest=span_hashes(data, starts, starts + lengths),
+            doc=docs[owners],
+            version=versions[owners],
+            start=low + starts - texts.bounds[owners],
+            length=lengths,
+        )
 
 
 def sort_and_scan(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

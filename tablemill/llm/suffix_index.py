@@ -103,7 +103,7 @@ class SuffixIndex:
 
 def _sort_partition(min_length: int, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort and scan a partition's suffixes in runs of bounded size, and send each run's entries to their shards."""
-    elected = (elect_suffixes(*batch, min_length) for batch in text_batches(batches, 1 << 18))
+    elected = (entries for batch in text_batches(batches) for entries in elect_suffixes(*batch, min_length))
     sender = TaskContext.get().partitionId() << 20
     while True:
         taken = []

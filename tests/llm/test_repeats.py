@@ -91,6 +91,13 @@ def test_a_match_needs_its_last_byte_and_never_spans_documents(spark):
     assert bag(removed) == bag([(1, [(400, 600)]), (2, []), (3, [(1, 201)]), (4, []), (5, [])])
 
 
+def test_very_long_texts_and_long_runs_of_one_byte(spark):
+    text = "".join(random.Random(0).choices("abcdefgh ", k=250_000))
+    rows = [(1, text), (2, text[99_900:100_100] + "!" + text[150_000:] + "?"), (3, f"<{'z' * 1_000_000}>")]
+    result = remove_repeated_strings(table(spark, rows, 1), batches=1)
+    assert bag(result.select(STRING_COLUMNS)) == bag(plain_strings(rows, 200))
+
+
 def test_a_lasting_index_merges_equal_levels_and_takes_no_batch_twice(spark, tmp_path, through_relays):
     rows, sizes = untidy_corpus(2), []
     for number in range(5):
