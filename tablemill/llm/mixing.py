@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, constant_array
 from tablemill.llm.texts import WORD_PATTERN
+from tablemill.operators.joins import join_skewed
 from tablemill.operators.ordering import number_rows
 from tablemill.scratch import written
 from tablemill.session import shuffle_partitions
@@ -68,7 +69,8 @@ def mix_sources(
     """The mixture itself: each row of ``docs``, with all its columns, as often as ``plan_mixture`` takes it."""
     rows = docs.select("doc_id", _source(), _size(), F.struct(*map(column, docs.columns)).alias("document"))
     drawn = _draw(rows, weighting, max_epochs, budget_share, seed)
-    return drawn.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("document.*")
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return drawn.select("document", repeats).select("document.*")
 
 
 def fill_targets(sources: DataFrame, max_epochs: float, budget_share: float) -> DataFrame:
@@ -105,25 +107,33 @@ def _size() -> Column:
 def _draw(rows: DataFrame, weighting: Weighting, max_epochs: float, budget_share: float, seed: int) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``.
 
-    The seeded order of each source is cut into slices by the leading bits of the draw. Running totals are taken within
-    slices and over the slices' sums, so a large source is spread over all tasks.
+    The seeded order of each source is cut into slices by the leading bits of the draw. The slices' sums tell in which
+    one the partial epoch ends. Only the documents of that slice are put in order; all others stay where they are.
     """
     if max_epochs <= 0 or budget_share < 0:
         raise ValueError("max_epochs must be positive and budget_share must not be negative")
     slice_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     draw = F.xxhash64(F.lit(seed), "doc_id")
     # A struct compares equal to itself even if the source in it is null.
-    sliced = rows.withColumn("slice", F.struct("source", F.shiftright(draw, 64 - slice_bits).alias("number")))
+    sliced = rows.withColumns({"origin": F.struct("source"), "slice": F.shiftright(draw, 64 - slice_bits)})
 
-    slices = written(sliced.groupBy("slice").agg(F.sum("size").alias("slice_size")))
-    sources = slices.groupBy(F.col("slice.source").alias("source")).agg(F.sum("slice_size").alias("source_size"))
-    targets = fill_targets(written(weighting(sources)), max_epochs, budget_share)
-    earlier = F.sum("slice_size").over(Window.partitionBy("slice.source").orderBy("slice.number")) - F.col("slice_size")
-    starts = slices.withColumn("earlier", earlier).join(targets, F.col("slice.source").eqNullSafe(F.col("source")))
-
-    in_slice = Window.partitionBy("slice").orderBy(draw, "size").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("earlier") + F.sum("size").over(in_slice) - F.col("size") / 2
+    slices = written(sliced.groupBy("origin", "slice").agg(F.sum("size").alias("slice_size")))
+    sources = slices.groupBy(F.col("origin.source").alias("source")).agg(F.sum("slice_size").alias("source_size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    drawn_again = middle < F.col("target") - epochs * F.col("source_size")
-    joined = sliced.join(starts.select("slice", "earlier", "source_size", "target"), "slice")
-    return joined.withColumn("copies", epochs + drawn_again.cast("long")).drop("slice", "earlier")
+    targets = fill_targets(written(weighting(sources)), max_epochs, budget_share).withColumns(
+        {"origin": F.struct("source"), "epochs": epochs, "rest": F.col("target") - epochs * F.col("source_size")}
+    )
+    running = slices.withColumn("reached", F.sum("slice_size").over(Window.partitionBy("origin").orderBy("slice")))
+    ends = (
+        running.join(targets, "origin")
+        .where(F.col("reached") >= F.least("rest", "source_size"))
+        .groupBy("origin", "source_size", "target", "epochs", "rest")
+        .agg(F.min("slice").alias("last_slice"), F.min(F.col("reached") - F.col("slice_size")).alias("earlier"))
+    )
+
+    joined, position = join_skewed(sliced, written(ends), "origin"), F.col("slice") - F.col("last_slice")
+    in_turn = Window.partitionBy("origin").orderBy(draw, "size").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("earlier") + F.sum("size").over(in_turn) - F.col("size") / 2
+    clear = joined.where(position != 0).withColumn("again", position < 0)
+    ordered = joined.where(position == 0).withColumn("again", middle < F.col("rest"))
+    return clear.union(ordered).withColumn("copies", F.col("epochs") + F.col("again").cast("long"))
