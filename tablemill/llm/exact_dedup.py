@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablemill.llm.radix_trie import RadixTrie, Terminal
 from tablemill.llm.selection import drop_documents
 from tablemill.llm.texts import identified_texts, text_bytes
+from tablemill.llm.workers import in_small_batches
 from tablemill.scratch import ScratchTable
 from tablemill.session import shuffle_partitions
 
@@ -39,6 +40,7 @@ _ROWS = pa.schema(
 _BATCH_BYTES = 4 << 20
 
 
+@in_small_batches
 def find_copies(docs: DataFrame, keep: str = "smallest", memory_bytes: int = 96 << 20) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's SHA-256 ``digest``.
 

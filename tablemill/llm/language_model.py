@@ -23,6 +23,7 @@ from tablemill.llm.blocks import Arrays, Block, Inquiry, Owner, Questions, load_
 from tablemill.llm.hash_arrays import build_table, find_rows
 from tablemill.llm.packets import records_of, shard_bits_for
 from tablemill.llm.texts import numbered_texts, restore_ids
+from tablemill.llm.workers import in_small_batches
 from tablemill.scratch import freeing_shuffles, written
 from tablemill.session import changed_settings, shuffle_partitions
 from tablemill.sources.filesystem import Folder
@@ -63,6 +64,7 @@ class LanguageModel:
         return cls(**{**described, "uri": ArrayFolder.create(spark, path).uri})
 
 
+@in_small_batches
 def train_language_model(docs: DataFrame, path: str, order: int = 3) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens into the new folder ``path``, which all workers must reach.
 
@@ -99,6 +101,7 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [0.5, 1.0, 1.5]
 
 
+@in_small_batches
 def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 

@@ -63,8 +63,8 @@ def pack(records: np.ndarray, bounds: np.ndarray, sender: int, receivers: np.nda
 
 def unpack(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The records of all packets in the order of their senders, the packets' bounds, and those senders."""
-    senders, contents = packets["sender"].to_numpy(), packets["records"].to_pylist()
-    order = [number for number in np.argsort(senders, kind="stable").tolist() if contents[number]]
+    senders, contents = packets["sender"].to_numpy(), [value.as_buffer() for value in packets["records"]]
+    order = [number for number in np.argsort(senders, kind="stable").tolist() if len(contents[number])]
     bounds = bounds_of([len(contents[number]) // layout.itemsize for number in order])
     matrix, cuts = np.empty((bounds[-1], layout.itemsize), np.uint8), bounds.tolist()
     for number, low, high in zip(order, cuts, cuts[1:]):

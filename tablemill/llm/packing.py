@@ -17,13 +17,14 @@ from tablemill.llm.arrays import bounds_of, ranges, run_sums
 from tablemill.llm.packing_plan import Pattern, plan_sequences
 from tablemill.llm.texts import Texts, numbered_texts, restore_ids, text_batches
 from tablemill.llm.tokenizing import PretokenCache, read_tokenizer
-from tablemill.llm.workers import PerWorker
+from tablemill.llm.workers import PerWorker, in_small_batches
 from tablemill.scratch import written
 
 # The pieces of one size are ranked in this many independent lanes, so a common size is no hot key.
 _LANES = 1024
 
 
+@in_small_batches
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablemill.llm.arrays import HashGroups, bounds_of, mix, owners_of, ranges, run_sums, window_hashes, window_starts
 from tablemill.llm.blocks import Block, Inquiry, Owner, Questions, load_words, word_blocks
 from tablemill.llm.texts import numbered_texts, restore_ids
+from tablemill.llm.workers import in_small_batches
 from tablemill.scratch import written
 
 _HOLDERS = np.dtype([("key", "u8"), ("documents", "u4")])
@@ -24,6 +25,7 @@ _SETS = (
 )
 
 
+@in_small_batches
 def shingle_sets(docs: DataFrame, length: int, percent: int, orders: int) -> DataFrame:
     """One stored row per document, with the ``size`` of its set, and two sums that identify the set.
 

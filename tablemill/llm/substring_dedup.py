@@ -27,6 +27,7 @@ from tablemill.llm.marks import (
     span_lists,
 )
 from tablemill.llm.texts import Texts, is_space, spread, text_bytes
+from tablemill.llm.workers import in_small_batches
 from tablemill.scratch import ScratchTable
 from tablemill.sources.tables import table_from_rows
 
@@ -34,6 +35,7 @@ _SEEN = np.dtype([("key", "u8")])
 _SEEN_IN = np.dtype([("key", "u8"), ("check", "u8"), ("doc", "i8")])
 
 
+@in_small_batches
 def remove_repeated_passages(docs: DataFrame, window: int = 13, first_length: int = 4) -> DataFrame:
     """Add ``n_words``, ``n_removed``, the ``removed_spans`` in words, and ``kept_text``, the rest joined by spaces.
 

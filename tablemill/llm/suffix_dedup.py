@@ -27,11 +27,13 @@ from tablemill.llm.marks import (
 )
 from tablemill.llm.suffix_index import SuffixIndex
 from tablemill.llm.texts import Texts, text_batches, text_bytes, total_bytes
+from tablemill.llm.workers import in_small_batches
 from tablemill.scratch import ScratchFolder
 
 _WINDOW = np.dtype([("key", "u8"), ("check", "u4")])
 
 
+@in_small_batches
 def remove_repeated_strings(docs: DataFrame, min_length: int = 200, batches: int = 4) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, the longest ``removed_spans`` in bytes, and the other bytes as ``kept_bytes``.
 

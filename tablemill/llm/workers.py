@@ -4,20 +4,34 @@ import math
 import pickle
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import reduce, wraps
 from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.session import shuffle_partitions
+from tablemill.session import changed_settings, shuffle_partitions
 
 T = TypeVar("T")
 
 _FAN_IN = 8
 
 
+def in_small_batches(operator: Callable[..., T]) -> Callable[..., T]:
+    """Let the jobs that an operator on a DataFrame runs hand Python a few MB at a time.
+
+    Spark's usual batches of long rows take hundreds of MB outside the heap, in the JVM and in the workers.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments: Any, **options: Any) -> T:
+        with changed_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}):
+            return operator(docs, *arguments, **options)
+
+    return run
+
+
 class PerWorker(Generic[T]):
     """An object that each Python worker builds once, as ``build(*arguments)``, and keeps from task to task.
 
@@ -37,6 +51,7 @@ class PerWorker(Generic[T]):
         return holder["built"]
 
 
+@in_small_batches
 def summarize(rows: DataFrame, fold: Callable[[Iterable[pa.RecordBatch]], T], merge: Callable[[T, T], T]) -> T:
     """Fold each partition into a summary of bounded size and merge the summaries as a tree.
 
