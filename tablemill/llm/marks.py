@@ -34,15 +34,16 @@ def mark_windows(starts: np.ndarray, length: int, bounds: np.ndarray) -> tuple[n
 
 def gather_marks(marks: DataFrame) -> DataFrame:
     """One stored row per marked document: its key and its sorted ``marks``, each packed into a number."""
-    packed = F.sort_array(F.collect_set(F.shiftleft("start", 32) + F.col("end")))
+    # Java hashes a number by the difference of its halves, so a start goes with its length and not with its end.
+    packed = F.sort_array(F.collect_set(F.shiftleft("start", 32) + F.col("end") - F.col("start")))
     return written(marks.groupBy("doc", "version").agg(packed.alias("marks")))
 
 
 def marked_positions(marks: Sequence[np.ndarray], bounds: np.ndarray) -> np.ndarray:
     """Which positions of texts with these bounds lie in one of their gathered marks."""
     packed = np.concatenate(marks)
-    offsets = np.repeat(bounds[:-1], list(map(len, marks)))
-    return covered(bounds[-1], offsets + (packed >> 32), offsets + (packed & 0xFFFFFFFF))
+    starts = np.repeat(bounds[:-1], list(map(len, marks))) + (packed >> 32)
+    return covered(bounds[-1], starts, starts + (packed & 0xFFFFFFFF))
 
 
 def span_lists(marked: np.ndarray, bounds: np.ndarray) -> pa.Array:
