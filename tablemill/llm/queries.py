@@ -6,11 +6,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.llm.decontamination import NORMAL_WORD_PATTERN, decontaminate, index_items
 from tablemill.llm.exact_dedup import find_copies
+from tablemill.llm.fill_in_middle import fill_in_middle, restore_text
 from tablemill.llm.jaccard_join import JaccardJoin
 from tablemill.llm.language_model import score_documents, train_language_model
 from tablemill.llm.mixing import plan_mixture, repeating_weights
 from tablemill.llm.packing import pack_documents
+from tablemill.llm.periodic_runs import collapse_runs, strongest_run
 from tablemill.llm.quality import fit_log_ratios, judge_quality
 from tablemill.llm.substring_dedup import remove_repeated_passages
 from tablemill.llm.suffix_dedup import remove_repeated_strings
@@ -141,5 +144,88 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of each document repeat ten words of a test item, or all of a shorter one, and of which items."""
+    index = index_items(load_table(spark, data_dir, "benchmark"), min_length=10, coverage_percent=100)
+    names = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    items = F.size("item_ids").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256")
+    return decontaminate(_texts(spark, data_dir), index).select("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+_NORMAL_WORDS_SQL = (
+    f"regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), "
+    f"'{NORMAL_WORD_PATTERN}')"
+)
+
+BENCHMARK_OVERLAPS_SQL = f"""
+    WITH split AS (SELECT doc_id, {_NORMAL_WORDS_SQL} AS w FROM documents),
+    items AS (SELECT item_id, {_NORMAL_WORDS_SQL} AS w, least(len(w), 10) AS n FROM benchmark),
+    windows AS (
+        SELECT item_id, n, unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS passage
+        FROM items WHERE n > 0),
+    passages AS (
+        SELECT doc_id, unnest(range(len(w) - n + 1)) AS place,
+               unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS passage
+        FROM split, (SELECT DISTINCT n FROM windows)),
+    hits AS (SELECT doc_id, item_id, unnest(range(place, place + n)) AS word FROM passages JOIN windows USING (passage))
+    SELECT doc_id, any_value(len(w)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
+           n_hit > 0 AS contaminated
+    FROM split LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
+def middle_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of the output and of its way back."""
+    arranged = fill_in_middle(_texts(spark, data_dir), unit="token", percent=90, suffix_first_percent=20, seed=1)
+    return arranged.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+MIDDLE_FILLS_SQL = """
+    WITH split AS (
+        SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS u, len(u) AS n,
+               [('0x' || sha256('1:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+        FROM documents),
+    parts AS (
+        SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+               coalesce(array_to_string(u[1:a], ''), '') AS prefix,
+               coalesce(array_to_string(u[a + 1:b], ''), '') AS middle,
+               coalesce(array_to_string(u[b + 1:n], ''), '') AS suffix,
+               CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                    WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+        FROM split)
+    SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+           if(form = 'plain', NULL, length(middle)) AS middle_chars,
+           sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                            WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                            ELSE whole END) AS output_sha256,
+           sha256(whole) AS restored_sha256
+    FROM parts
+"""
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of 24 words and three periods: their number, the strongest, and digests of the results."""
+    best = F.col("best")
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    collapsed = collapse_runs(docs, min_length=24, min_repeats=3).withColumn("best", strongest_run(F.col("runs")))
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.call_function("div", 1000 * best["length"], best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents").select("doc_id", "text")

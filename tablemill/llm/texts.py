@@ -88,6 +88,24 @@ class Texts(NamedTuple):
         """The matches of ``WORD_PATTERN``."""
         return self.runs(~is_space(self.data))
 
+    def portions(self, inside: np.ndarray, overlap: int = 0) -> Iterator[Spans]:
+        """The runs of marked bytes, a batch's worth at a time. Each portion repeats the last ``overlap`` runs."""
+        low, starts, ends = 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        while low < len(inside):
+            high = low + _BATCH_BYTES
+            if high + _BATCH_BYTES // 2 >= len(inside) or inside[high := high + int(inside[high:].argmin())]:
+                high = len(inside)
+            found = Texts(self.data[low:high], np.clip(self.bounds, low, high) - low).runs(inside[low:high])
+            repeated = slice(max(len(starts) - overlap, 0), None)
+            starts, ends = np.append(starts[repeated], found.starts + low), np.append(ends[repeated], found.ends + low)
+            yield Spans(starts, ends, np.searchsorted(starts, self.bounds))
+            low = high
+
+    def spellings(self, spans: Spans) -> pa.Array:
+        """The bytes of spans that are in order and do not overlap, as an Arrow array."""
+        edges = np.append(np.column_stack([spans.starts, spans.ends]), len(self.data))
+        return Texts(self.data, edges).to_arrow().take(np.arange(0, len(edges) - 1, 2))
+
     def hashes(self, spans: Spans) -> np.ndarray:
         """A 64-bit hash of each span's bytes."""
         return span_hashes(self.data, spans.starts, spans.ends)
