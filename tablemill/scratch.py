@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from tablemill.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -47,14 +51,30 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block at whose end all scratch folders that were made in it are dropped. Results must be stored elsewhere."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
+
 class ScratchFolder:
-    """A new folder inside the shared one. It is removed by ``drop``, or else when the application ends."""
+    """A new folder inside the shared one. It goes with ``drop``, its ``with`` block, or the application."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.path = scratch_path(spark, purpose)
         self._folder = Folder(spark, self.path)
         self._folder.create()
         self._folder.remove_on_exit()
+        if scope := _scope.get():
+            scope.enter_context(self)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop()
 
     def drop(self) -> None:
         """Free the space. Nothing may read from the folder afterwards."""
@@ -80,5 +100,5 @@ class ScratchTable(ScratchFolder):
 
 
 def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """The rows of a ``ScratchTable`` that lasts as long as the application."""
+    """The rows of a ``ScratchTable`` that lasts as long as its ``scratch_scope``, or else the application."""
     return ScratchTable(rows, partition_by).rows

@@ -1,5 +1,6 @@
 """Working space comes from the session's shared folder, and never from one machine of a cluster."""
 
+from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlsplit
 
@@ -8,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tablemill.scratch import ScratchTable, scratch_path, shared_folder, written
+from tablemill.scratch import ScratchTable, scratch_path, scratch_scope, shared_folder, written
 from tablemill.sources.database import Database
 
 
@@ -18,6 +19,16 @@ def test_scratch_tables_go_to_new_paths_in_the_shared_folder(spark):
     assert urlsplit(file).path.startswith(urlsplit(shared_folder(spark)).path)
 
 
+def test_a_scope_drops_the_tables_that_were_made_in_it_and_no_others(spark):
+    before = ScratchTable(spark.range(1))
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        inside = ScratchTable(spark.range(1))
+        raise ZeroDivisionError
+    with ScratchTable(spark.range(1)) as after:
+        assert [Path(urlsplit(table.path).path).exists() for table in (before, inside, after)] == [True, False, True]
+    assert not Path(urlsplit(after.path).path).exists()
+
+
 def test_a_session_that_took_totals_can_still_apply_a_logistic_model(spark):
     rows = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), (F.col("id") % 2).alias("label"))
     table = ScratchTable(rows, ones=F.sum("label"))
