@@ -1,11 +1,11 @@
-"""Balances, statements and interest from the bank's log of requested transactions.
+"""Balances and interest from the bank's log of requested transactions.
 
 The log repeats deliveries and holds rows of unknown kinds, amounts and accounts. One account may hold a large
 share of it, so all ordered work goes through ``SlicedWindow``.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +19,9 @@ from tablemill.operators.money import BALANCE
 from tablemill.operators.sets import subset_remainder
 from tablemill.operators.settlement import LEG_ORDER, TRANSACTION_ORDER, own_movements, post_legs, settle
 from tablemill.operators.sliced_window import SlicedWindow
-from tablemill.scratch import ScratchTable, checkpointed, scratch_path
-from tablemill.sources.stored_table import StoredTable
+from tablemill.scratch import checkpointed
 from tablemill.sources.tables import load_table, table_from_columns
 
-STATEMENT_SCHEMA = (
-    f"account_id bigint, month_start date, opening_balance {BALANCE}, deposited {BALANCE}, "
-    f"withdrawn {BALANCE}, refused bigint, closing_balance {BALANCE}, movements bigint"
-)
-
 
 def _bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "bank_accounts"), load_table(spark, data_dir, "bank_transactions")
@@ -140,93 +134,6 @@ def ledger_guarded_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle(*_bank(spark, data_dir))
 
 
-def close_months(
-    accounts: DataFrame, transactions: DataFrame, statements: StoredTable, before: date | None = None
-) -> DataFrame:
-    """Store a statement per account and active month, and return all statements.
-
-    The month of ``before`` and later ones stay open. Each account goes on from its last statement that the log has
-    added nothing to. If a closed month has gained transactions, it and the account's later months are stated again,
-    in the same stored change. Old months may be missing from the log, unless they are needed for that.
-    """
-    if before:
-        transactions = transactions.where(F.col("made_at") < F.trunc(F.lit(before), "month"))
-    closed = statements.read()
-    if closed.isEmpty():
-        statements.append(_statements(accounts, transactions))
-        return statements.read().drop("movements")
-
-    counts = {name: F.count_if(name) for name in ("restated", "lost")}
-    stale = ScratchTable(_stale_accounts(closed, transactions), **counts)
-    if stale.totals["lost"]:
-        raise ValueError(f"{stale.totals['lost']} accounts have late transactions, but the log lacks some closed ones")
-    dated = closed.join(stale.rows.select("account_id", "since"), "account_id", "left")
-    standing = dated.where(F.col("since").isNull() | (F.col("month_start") < F.col("since"))).drop("since")
-    carried = standing.groupBy("account_id").agg(F.max_by("closing_balance", "month_start").alias("carried"))
-    new = _statements(
-        accounts.join(carried, "account_id", "left").withColumn("opening", F.coalesce("carried", "opening")),
-        join_skewed(transactions, stale.rows, "account_id").where(_month() >= F.col("since")),
-    )
-    if stale.totals["restated"]:
-        statements.replace(standing.unionByName(new).to(closed.schema))
-    else:
-        statements.append(new)
-    return statements.read().drop("movements")
-
-
-def _month() -> Column:
-    return F.trunc(F.col("made_at").cast("date"), "month")
-
-
-def _stale_accounts(closed: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The accounts with more movements in the log than in their statements, and the month ``since`` which that is so.
-
-    Also whether a closed month is to be ``restated``, and whether the log has ``lost`` movements of such a month.
-    """
-    per_month = own_movements(transactions).distinct().groupBy("account_id", _month().alias("month_start")).count()
-    months = per_month.join(closed, ["account_id", "month_start"], "full").fillna(0, ["count", "movements"])
-    logged, stated, month = F.col("count"), F.col("movements"), F.col("month_start")
-    since = F.min(F.when(logged > stated, month))
-    restated, lost = (F.max(F.when(condition, month)) >= since for condition in (stated > 0, stated > logged))
-    per_account = months.groupBy("account_id").agg(since.alias("since"), restated.alias("restated"), lost.alias("lost"))
-    return per_account.where(F.col("since").isNotNull())
-
-
-def _statements(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    delta, accepted = F.col("delta"), F.col("accepted")
-    return (
-        decide_withdrawals(accounts, transactions, keep=TRANSACTION_ORDER)
-        .groupBy("account_id", _month().alias("month_start"))
-        .agg(
-            F.sum(F.when(delta > 0, delta).otherwise(0)).alias("deposited"),
-            F.sum(F.when((delta < 0) & accepted, -delta).otherwise(0)).alias("withdrawn"),
-            F.count_if(~accepted).alias("refused"),
-            F.max_by("balance", F.struct(*TRANSACTION_ORDER)).alias("closing_balance"),
-            F.count("*").alias("movements"),
-        )
-        .withColumn("opening_balance", F.col("closing_balance") - F.col("deposited") + F.col("withdrawn"))
-    )
-
-
-def ledger_monthly_statement(
-    spark: SparkSession, data_dir: str, table_path: str | None = None, before: date | None = None
-) -> DataFrame:
-    """Close the guarded ledger month by month into a stored table of statements."""
-    statements = StoredTable.open_or_create(spark, table_path or scratch_path(spark, "statements"), STATEMENT_SCHEMA)
-    return close_months(*_bank(spark, data_dir), statements, before)
-
-
-LEDGER_MONTHLY_STATEMENT_SQL = f"""
-    {_WALK_AS_MADE_SQL}
-    SELECT account_id, date_trunc('month', made_at)::DATE AS month_start,
-           arg_min(balance - if(accepted, delta, 0), step)::DECIMAL(28,2) AS opening_balance,
-           sum(if(kind = 'deposit', amount, 0))::DECIMAL(28,2) AS deposited,
-           sum(if(kind = 'withdrawal' AND accepted, amount, 0))::DECIMAL(28,2) AS withdrawn,
-           count(*) FILTER (NOT accepted) AS refused, arg_max(balance, step) AS closing_balance
-    FROM walk JOIN steps USING (account_id, step) GROUP BY 1, 2
-"""
-
-
 def savings_interest(spark: SparkSession, data_dir: str, percent: int | str = 5) -> DataFrame:
     """Each savings account's balance after its deposits and withdrawals, and the interest on it."""
     accounts, transactions = _bank(spark, data_dir)

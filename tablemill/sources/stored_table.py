@@ -72,7 +72,15 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was stored already. Spark repeats a batch that a stop interrupted."""
-        return batch_id <= self._latest().last_batch
+        return batch_id <= self.last_batch()
+
+    def last_batch(self) -> int:
+        """The id of the last batch that was stored, or -1."""
+        return self._latest().last_batch
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._latest().number
 
     def folders(self) -> Sequence[str]:
         """The folders that make up the table. Each append adds one, and a replacement leaves a single one."""
@@ -105,19 +113,21 @@ class StoredTable:
         self._publish(self._with_receipts(base, receipts), folders, rows.drop(*notes).schema, batch_id)
         return self._scan(folders, rows.schema)
 
-    def replace_folders(self, old: Sequence[str], rows: DataFrame, partition_by: str, batch_id: int) -> None:
-        """Put ``rows`` in the place of some folders, in one folder per value of a column that the table lacks."""
-        base, parent = self._latest(), self._write(rows, partition_by)
+    def replace_folders(
+        self, old: Sequence[str], rows: DataFrame, partition_by: str, batch_id: int | None, **options: int | bool
+    ) -> None:
+        """Drop some folders and add ``rows`` after the rest, in a folder per value of a column that the table lacks."""
+        base, parent, dropped = self._latest(), self._write(rows, partition_by, **options), set(old)
         added = [name for name in Folder(self.spark, f"{self.path}/{parent}").names() if name.startswith(partition_by)]
-        folders = [*sorted(set(base.folders) - set(old)), *(f"{parent}/{name}" for name in added)]
+        folders = [folder for folder in base.folders if folder not in dropped] + [f"{parent}/{name}" for name in added]
         self._publish(base, folders, rows.drop(partition_by).schema, batch_id)
 
     def _with_receipts(self, base: _Version, receipts: DataFrame | None) -> _Version:
         return base if receipts is None else replace(base, receipts=[*base.receipts, self._write(receipts)])
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None = None, **options: int | bool) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

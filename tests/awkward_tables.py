@@ -182,3 +182,44 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         [(number, skewed([*range(8)]), skewed([*range(8)]), pick(pieces)) for number in range(300)]
         + [(-1, 9, 0, "\ufeff"), (-2, 9, 1, None)],
     )
+    kinds, delays = ["deposit", "withdrawal", "withdrawal", "transfer", None], [-40, 0, 31, 90, 270]
+    times = ((made, made + timedelta(days=pick(delays))) for made, _ in iter(made_and_received, None))
+    write(
+        "bank_late_transactions",
+        "txn_id long, account_id long, kind text, amount money, to_account long, made_at time, received_at time",
+        [(n, skewed(accounts), pick(kinds), pick(AMOUNTS), None, *next(times)) for n in range(570, 680)],
+        repeats=True,
+    )
+    write(
+        "customer_file_pieces",
+        "piece_id long, file_id long, content text",
+        [
+            (10_000 * file_id + start, file_id, text[start : start + 37])
+            for file_id in range(40)
+            for text in [customer_file(draw, 120 if file_id == 0 else draw.randrange(6))[0]]
+            for start in range(0, len(text), 37)
+        ]
+        + [(-1, 40, None), (-2, 41, "\ufeff"), (-3, 42, "\r\n\n")],
+    )
+
+
+def customer_file(draw: random.Random, size: int) -> tuple[str, list[tuple]]:
+    """The text of a CSV file with any mix of line ends, and the rows that it holds."""
+    ends = draw.choice([["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r", "\n\r\r\n"]])
+    scraps = [*TEXTS[1:], *ends, "\r", "\r\n", '"', "\\", "\0", "#", "\ufeff", "\uffff", "\x85\u2028", "\n1,a,2,b\n"]
+    quotes_all = draw.random() < 0.2
+
+    def text() -> str | None:
+        return None if draw.random() < 0.15 else "".join(draw.choices(scraps, k=draw.randrange(4)))
+
+    def field(value: int | str | None) -> str:
+        if value is None:
+            return ""
+        is_plain = not quotes_all and value != "" and not set(str(value)) & set('",\r\n')
+        return str(value) if is_plain else '"' + str(value).replace('"', '""') + '"'
+
+    rows = [(draw.choice([None, 7, 10**15]), text(), draw.choice(INTEGERS), text()) for _ in range(size)]
+    header = "customer_id", "customer_name", "age", draw.choice(["address", "home\r\naddress"])
+    records = "".join(",".join(map(field, row)) + draw.choice(ends) for row in [header, *rows])
+    opening = draw.choice(["", "\ufeff"]) + draw.choice(["", "", ends[0] * 40])
+    return opening + draw.choice([records, records.rstrip("\r\n")]), rows

@@ -1,6 +1,7 @@
 """Plain, row-by-row versions of the ordered jobs, to compare the distributed ones with."""
 
 from collections import Counter
+from datetime import date
 
 
 def once_in_order(rows: list[dict], id_name: str, time_name: str = "made_at") -> list[dict]:
@@ -22,6 +23,29 @@ def replay(accounts: list[dict], transactions: list[dict], time_name: str = "mad
     return decided
 
 
+def monthly_figures(accounts: list[dict], transactions: list[dict]) -> dict[tuple, tuple]:
+    """(opening, deposited, withdrawn, refused, closing) of each account and month."""
+    rows, figures = {row["txn_id"]: row for row in transactions}, {}
+    balances = {account["account_id"]: account["opening"] for account in accounts}
+    for txn_id, account, accepted, balance in replay(accounts, transactions):
+        month, change = rows[txn_id]["made_at"].date().replace(day=1), balance - balances[account]
+        opening, paid_in, paid_out, refused, _ = figures.get((account, month), (balances[account], 0, 0, 0, None))
+        paid_in, paid_out, balances[account] = paid_in + max(change, 0), paid_out - min(change, 0), balance
+        figures[account, month] = opening, paid_in, paid_out, refused + (not accepted), balance
+    return figures
+
+
+def issued_statements(accounts: list[dict], transactions: list[dict], closings: list[date]) -> list[tuple]:
+    """(account_id, month, closing, restated, five figures) wherever a closing's figures are new."""
+    issued, before = [], {}
+    for closing in closings:
+        covered = [row for row in transactions if max(row["made_at"], row["received_at"]).date() < closing]
+        now = monthly_figures(accounts, covered)
+        issued += [(*key, closing, key in before, *now[key]) for key in now if now[key] != before.get(key)]
+        before = now
+    return issued
+
+
 def settle(accounts: list[dict], transactions: list[dict]) -> list[tuple]:
     """(account_id, balance, refused withdrawals, refused transfers) of every account."""
     balances = {account["account_id"]: account["opening"] for account in accounts}
