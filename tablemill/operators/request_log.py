@@ -18,6 +18,7 @@ from tablemill.operators.sliced_window import SlicedWindow
 from tablemill.scratch import checkpointed
 
 REQUEST_ORDER = ("made_at", "request_id")
+STATE_SCHEMA = "kind string, username string, email string, made_at timestamp_ntz, row_id bigint"
 
 _STATE_COLUMNS = ("kind", "username", "email", "made_at", "row_id")
 
@@ -39,7 +40,11 @@ def effective_changes(requests: DataFrame) -> DataFrame:
 
 def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """The user state after ``changes``."""
-    entries = state.unionByName(changes)
+    return merge_entries(state.unionByName(changes))
+
+
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """The user state that any mix of states and changes amounts to."""
     kind, moment = F.col("kind"), F.struct("made_at", "row_id")
 
     def last_of(wanted: str) -> Column:

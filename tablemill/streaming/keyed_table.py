@@ -1,68 +1,131 @@
-"""A stored table in which each batch of a stream replaces the rows of some keys."""
+"""A stored table that a stream changes and looks keys up in, at a cost that follows the batch and not the table.
+
+A batch only adds its own rows, as a new layer of Parquet files, and a function that the caller gives merges the rows of
+a key when they are read. Layers are rewritten as one when the newer ones have grown as large as the oldest of them. So
+there are only logarithmically many, and a row is rewritten only logarithmically often.
+
+Files are partitioned and sorted by a hash of the key, in short pages. A lookup pushes the hashes of its keys down to
+Parquet, whose page index then skips all but about one page per key.
+"""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import join_skewed
-from tablemill.session import buckets_for
+from tablemill.scratch import ScratchTable
+from tablemill.session import changed_settings, estimated_bytes
+from tablemill.sources.filesystem import Folder
 from tablemill.sources.stored_table import StoredTable
+from tablemill.sources.tables import Schema, as_struct
 
-_BATCH = "stored_by_batch"
-_BUCKET_FOLDER = re.compile(r".*/bucket_of_(\d+)=(\d+)")
+LOOKUP_KEYS_SETTING = "spark.tablemill.lookupKeys"
+_LOOKUP_KEYS = 100_000
+# With less of the table than this for each key, a plain scan costs less than the seeks.
+_BYTES_PER_KEY = 64 << 10
+# Parquet evaluates a list of values by recursion, so long lists are cut into scans of their own.
+_KEYS_PER_SCAN = 250
+_FEWEST_MERGED = 4
+_MAX_BUCKETS, _FILES_PER_BUCKET = 4096, 8
+
+_SLOT = "key_hash"
+_BUCKET_FOLDER = re.compile(r"(.*)/bucket_of_(\d+)=(\d+)")
+_FILE_LAYOUT = {
+    "parquet.page.row.count.limit": 512,
+    "parquet.block.size": 8 << 20,
+    "parquet.enable.dictionary": False,
+}
 
 
 class KeyedTable:
-    """The table in ``path``, which starts as ``initial``. Its Parquet files are partitioned by a hash of the key.
+    """The table in ``path``, which is created without rows if there is none.
 
-    A batch reads and writes only the buckets of its keys. Its rows are added under its id, where they hide the older
-    rows of their keys, and a bucket is rewritten without hidden rows once ``rewrite_every`` batches have added to it.
-    The number of ``buckets`` is fixed by the first batch.
+    ``merge`` turns rows into the rows that they amount to, key by key. It must give the same result whichever of them
+    were merged before. A layer has a folder for about every ``bucket_bytes`` of its size.
     """
 
-    def __init__(self, path: str, initial: DataFrame, key: str, rewrite_every: int = 16, buckets: int | None = None):
-        self.stored = StoredTable(initial.sparkSession, path, _tagged(initial, None))
-        self.key = key
-        self._schema = initial.schema
-        self._rewrite_every = rewrite_every
-        self._buckets = buckets or buckets_for(initial)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the distinct ``keys``."""
-        if keys is None:
-            return self._current(self.stored.read())
-        count, bucket_of = self._layout()
-        wanted = {bucket for (bucket,) in keys.select(self._bucket(count)).distinct().collect()} if bucket_of else ()
-        rows = self.stored.read([folder for folder in bucket_of if bucket_of[folder] in wanted] if bucket_of else None)
-        return self._current(join_skewed(rows, keys, self.key, "semi"))
-
-    def replace_keys(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the only rows of the non-null keys that they hold, all at once."""
-        count, bucket_of = self._layout()
-        layers, changed, name = Counter(bucket_of.values()), _tagged(rows, batch_id), f"bucket_of_{count}"
-        crowded = [folder for folder, bucket in bucket_of.items() if layers[bucket] >= self._rewrite_every]
-        if crowded or not bucket_of:
-            rewritten = self._current(self.stored.read(crowded or None))
-            others = join_skewed(rewritten, rows.select(self.key).distinct(), self.key, "anti")
-            changed = changed.unionByName(_tagged(others, None))
-        dealt = changed.withColumn(name, self._bucket(count)).hint("rebalance", name)
-        self.stored.replace_folders(crowded if bucket_of else self.stored.folders(), dealt, name, batch_id)
-
-    def _layout(self) -> tuple[int, dict[str, int]]:
-        """The number of buckets, and the bucket of each folder."""
-        matches = list(filter(None, map(_BUCKET_FOLDER.fullmatch, self.stored.folders())))
-        return int(matches[0][1]) if matches else self._buckets, {match[0]: int(match[2]) for match in matches}
-
-    def _bucket(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key).cast(self._schema[self.key].dataType)), F.lit(count))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        newest = rows.where(F.col(_BATCH).isNotNull()).groupBy(self.key).agg(F.max(_BATCH).alias("newest"))
-        current = join_skewed(rows, newest, self.key, "left").where(F.col(_BATCH).eqNullSafe(F.col("newest")))
-        return current.select(self._schema.names)
-
-
-def _tagged(rows: DataFrame, batch_id: int | None) -> DataFrame:
-    return rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: str,
+        merge: Callable[[DataFrame], DataFrame],
+        bucket_bytes: int = 128 << 20,
+    ):
+        self._schema, self._key, self._merge, self._bucket_bytes = as_struct(schema), key, merge, bucket_bytes
+        self.stored = StoredTable.open_or_create(spark, path, f"{self._schema.toDDL()}, {_SLOT} int")
+        self._bytes_of = cache(lambda layer: Folder(spark, f"{path}/{layer}").size())
+
+    def read(self) -> DataFrame:
+        """The merged rows of all keys."""
+        return self._merge(self.stored.read().drop(_SLOT))
+
+    def look_up(self, keys: DataFrame) -> ScratchTable:
+        """The merged rows of the keys that ``keys`` has in its column of that name. A null key finds nothing.
+
+        Up to ``spark.tablemill.lookupKeys`` hashes are fetched and pushed down. More keys, or so many that they would
+        touch most pages, are joined to a scan of the table.
+        """
+        spark, wanted = self.stored.spark, keys.select(self._key).distinct()
+        size = sum(map(self._bytes_of, self._layers()))
+        most = min(int(spark.conf.get(LOOKUP_KEYS_SETTING, str(_LOOKUP_KEYS))), size // _BYTES_PER_KEY)
+        rows = self.stored.read() if most < _KEYS_PER_SCAN else self._pages_of(wanted, most)
+        # Beyond this threshold, Spark would hand Parquet a set, of which the page index only uses the two ends.
+        with changed_settings(spark, {"spark.sql.parquet.pushdown.inFilterThreshold": str(_KEYS_PER_SCAN)}):
+            return ScratchTable(self._merge(join_skewed(rows.drop(_SLOT), wanted, self._key, "semi")))
+
+    def add(self, rows: DataFrame, batch_id: int | None = None, size: int | None = None) -> None:
+        """Add rows all at once. Their ``size`` in bytes decides the layout, and is Spark's estimate unless given."""
+        layers = self._layers()
+        sizes, folders = list(map(self._bytes_of, layers)), list(layers.values())
+        for oldest in range(len(sizes) - _FEWEST_MERGED + 1):
+            if sum(sizes[oldest + 1 :]) >= sizes[oldest]:
+                old = [folder for layer in folders[oldest:] for folder in layer]
+                self._write(self._merge(self.stored.read(old).drop(_SLOT)), sum(sizes[oldest:]), old)
+                break
+        self._write(rows, estimated_bytes(rows) if size is None else size, [], batch_id)
+
+    def _write(self, rows: DataFrame, size: int, old: Sequence[str], batch_id: int | None = None) -> None:
+        count = min(size // self._bucket_bytes + 1, _MAX_BUCKETS)
+        name, hashed = f"bucket_of_{count}", rows.to(self._schema).withColumn(_SLOT, self._slot())
+
+        def range_among(ranges: int) -> Column:
+            return F.shiftright((F.col(_SLOT) + F.lit(1 << 31)) * ranges, 32)
+
+        # Tasks write narrow ranges of hashes, so a key lies in one file of a layer, unless Spark splits a hot one.
+        dealt = hashed.withColumn(name, range_among(count * _FILES_PER_BUCKET)).hint("rebalance", name)
+        dealt = dealt.withColumn(name, range_among(count))
+        self.stored.replace_folders(old, dealt.sortWithinPartitions(name, _SLOT), name, batch_id, **_FILE_LAYOUT)
+
+    def _pages_of(self, keys: DataFrame, most: int) -> DataFrame:
+        """Rows among which are all those of the keys."""
+        slots = sorted(slot for (slot,) in keys.select(self._slot()).limit(most + 1).collect())
+        return self.stored.read() if len(slots) > most else reduce(DataFrame.union, self._scans(slots))
+
+    def _scans(self, slots: Sequence[int]) -> Iterator[DataFrame]:
+        """Scans for a few neighbouring hashes each, of only the buckets that they fall into."""
+        buckets = defaultdict(list)
+        for match in map(_BUCKET_FOLDER.fullmatch, self.stored.folders()):
+            buckets[int(match[2]), int(match[3])].append(match[0])
+        counts, read = {count for count, _ in buckets}, cache(self.stored.read)
+        yield read(())
+        for start in range(0, len(slots), _KEYS_PER_SCAN):
+            own = slots[start : start + _KEYS_PER_SCAN]
+            touched = sorted({(count, ((slot + (1 << 31)) * count) >> 32) for count in counts for slot in own})
+            folders = tuple(folder for bucket in touched for folder in buckets[bucket])
+            yield read(folders).where(f"{_SLOT} IN ({', '.join(map(str, own))})")
+
+    def _layers(self) -> dict[str, list[str]]:
+        """The folders of each layer, oldest first."""
+        layers = defaultdict(list)
+        for match in map(_BUCKET_FOLDER.fullmatch, self.stored.folders()):
+            layers[match[1]].append(match[0])
+        return layers
+
+    def _slot(self) -> Column:
+        return F.hash(F.col(self._key).cast(self._schema[self._key].dataType))

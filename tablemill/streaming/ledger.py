@@ -1,26 +1,60 @@
-"""Guarded account balances that follow deposits and withdrawals as they arrive."""
+"""Guarded account balances that follow deposits and withdrawals as they arrive.
+
+The table holds every registered account, so a batch looks its own accounts up there and never reads the register. Its
+rows are changes that add up: an account's opening, and what each batch has done to it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemill.operators.guarded_replay import closing_balances, replay
+from tablemill.operators.guarded_replay import replay
 from tablemill.operators.money import AMOUNT, BALANCE
 from tablemill.operators.settlement import own_movements
 from tablemill.operators.sliced_window import SlicedWindow
-from tablemill.scratch import checkpointed
-from tablemill.session import buckets_for
-from tablemill.sources.tables import table_from_rows
+from tablemill.scratch import ScratchTable
+from tablemill.session import estimated_bytes
 from tablemill.streaming.batches import Pace, arriving_files, store_batches
 from tablemill.streaming.keyed_table import KeyedTable
 
 TRANSACTION_SCHEMA = f"txn_id bigint, account_id bigint, kind string, amount {AMOUNT}, received_at timestamp_ntz"
-BALANCE_SCHEMA = f"account_id bigint, balance {BALANCE}, accepted bigint, refused bigint"
 ARRIVAL_ORDER = ("received_at", "txn_id")
 
+# An account's overdraft is that of its highest revision.
+_CHANGE_SCHEMA = (
+    f"account_id bigint, balance {BALANCE}, accepted bigint, refused bigint, overdraft {AMOUNT}, revision int"
+)
+
 
 def follow_balances(accounts: DataFrame, inbox: str, table_path: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each active account's balance and its counts of accepted and refused transactions in a table.
+    """``register_accounts``, then ``resume_balances``."""
+    register_accounts(accounts, table_path)
+    return resume_balances(accounts.sparkSession, inbox, table_path, pace)
+
+
+def register_accounts(accounts: DataFrame, table_path: str) -> None:
+    """Open the accounts that the table lacks, and take over changed overdrafts, while no stream is running.
+
+    ``accounts`` may be the whole register or only its new and changed rows. A changed ``opening`` counts only as long
+    as the account has had no transaction. Accounts are never removed.
+    """
+    table = _balances(accounts.sparkSession, table_path)
+    terms = accounts.select("account_id", "opening", F.col("overdraft").alias("granted"))
+    is_unused = F.zeroifnull("accepted") + F.zeroifnull("refused") == 0
+    with table.look_up(terms) as known:
+        changes = (
+            terms.join(known.rows, "account_id", "left")
+            .withColumn("balance", F.when(is_unused, F.col("opening") - F.zeroifnull("balance")).otherwise(0))
+            .where("revision IS NULL OR balance <> 0 OR NOT granted <=> overdraft")
+            .withColumns({"overdraft": F.col("granted"), "revision": F.zeroifnull("revision") + 1})
+            .withColumns({"accepted": F.lit(0), "refused": F.lit(0)})
+        )
+        if not changes.isEmpty():
+            table.add(changes, size=estimated_bytes(accounts))
+
+
+def resume_balances(spark: SparkSession, inbox: str, table_path: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep each registered account's balance and its counts of accepted and refused transactions in a table.
 
     ``inbox`` receives Parquet files of transactions. Those of one batch apply in order of ``received_at``, and a file
     that is delayed applies when it comes. Each ``txn_id`` counts once however late or often it is delivered, so the
@@ -29,40 +63,45 @@ def follow_balances(accounts: DataFrame, inbox: str, table_path: str, pace: Pace
     Batches go through ``replay`` rather than a per-key state function, which would give a busy account's whole
     batch to one task.
     """
-    spark = accounts.sparkSession
-    table = _balances(spark, table_path, buckets_for(accounts))
+    table = _balances(spark, table_path)
     deliveries = arriving_files(spark, pace).schema(TRANSACTION_SCHEMA).parquet(inbox)
     movements = own_movements(deliveries, ARRIVAL_ORDER).dropDuplicates(["txn_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpointed(batch)
-        if not arrived.isEmpty():
-            table.replace_keys(_balances_after(accounts, table, arrived), batch_id)
+        with ScratchTable(batch) as arrived, table.look_up(arrived.rows) as named:
+            table.add(_changes(named.rows, arrived.rows), batch_id, estimated_bytes(named.rows))
 
     return store_batches(movements, table.stored, store, pace)
 
 
-def current_balances(spark: SparkSession, table_path: str) -> DataFrame:
-    """Each active account's balance and counts as of the last stored batch."""
-    return _balances(spark, table_path).read()
+def current_balances(spark: SparkSession, table_path: str, accounts: DataFrame | None = None) -> DataFrame:
+    """Each active account's balance and counts as of the last stored batch, or only those of some ``accounts``."""
+    table = _balances(spark, table_path)
+    rows = table.read() if accounts is None else table.look_up(accounts).rows
+    return rows.where("accepted + refused > 0").drop("overdraft", "revision")
 
 
-def _balances(spark: SparkSession, table_path: str, buckets: int | None = None) -> KeyedTable:
-    return KeyedTable(table_path, table_from_rows(spark, [], BALANCE_SCHEMA), "account_id", buckets=buckets)
+def _balances(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, _CHANGE_SCHEMA, "account_id", _add_up)
 
 
-def _balances_after(accounts: DataFrame, balances: KeyedTable, movements: DataFrame) -> DataFrame:
-    """The new rows of the accounts that ``movements`` name. An account without a row starts at its opening."""
-    named = movements.select("account_id").distinct()
-    active = checkpointed(
-        accounts.join(named, "account_id", "semi")
-        .join(balances.read(named), "account_id", "left")
-        .select("account_id", F.coalesce("balance", "opening").alias("opening"), "overdraft", "accepted", "refused")
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("account_id").agg(
+        F.sum("balance").cast(BALANCE).alias("balance"),
+        F.sum("accepted").alias("accepted"),
+        F.sum("refused").alias("refused"),
+        F.max_by("overdraft", "revision").alias("overdraft"),
+        F.max("revision").alias("revision"),
     )
-    decided = replay(active, movements, SlicedWindow.fit(movements, ["account_id"], ARRIVAL_ORDER))
-    closings = closing_balances(active, decided, now_accepted=F.col("accepted"), now_refused=~F.col("accepted"))
-    return active.join(closings, "account_id").select(
-        "account_id",
-        "balance",
-        *((F.zeroifnull(count) + F.col(f"now_{count}")).alias(count) for count in ("accepted", "refused")),
+
+
+def _changes(balances: DataFrame, movements: DataFrame) -> DataFrame:
+    """What the movements do to their accounts."""
+    history = SlicedWindow.fit(movements, ["account_id"], ARRIVAL_ORDER)
+    decided, accepted = replay(balances.withColumnRenamed("balance", "opening"), movements, history), F.col("accepted")
+    return decided.groupBy("account_id").agg(
+        F.sum(F.when(accepted, F.col("delta"))).alias("balance"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("refused"),
+        *(F.lit(None).alias(name) for name in ("overdraft", "revision")),
     )

@@ -1,10 +1,10 @@
 """A stored user table that follows add, update and delete requests, however late or often they come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemill.operators.request_log import effective_changes, initial_state, live_users, merge_changes
-from tablemill.scratch import checkpointed
+from tablemill.operators.joins import join_skewed
+from tablemill.operators.request_log import STATE_SCHEMA, effective_changes, initial_state, live_users, merge_entries
 from tablemill.streaming.batches import Pace, arriving_files, store_batches
 from tablemill.streaming.keyed_table import KeyedTable
 
@@ -12,25 +12,31 @@ REQUEST_SCHEMA = "request_id bigint, kind string, username string, email string,
 
 
 def follow_user_requests(users: DataFrame, inbox: str, table_path: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Merge the Parquet files of requests in ``inbox`` into a table that starts as ``users``.
+    """Merge the Parquet files of requests in ``inbox`` into a table that starts as a copy of ``users``.
 
-    Merging gives the same result in any order, so the stream needs no watermark and no request is too late.
-    Only the usernames that a batch names are regrouped and written.
+    Merging gives the same result in any order, so the stream needs no watermark and no request is too late. For the
+    same reason a batch reads no stored user at all. It writes its own changes, which take effect at once, and stored
+    users are only rewritten when the changes have grown as large as they are.
     """
-    table = _user_state(users, table_path)
+    table = _user_state(users.sparkSession, table_path)
+    if not table.stored.folders():
+        table.add(initial_state(users))
     requests = arriving_files(users.sparkSession, pace).schema(REQUEST_SCHEMA).parquet(inbox)
+    return store_batches(effective_changes(requests), table.stored, table.add, pace)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        named = checkpointed(table.read(batch.select("username").distinct()))
-        table.replace_keys(merge_changes(named, batch), batch_id)
 
-    return store_batches(effective_changes(requests), table.stored, store, pace)
+def current_users(users: DataFrame, table_path: str, usernames: DataFrame | None = None) -> DataFrame:
+    """The users as of the last merged batch, or only those with some ``usernames``, for which few pages are read.
 
-
-def current_users(users: DataFrame, table_path: str) -> DataFrame:
-    """The users as of the last merged batch, which are ``users`` until there is one."""
-    return live_users(_user_state(users, table_path).read())
+    They are ``users`` until the stream has started.
+    """
+    table = _user_state(users.sparkSession, table_path)
+    if table.stored.folders():
+        return live_users(table.read() if usernames is None else table.look_up(usernames).rows)
+    if usernames is not None:
+        users = join_skewed(users, usernames.select("username").distinct(), "username", "semi")
+    return live_users(initial_state(users))
 
 
-def _user_state(users: DataFrame, table_path: str) -> KeyedTable:
-    return KeyedTable(table_path, initial_state(users), "username")
+def _user_state(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, STATE_SCHEMA, "username", merge_entries)

@@ -18,7 +18,6 @@ from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import load_table, table_from_rows
 from tablemill.streaming import ledger, order_files, scoring, users
 from tablemill.streaming.batches import Pace
-from tablemill.streaming.keyed_table import KeyedTable
 from tests import brute_force
 from tests.awkward_tables import read_rows
 from tests.support import assert_same_rows, bag, settings
@@ -68,32 +67,6 @@ def crash_after_first_stored_change():
         yield
 
 
-@pytest.mark.parametrize("buckets", [1, 5])
-def test_a_keyed_table_shows_only_the_newest_rows_of_each_key(spark, tmp_path, buckets):
-    def rows(*values):
-        return table_from_rows(spark, values, "key string, value int")
-
-    table = KeyedTable(str(tmp_path), rows(("a", 0), ("a", 0), ("b", 0), (None, 0)), "key", 2, buckets)
-    expected = table.read().collect()
-    for batch_id, batch in enumerate([[("a", 1)], [("a", 2), ("a", 3), ("c", 4)], [("b", 5)], [("c", 6)]]):
-        table.replace_keys(rows(*batch), batch_id)
-        expected = [row for row in expected if row[0] not in dict(batch)] + batch
-        assert bag(table.read()) == bag(expected)
-    assert max(Counter(folder.split("/")[-1] for folder in table.stored.folders()).values()) <= 2
-
-
-def test_a_batch_of_one_key_reads_and_writes_only_its_bucket(spark, tmp_path):
-    table = KeyedTable(str(tmp_path), spark.range(800).withColumn("value", F.lit(0)), "id", buckets=8)
-    one_key = table_from_rows(spark, [(5, 1)], "id bigint, value int")
-    table.replace_keys(one_key, 0)
-    before = set(table.stored.folders())
-    table.replace_keys(one_key, 1)
-    (added,) = set(table.stored.folders()) ^ before
-    reopened = KeyedTable(str(tmp_path), one_key, "id", buckets=3).read(one_key.select(F.col("id").cast("int")))
-    assert bag(reopened) == bag([(5, 1)]) and len(before) == 8
-    assert {Path(file).parent.name for file in reopened.inputFiles()} == {Path(added).name}
-
-
 def test_balances_follow_arrivals(spark, awkward_folder, inbox, tmp_path):
     accounts, path = load_table(spark, awkward_folder, "bank_accounts"), f"{tmp_path}/balances"
     first, second, third = thirds(awkward_folder, "bank_transactions", *ledger.ARRIVAL_ORDER)
@@ -135,6 +108,30 @@ def test_a_long_delayed_file_counts_and_a_long_delayed_repeat_does_not(spark, in
     assert bag(ledger.current_balances(spark, f"{tmp_path}/balances")) == bag([(1, 20, 4, 0)])
 
 
+def test_accounts_can_be_opened_and_changed_between_runs_and_are_not_read_by_batches(spark, inbox, tmp_path):
+    path = f"{tmp_path}/balances"
+
+    def register(*accounts):
+        ledger.register_accounts(table_from_rows(spark, accounts, "account_id int, opening int, overdraft int"), path)
+
+    def withdraw(first_id, *accounts):
+        rows = [(first_id + key, key, "withdrawal", 30, datetime(2024, 1, 1)) for key in accounts]
+        deliver(inbox, table_from_rows(spark, rows, ledger.TRANSACTION_SCHEMA).toArrow())
+        ledger.resume_balances(spark, str(inbox), path).awaitTermination()
+
+    register((1, 40, None), (2, 0, 0), (3, 0, 60))
+    withdraw(0, 1, 3)
+    register((1, 999, 20), (2, 30, 0), (3, 0, None), (4, 5, 25))
+    version = StoredTable(spark, path).version()
+    register((1, 999, 20), (3, 0, None))
+    assert StoredTable(spark, path).version() == version
+    withdraw(10, 1, 2, 3, 4, 5)
+    withdraw(20, 5)
+    expected = [(1, -20, 2, 0), (2, 0, 1, 0), (3, -30, 1, 1), (4, -25, 1, 0)]
+    assert bag(ledger.current_balances(spark, path)) == bag(expected)
+    assert bag(ledger.current_balances(spark, path, spark.range(3).toDF("account_id"))) == bag(expected[:2])
+
+
 def test_users_follow_requests_in_any_order(spark, awkward_folder, inbox, tmp_path):
     registered, path = load_table(spark, awkward_folder, "library_users"), f"{tmp_path}/users"
     first, second, third = thirds(awkward_folder, "user_requests", "made_at")
@@ -144,7 +141,10 @@ def test_users_follow_requests_in_any_order(spark, awkward_folder, inbox, tmp_pa
     deliver(inbox, second, first)
     users.follow_user_requests(registered, str(inbox), path, ONE_FILE).awaitTermination()
     tables = read_rows(awkward_folder, "library_users"), read_rows(awkward_folder, "user_requests")
-    assert bag(users.current_users(registered, path)) == bag(brute_force.apply_requests(*tables)[0])
+    expected, wanted = brute_force.apply_requests(*tables)[0], ["shared", "Ann", "reader3", "nobody"]
+    assert bag(users.current_users(registered, path)) == bag(expected)
+    usernames = table_from_rows(spark, [(name,) for name in [*wanted, "Ann", None]], "username string")
+    assert bag(users.current_users(registered, path, usernames)) == bag(row for row in expected if row[2] in wanted)
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, awkward_folder, inbox, tmp_path):
