@@ -11,6 +11,14 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_BOOLEAN = r"\A(?i:true|false)\z"
+_DATE_FIRST = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:\z|[T ][0-9]{2}:)"
+
+INFINITIES = ("inf", "-inf", "Inf", "-Inf", "Infinity", "-Infinity")
+
+# Families of types. Each type holds the values of those before it in its family.
+_FAMILIES = (("int", "bigint", "decimal(38,0)", "double"), ("date", "timestamp"), ("boolean",), ("string",))
+_TYPE_BITS = {name: 1 << place for place, name in enumerate(name for family in _FAMILIES for name in family)}
 
 
 def null_if_missing(text: Column, tokens: Collection[str] = MISSING_TOKENS) -> Column:
@@ -36,3 +44,35 @@ def narrowest_type(text: Column) -> Column:
         .otherwise(3)
     )
     return F.get(F.lit(["empty", "integer", "float", "text"]), F.coalesce(F.max(needed), F.lit(0)))
+
+
+def needed_types(text: Column) -> Column:
+    """Aggregate: the set of the narrowest types of all non-null values, as a number for ``common_type``."""
+    bits, size = _TYPE_BITS, F.octet_length(text)
+    # A cast that fails costs an exception, so integers are compared with the limits instead.
+    number = text.try_cast("decimal(38,0)")
+    whole = (
+        F.when(size < 10, bits["int"])
+        .when(size > 38, bits["double"])
+        .when(number.between(-(2**31), 2**31 - 1), bits["int"])
+        .when(number.between(-(2**63), 2**63 - 1), bits["bigint"])
+        .otherwise(bits["decimal(38,0)"])
+    )
+    moment = (
+        F.when(text.try_cast("timestamp").isNull(), bits["string"])
+        .when(size == len("yyyy-MM-dd"), bits["date"])
+        .otherwise(bits["timestamp"])
+    )
+    return F.bit_or(
+        F.when(text.rlike(_INTEGER), whole)
+        .when(text.rlike(_DECIMAL) | text.isin("NaN", *INFINITIES), bits["double"])
+        .when(text.rlike(_DATE_FIRST), moment)
+        .when(text.rlike(_BOOLEAN), bits["boolean"])
+        .when(text.isNotNull(), bits["string"])
+    )
+
+
+def common_type(needed: int | None) -> str:
+    """The narrowest type that holds all ``needed_types``. Without any, or with several families, that is text."""
+    names = [name for name, bit in _TYPE_BITS.items() if bit & (needed or 0)]
+    return names[-1] if names and any(set(names) <= set(family) for family in _FAMILIES) else "string"

@@ -10,16 +10,28 @@ from tablemill.operators.ordering import number_rows
 from tablemill.plans import etl
 from tablemill.scratch import scratch_path
 from tablemill.sources.catalog import recreate_table
-from tablemill.sources.csv import CsvSource
+from tablemill.sources.csv import CsvSource, load_csv_by_position
 from tablemill.sources.stored_table import StoredTable
-from tablemill.sources.tables import load_table, run_query
+from tablemill.sources.tables import as_struct, load_table, run_query
 
 log = logging.getLogger(__name__)
 
 CUSTOMER_SCHEMA = "customer_id bigint, customer_name string, age int, city string"
+ADDRESS_SCHEMA = "customer_id bigint, customer_name string, age int, address string"
 NAME_LIMIT = 50
 
 
+def load_customer_files(
+    spark: SparkSession, folder: str, output_path: str | None = None, infer_types: bool = False
+) -> DataFrame:
+    """The customers and addresses in a folder of CSV files from different systems, each with its ``file_name``.
+
+    No value is changed, whatever the files' line ends are. Broken records are set aside; see ``load_csv_by_position``.
+    """
+    columns = as_struct(ADDRESS_SCHEMA).names if infer_types else ADDRESS_SCHEMA
+    return load_csv_by_position(spark, folder, columns, output_path or scratch_path(spark, "customers")).rows
+
+
 def clean_customers(spark: SparkSession, source: CsvSource, output_path: str) -> DataFrame:
     """Clean a CSV export of customers, and save each one's id, name and city as CSV."""
     steps = [etl.rename("customer_name", "name"), etl.select("customer_id", "name", "city")]

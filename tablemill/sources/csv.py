@@ -4,34 +4,37 @@ Quoting follows RFC 4180. An empty field is null and a quoted empty field is emp
 be given up as a null marker. Spark's defaults would trim values and merge those two cases.
 """
 
+import logging
 import re
-from collections import defaultdict
-from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from urllib.parse import unquote
+from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tablemill.functions.columns import column
-from tablemill.functions.conversion import narrowest_type, null_if_missing
+from tablemill.functions.conversion import INFINITIES, common_type, narrowest_type, needed_types, null_if_missing
+from tablemill.sources.csv_blocks import MAX_RECORD_BYTES, read_records
 from tablemill.sources.filesystem import Folder
+from tablemill.sources.records import field_value, record_fields
 from tablemill.sources.tables import Schema, as_struct
 
+log = logging.getLogger(__name__)
+
 # Spark compares every field with its null marker, and hands an unquoted empty field over as that marker.
 # Unicode reserves these noncharacters for internal use, so real text is not mistaken for null.
 _NULL_MARKER = "\uffff\ufdd0\ufffe"
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
-_INFINITIES = ("inf", "-inf", "Inf", "-Inf", "Infinity", "-Infinity")
+# Spark's own reader takes no more columns either.
+_MAX_COLUMNS = 20_480
 _EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
-# The end of a header. Control bytes before it mean a compressed file, whose line end is left to Spark.
-_LINE_END = re.compile(rb"[^\x00-\x08\r\n]*+(\r\n?|\n)")
-_PARALLEL_LOOKS = 16
 
 ROWS_PER_FILE = 2_000_000
 
@@ -41,9 +44,9 @@ class CsvFiles:
     """A CSV file or a folder of them, and what is known about them. Every job takes one in place of a plain path.
 
     Attributes:
-        line_breaks: Whether values may hold line breaks. Such a file has to be read by one task. Say that there are
-            none, and Spark cuts large files into pieces.
-        line_end: What ends the records of files with line breaks. Naming it saves a look at the start of each file.
+        line_breaks: Whether values may hold line breaks. Say that there are none, and Spark's own reader is used.
+        line_end: What ends all records of files with line breaks. Naming it also selects Spark's own reader, which is
+            lenient with stray quotes but takes one task per file. Otherwise line ends may be mixed in any way.
         missing_tokens: Texts that mean null, such as ``conversion.MISSING_TOKENS``.
         empty_type: The inferred type of a column that holds nothing but such tokens.
     """
@@ -63,28 +66,64 @@ class CsvFiles:
 CsvSource = CsvFiles | str
 
 
+class Load(NamedTuple):
+    """The ``rows`` that were loaded, and the ``file_name`` and ``broken_record`` of what was set aside."""
+
+    rows: DataFrame
+    set_aside: DataFrame
+
+
 def read_csv(spark: SparkSession, source: CsvSource, schema: Schema | None = None) -> DataFrame:
     """Read CSV files. A record that does not fit the columns fails the job.
 
     Without a ``schema`` the types are inferred from all values but the missing ones, which takes an extra pass. With
-    one, the header has to name its columns in order. Files without text columns are always read in pieces.
+    one, every header has to name its columns in order. Large files are read in pieces unless a ``line_end`` is named.
     """
     files, struct = CsvFiles.of(source), schema and as_struct(schema)
     if struct and not any(isinstance(field.dataType, StringType) for field in struct):
         files = replace(files, line_breaks=False)
     if not files.missing_tokens:
-        return _scan(spark, files, struct, inferSchema=not struct)
+        return _scan(spark, files, struct, infer=not struct)
 
     raw = _scan(spark, files, struct and StructType([StructField(name, StringType()) for name in struct.names]))
     texts = raw.select([null_if_missing(column(name), files.missing_tokens).alias(name) for name in raw.columns])
     if struct:
         return texts.select([column(field.name).cast(field.dataType) for field in struct])
     # An infinity is no decimal number, but a column of floats may hold one.
-    judged = (F.when(column(name).isin(*_INFINITIES), "0.0").otherwise(column(name)) for name in raw.columns)
+    judged = (F.when(column(name).isin(*INFINITIES), "0.0").otherwise(column(name)) for name in raw.columns)
     types = (_SPARK_TYPES.get(kind, files.empty_type) for kind in texts.agg(*map(narrowest_type, judged)).first())
     return texts.select([column(name).cast(sql_type) for name, sql_type in zip(raw.columns, types)])
 
 
+def read_csv_by_position(spark: SparkSession, path: str, columns: Schema | Sequence[str]) -> DataFrame:
+    """Read files from different systems, whatever their line ends are and whatever their headers say.
+
+    ``columns`` are a schema, or a list of names whose types are inferred from all well-formed records. Each record
+    gives its ``file_name``, the columns and a null ``broken_record``. One that does not fit gives nulls and its text
+    instead of failing the job. An unclosed quote can spoil the rest of its file, but no other file.
+    """
+    schema = as_struct(columns) if isinstance(columns, Schema) else None
+    names = schema.names if schema else list(columns)
+    records = read_records(spark, path).where(~F.col("is_header"))
+    types = [field.dataType for field in schema] if schema else _survey_columns(records, len(names))[1]
+    split, (values, fits) = _split(records, len(names)), zip(*_convert(types))
+    text = F.coalesce("record", F.lit(f"(more than {MAX_RECORD_BYTES} bytes)"))
+    record = F.struct(*(value.alias(name) for name, value in zip(names, values)))
+    parsed = split.withColumn("parsed", F.explode(F.array(F.when(reduce(and_, fits), record))))
+    return parsed.select("origin.file_name", "parsed.*", F.when(F.isnull("parsed"), text).alias("broken_record"))
+
+
+def load_csv_by_position(spark: SparkSession, path: str, columns: Schema | Sequence[str], output_path: str) -> Load:
+    """Store what ``read_csv_by_position`` gives as Parquet, in ``broken=false`` and ``broken=true`` of a new folder."""
+    records = read_csv_by_position(spark, path, columns).withColumn("broken", F.isnotnull("broken_record"))
+    records.write.parquet(output_path, partitionBy="broken")
+    stored = spark.read.schema(records.schema).parquet(output_path)
+    set_aside = stored.where("broken").select("file_name", "broken_record")
+    if count := set_aside.count():
+        log.warning("%d records of %s are broken, and were set aside in %s", count, path, output_path)
+    return Load(stored.where("NOT broken").drop("broken", "broken_record"), set_aside)
+
+
 def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write ``rows`` in place of any earlier export in ``path``, and return them as saved.
 
@@ -111,31 +150,76 @@ def write_csv(rows: DataFrame, path: str, *, rows_per_file: int = ROWS_PER_FILE)
     return read_csv(rows.sparkSession, CsvFiles(path, line_end="\n"), rows.schema)
 
 
-def _scan(spark: SparkSession, files: CsvFiles, schema: StructType | None, **options: bool | str) -> DataFrame:
-    options |= {**_DIALECT, "nullValue": _NULL_MARKER, "mode": "FAILFAST", "enforceSchema": False}
-
-    def reader(line_end: str | None) -> DataFrameReader:
-        lines = {"multiLine": True, **({"lineSep": line_end} if line_end else {})} if files.line_breaks else {}
-        return spark.read.options(**options, **lines)
-
-    rows = reader(files.line_end).csv(files.path, schema)
-    if files.line_end or not files.line_breaks:
-        return rows
-    # Left to detect a line end other than LF, Spark would turn it into LF inside values too.
-    by_line_end = _files_by_line_end(Folder(spark, files.path), list(map(unquote, rows.inputFiles())))
-    if by_line_end.keys() <= {"\n", None}:
-        return rows
-    parts = (reader(end).option("__globPaths__", False).csv(paths, rows.schema) for end, paths in by_line_end.items())
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _files_by_line_end(folder: Folder, paths: list[str]) -> dict[str | None, list[str]]:
-    def line_end(path: str) -> str | None:
-        header = _LINE_END.match(folder.beginning(path, 1 << 15))
-        return header and header[1].decode()
-
-    found = defaultdict(list)
-    with ThreadPoolExecutor(_PARALLEL_LOOKS) as pool:
-        for path, end in zip(paths, pool.map(line_end, paths)):
-            found[end].append(path)
-    return found
+def _scan(spark: SparkSession, files: CsvFiles, schema: StructType | None, infer: bool = False) -> DataFrame:
+    if files.line_breaks and not files.line_end:
+        return _scan_records(read_records(spark, files.path), schema, infer)
+    lines = {"multiLine": True, "lineSep": files.line_end} if files.line_breaks else {}
+    checks = {"mode": "FAILFAST", "enforceSchema": False, "inferSchema": infer}
+    return spark.read.options(**_DIALECT, **lines, **checks, nullValue=_NULL_MARKER).csv(files.path, schema)
+
+
+def _scan_records(records: DataFrame, schema: StructType | None, infer: bool) -> DataFrame:
+    """The columns that all headers name, followed by those of ``name=value`` folders."""
+    folders = records.schema["origin"].dataType.names[1:]
+    if schema:
+        header, types = zip(*((field.name, field.dataType) for field in schema if field.name not in folders))
+    else:
+        header, types = _survey_columns(records if infer else records.where("is_header").limit(1))
+
+    def fail(problem: str) -> Column:
+        return F.raise_error(F.concat_ws(" ", "origin.file_name", F.lit(problem), F.left("record", F.lit(200))))
+
+    def lowered(names: Column) -> Column:
+        return F.transform(names, lambda name: F.lower(F.coalesce(name, F.lit(""))))
+
+    names_columns = lowered(F.transform(record_fields(F.col("record")), field_value)) == lowered(F.lit(list(header)))
+    is_data = F.when(~F.col("is_header"), True).when(names_columns, False).otherwise(fail(f"does not name {header}:"))
+    split = _split(records.where(is_data), len(header))
+    misfit = fail("has a record that does not fit its columns:")
+    values = (F.when(fits, value).otherwise(misfit) for value, fits in _convert(types))
+    return split.select(*values, *(F.col("origin")[name] for name in folders)).toDF(*_distinct_names(header), *folders)
+
+
+def _survey_columns(records: DataFrame, count: int | None = None) -> tuple[list[str], list[DataType]]:
+    """The names and types of the columns, in one pass. With a ``count``, records of other widths play no part."""
+    split = records.select("is_header", F.explode(F.array(record_fields(F.col("record"), count))).alias("fields"))
+    fitting = split.where(F.array_size("fields") == count if count else F.array_size("fields") <= _MAX_COLUMNS)
+    fields = fitting.select("is_header", F.posexplode("fields").alias("place", "field"))
+    text, is_header = field_value(F.col("field")), F.col("is_header")
+    found = fields.groupBy("place").agg(
+        F.bool_or(is_header).alias("named"),
+        F.collect_set(F.when(is_header, text)).alias("names"),
+        needed_types(F.when(~is_header, text)).alias("types"),
+    )
+    columns = {row.place: row for row in found.withColumn("names", F.array_min("names")).collect()}
+    if not (count := count or sum(row.named for row in columns.values())):
+        raise ValueError("The CSV files have no readable header to take the columns from")
+    rows = [columns.get(place, Row(names=None, types=None)) for place in range(count)]
+    return [row.names or "" for row in rows], [DataType.fromDDL(common_type(row.types)) for row in rows]
+
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """As in Spark's own reader, an empty or repeated name gets its position."""
+    uses = Counter(map(str.lower, header))
+    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(header)]
+
+
+def _split(records: DataFrame, count: int) -> DataFrame:
+    """Add whether each record is ``well_formed``, and the texts of its fields as ``text_0`` and so on."""
+    # Spark pushes no filter through a generator, so a later filter cannot make it split a record once per mention.
+    split = records.withColumn("fields", F.explode(F.array(record_fields(F.col("record"), count))))
+    texts = {f"text_{place}": field_value(F.get("fields", place)) for place in range(count)}
+    if count == 1:
+        texts["text_0"] = F.nullif(texts["text_0"], F.lit(_NULL_MARKER))
+    return split.withColumns({"well_formed": F.array_size("fields").eqNullSafe(count), **texts})
+
+
+def _convert(types: Sequence[DataType]) -> Iterator[tuple[Column, Column]]:
+    """For each column of split records, its value and whether the record fits it. Only text can be empty."""
+    for place, data_type in enumerate(types):
+        text, well_formed = F.col(f"text_{place}"), F.col("well_formed")
+        if isinstance(data_type, StringType):
+            yield text, well_formed
+        else:
+            value = F.when(text != "", text).try_cast(data_type)
+            yield value, well_formed & (text.isNull() | (text == "") | value.isNotNull())

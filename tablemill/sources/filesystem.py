@@ -4,7 +4,6 @@ import re
 import string
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import closing
 from urllib.parse import quote, unquote, urlsplit
 
 from pyarrow import fs
@@ -69,11 +68,6 @@ class Folder:
         finally:
             stream.close()
 
-    def beginning(self, name: str, size: int) -> bytes:
-        """The first bytes of one file, which may also be named by its full address."""
-        with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:
-            return bytes(stream.readNBytes(size))
-
     def publish(self, name: str, content: str) -> None:
         """Make a new file appear with all its content at once. Fails if the name is taken."""
         draft = self._hadoop_path(self._root, f"_{uuid.uuid4().hex}")

@@ -50,9 +50,23 @@ def parse_lines(
     return split_lines(lines, struct.names, missing_tokens).select(*lines.columns, F.inline(F.array(record)))
 
 
-def _fields(line: Column, count: int) -> Column:
-    """The still quoted fields of a line that has exactly ``count``, otherwise null."""
-    well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}\z")
+def record_fields(record: Column, count: int | None = None) -> Column:
+    """The still quoted fields of a record, or null if its quoting is broken. It may have line breaks.
+
+    A record with quotes that does not have ``count`` fields gives null too.
+    """
+    return F.when(record.contains('"'), _fields(record, count)).otherwise(F.split(record, ","))
+
+
+def field_value(field: Column) -> Column:
+    """A field's text. An empty field is null, and a quoted empty field is empty text."""
+    return F.when(field != "", _unquoted(field))
+
+
+def _fields(line: Column, count: int | None) -> Column:
+    """The still quoted fields of a line that has exactly ``count``, if that is given. Otherwise null."""
+    repeats = f"{{{count - 1}}}" if count else "*"
+    well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){repeats}+\z")
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(well_formed, F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",")))
 

@@ -37,7 +37,7 @@ def number_lines(located: DataFrame, folder: str) -> DataFrame:
     sizes = lines.groupBy(block).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - 1
     shift = (last_line_no - F.col("last_serial")).alias("shift")
-    blocks = sizes.select(*block, _file_name(located.sparkSession, folder), shift)
+    blocks = sizes.select(*block, relative_name(located.sparkSession, folder), shift)
     return join_skewed(lines, written(blocks), block).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), *located.drop(*block).columns
     )
@@ -67,7 +67,7 @@ def read_lines(spark: SparkSession, path: str, keep_byte_order_marks: bool = Fal
     # Spark's reader drops the mark, so the files' first bytes are looked at again.
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path", "length")
     is_marked = F.arrow_udf(_open_with_mark, "boolean")("file_path")
-    marked = written(listing.where(is_marked).select(_file_name(spark, path), F.lit(0).alias("line_no"), "length"))
+    marked = written(listing.where(is_marked).select(relative_name(spark, path), F.lit(0).alias("line_no"), "length"))
     mark = F.when(F.col("length").isNotNull(), BYTE_ORDER_MARK)
     firsts = lines.where("line_no = 0").join(marked, ["file_name", "line_no"], "full")
     return lines.where("line_no > 0").union(firsts.select("file_name", "line_no", F.concat_ws("", mark, "line_text")))
@@ -101,7 +101,7 @@ def unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _file_name(spark: SparkSession, folder: str) -> Column:
+def relative_name(spark: SparkSession, folder: str) -> Column:
     """The ``file_path`` from ``folder`` on. Of a file or a pattern, the last plain folder counts."""
     plain = re.sub(r"/[^/]*(\*|%3F|%5B|%7B).*", "", urlsplit(Folder(spark, folder).uri()).path).rstrip("/")
     beginning = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{plain.count('/')}}}/"
