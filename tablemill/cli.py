@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,14 @@ from tablemill.ml.experiments import run_experiment
 from tablemill.ml.scoring import score_with_saved_model
 from tablemill.ml.tracking import Run, RunLog
 from tablemill.ml.training import train_multiclass
+from tablemill.operators.statement_book import StatementBook
 from tablemill.plans import etl
 from tablemill.plans.documents import file_line_range
 from tablemill.session import build_session
-from tablemill.sources.csv import CsvFiles, read_csv, write_csv
+from tablemill.sources.csv import CsvFiles, load_csv_by_position, read_csv, write_csv
 from tablemill.sources.stored_table import StoredTable
 from tablemill.streaming.batches import Pace
-from tablemill.streaming.ledger import current_balances, follow_balances
+from tablemill.streaming.ledger import current_balances, register_accounts, resume_balances
 from tablemill.streaming.order_files import follow_product_totals, ingest_order_files, ingested_lines
 from tablemill.streaming.users import current_users, follow_user_requests
 
@@ -49,6 +51,11 @@ def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
     return etl.describe_csv(spark, {path: _files(args, path) for path in args.inputs})
 
 
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load CSV files with any line ends and headers as Parquet, and show the broken records that were set aside."""
+    return load_csv_by_position(spark, args.folder, args.columns, args.output).set_aside
+
+
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Remove repeats from CSV files, fill gaps, rename and select columns, and save as CSV."""
     return etl.transform_csv(spark, _files(args), args.output, dict(args.fill), args.steps, args.schema)
@@ -78,11 +85,20 @@ def _totals(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _balances(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply new files of deposits and withdrawals to the stored balances."""
-    accounts = spark.read.parquet(args.accounts)
-    follow_balances(accounts, args.inbox, args.table, Pace(interval=args.every)).awaitTermination()
+    if not args.same_accounts:
+        register_accounts(spark.read.parquet(args.accounts), args.table)
+    resume_balances(spark, args.inbox, args.table, Pace(interval=args.every)).awaitTermination()
     return current_balances(spark, args.table)
 
 
+def _close(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the monthly closings that a log of transactions calls for, and count the statements of each."""
+    book = StatementBook(spark, args.book)
+    book.close_as_received(spark.read.parquet(args.accounts), spark.read.parquet(args.log), args.through)
+    counts = F.count("*").alias("statements"), F.count_if("restated").alias("restated")
+    return book.issued().groupBy("stated_on").agg(*counts).orderBy(F.desc("stated_on"))
+
+
 def _users(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new files of requests into the stored user table."""
     registered = spark.read.parquet(args.registered)
@@ -156,6 +172,10 @@ def _parser() -> ArgumentParser:
 
     add(_describe).add_argument("inputs", nargs="+")
 
+    columns = add(_load, "folder", "output").add_mutually_exclusive_group(required=True)
+    columns.add_argument("--schema", dest="columns", help="the columns as DDL, by position")
+    columns.add_argument("--names", dest="columns", nargs="+", help="the columns' names; their types are inferred")
+
     transform, aggregate = add(_transform, "input", "output"), add(_aggregate, "input", "output")
     for options in (transform, aggregate):
         options.add_argument("--fill", type=_assignment, action="append", default=[], metavar="COLUMN=VALUE")
@@ -169,10 +189,15 @@ def _parser() -> ArgumentParser:
     lines.add_argument("--start", type=int, default=0)
     lines.add_argument("--end", type=int)
 
+    close = add(_close, "accounts", "log", "book")
+    close.add_argument("--through", type=date.fromisoformat, help="the day of the last closing to make")
+
+    balances = add(_balances, "accounts", "inbox", "table")
+    balances.add_argument("--same-accounts", action="store_true", help="do not read the accounts again")
     for options in (
         add(_ingest, "inbox", "table", "quarantine"),
         add(_totals, "inbox", "table"),
-        add(_balances, "accounts", "inbox", "table"),
+        balances,
         add(_users, "registered", "inbox", "table"),
     ):
         options.add_argument("--every", help="keep running and look for files this often, as in '1 minute'")

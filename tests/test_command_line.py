@@ -55,6 +55,19 @@ def test_missing_tokens_can_be_named_or_taken_as_usual(run, people):
     assert "|city|2|text|5|4|2|" in run(f"describe {people} --missing none")
 
 
+def test_loading_by_position_shows_what_was_set_aside(spark, run, people, tmp_path):
+    (tmp_path / "other.csv").write_text('a,b,c,d\r5,"Di\r\n",x,7\r6,Ed\r')
+    assert "|other.csv|6,Ed|" in run(f"load {tmp_path}/*.csv {tmp_path}/out --names id name city age")
+    loaded = spark.read.parquet(f"{tmp_path}/out/broken=false")
+    assert loaded.count() == 6 and bag(loaded.where("id = 5").select("name", "age")) == bag([("Di\r\n", 7)])
+
+
+def test_closing_statements_through_a_day(run, awkward_folder, tmp_path):
+    tables = f"{awkward_folder}/bank_accounts.parquet {awkward_folder}/bank_transactions.parquet"
+    report = run(f"close {tables} {tmp_path}/book --through 2024-04-01")
+    assert "|2024-02-01|" in report and "|2024-04-01|" in report and "|2024-07-01|" not in report
+
+
 def test_running_a_report_by_name(spark, run, awkward_folder, tmp_path):
     assert "|position|" in run(f"run orders.top_orders_preview {awkward_folder} --output {tmp_path}/top")
     assert spark.read.parquet(f"{tmp_path}/top").count() == 20
