@@ -1,6 +1,6 @@
 """NumPy steps that the operators share: hashing byte spans, numbering equal values and handling ranges."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +8,8 @@ import pandas as pd
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LOW_BYTES = np.array([(1 << (8 * count)) - 1 for count in range(9)], np.uint64)
+_PORTION = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -59,16 +60,40 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
+def first_bytes(blocks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes of each span as one number, from the result of ``eight_bytes``."""
+    return blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``data[start:end]``."""
-    blocks, lengths = eight_bytes(data), ends - starts
-    hashes = mix(blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    """A 64-bit hash of each ``data[start:end]``.
+
+    It cannot be run backwards to make a word with a wanted hash. It is not cryptographic, though: like any public hash
+    of this width, it gives way to a search of billions of trials.
+    """
+    blocks, hashes = eight_bytes(data), np.empty(len(starts), np.uint64)
+    for portion in slices(len(starts)):
+        hashes[portion] = _hash_blocks(blocks, starts[portion], ends[portion] - starts[portion])
+    return hashes
+
+
+def _hash_blocks(blocks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def one_way(values: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        # Adding the input to its scrambled self is what no inverse of ``mix`` can undo.
+        return mix(values + salts.astype(np.uint64) * _GOLDEN) + values
+
+    hashes = one_way(first_bytes(blocks, starts, lengths), lengths)
     if len(long := np.flatnonzero(lengths > 8)):
         further = (lengths[long] - 1) // 8
         owners, shifts = np.repeat(long, further), 8 * ranges(1, further)
-        parts = blocks[starts[owners] + shifts] & _LOW_BYTES[np.minimum(lengths[owners] - shifts, 8)]
-        hashes[long] += np.add.reduceat(combine(parts, shifts), bounds_of(further)[:-1])
-    return mix(hashes + lengths.astype(np.uint64))
+        parts = first_bytes(blocks, starts[owners] + shifts, lengths[owners] - shifts)
+        hashes[long] += np.add.reduceat(one_way(parts, -shifts), bounds_of(further)[:-1])
+    return hashes
+
+
+def slices(count: int) -> Iterator[slice]:
+    """Positions in portions that keep NumPy's intermediate arrays small, however long a text is; one at least."""
+    return (slice(start, start + _PORTION) for start in range(0, max(count, 1), _PORTION))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -164,7 +189,7 @@ class HashGroups:
         columns = [hashes[order]] if checks is None else [hashes[order], checks[order]]
         starts = run_starts(*columns)
         self.keys = columns[0][starts]
-        if (self.keys[1:] ^ self.keys[:-1] <= low).any():
+        if ((self.keys[1:] ^ self.keys[:-1]) <= low).any():
             mended = np.lexsort(columns[::-1])
             order, starts = order[mended], run_starts(*(column[mended] for column in columns))
             self.keys = hashes[order[starts]]

@@ -44,5 +44,7 @@ def find_rows(table: Mapping[str, np.ndarray], hashes: np.ndarray, shard_bits: i
 
 
 def _split(hashes: np.ndarray, shard_bits: int, bucket_bits: int, width: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    inside = hashes << shard_bits
-    return (inside >> 64 - bucket_bits).view(np.int64), (inside << bucket_bits >> 64 - 8 * width.itemsize).astype(width)
+    after_shard = hashes << shard_bits
+    after_bucket = after_shard << bucket_bits
+    buckets, rests = after_shard >> (64 - bucket_bits), after_bucket >> (64 - 8 * width.itemsize)
+    return buckets.view(np.int64), rests.astype(width)

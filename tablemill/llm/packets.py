@@ -39,7 +39,7 @@ def shard_bits_for(spark: SparkSession, records: int) -> int:
 
 def shards_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
     """The shard of each hash."""
-    return (hashes >> 64 - shard_bits).view(np.int64)
+    return (hashes >> (64 - shard_bits)).view(np.int64)
 
 
 def address(records: np.ndarray, shards: np.ndarray, sender: int) -> pa.RecordBatch:
@@ -124,7 +124,7 @@ class Route(NamedTuple):
 
     def _by_relay(self, packets: DataFrame) -> GroupedData:
         """There are as many relays as shards, numbered in the order of the shards that they serve."""
-        groups = 1 << self.shard_bits - self.first_bits
+        groups = 1 << (self.shard_bits - self.first_bits)
         relayed = packets.withColumn("relay", F.col("receiver") * groups + F.pmod(F.xxhash64("sender"), F.lit(groups)))
         return relayed.repartition(shuffle_partitions(packets.sparkSession), "relay").groupBy("relay")
 

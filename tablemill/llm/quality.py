@@ -9,7 +9,7 @@ with; outlines are few, so they are well counted even where the trusted set is s
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column
-from tablemill.llm.arrays import combine, covered, mix, number_groups, run_sums, window_hashes
+from tablemill.llm.arrays import combine, covered, mix, number_groups, run_sums, slices, window_hashes
 from tablemill.llm.texts import Spans, Texts, annotate, continues_character, spread, text_batches, text_bytes
 from tablemill.llm.workers import summarize
 
@@ -25,7 +25,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 # Letters of one case, digits and bytes beyond ASCII each look alike in an outline. Other bytes stand for themselves.
-_OUTLINE = np.arange(256, dtype=np.uint64)
+_OUTLINE = np.arange(256, dtype=np.uint32)
 for _first, _last in (b"az", b"AZ", b"09", b"\x80\xff"):
     _OUTLINE[_first : _last + 1] = _first
 
@@ -53,8 +53,8 @@ def fit_log_ratios(
         for texts, trusted in text_batches(batches):
             words = texts.words()
             half = np.repeat(trusted.astype(np.int64) << bucket_bits, words.counts())
-            buckets = _ngram_buckets(texts, words, texts.hashes(words), bucket_bits)
-            counts += np.bincount((buckets + half).ravel(), minlength=len(counts))
+            for portion, buckets in _ngram_buckets(texts, words, texts.hashes(words), bucket_bits):
+                counts += np.bincount((buckets + half[portion]).ravel(), minlength=len(counts))
         return counts
 
     rows = marked.select("text", F.col("trusted").isNotNull().alias("trusted"))
@@ -79,7 +79,8 @@ def judge_quality(
     as likely in trusted text as in the corpus.
 
     Every row is judged by itself, whatever its id and however often it comes. A null or empty text measures and scores
-    0. Other columns stay, except that the new ones replace any of their names. An empty table stays empty.
+    0. Other columns stay, except that the new ones replace any of their names. An empty table stays empty. A very long
+    text is scored in portions; finding its repeats however far apart they are takes about 70 bytes of memory per word.
     """
     bucket_bits = (len(log_ratios) - 1).bit_length()
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
@@ -87,14 +88,15 @@ def judge_quality(
     def measure(texts: Texts) -> tuple[np.ndarray, ...]:
         words = texts.words()
         hashes = texts.hashes(words)
-        word_scores = ratios.value[_ngram_buckets(texts, words, hashes, bucket_bits)].mean(axis=0)
+        portions = _ngram_buckets(texts, words, hashes, bucket_bits)
+        totals = run_sums(np.concatenate([ratios.value[buckets].mean(axis=0) for _, buckets in portions]), words.bounds)
         return (
             words.counts(),
             run_sums(words.ends - words.starts, words.bounds) - texts.tally(continues_character(texts.data)),
             texts.tally(_IS_SYMBOL[texts.data]),
             _repeated_lines(texts, words),
             _repeated_words(words, hashes),
-            run_sums(word_scores, words.bounds) / np.maximum(words.counts(), 1),
+            totals / np.maximum(words.counts(), 1),
         )
 
     n_words = F.col("n_words")
@@ -109,17 +111,17 @@ def drop_low_quality(docs: DataFrame, log_ratios: np.ndarray, **limits: float) -
     return judge_quality(wrapped, log_ratios, **limits).where("kept").select("document.*")
 
 
-def _ngram_buckets(texts: Texts, words: Spans, hashes: np.ndarray, bucket_bits: int) -> np.ndarray:
-    """Three rows of buckets: of each word, of it with the word before, and of their two outlines."""
-
-    def before(values: np.ndarray) -> np.ndarray:
-        shifted = np.append(np.uint64(0), values)
-        shifted[words.bounds] = 0
-        return shifted[:-1]
-
-    outlines = _OUTLINE[texts.data[words.starts]] << 8 | _OUTLINE[texts.data[words.ends - 1]]
-    ngrams = np.stack([hashes, combine(before(hashes), hashes), mix(before(outlines) << 16 | outlines)])
-    return (ngrams >> 64 - bucket_bits).view(np.int64)
+def _ngram_buckets(texts: Texts, words: Spans, hashes: np.ndarray, bits: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Portions of the words with three rows of buckets: of each word, of it with the one before, and of outlines."""
+    outlines = (_OUTLINE[texts.data[words.starts]] << 8) | _OUTLINE[texts.data[words.ends - 1]]
+    has_predecessor = np.ones(len(hashes) + 1, bool)
+    has_predecessor[words.bounds] = False
+    for portion in slices(len(hashes)):
+        places = np.arange(*portion.indices(len(hashes)))
+        word_before, outline_before = (values[places - 1] * has_predecessor[places] for values in (hashes, outlines))
+        outline_pairs = (outline_before << 16) | outlines[portion]
+        ngrams = np.stack([hashes[portion], combine(word_before, hashes[portion]), mix(outline_pairs)])
+        yield portion, (ngrams >> (64 - bits)).view(np.int64)
 
 
 def _repeated_lines(texts: Texts, words: Spans) -> np.ndarray:

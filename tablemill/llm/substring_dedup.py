@@ -4,7 +4,8 @@ A window of words can only be in two documents if both of its halves are. So sho
 where two shared ones meet is a window of twice the length a candidate on the next level. This goes on until no
 candidate is left: each is either ruled out, or reaches the wanted length and is settled by its earliest document.
 
-The lower levels only filter, so a collision of their hashes merely keeps a candidate. The last level compares 128 bits.
+The lower levels only filter, so a collision of their hashes merely keeps a candidate. Words are known by 64-bit hashes,
+and the last level compares two hashes of those, so different windows are confused only where two of their words are.
 """
 
 from functools import partial
@@ -44,7 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_length: in
 
     A null or empty text has no words. Repeats within a document stay, and so do those between rows with the same id.
     A row without an id loses nothing and takes nothing from others. Other columns stay, except that the new ones
-    replace any of their names. An empty table stays empty.
+    replace any of their names. An empty table stays empty. A very long text is judged whole, in a block of its own
+    that takes about 100 bytes of memory per word.
     """
     if min(window, first_length) < 1:
         raise ValueError("window and first_length must be positive")

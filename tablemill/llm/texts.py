@@ -73,7 +73,8 @@ class Texts(NamedTuple):
 
     def lower(self) -> "Texts":
         """The texts with A to Z in lower case."""
-        return Texts(self.data | (self.data - np.uint8(ord("A")) < 26) * np.uint8(0x20), self.bounds)
+        is_capital = self.data - np.uint8(ord("A")) < 26
+        return Texts(self.data | (is_capital * np.uint8(0x20)), self.bounds)
 
     def runs(self, kinds: np.ndarray) -> Spans:
         """The longest runs of bytes of one kind within a text. Bytes of kind 0 belong to no run."""
@@ -122,7 +123,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 def continues_character(data: np.ndarray) -> np.ndarray:
     """Which bytes are not the first of their code point."""
-    return data & 0xC0 == 0x80
+    return (data & 0xC0) == 0x80
 
 
 def text_bytes() -> Column:

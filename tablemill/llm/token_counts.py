@@ -1,7 +1,8 @@
 """Counting tokens by a two-tier lookup on the map side.
 
 The first tier is a broadcast hash table with the token counts of the corpus's most frequent pre-tokens. The second is
-each worker's own cache, which calls the tokenizer for what it has not met. No row is ever keyed by a pre-token.
+each worker's own cache, which calls the tokenizer for what it has not met. No row is ever keyed by a pre-token. Both
+tiers compare the bytes of a hit, so no word can pass for another by its hash.
 """
 
 from collections.abc import Iterable
@@ -9,11 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tablemill.llm.arrays import HashIndex, number_groups, run_sums
+from tablemill.llm.arrays import number_groups, run_sums
 from tablemill.llm.texts import Texts, annotate, spread, text_batches, text_bytes
-from tablemill.llm.tokenizing import Encoder, PretokenCache, read_tokenizer
+from tablemill.llm.tokenizing import Encoder, PretokenCache, SpellingIndex, distinct_pretokens, read_tokenizer
 from tablemill.llm.workers import PerWorker, summarize
 
 # Longer pre-tokens are left to the workers' caches, which bounds the bytes of a summary.
@@ -21,8 +23,9 @@ _LONGEST_FREQUENT = 64
 
 
 class FrequentLengths(NamedTuple):
-    """Hashes of frequent pre-tokens and how many tokens each has."""
+    """Frequent pre-tokens, their hashes, and how many tokens each has."""
 
+    pretokens: pa.Array
     hashes: np.ndarray
     lengths: np.ndarray
 
@@ -38,19 +41,17 @@ def frequent_lengths(docs: DataFrame, tokenizer_path: str, size: int = 1 << 16)
     def fold(batches: Iterable[pa.RecordBatch]) -> pa.Table:
         tallies = [_tally(np.zeros(0, np.uint64), np.zeros(0, np.int64), pa.array([], pa.large_binary()))]
         for (texts,) in text_batches(batches):
-            starts, ends, _ = pretokens = encoder.get().pretokens(texts)
-            hashes = texts.hashes(pretokens)
-            numbers, firsts = number_groups(hashes)
-            short = (ends - starts)[firsts] <= _LONGEST_FREQUENT
-            spelled = texts.excerpts(starts[firsts[short]], ends[firsts[short]]).to_arrow()
-            tallies.append(_tally(hashes[firsts[short]], np.bincount(numbers)[short], spelled))
-            if sum(map(len, tallies)) > 8 * size:
-                tallies = [_most_frequent(tallies, size)]
+            for spellings, hashes, numbers in distinct_pretokens(texts, encoder.get().pretokens(texts)):
+                short = pc.binary_length(spellings).to_numpy() <= _LONGEST_FREQUENT
+                tallies.append(_tally(hashes, np.bincount(numbers), spellings).filter(short))
+                if sum(map(len, tallies)) > 8 * size:
+                    tallies = [_most_frequent(tallies, size)]
         return _most_frequent(tallies, size)
 
     frequent = summarize(spread(docs.select(text_bytes().alias("text"))), fold, lambda *two: _most_frequent(two, size))
-    _, lengths = Encoder(*tokenizer).encode(Texts.of(frequent["pretoken"].combine_chunks()))
-    return FrequentLengths(frequent["hash"].to_numpy(), lengths.astype(np.uint16))
+    pretokens = frequent["pretoken"].combine_chunks()
+    _, lengths = Encoder(*tokenizer).encode(Texts.of(pretokens))
+    return FrequentLengths(pretokens, frequent["hash"].to_numpy(), lengths.astype(np.uint16))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: FrequentLengths | None = None) -> DataFrame:
@@ -60,26 +61,32 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: FrequentLengths
     save the pass that finds it.
 
     Every row is counted by itself, whatever its id and however often it comes. A null or empty text has 0 of both.
-    Other columns stay, except that the two new ones replace any of their names. An empty table stays empty.
+    Other columns stay, except that the two new ones replace any of their names. An empty table stays empty. A very long
+    text is looked up in portions, unless the tokenizer's way of splitting is unknown and it must get the text whole.
     """
     frequent = frequent or frequent_lengths(docs, tokenizer_path)
     tiers = PerWorker(docs.sparkSession, _build_tiers, *frequent, *read_tokenizer(tokenizer_path))
 
     def count(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         index, known_lengths, cache = tiers.get()
-        starts, ends, bounds = pretokens = cache.encoder.pretokens(texts)
-        hashes = texts.hashes(pretokens)
-        entries = index.find(hashes)
-        lengths, missed = known_lengths[entries], np.flatnonzero(entries < 0)
-        lengths[missed] = cache.lengths(texts, starts[missed], ends[missed], hashes[missed])
-        return np.diff(texts.bounds), run_sums(lengths, bounds)
+        pretokens, portions = cache.encoder.pretokens(texts), []
+        for spellings, hashes, numbers in distinct_pretokens(texts, pretokens):
+            entries = index.find(spellings, hashes)
+            lengths, missed = known_lengths[entries], np.flatnonzero(entries < 0)
+            lengths[missed] = cache.lengths(spellings.take(missed), hashes[missed])
+            portions.append(lengths[numbers])
+        return np.diff(texts.bounds), run_sums(np.concatenate(portions), pretokens.bounds)
 
     return annotate(spread(docs), count, "n_bytes long, n_tokens long")
 
 
-def _build_tiers(hashes: np.ndarray, lengths: np.ndarray, *tokenizer) -> tuple[HashIndex, np.ndarray, PretokenCache]:
+def _build_tiers(
+    pretokens: pa.Array, hashes: np.ndarray, lengths: np.ndarray, *tokenizer
+) -> tuple[SpellingIndex, np.ndarray, PretokenCache]:
+    index = SpellingIndex(len(hashes))
+    index.add(pretokens, hashes)
     # The extra length is the one that a miss, numbered -1, reads.
-    return HashIndex.of(hashes), np.append(lengths.astype(np.int64), 0), PretokenCache(*tokenizer)
+    return index, np.append(lengths, 0).astype(np.int32), PretokenCache(*tokenizer)
 
 
 def _tally(hashes: np.ndarray, counts: np.ndarray, pretokens: pa.Array) -> pa.Table:

@@ -3,16 +3,19 @@
 import json
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tablemill.llm.arrays import HashIndex, number_groups, ranges
+from tablemill.llm.arrays import HashIndex, ranges, slices, span_hashes
 from tablemill.llm.texts import Spans, Texts, is_space
 
 _CACHED_PRETOKENS = 1 << 21
-_IDS_PER_PRETOKEN = 6
+_VALUES_PER_RUN = 16
 
 # How a tokenizer file describes the two ways of splitting for which ``Encoder.pretokens`` is known to be exact:
 # byte-level splitting that attaches a space to the next word, and splitting that drops white space.
@@ -104,44 +107,98 @@ class Encoder:
         return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
 
 
+class SpellingIndex:
+    """Numbers up to ``capacity`` texts in the order they are added. A hash leads to an entry, and its bytes decide."""
+
+    def __init__(self, capacity: int):
+        self._index, self._spellings = HashIndex(capacity), _Runs(capacity, np.uint8)
+
+    def __len__(self) -> int:
+        return self._index.size
+
+    def is_full(self) -> bool:
+        """Whether the texts have outgrown the bytes that were set aside for them."""
+        return self._spellings.is_full()
+
+    def add(self, spellings: pa.Array, hashes: np.ndarray) -> None:
+        """Add new texts. One whose hash is taken gets a number, but is never found."""
+        self._index.add(hashes)
+        data, bounds = Texts.of(spellings)
+        self._spellings.extend(data, np.diff(bounds))
+
+    def find(self, spellings: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The number of each text, or -1."""
+        entries = self._index.find(hashes)
+        known = Texts(self._spellings.values, self._spellings.bounds[: len(self) + 1]).to_arrow()
+        is_same = pc.equal(known.take(pa.array(entries, mask=entries < 0)), spellings).fill_null(False)
+        return np.where(is_same, entries, -1)
+
+
 class PretokenCache:
-    """The ids of the pre-tokens that a worker has met, by 64-bit hash. When it is full, it starts afresh."""
+    """The ids of the pre-tokens that a worker has met. When it is full, it starts afresh."""
 
     def __init__(self, kind: str, content: bytes, capacity: int = _CACHED_PRETOKENS):
         self.encoder = Encoder(kind, content)
         self._capacity = capacity
         self._clear(capacity)
 
-    def lengths(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """How many ids each of these pre-tokens has."""
-        entries = self._entries(texts, starts, ends, hashes)
-        return self._bounds[entries + 1] - self._bounds[entries]
+    def lengths(self, spellings: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """How many ids each of these distinct pre-tokens has."""
+        entries = self._entries(spellings, hashes)
+        return self._ids.bounds[entries + 1] - self._ids.bounds[entries]
 
     def ids(self, texts: Texts, pretokens: Spans) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pre-tokens, end to end, and how many each has."""
-        entries = self._entries(texts, pretokens.starts, pretokens.ends, texts.hashes(pretokens))
-        firsts = self._bounds[entries]
-        lengths = self._bounds[entries + 1] - firsts
-        return self._ids[ranges(firsts, lengths)], lengths
+        portions = []
+        for spellings, hashes, numbers in distinct_pretokens(texts, pretokens):
+            entries = self._entries(spellings, hashes)
+            firsts = self._ids.bounds[entries]
+            lengths = (self._ids.bounds[entries + 1] - firsts)[numbers]
+            portions.append((self._ids.values[ranges(firsts[numbers], lengths)], lengths.astype(np.int32)))
+        return tuple(map(np.concatenate, zip(*portions)))
 
     def _clear(self, room: int) -> None:
-        self._index = HashIndex(room)
-        self._bounds = np.zeros(room + 1, np.int64)
-        self._ids = np.empty(_IDS_PER_PRETOKEN * room, np.uint32)
+        self._index, self._ids = SpellingIndex(room), _Runs(room, np.uint32)
 
-    def _entries(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        if self._index.size + len(hashes) > self._capacity or self._bounds[self._index.size] >= len(self._ids):
+    def _entries(self, spellings: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        if len(self._index) + len(hashes) > self._capacity or self._index.is_full() or self._ids.is_full():
             self._clear(max(self._capacity, len(hashes)))
-        entries = self._index.find(hashes)
-        missing = np.flatnonzero(entries < 0)
-        numbers, firsts = number_groups(hashes[missing])
-        new, size = missing[firsts], self._index.size
-        ids, lengths = self.encoder.encode(texts.excerpts(starts[new], ends[new]))
-        used = self._bounds[size]
-        if used + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, used + len(ids))
-        self._ids[used : used + len(ids)] = ids
-        self._bounds[size + 1 : size + 1 + len(new)] = used + np.cumsum(lengths)
-        self._index.add(hashes[new])
-        entries[missing] = size + numbers
+        entries = self._index.find(spellings, hashes)
+        if len(missing := np.flatnonzero(entries < 0)):
+            new, entries[missing] = spellings.take(missing), len(self._index) + np.arange(len(missing))
+            self._ids.extend(*self.encoder.encode(Texts.of(new)))
+            self._index.add(new, hashes[missing])
         return entries
+
+
+def distinct_pretokens(texts: Texts, pretokens: Spans) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each portion of the pre-tokens: the distinct ones, their hashes, and which of these each pre-token is."""
+    for portion in slices(len(pretokens.starts)):
+        starts, ends = pretokens.starts[portion], pretokens.ends[portion]
+        coded = pc.dictionary_encode(Texts(texts.data, np.append(starts, ends.max(initial=0))).to_arrow())
+        yield coded.dictionary, hashes_of(coded.dictionary), coded.indices.to_numpy()
+
+
+def hashes_of(spellings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    data, bounds = Texts.of(spellings)
+    return span_hashes(data, bounds[:-1], bounds[1:])
+
+
+class _Runs:
+    """Up to ``capacity`` runs of values, end to end."""
+
+    def __init__(self, capacity: int, value_type: type):
+        self.values, self.bounds = np.empty(_VALUES_PER_RUN * capacity, value_type), np.zeros(capacity + 1, np.int64)
+        self._count = 0
+
+    def is_full(self) -> bool:
+        return self.bounds[self._count] >= len(self.values)
+
+    def extend(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        used = self.bounds[self._count]
+        if used + len(values) > len(self.values):
+            self.values = np.resize(self.values, used + len(values))
+        self.values[used : used + len(values)] = values
+        self.bounds[self._count + 1 :][: len(lengths)] = used + np.cumsum(lengths)
+        self._count += len(lengths)

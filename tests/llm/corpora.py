@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from tablemill.sources.tables import table_from_rows
 
 Row = tuple[int | None, str | None]
 
+# The first word was made to have the same hash as the second, under a hash that could be run backwards.
+FORGED_WORDS = "unHzIUjrqdGLQRVH", "internationalism"
+
 ODD_TEXTS = [
     None,
     "",
@@ -75,6 +79,16 @@ def untidy_corpus(seed: int = 0, size: int = 60) -> list[Row]:
     return [*rows, *rows[20:24], rows[20], (rows[25][0], rows[30][1]), (None, rows[31][1]), (None, None), (None, "a b")]
 
 
+@cache
+def long_corpus() -> list[Row]:
+    """A text of several megabytes, a near copy of it, and a short text that quotes its start, middle and end."""
+    draw = random.Random(9)
+    words = prose(draw, 330_000, 10**6)
+    quotes = words[:40] + ["and"] + words[262_120:262_170] + ["and"] + words[-40:]
+    texts = words, edited(draw, words, 20), quotes
+    return [(doc_id, " ".join(text).replace(" su ", " su.\n")) for doc_id, text in zip((2, 3, 1), texts)]
+
+
 def table(spark: SparkSession, rows: list[Row], partitions: int = 3) -> DataFrame:
     return table_from_rows(spark, rows, "doc_id long, text string").repartition(partitions, F.hash("doc_id"))
 

@@ -11,7 +11,7 @@ from tablemill.llm.exact_dedup import drop_copies, find_copies
 from tablemill.llm.queries import EXACT_COPIES_SQL, exact_copies
 from tablemill.llm.radix_trie import RadixTrie
 from tests.awkward_tables import read_rows
-from tests.llm.corpora import table, untidy_corpus, with_clashes
+from tests.llm.corpora import long_corpus, table, untidy_corpus, with_clashes
 from tests.support import assert_matches_sql, bag, data_folder
 
 
@@ -50,6 +50,12 @@ def test_dropping_keeps_one_row_of_each_text_with_its_own_columns(spark):
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
+def test_texts_of_several_megabytes_are_compared_to_their_last_byte(spark):
+    text = long_corpus()[0][1]
+    rows = [(1, text + "a"), (2, text + "b"), (3, text + "a"), (4, text)]
+    assert bag(find_copies(table(spark, rows), memory_bytes=1 << 20)) == bag(plain_groups(rows, min))
+
+
 def test_an_empty_table(spark):
     assert find_copies(table(spark, [])).count() == drop_copies(table(spark, [])).count() == 0
 

@@ -11,7 +11,7 @@ from tablemill.llm.language_model import LanguageModel, estimate_discounts, scor
 from tablemill.llm.queries import language_model_scores
 from tablemill.session import changed_settings
 from tests.awkward_tables import read_rows
-from tests.llm.corpora import lower_words, table, untidy_corpus, with_clashes
+from tests.llm.corpora import long_corpus, lower_words, table, untidy_corpus, with_clashes
 from tests.support import data_folder
 
 BEGIN, END = " begin", " end"
@@ -88,6 +88,12 @@ def test_a_saved_model_scores_alike_with_more_shards_and_is_never_overwritten(sp
         train_language_model(table(spark, rows), str(tmp_path))
 
 
+def test_a_text_of_several_megabytes(spark, tmp_path):
+    rows = long_corpus()[1:]
+    scores = score_documents(table(spark, rows), train_language_model(table(spark, rows[:1]), str(tmp_path)))
+    assert_scores(scores, rows, PlainModel([rows[0][1]], 3))
+
+
 def test_empty_tables(spark, tmp_path):
     model = train_language_model(table(spark, []), str(tmp_path), order=2)
     assert score_documents(table(spark, []), model, waves=1).count() == 0

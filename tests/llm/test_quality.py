@@ -1,15 +1,19 @@
 """Quality measures against plain Python, and the likelihood ratio on held-out labels."""
 
+import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from tablemill.llm.arrays import combine, mix
 from tablemill.llm.quality import drop_low_quality, fit_log_ratios, judge_quality
 from tablemill.llm.queries import quality_verdicts, trusted_ids
+from tablemill.llm.tokenizing import hashes_of
 from tablemill.sources.tables import load_table
 from tests.awkward_tables import read_rows
-from tests.llm.corpora import table, untidy_corpus, with_clashes, words_of
-from tests.support import bag, data_folder
+from tests.llm.corpora import long_corpus, table, untidy_corpus, with_clashes, words_of
+from tests.support import assert_same_rows, bag, data_folder
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -43,6 +47,35 @@ def test_scores_favour_trusted_words_whatever_the_length_and_the_partitioning(sp
     assert junk < -1 < 0 < short and abs(short - long) < 0.02
 
 
+def plain_buckets(text):
+    """The buckets of a text's words, pairs of words and pairs of outlines. Only the hashing is the library's."""
+
+    def outline(byte):
+        return next((low for low, high in (b"az", b"AZ", b"09", b"\x80\xff") if low <= byte <= high), byte)
+
+    words = [word.encode() for word in words_of(text)]
+    hashes, outlines = hashes_of(pa.array(words, pa.binary())), [256 * outline(w[0]) + outline(w[-1]) for w in words]
+    outline_pairs = [65536 * before + own for before, own in zip([0, *outlines], outlines)]
+    word_pairs = combine(np.append(np.uint64(0), hashes)[:-1], hashes)
+    return [ngram >> 46 for ngram in np.concatenate([hashes, word_pairs, mix(np.array(outline_pairs))]).tolist()]
+
+
+def test_scores_and_verdicts_equal_plain_counting_also_for_a_text_of_several_megabytes(spark):
+    rows = [*untidy_corpus(), (-7, " ".join(f"${number}#" for number in range(900))), *long_corpus()[1:]]
+    trusted, buckets = {doc_id for doc_id, _ in rows[15:45]} | {3}, [plain_buckets(text) for _, text in rows]
+    raw = Counter(bucket for own in buckets for bucket in own)
+    target = Counter(bucket for row, own in zip(rows, buckets) if row[0] in trusted for bucket in own)
+    scale, expected = target.total() / raw.total(), []
+    for (doc_id, text), own in zip(rows, buckets):
+        score = sum(math.log((target[bucket] + 1) / (raw[bucket] * scale + 1)) for bucket in own) / max(len(own), 1)
+        *measures, failed = plain_measures(text)
+        expected.append((doc_id, *measures, failed, score, not failed and score >= math.log(0.6)))
+    docs = table(spark, rows)
+    judged = judge_quality(docs, fit_log_ratios(docs, table(spark, [(doc_id, None) for doc_id in trusted])))
+    assert_same_rows(judged.select(*MEASURES, "score", "kept"), expected)
+    assert {(row[-3], row[-1]) for row in expected} == {(True, False), (False, False), (False, True)}
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = data_folder("sf0.1")
     docs = load_table(spark, folder, "documents")
