@@ -1,27 +1,32 @@
 """Packing tokenized documents into training sequences of a fixed window.
 
-A document is cut only where it is longer than the window. Spark counts the pieces by size, ``packing_plan`` turns that
-histogram into patterns, and every piece finds its sequence from its rank among the pieces of its size.
+Documents are cut into full windows and one shorter rest. Spark counts these pieces by length, ``packing_plan`` turns
+that histogram into patterns, and every piece computes its sequence and offset from its rank among the pieces of its
+length. Patterns that leave much of a window empty are laid end to end instead, and cut where the windows end.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablemill.functions.columns import constant_array
 from tablemill.llm.arrays import bounds_of, ranges, run_sums
 from tablemill.llm.packing_plan import Pattern, plan_sequences
 from tablemill.llm.texts import Texts, numbered_texts, restore_ids, text_batches
 from tablemill.llm.tokenizing import PretokenCache, read_tokenizer
 from tablemill.llm.workers import PerWorker, in_small_batches
 from tablemill.scratch import written
+from tablemill.session import shuffle_partitions
 
-# The pieces of one size are ranked in this many independent lanes, so a common size is no hot key.
-_LANES = 1024
+_ID_BYTES = 4
+_LANES_PER_TASK = 4
+# The pieces of a length are dealt into this many hands, which takes the copies of a document far from each other.
+_HANDS = 8
 
 
 @in_small_batches
@@ -30,23 +35,18 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     window: int = 2048,
-    depth: int = 3,
-    sizes: int = 256,
     payload: Mapping[str, Column] | None = None,
+    **options: float,
 ) -> DataFrame:
-    """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``.
+    """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, and those of ``place_pieces``.
 
     A document's ids are followed by ``end_id``, and each id lies in exactly one piece. ``ids`` holds them as
-    little-endian 32-bit numbers. ``payload`` names expressions over ``ids`` to carry in their place, for callers who
-    need less. See ``place_pieces`` for ``depth`` and ``sizes``.
+    little-endian 32-bit numbers. See ``place_pieces`` for the ``payload`` and the ``options``.
 
-    Every row is packed, also one that is repeated or has no id. A null or empty text is a piece of ``end_id`` alone.
-    Other columns are ignored, and an empty table gives no pieces.
+    Every row is packed, also one that is repeated or has no id. A null or empty text is a piece of ``end_id`` alone. A
+    very long text is tokenized in portions. Other columns are ignored, and an empty table gives no pieces.
     """
-    pieces = cut_documents(docs, tokenizer_path, end_id, window)
-    if payload is not None:
-        pieces = pieces.select(*pieces.drop("ids").columns, *(value.alias(name) for name, value in payload.items()))
-    return place_pieces(pieces, window, depth, sizes)
+    return place_pieces(cut_documents(docs, tokenizer_path, end_id, window), window, payload=payload, **options)
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
@@ -63,6 +63,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
             pieces = counts // window + 1
             starts, totals = window * ranges(0, pieces), np.repeat(counts + 1, pieces)
             piece_lengths = np.minimum(totals - starts, window)
+            byte_bounds = _ID_BYTES * bounds_of(piece_lengths)
             yield pa.record_batch(
                 {
                     "doc_id": np.repeat(doc_ids, pieces),
@@ -70,7 +71,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
                     "start": starts,
                     "length": piece_lengths,
                     "doc_tokens": totals,
-                    "ids": Texts(ids.view(np.uint8), 4 * bounds_of(piece_lengths)).to_arrow().cast(pa.binary()),
+                    "ids": Texts(ids.view(np.uint8), byte_bounds).to_arrow().cast(pa.binary()),
                 }
             )
 
@@ -78,35 +79,44 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
     return restore_ids(numbered_texts(docs).mapInArrow(cut, schema))
 
 
-def place_pieces(pieces: DataFrame, window: int, depth: int = 3, sizes: int = 256) -> DataFrame:
-    """Add ``sequence_id``, from 0 without gaps, and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
+def place_pieces(
+    pieces: DataFrame,
+    window: int,
+    depth: int = 3,
+    sizes: int = 256,
+    max_padding: float = 0.015,
+    payload: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add ``sequence_id``, from 0 without gaps, ``offset`` and ``copy`` to pieces with a ``start`` and a ``length``.
 
-    For planning, lengths are rounded up to one of ``sizes`` steps, which costs half a step of padding per piece.
-    Least squares considers combinations of up to ``depth`` pieces. The layout does not depend on the partitioning.
+    ``copy`` numbers equal pieces from 0. See ``least_squares_plan`` for ``depth`` and ``sizes``. No sequence but the
+    last leaves more than the share ``max_padding`` of the window empty; to that end a piece may be cut in two, with its
+    ``ids`` if it has any. A share of 1 cuts nothing. ``payload`` names expressions over ``ids`` to carry in their
+    place, for callers who need less. The layout depends neither on the order of the rows nor on their partitioning.
     """
-    step = math.ceil(window / sizes)
-    room = window // step
-    size = F.least(F.ceil(F.col("length") / step), F.lit(room))
-    shuffled = F.xxhash64("doc_id", "start")
-    stored = written(pieces).withColumn("_lane", size * _LANES + F.pmod(shuffled, F.lit(_LANES)))
-
-    counted = stored.groupBy("_lane").count().toArrow()
-    lane_counts = np.zeros((room + 1) * _LANES, np.int64)
-    lane_counts[counted["_lane"].to_numpy()] = counted["count"].to_numpy()
-    plan = plan_sequences(lane_counts.reshape(-1, _LANES).sum(axis=1), depth)
-    tables = pieces.sparkSession.sparkContext.broadcast((bounds_of(lane_counts), *_places(plan)))
-
-    @F.arrow_udf("long")
-    def sequence_of(lanes: pa.Array, ranks: pa.Array) -> pa.Array:
-        lane_starts, run_starts, first_sequences, repeats = tables.value
-        places = lane_starts[lanes.to_numpy()] + ranks.to_numpy()
-        runs = np.searchsorted(run_starts, places, "right") - 1
-        return pa.array(first_sequences[runs] + (places - run_starts[runs]) % repeats[runs])
-
-    rank = F.row_number().over(Window.partitionBy("_lane").orderBy(shuffled, *pieces.columns)) - 1
-    placed = stored.withColumn("_rank", rank).withColumn("sequence_id", sequence_of("_lane", "_rank"))
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("_lane"), "_rank")
-    return placed.withColumn("offset", F.sum("length").over(so_far) - F.col("length")).drop("_lane", "_rank")
+    stored, length = written(pieces.withColumn("_draw", F.xxhash64("*"))), F.col("length").cast("int")
+    histogram = _counts(stored, length, window + 1)
+    layout = _Layout.of(plan_sequences(histogram, depth, sizes), window, max_padding)
+
+    # The pieces of a common length are ranked in several independent lanes, so it is no hot key.
+    lane_pieces = histogram.sum() // (_LANES_PER_TASK * shuffle_partitions(pieces.sparkSession)) + 1
+    lanes = -(-histogram // lane_pieces)
+    first_lane, own_lanes = (_entry(values, length) for values in (bounds_of(lanes), lanes))
+    laned = stored.withColumn("_lane", first_lane + F.pmod("_draw", own_lanes))
+    lane_starts = bounds_of(_counts(laned, F.col("_lane"), lanes.sum()))
+    if payload is not None:
+        may_be_cut = _entry(np.isin(np.arange(window + 1), layout.cut_lengths), length) > 0
+        laned = laned.withColumns({**payload, "ids": F.when(may_be_cut, F.col("ids"))})
+
+    in_lane = Window.partitionBy("_lane").orderBy("_draw")
+    ranked = laned.withColumns({"_rank": F.row_number().over(in_lane), "copy": F.rank().over(in_lane)})
+    position = layout.position(length, _entry(lane_starts, F.col("_lane")) + F.col("_rank") - 1)
+    placed = _cut_at_windows(ranked.withColumn("copy", F.col("_rank") - F.col("copy")), position, window)
+    if payload is not None:
+        carried = {name: F.when(F.isnull("ids"), F.col(name)).otherwise(value) for name, value in payload.items()}
+        placed = placed.withColumns(carried).drop("ids")
+    own = [name for name in (*pieces.columns, *(payload or ())) if name in placed.columns]
+    return placed.select(*own, "sequence_id", "offset", "copy")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -127,14 +137,74 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _places(plan: list[tuple[Pattern, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """With all pieces lined up by size, each run of them goes round the sequences of one pattern.
+class _Layout(NamedTuple):
+    """Where the pieces go, counting tokens through all sequences.
 
-    Gives the runs' starts, and the first sequence and the repeats of each run's pattern.
+    With all pieces lined up by length, each run of them goes round the ``repeats`` of one pattern, which lie a
+    ``stride`` apart from its ``origin`` on.
     """
-    runs, first_sequence = [], 0
-    for pattern, repeats in plan:
-        runs += [(size, first_sequence, repeats, count * repeats) for size, count in Counter(pattern).items()]
-        first_sequence += repeats
-    _, first_sequences, repeats, lengths = np.array(sorted(runs), np.int64).reshape(-1, 4).T
-    return bounds_of(lengths), first_sequences, repeats
+
+    length_starts: np.ndarray
+    run_starts: np.ndarray
+    origins: np.ndarray
+    strides: np.ndarray
+    repeats: np.ndarray
+    cut_lengths: np.ndarray
+
+    @classmethod
+    def of(cls, plan: list[tuple[Pattern, int]], window: int, max_padding: float) -> "_Layout":
+        def is_loose(entry: tuple[Pattern, int]) -> bool:
+            return window - sum(entry[0]) > max_padding * window
+
+        runs, origin = [], 0
+        for entry in sorted(plan, key=is_loose):
+            pattern, repeats = entry
+            stride, offset = sum(pattern) if is_loose(entry) else window, 0
+            for length, count in Counter(pattern).items():
+                runs.append((length, origin + offset, stride, repeats, count * repeats))
+                offset += count * length
+            origin += stride * repeats
+        lengths, origins, strides, repeats, pieces = np.array(sorted(runs), np.int64).reshape(-1, 5).T
+        run_starts = bounds_of(pieces)
+        length_starts = run_starts[np.searchsorted(lengths, np.arange(window + 2))]
+        return cls(length_starts, run_starts, origins, strides, repeats, lengths[strides < window])
+
+    def position(self, length: Column, place: Column) -> Column:
+        """The position of the piece that has this ``place`` in the line."""
+        length_starts, run_starts, origins, strides, repeats, _ = self
+
+        @F.arrow_udf("long")
+        def position(lengths: pa.Array, places: pa.Array) -> pa.Array:
+            lengths = lengths.to_numpy()
+            first = length_starts[lengths]
+            hand_size, longer_hands = np.divmod(length_starts[lengths + 1] - first, _HANDS)
+            in_hand, hand = np.divmod(places.to_numpy() - first, _HANDS)
+            dealt = first + hand * hand_size + np.minimum(hand, longer_hands) + in_hand
+            runs = np.searchsorted(run_starts, dealt, "right") - 1
+            slots, turns = np.divmod(dealt - run_starts[runs], repeats[runs])
+            return pa.array(origins[runs] + turns * strides[runs] + slots * lengths)
+
+        return position.asNondeterministic()(length, place)
+
+
+def _counts(rows: DataFrame, number: Column, size: int) -> np.ndarray:
+    counted, counts = rows.groupBy(number.alias("number")).count().toArrow(), np.zeros(size, np.int64)
+    counts[counted["number"].to_numpy()] = counted["count"].to_numpy()
+    return counts
+
+
+def _entry(values: np.ndarray, place: Column) -> Column:
+    return F.get(constant_array(values.astype(np.int64).tolist(), "long"), place.cast("int"))
+
+
+def _cut_at_windows(pieces: DataFrame, position: Column, window: int) -> DataFrame:
+    """Add the ``sequence_id`` and ``offset`` of a position. What a piece has beyond that window opens the next one."""
+    room, skipped = window - F.col("_position") % window, F.col("_skipped")
+    skips = F.when(F.col("length") > room, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
+    length = F.when(skipped == 0, F.least("length", room)).otherwise(F.col("length") - skipped)
+    begins = F.col("_position") + skipped
+    parts = {"start": F.col("start") + skipped, "length": length, "offset": begins % window}
+    if "ids" in pieces.columns:
+        parts["ids"] = F.substring("ids", (_ID_BYTES * skipped + 1).cast("int"), (_ID_BYTES * length).cast("int"))
+    cut = pieces.withColumn("_position", position).withColumn("_skipped", F.explode(skips))
+    return cut.withColumns({**parts, "sequence_id": F.call_function("div", begins, F.lit(window))})

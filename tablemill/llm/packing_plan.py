@@ -1,10 +1,11 @@
-"""Deciding from a histogram alone which sizes of pieces share a sequence.
+"""Deciding from a histogram alone which lengths of pieces share a sequence.
 
 This is non-negative least-squares histogram packing (Krell et al., 2021). Its cost depends on the number of sizes and
 not on the number of pieces.
 """
 
-from collections import Counter, defaultdict
+import math
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,28 +13,47 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 
-def plan_sequences(histogram: np.ndarray, depth: int = 3) -> list[tuple[Pattern, int]]:
-    """Patterns of sizes, and how often to repeat each so that every piece has exactly one place.
+def plan_sequences(histogram: np.ndarray, depth: int = 3, sizes: int = 256) -> list[tuple[Pattern, int]]:
+    """Patterns of lengths, and how often to repeat each so that every piece has exactly one place.
 
-    ``histogram[size]`` counts the pieces of each size from 1 on, and a sequence has room for the last of these sizes.
-    Combinations of up to ``depth`` pieces that fill a sequence get their repeats from least squares. The pieces that
-    are left after rounding go wherever they fit best.
+    ``histogram[length]`` counts the pieces of each length from 1 on, and a sequence has room for the last of these
+    lengths. What ``least_squares_plan`` leaves over goes wherever it fits best, by its exact length.
     """
-    room, sizes = len(histogram) - 1, np.flatnonzero(histogram).tolist()
-    patterns = list(filling_patterns(sizes, room, depth))
-    uses = np.zeros((len(patterns), len(histogram)))
+    plan, left = least_squares_plan(histogram, depth, sizes), histogram.tolist()
+    for pattern, repeats in plan:
+        for length in pattern:
+            left[length] -= repeats
+    return plan + _best_fit(left)
+
+
+def least_squares_plan(histogram: np.ndarray, depth: int = 3, sizes: int = 256) -> list[tuple[Pattern, int]]:
+    """Combinations of up to ``depth`` pieces that fill a sequence, with rounded repeats from least squares.
+
+    To keep the combinations few, lengths are rounded up to one of ``sizes`` steps while solving.
+    """
+    window = len(histogram) - 1
+    step = math.ceil(window / sizes)
+    room, stock = window // step, defaultdict(deque)
+    for length in np.flatnonzero(histogram).tolist():
+        stock[min(math.ceil(length / step), room)].append((length, int(histogram[length])))
+    patterns = list(filling_patterns(sorted(stock), room, depth))
+    left = [sum(count for _, count in stock[size]) for size in range(room + 1)]
+    uses = np.zeros((len(patterns), room + 1))
     for row, pattern in zip(uses, patterns):
         np.add.at(row, list(pattern), 1)
-    wanted = non_negative_least_squares(uses.T, histogram.astype(float))
+    wanted = non_negative_least_squares(uses.T, np.array(left, float))
 
-    plan, left = [], histogram.tolist()
+    plan = []
     for number in np.argsort(-wanted, kind="stable")[: np.count_nonzero(wanted)]:
         needs = Counter(patterns[number])
-        if repeats := min(round(wanted[number]), *(left[size] // count for size, count in needs.items())):
-            plan.append((patterns[number], repeats))
-            for size, count in needs.items():
-                left[size] -= count * repeats
-    return plan + _best_fit(left)
+        repeats = min(round(wanted[number]), *(left[size] // count for size, count in needs.items()))
+        for size, count in needs.items():
+            left[size] -= count * repeats
+        slots = [_take(stock[size], repeats) for size in patterns[number]]
+        while slots[0]:
+            alike = min(slot[0][1] for slot in slots)
+            plan.append((tuple(_take(slot, alike)[0][0] for slot in slots), alike))
+    return plan
 
 
 def filling_patterns(sizes: Sequence[int], room: int, depth: int) -> Iterator[Pattern]:
@@ -78,6 +98,18 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
     return solution
 
 
+def _take(stock: deque[tuple[int, int]], wanted: int) -> deque[tuple[int, int]]:
+    """Remove the first ``wanted`` pieces from a queue of lengths with their counts, and give them as such a queue."""
+    taken = deque()
+    while wanted:
+        length, count = stock.popleft()
+        if count > wanted:
+            stock.appendleft((length, count - wanted))
+        taken.append((length, min(count, wanted)))
+        wanted -= taken[-1][1]
+    return taken
+
+
 def _best_fit(histogram: Sequence[int]) -> list[tuple[Pattern, int]]:
     """Best-fit-decreasing packing that handles all sequences with the same content at once."""
     room = len(histogram) - 1

@@ -13,15 +13,17 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tablemill.llm import tokenizing
 from tablemill.llm.arrays import run_sums
-from tablemill.llm.packing import assemble_sequences, pack_documents
-from tablemill.llm.packing_plan import filling_patterns, non_negative_least_squares, plan_sequences
+from tablemill.llm.packing import assemble_sequences, pack_documents, place_pieces
+from tablemill.llm.packing_plan import filling_patterns, least_squares_plan, non_negative_least_squares, plan_sequences
 from tablemill.llm.queries import packed_pieces, token_counts, tokenizer_file
 from tablemill.llm.texts import Texts
 from tablemill.llm.token_counts import count_tokens, frequent_lengths
 from tablemill.llm.tokenizing import PretokenCache, read_tokenizer
+from tablemill.sources.tables import table_from_rows
 from tests.awkward_tables import read_rows
-from tests.llm.corpora import table, tangled_corpus, untidy_corpus, with_clashes
+from tests.llm.corpora import FORGED_WORDS, long_corpus, table, tangled_corpus, untidy_corpus, with_clashes
 from tests.support import bag, data_folder, executed_plan
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -113,12 +115,66 @@ def plain_pieces(rows, window):
             yield doc_id, start, len(ids[start : start + window]), len(ids), ids[start : start + window].tobytes()
 
 
+def rejoined(pieces, window):
+    """The pieces, with each one that the end of a sequence has cut in two put together again."""
+    whole = []
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.start % window:
+            doc_id, start, length, doc_tokens, ids = whole.pop()
+            assert (doc_id, start + length, doc_tokens, 0) == (*piece[:2], piece.doc_tokens, piece.offset)
+            whole.append((doc_id, start, length + piece.length, doc_tokens, ids + piece.ids))
+        else:
+            whole.append(piece[:5])
+    return whole
+
+
 @pytest.mark.parametrize("window", [256, 1000])
 def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, window):
     rows = untidy_corpus()
-    pieces = pack_documents(with_clashes(table(spark, rows)), tokenizer_file(WORDS), 1, window).collect()
-    assert bag(piece[:5] for piece in pieces) == bag(plain_pieces(rows, window))
-    assert np.mean(filled_lengths(pieces, window)) > 0.93 * window
+    docs, tokenizer = with_clashes(table(spark, rows)), tokenizer_file(WORDS)
+    whole, cut = (pack_documents(docs, tokenizer, 1, window, max_padding=share).collect() for share in (1, 0))
+    assert bag(piece[:5] for piece in whole) == bag(rejoined(cut, window)) == bag(plain_pieces(rows, window))
+    assert np.mean(filled_lengths(whole, window)) > 0.93 * window
+    assert set(sorted(filled_lengths(cut, window))[1:]) == {window}
+
+
+@pytest.mark.parametrize(("shortest", "longest"), [(1100, 1100), (1030, 1400), (700, 900), (2, 20), (1, 2048)])
+def test_any_lengths_are_packed_with_little_padding(spark, shortest, longest):
+    draw = random.Random(0)
+    lengths = Counter({number: draw.randint(shortest, longest) for number in range(20_000)})
+    rests = table_from_rows(spark, ((*row, 0) for row in lengths.items()), "doc_id long, length long, start long")
+    pieces = place_pieces(rests, 2048).collect()
+    assert np.mean(filled_lengths(pieces, 2048)) > 0.98 * 2048
+    reached = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == reached[piece.doc_id] and piece.length > 0
+        reached[piece.doc_id] += piece.length
+    assert reached == lengths
+
+
+def test_copies_are_numbered_and_kept_apart(spark):
+    rows = [(number, 0, 30 + number % 4) for number in range(1000)] * 3
+    pieces = place_pieces(table_from_rows(spark, rows, "doc_id long, start long, length long"), 512).where("start = 0")
+    assert bag(pieces.select("doc_id", "copy")) == bag((number, copy) for number in range(1000) for copy in range(3))
+    assert max(bag(pieces.select("doc_id", "sequence_id")).values()) == 1
+
+
+def test_texts_of_several_megabytes(spark):
+    rows = long_corpus()[1:]
+    counted = count_tokens(table(spark, rows), tokenizer_file(BYTES)).select("doc_id", "n_tokens")
+    assert bag(counted) == bag((doc_id, len(encoder(BYTES)(text))) for doc_id, text in rows)
+    pieces = pack_documents(table(spark, rows), tokenizer_file(WORDS), 1).collect()
+    assert bag(rejoined(pieces, 2048)) == bag(plain_pieces(rows, 2048))
+
+
+def test_words_with_the_same_hash_keep_their_own_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokenizing, "span_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64))
+    rows = list(enumerate([*FORGED_WORDS, "cat dog cow", "qzx xqz"] * 20))
+    frequent = frequent_lengths(table(spark, rows[:1]), tokenizer_file(BYTES))
+    counted = count_tokens(table(spark, rows, 1), tokenizer_file(BYTES), frequent).select("doc_id", "n_tokens")
+    assert bag(counted) == bag((doc_id, len(encoder(BYTES)(text))) for doc_id, text in rows)
+    pieces = pack_documents(table(spark, rows, 1), tokenizer_file(WORDS), 1).collect()
+    assert bag(rejoined(pieces, 2048)) == bag(plain_pieces(rows, 2048))
 
 
 def test_a_length_that_most_documents_share_is_packed_alike_under_any_partitioning(spark):
@@ -146,6 +202,13 @@ def test_the_packing_report_pads_little(spark):
     folder = data_folder("sf0.01")
     rows = [(row["doc_id"], row["text"]) for row in read_rows(folder, "documents")]
     pieces = packed_pieces(spark, folder).collect()
-    expected = [(*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in plain_pieces(rows, 2048)]
-    assert bag(piece[:5] for piece in pieces) == bag(expected)
+    ids, reached = {doc_id: np.array([*encoder(WORDS)(text), 1], "<u4") for doc_id, text in rows}, Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in sorted(pieces):
+        assert (start, doc_tokens) == (reached[doc_id], len(ids[doc_id]))
+        assert length > 0 and checksum == zlib.crc32(ids[doc_id][start : start + length].tobytes())
+        reached[doc_id] += length
+    assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
     assert np.mean(filled_lengths(pieces, 2048)) > 0.985 * 2048
+
+    histogram = np.bincount([piece[2] for piece in plain_pieces(rows, 2048)])
+    assert sum(len(pattern) * repeats for pattern, repeats in least_squares_plan(histogram)) > 0.7 * histogram.sum()
