@@ -52,23 +52,30 @@ def plan_mixture(
 
     Sizes are in words, and the budget is ``budget_share`` times the size of the corpus. Each document is taken once
     per whole epoch of its source. For the last, partial epoch the source's documents are drawn in an order given by
-    ``seed`` until the target is reached, so a source misses its target by half a document at most. If all weighted
-    sources are clamped, the rest of the budget stays unused.
+    ``seed`` while they stay below the target, and then the one of all others that closes the gap best. So a source
+    misses its target by half a document at most, and usually by far less. If all weighted sources are clamped, the rest
+    of the budget stays unused.
 
     A null source is a source of its own. A null or empty text has size 0 and is drawn like any other; a source without
-    words gets no copies. Rows that repeat or lack an id count one by one. Other columns are ignored, and an empty
-    table gives an empty plan.
+    words gets no copies. Rows that repeat, share an id or lack one count one by one, and their text decides their turn.
+    A very long text is counted whole, and taken whole or not at all. Other columns are ignored, and an empty table
+    gives an empty plan.
     """
-    sized = written(docs.select("doc_id", _source(), _size()))
-    return _draw(sized, weighting, max_epochs, budget_share, seed).withColumn("taken", F.col("copies") * F.col("size"))
+    sized = written(docs.select("doc_id", _source(), _size(), _draw(seed)))
+    drawn = _with_copies(sized, _quotas(sized, weighting, max_epochs, budget_share), F.col("size"))
+    return drawn.select("doc_id", "source", "size", "source_size", "target", "copies", F.expr("copies * size AS taken"))
 
 
 def mix_sources(
     docs: DataFrame, weighting: Weighting, max_epochs: float = 3, budget_share: float = 1.0, seed: int = 0
 ) -> DataFrame:
-    """The mixture itself: each row of ``docs``, with all its columns, as often as ``plan_mixture`` takes it."""
-    rows = docs.select("doc_id", _source(), _size(), F.struct(*map(column, docs.columns)).alias("document"))
-    drawn = _draw(rows, weighting, max_epochs, budget_share, seed)
+    """The mixture itself: each row of ``docs``, with all its columns, as often as ``plan_mixture`` takes it.
+
+    Among rows with the same source, id and text, the other columns decide which are taken, never the order of the rows.
+    """
+    quotas = _quotas(written(docs.select(_source(), _size(), _draw(seed))), weighting, max_epochs, budget_share)
+    rows = docs.select(_source(), _draw(seed), F.struct(*map(column, docs.columns)).alias("document"))
+    drawn = _with_copies(rows, quotas, F.to_json("document"))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return drawn.select("document", repeats).select("document.*")
 
@@ -104,36 +111,66 @@ def _size() -> Column:
     return F.coalesce(words, F.lit(0)).cast("long").alias("size")
 
 
-def _draw(rows: DataFrame, weighting: Weighting, max_epochs: float, budget_share: float, seed: int) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``.
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", F.col("text").cast("string")).alias("draw")
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add the source in a struct, which compares equal to itself even if the source is null."""
+    return rows.withColumn("origin", F.struct("source"))
 
-    The seeded order of each source is cut into slices by the leading bits of the draw. The slices' sums tell in which
-    one the partial epoch ends. Only the documents of that slice are put in order; all others stay where they are.
+
+def _quotas(sized: DataFrame, weighting: Weighting, max_epochs: float, budget_share: float) -> DataFrame:
+    """For each source: its whole ``epochs``, and which documents it takes once more.
+
+    Those are the ones before the ``stop`` in the order of the draws, so many ``ties`` with it, and the ``closer``.
+    That order is cut into slices by the leading bits of the draw. The slices' sums tell in which one the partial epoch
+    ends, and only the documents of that slice are put in order.
     """
     if max_epochs <= 0 or budget_share < 0:
         raise ValueError("max_epochs must be positive and budget_share must not be negative")
-    slice_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    # A struct compares equal to itself even if the source in it is null.
-    sliced = rows.withColumns({"origin": F.struct("source"), "slice": F.shiftright(draw, 64 - slice_bits)})
+    slice_bits = (4 * shuffle_partitions(sized.sparkSession)).bit_length()
+    sliced = _with_origin(sized).select("origin", "size", "draw", F.shiftright("draw", 64 - slice_bits).alias("slice"))
 
     slices = written(sliced.groupBy("origin", "slice").agg(F.sum("size").alias("slice_size")))
     sources = slices.groupBy(F.col("origin.source").alias("source")).agg(F.sum("slice_size").alias("source_size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = fill_targets(written(weighting(sources)), max_epochs, budget_share).withColumns(
-        {"origin": F.struct("source"), "epochs": epochs, "rest": F.col("target") - epochs * F.col("source_size")}
-    )
+    rest = F.least(F.col("target") - epochs * F.col("source_size"), "source_size")
+    targets = _with_origin(fill_targets(written(weighting(sources)), max_epochs, budget_share))
     running = slices.withColumn("reached", F.sum("slice_size").over(Window.partitionBy("origin").orderBy("slice")))
+    terms = "origin", "source_size", "target", "epochs"
     ends = (
-        running.join(targets, "origin")
-        .where(F.col("reached") >= F.least("rest", "source_size"))
-        .groupBy("origin", "source_size", "target", "epochs", "rest")
-        .agg(F.min("slice").alias("last_slice"), F.min(F.col("reached") - F.col("slice_size")).alias("earlier"))
+        running.join(targets.withColumns({"epochs": epochs, "rest": rest}), "origin")
+        .where("reached >= rest")
+        .groupBy(*terms, "rest")
+        .agg(F.min("slice").alias("slice"), F.min(F.col("reached") - F.col("slice_size")).alias("earlier"))
     )
 
-    joined, position = join_skewed(sliced, written(ends), "origin"), F.col("slice") - F.col("last_slice")
-    in_turn = Window.partitionBy("origin").orderBy(draw, "size").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("earlier") + F.sum("size").over(in_turn) - F.col("size") / 2
-    clear = joined.where(position != 0).withColumn("again", position < 0)
-    ordered = joined.where(position == 0).withColumn("again", middle < F.col("rest"))
-    return clear.union(ordered).withColumn("copies", F.col("epochs") + F.col("again").cast("long"))
+    # Equal rows have equal draws. They are counted first, so that no task has to put many of them in order.
+    alike = join_skewed(sliced, written(ends), ["origin", "slice"]).groupBy(*terms, "rest", "earlier", "draw", "size")
+    so_far = Window.partitionBy("origin").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
+    words, missing = F.col("size") * F.col("count"), F.col("missing")
+    ties = F.greatest(F.ceil(F.try_divide(missing, "size")) - 1, F.lit(0))
+    stop = F.struct(F.col("draw").alias("stop"), ties.alias("ties"), (missing - ties * F.col("size")).alias("gap"))
+    stops = written(
+        alike.count()
+        .withColumn("missing", F.col("rest") - F.col("earlier") - F.zeroifnull(F.sum(words).over(so_far)))
+        .where(words >= missing)
+        .groupBy(*terms)
+        .agg(F.min(stop).alias("first"))
+        .select(*terms, "first.*")
+    )
+    miss = F.abs(F.col("gap") - F.col("size"))
+    helpful = join_skewed(sliced, stops, "origin").where((F.col("draw") >= F.col("stop")) & (miss < F.col("gap")))
+    closers = helpful.groupBy("origin").agg(F.min_by("draw", F.struct(miss, "draw")).alias("closer"))
+    return written(stops.join(closers, "origin", "left"))
+
+
+def _with_copies(rows: DataFrame, quotas: DataFrame, tie_break: Column) -> DataFrame:
+    """Add the columns of the ``quotas``, and how many ``copies`` of each row they take."""
+    draw, joined = F.col("draw"), join_skewed(_with_origin(rows), quotas, "origin")
+    picks = F.when(draw == F.col("stop"), F.col("ties")).otherwise(0) + draw.eqNullSafe(F.col("closer")).cast("long")
+    turn = F.row_number().over(Window.partitionBy("origin", "draw").orderBy(tie_break))
+    clear = joined.where(picks == 0).withColumn("again", draw < F.col("stop"))
+    picked = joined.where(picks > 0).withColumn("again", turn <= picks)
+    return clear.union(picked).withColumn("copies", F.col("epochs") + F.col("again").cast("long"))

@@ -10,7 +10,7 @@ from tablemill.llm.mixing import fixed_weights, mix_sources, plan_mixture, repea
 from tablemill.llm.queries import source_mixture
 from tablemill.sources.tables import table_from_rows
 from tests.awkward_tables import read_rows
-from tests.llm.corpora import untidy_corpus, with_clashes, words_of
+from tests.llm.corpora import long_corpus, untidy_corpus, with_clashes, words_of
 from tests.support import bag, data_folder, executed_plan
 
 IN_TURN = repeating_weights([1, 2, 3])
@@ -77,6 +77,18 @@ def test_a_budget_beyond_all_caps_stays_unused_and_bad_weights_are_refused(spark
         plan_mixture(docs, fixed_weights({"x": -1}))
 
 
+def test_a_gap_is_closed_by_the_document_that_fits_it_best(spark):
+    rows = [(number, "w " * (3 * number + 1), "ab"[number % 2]) for number in range(120)]
+    plan = plan_mixture(corpus(spark, rows), IN_TURN).groupBy("source", "target").sum("taken").collect()
+    assert all(abs(taken - target) < 0.003 * target for _, target, taken in plan)
+
+
+def test_equal_rows_are_drawn_one_by_one_and_long_texts_are_counted_whole(spark):
+    equal = [(None, "a b c", "x")] * 500 + [(None, "d", "y")] * 900
+    for rows in (equal, [(*row, source) for row, source in zip(long_corpus(), "xyy")]):
+        assert_on_target(plan_mixture(corpus(spark, rows), IN_TURN).collect(), rows)
+
+
 def test_an_empty_table(spark):
     assert plan_mixture(corpus(spark, []), IN_TURN).count() == mix_sources(corpus(spark, []), IN_TURN).count() == 0
 
