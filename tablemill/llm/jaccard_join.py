@@ -5,19 +5,25 @@ verified only if its prefixes meet under every one of several orders (Rong et al
 
 Groups of near copies do not need all their pairs. Each set is first tried against the most typical set in each of its
 prefix buckets. Then only the candidates that these links leave in different components are tried, all of them, so no
-component is missed.
+component is missed. Pages from one template crowd into the same buckets without being similar; there the
+``bitmap_filter`` rules pairs out before any of them is shuffled or stored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.columns import column
+from tablemill.llm.bitmap_filter import EARLIER_TOKENS, close_pairs
 from tablemill.llm.components import connected_components, with_component
 from tablemill.llm.selection import drop_documents
 from tablemill.llm.shingle_sets import shingle_sets
+from tablemill.llm.texts import text_bytes
+from tablemill.operators.joins import join_skewed
+from tablemill.operators.ordering import number_rows
 from tablemill.scratch import written
 
-# A bucket with more postings than this is joined in several tiles, so a frequent token is no hot key.
-_TILE_POSTINGS = 256
+# A bucket with more postings than this is crowded. Only smaller ones are joined with themselves.
+_FEW_POSTINGS = 32
 _BUCKET = ["ordering", "token"]
 
 
@@ -29,6 +35,7 @@ class JaccardJoin:
 
     A null text or one without words has an empty set and no links, and neither has a row without an id. Rows that share
     an id are one document with the links of them all. Other columns are ignored; an empty table gives empty results.
+    A very long text has all its shingles in its set, which takes about 100 bytes of memory per word to make.
     """
 
     def __init__(self, docs: DataFrame, length: int = 5, percent: int = 80, orders: int = 3):
@@ -36,7 +43,7 @@ class JaccardJoin:
             raise ValueError("length must be positive, percent between 1 and 100, and orders between 1 and 31")
         self._percent, self._orders = percent, orders
         self._documents = shingle_sets(docs, length, percent, orders)
-        alike = (F.first(name).alias(name) for name in ("size", "oddness", "shared", "prefixes"))
+        alike = (F.first(name).alias(name) for name in ("size", "oddness", "shared", "prefixes", "bitmap"))
         promising = self._documents.where(F.size("shared") > 0)
         self._sets = written(promising.groupBy("identity").agg(F.min("doc_id").alias("class_id"), *alike))
         self._postings = self._find_postings()
@@ -54,20 +61,19 @@ class JaccardJoin:
 
         A group of near copies has quadratically many. ``components`` does without them.
         """
-        return self._verify(self._meetings(self._postings, self._postings, F.col("one.id") < F.col("other.id")))
+        return self._verify(self._meetings(self._postings.withColumns({"part": F.col("id"), "outside": F.lit(True)})))
 
     def components(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to."""
         members = written(self.members())
         with_pivots = self._postings.select("ordering", F.struct("id", "size", "rest").alias("one"), "pivot")
-        stars = self._verify(with_pivots.withColumnRenamed("pivot", "other")).drop("similarity")
+        stars = self._verify(self._possible(with_pivots.withColumnRenamed("pivot", "other"))).drop("similarity")
         rough = connected_components(stars.union(members.select("doc_id", "class_id")))
 
         postings = with_component(self._postings.withColumn("main", F.col("pivot.id")), "main", rough, "main")
         postings = written(with_component(postings.drop("pivot"), "id", rough, "part"))
         # Of two postings in different components, one at least is outside that of their bucket's pivot.
-        outsiders = postings.where(F.col("part") != F.col("main"))
-        bridges = self._verify(self._meetings(outsiders, postings, F.col("one.part") != F.col("other.part")))
+        bridges = self._verify(self._meetings(postings.withColumn("outside", F.col("part") != F.col("main"))))
         bridges = with_component(with_component(bridges, "one", rough, "one"), "other", rough, "other")
         joined = connected_components(bridges.select("one", "other"))
 
@@ -75,7 +81,7 @@ class JaccardJoin:
         return placed.select("doc_id", "n_shingles", "component_id")
 
     def _find_postings(self) -> DataFrame:
-        """The prefix tokens that could begin an overlap with another set, each with its bucket's pivot and tiles."""
+        """The prefix tokens that could begin an overlap with another set, each with its bucket's pivot and size."""
         postings = self._sets.select(F.col("class_id").alias("id"), "size", "oddness", F.inline("prefixes"))
         buckets = postings.groupBy(_BUCKET).agg(
             F.count("*").alias("postings"),
@@ -84,24 +90,44 @@ class JaccardJoin:
         )
         joined = postings.join(written(buckets.where("postings > 1")), _BUCKET)
         useful = joined.where(self._similar(F.col("rest"), F.col("size"), F.col("least_size")))
-        tiles = F.ceil(F.col("postings") / _TILE_POSTINGS).alias("tiles")
-        return written(useful.select(*_BUCKET, "id", "size", "rest", "pivot", tiles))
+        return written(useful.select(*_BUCKET, "id", "size", "rest", "pivot", "postings"))
+
+    def _meetings(self, postings: DataFrame) -> DataFrame:
+        """The possible pairs of postings in one bucket that differ in ``part``. One of them is ``outside``."""
+        is_crowded = F.col("postings") > _FEW_POSTINGS
+        posting = F.struct("id", "size", "rest", "part").alias("one")
+        few = postings.where(~is_crowded).select(*_BUCKET, "outside", posting)
+        joined = few.where("outside").join(few.select(*_BUCKET, F.col("one").alias("other")), _BUCKET)
+        meetings = self._possible(joined.where("one.part <> other.part"))
+
+        crowded = postings.where(is_crowded)
+        sides = F.count_if("outside").alias("outsiders"), F.count_if(~F.col("outside")).alias("insiders")
+        buckets = written(crowded.groupBy(_BUCKET).agg(*sides).where("outsiders > 0"))
+        if buckets.isEmpty():
+            return meetings
+        sets = self._sets.select(F.col("class_id").alias("id"), "bitmap", "prefixes")
+        shared_size = F.col("prefixes")[0]["rest"]
+        place = ((shared_size - F.col("rest")) * self._orders + F.col("ordering")).cast("int")
+        # Before the first token stands a value of the set's own, which no other set has.
+        earlier = (F.get("prefixes", place - back * self._orders)["token"] for back in range(1, EARLIER_TOKENS + 1))
+        described = crowded.join(buckets, _BUCKET).join(sets, "id").withColumns(
+            {
+                "unshared": F.col("size") - shared_size,
+                "earlier": F.array(*(F.coalesce(token, F.xxhash64("id")) for token in earlier)),
+            }
+        )
+        return meetings.union(close_pairs(described, self._percent))
 
-    def _meetings(self, ones: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-        """The ``wanted`` pairs of postings in the same bucket."""
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        ones = ones.select(*_BUCKET, F.struct("*").alias("one"), every_tile.alias("tile"))
-        others = others.select(*_BUCKET, F.struct("*").alias("other"), F.pmod(F.xxhash64("id"), "tiles").alias("tile"))
-        return ones.join(others, [*_BUCKET, "tile"]).where(wanted)
+    def _possible(self, meetings: DataFrame) -> DataFrame:
+        """From their first common token on, two sets overlap in no more than the shorter rest."""
+        enough = self._similar(F.least("one.rest", "other.rest"), F.col("one.size"), F.col("other.size"))
+        return meetings.where(enough).select("ordering", F.col("one.id").alias("one"), F.col("other.id").alias("other"))
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
         """Intersect the filters of all orders, and compare the sets of the pairs that are left."""
-        ids, sizes = (F.col("one.id"), F.col("other.id")), (F.col("one.size"), F.col("other.size"))
-        # From their first common token on, two sets overlap in no more than the shorter rest.
-        possible = meetings.where((ids[0] != ids[1]) & self._similar(F.least("one.rest", "other.rest"), *sizes))
-        passed = possible.groupBy(F.least(*ids).alias("one"), F.greatest(*ids).alias("other")).agg(
-            F.bit_or(F.expr("shiftleft(1, ordering)")).alias("filters")
-        )
+        pair = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+        filters = F.bit_or(F.expr("shiftleft(1, ordering)")).alias("filters")
+        passed = meetings.where("one <> other").groupBy(*pair).agg(filters)
         candidates = written(passed.where(F.bit_count("filters") == self._orders))
 
         sets = self._sets.select("class_id", "size", "shared")
@@ -117,6 +143,21 @@ class JaccardJoin:
 
 
 def drop_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """Of each component of the ``JaccardJoin``, the row with the least id, with all its columns."""
+    """Of each component of the ``JaccardJoin``, the row with the least id, with all its columns.
+
+    Different texts under one id are separate documents here, and if they are near copies the least SHA-256 stays. Of
+    rows with the same id and text one stays. Rows without an id all stay.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    if named.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+        return _keep_least_ids(docs, length, percent)
+    whole_row, key = F.struct(*map(column, docs.columns)).alias("document"), ["doc_id", "digest"]
+    rows = docs.select("doc_id", "text", F.sha2(text_bytes(), 256).alias("digest"), whole_row)
+    numbers = written(number_rows(rows.select(key).dropna().distinct(), list(map(F.col, key)), "number"))
+    renumbered = join_skewed(rows, numbers, key, "left").select(F.col("number").alias("doc_id"), "text", "document")
+    return _keep_least_ids(written(renumbered), length, percent).select("document.*")
+
+
+def _keep_least_ids(docs: DataFrame, length: int, percent: int) -> DataFrame:
     components = JaccardJoin(docs, length, percent).components()
     return drop_documents(docs, components.withColumn("kept", F.col("doc_id") == F.col("component_id")))

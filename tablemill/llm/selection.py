@@ -11,8 +11,9 @@ def drop_documents(docs: DataFrame, verdicts: DataFrame, **further_keys: Column)
     """One row of ``docs`` for each key that is kept, and all rows without an id.
 
     ``verdicts`` has a row for each document, with its ``doc_id`` and whether it is ``kept``. Rows that share an id are
-    told apart by the verdicts' columns ``further_keys``, given as expressions over ``docs``. Only the exceptions are
-    stored and joined, so Spark can broadcast them where they are few.
+    told apart by the verdicts' columns ``further_keys``, given as expressions over ``docs``. Among rows with the same
+    keys the other columns decide, never the order of the rows. Only the exceptions are stored and joined, so Spark can
+    broadcast them where they are few.
     """
     kept, has_id, keys = F.col("kept"), F.col("doc_id").isNotNull(), ["doc_id", *further_keys]
     per_id = verdicts.where(has_id).groupBy("doc_id").agg(F.bool_or(kept).alias("kept"), F.count("*").alias("rows"))
@@ -22,5 +23,6 @@ def drop_documents(docs: DataFrame, verdicts: DataFrame, **further_keys: Column)
     result = wrapped.where(has_id).join(exceptions.rows, "doc_id", "anti").union(wrapped.where(~has_id))
     if exceptions.totals["repeated"]:
         repeated = wrapped.join(exceptions.rows.where(kept), "doc_id", "semi")
-        result = result.union(repeated.join(verdicts.where(kept), keys, "semi").dropDuplicates(keys))
+        chosen = F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document")
+        result = result.union(repeated.join(verdicts.where(kept), keys, "semi").groupBy(keys).agg(chosen))
     return result.select("document.*")

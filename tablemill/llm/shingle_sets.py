@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.arrays import HashGroups, bounds_of, mix, owners_of, ranges, run_sums, window_hashes, window_starts
+from tablemill.llm.bitmap_filter import bitmaps_of
 from tablemill.llm.blocks import Block, Inquiry, Owner, Questions, load_words, word_blocks
 from tablemill.llm.texts import numbered_texts, restore_ids
 from tablemill.llm.workers import in_small_batches
@@ -21,7 +22,7 @@ from tablemill.scratch import written
 _HOLDERS = np.dtype([("key", "u8"), ("documents", "u4")])
 _SETS = (
     "doc_id long, named boolean, size long, sum long, checksum long, oddness double,"
-    " shared array<long>, prefixes array<struct<ordering: int, token: long, rest: long>>"
+    " shared array<long>, prefixes array<struct<ordering: int, token: long, rest: long>>, bitmap binary"
 )
 
 
@@ -30,8 +31,9 @@ def shingle_sets(docs: DataFrame, length: int, percent: int, orders: int) -> Dat
     """One stored row per document, with the ``size`` of its set, and two sums that identify the set.
 
     Only a set that shares ``percent`` of its shingles with the rest of the corpus can be that similar to another.
-    Such a set also has these ``shared`` shingles and its ``prefixes``: the tokens that lead it in each ``ordering``,
-    each with the size of the ``rest`` from there on. ``oddness`` is low for the most typical of many near copies.
+    Such a set also has these ``shared`` shingles, their ``bitmap``, and its ``prefixes``: the tokens that lead it in
+    each ``ordering`` in turn, each with the size of the ``rest`` from there on. ``oddness`` is low for the most typical
+    of many near copies.
     """
     blocks = word_blocks(numbered_texts(docs), lower_case=True)
     owner = Owner(_HOLDERS, np.dtype("u1"), _magnitudes)
@@ -66,7 +68,8 @@ def _describe(length: int, percent: int, orders: int, block: Block) -> Inquiry:
     bounds = np.searchsorted(owners, np.arange(len(word_bounds)))
     sizes, shared_sizes = np.diff(bounds), run_sums(magnitudes > 0, bounds)
     sums = [run_sums(hashes.view(np.int64), bounds) for hashes in (tokens, mix(tokens))]
-    oddness = run_sums(1 << 30 >> magnitudes.astype(np.int64), bounds) / np.maximum(sizes, 1)
+    rarities = (1 << 30) >> magnitudes.astype(np.int64)
+    oddness = run_sums(rarities, bounds) / np.maximum(sizes, 1)
 
     needed = -(-sizes * percent // 100)
     promising = (shared_sizes >= needed) & (sizes > 0) & columns["named"]
@@ -74,7 +77,8 @@ def _describe(length: int, percent: int, orders: int, block: Block) -> Inquiry:
     shared_sizes, prefix_sizes = shared_sizes * promising, (shared_sizes - needed + 1) * promising
     shared = pa.ListArray.from_arrays(bounds_of(shared_sizes), tokens[kept].view(np.int64))
     prefixes = _prefixes(tokens[kept], magnitudes[kept], shared_sizes, prefix_sizes, orders)
-    yield columns["doc_id"], columns["named"], sizes, *sums, oddness, shared, prefixes
+    bitmaps = bitmaps_of(tokens[kept], shared_sizes, percent)
+    yield columns["doc_id"], columns["named"], sizes, *sums, oddness, shared, prefixes, bitmaps
 
 
 def _prefixes(
@@ -82,7 +86,7 @@ def _prefixes(
 ) -> pa.Array:
     """For sets of these ``sizes``, laid end to end, the first ``lengths`` tokens under each order."""
     bounds = bounds_of(sizes)
-    leading, classes = ranges(bounds[:-1], lengths), owners_of(bounds) << 8 | magnitudes
+    leading, classes = ranges(bounds[:-1], lengths), (owners_of(bounds) << 8) | magnitudes
     chosen = [tokens[np.lexsort([mix(tokens + np.uint64(ordering)), classes])[leading]] for ordering in range(orders)]
     fields = {
         "ordering": np.tile(np.arange(orders, dtype=np.int32), len(leading)),

@@ -1,15 +1,27 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import hashlib
 import random
 from itertools import combinations
 
 import pytest
 
+from tablemill.llm.bitmap_filter import TILE_SETTING
 from tablemill.llm.jaccard_join import JaccardJoin, drop_near_copies
 from tablemill.llm.queries import NEAR_COPY_COMPONENTS_SQL, near_copy_components
 from tests.awkward_tables import read_rows
-from tests.llm.corpora import edited, lower_words, prose, table, tangled_corpus, untidy_corpus, with_clashes
-from tests.support import assert_matches_sql, assert_same_rows, bag, data_folder
+from tests.llm.corpora import (
+    FORGED_WORDS,
+    edited,
+    long_corpus,
+    lower_words,
+    prose,
+    table,
+    tangled_corpus,
+    untidy_corpus,
+    with_clashes,
+)
+from tests.support import assert_matches_sql, assert_same_rows, bag, data_folder, settings
 
 
 def shingles(text, length):
@@ -76,7 +88,7 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     compared, verify = [], JaccardJoin._verify
 
     def counting(join, meetings):
-        compared.append(meetings.select("one.id", "other.id").distinct().count())
+        compared.append(meetings.select("one", "other").distinct().count())
         return verify(join, meetings)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
@@ -84,12 +96,54 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 5 * len(rows)
 
 
+def templated_pages(count, words=300, every=10, seed=0):
+    """Pages from one template in which some words have two variants."""
+    draw = random.Random(seed)
+    template = prose(draw, words, 10**6)
+    for number in range(count):
+        variants = (word + draw.choice("xy") * (place % every == 0) for place, word in enumerate(template))
+        yield 10_000 * seed + number, " ".join(variants)
+
+
+@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
+def test_few_pairs_of_templated_pages_leave_their_buckets(spark, monkeypatch, length, percent):
+    rows, met, verify = list(templated_pages(400)), [], JaccardJoin._verify
+
+    def counting(join, meetings):
+        met.extend(meetings.collect())
+        return verify(join, meetings)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    expected = plain_components(rows, length, percent)
+    assert bag(JaccardJoin(table(spark, rows), length, percent).components()) == bag(expected)
+    assert len({frozenset(meeting[1:]) for meeting in met}) < 0.05 * len(rows) ** 2 / 2
+    assert len({label for *_, label in expected}) < len(rows)
+
+
+def test_tiles_lose_no_link_between_sets_with_bitmaps_of_different_widths(spark):
+    draw = random.Random(1)
+    rows = [(doc_id, text.rsplit(" ", draw.randrange(25))[0]) for doc_id, text in templated_pages(250, 215, 14)]
+    classes = {shingles(text, 3): doc_id for doc_id, text in reversed(rows)}
+    with settings(spark, {TILE_SETTING: "50"}):
+        join = JaccardJoin(table(spark, rows), 3, 90)
+        assert_same_rows(join.pairs(), all_links([(doc_id, own) for own, doc_id in classes.items()], 90))
+        assert bag(join.components()) == bag(plain_components(rows, 3, 90))
+
+
+def test_texts_of_several_megabytes_and_forged_words(spark):
+    rows = [*long_corpus(), *enumerate(FORGED_WORDS, 7)]
+    assert bag(JaccardJoin(table(spark, rows), 3, 90).components()) == bag(plain_components(rows, 3, 90))
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_own_columns(spark):
-    rows = untidy_corpus(4)
+    rows = untidy_corpus(4) + [(-99, "one text"), (-99, "another")]
     docs = with_clashes(table(spark, rows))
     kept = drop_near_copies(docs)
-    leaders = {label for _, _, label in plain_components(rows, 5, 80)} - {None}
-    assert bag(kept.select("doc_id")) == bag((doc_id,) for doc_id in [*leaders, None, None, None])
+    named = {(row[0], hashlib.sha256((row[1] or "").encode()).digest()): row for row in rows if row[0] is not None}
+    in_order = [named[key] for key in sorted(named)]
+    leaders = {label for *_, label in plain_components([(place, row[1]) for place, row in enumerate(in_order)], 5, 80)}
+    expected = [in_order[label] for label in leaders] + [row for row in rows if row[0] is None]
+    assert bag(kept.select("doc_id", "text")) == bag(expected) and {(-99, "one text"), (-99, "another")} < set(expected)
     assert kept.columns == docs.columns and not bag(kept) - bag(docs)
 
 
