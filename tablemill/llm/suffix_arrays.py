@@ -30,6 +30,13 @@ def entry_layout(min_length: int) -> np.dtype:
     return np.dtype([("head", f"S{min(min_length, _HEAD_BYTES)}"), ("digest", "u8"), *place, ("state", "u1")])
 
 
+def elect(data: np.ndarray, candidates: int) -> np.ndarray:
+    """For each position, the suffix that wins by its first eight bytes among so many ``candidates`` from there on."""
+    # The position in the low half lets the leftmost of equal suffixes win.
+    high_halves = (eight_bytes(data) * _SCRAMBLER) & ~np.uint64(0xFFFFFFFF)
+    return slide(high_halves + np.arange(len(data) + 1, dtype=np.uint64), candidates, np.minimum).astype(np.uint32)
+
+
 def elect_suffixes(texts: Texts, docs: np.ndarray, versions: np.ndarray, min_length: int) -> Iterator[np.ndarray]:
     """The entries of a batch of texts, not yet sorted.
 
@@ -41,9 +48,7 @@ def elect_suffixes(texts: Texts, docs: np.ndarray, versions: np.ndarray, min_len
         data = np.ascontiguousarray(texts.data[low : low + _WINDOWS_AT_ONCE + min_length - 1])
         if not len(windows := window_starts(np.clip(texts.bounds - low, 0, len(data)), min_length)):
             continue
-        # The position in the low half lets the leftmost of equal suffixes win.
-        ranks = (eight_bytes(data) * _SCRAMBLER >> 32 << 32) + np.arange(len(data) + 1, dtype=np.uint64)
-        elected = slide(ranks, min_length - head.itemsize + 1, np.minimum).astype(np.uint32)[windows]
+        elected = elect(data, min_length - head.itemsize + 1)[windows]
         firsts = run_starts(elected)
         starts, lengths = windows[firsts], np.diff(firsts, append=len(windows)) + min_length - 1
         owners = np.searchsorted(texts.bounds, low + starts, "right") - 1
@@ -102,7 +107,7 @@ def merge(arrays: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _report(entries: np.ndarray, concerned: np.ndarray, bit: int) -> np.ndarray:
-    new = np.flatnonzero(concerned & (entries["state"] & bit == 0))
+    new = np.flatnonzero(concerned & ((entries["state"] & bit) == 0))
     entries["state"][new] |= bit
     findings = entries.take(new)
     findings["state"] = bit

@@ -1,18 +1,31 @@
 """Removing every long byte string that occurs more than once (Lee et al., 2022).
 
-The ``SuffixIndex`` finds the stretches that are repeated whole. Its disputed stretches, which lie at the edges of
-repeats, are then compared window by window on 96-bit fingerprints, so each span begins and ends on the exact byte.
+The ``SuffixIndex`` finds the stretches that are repeated whole. In its disputed stretches, suffixes are elected once
+more and compared by much longer heads, which clears text that only shares phrases, such as logs. The few windows that
+are left lie at the edges of true repeats. They are compared on 96-bit fingerprints, so each span begins and ends on the
+exact byte. Should they be many, they take turns, so that no shuffle is larger than the corpus.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.llm.arrays import HashGroups, bounds_of, chain, eight_bytes, mix, slide, window_starts
+from tablemill.llm.arrays import (
+    HashGroups,
+    bounds_of,
+    chain,
+    eight_bytes,
+    mix,
+    ranges,
+    run_starts,
+    slide,
+    window_starts,
+)
 from tablemill.llm.blocks import Arrays, Block, Blocks, Inquiry, Owner, Questions
 from tablemill.llm.marks import (
     MARKS,
@@ -25,11 +38,15 @@ from tablemill.llm.marks import (
     row_key,
     span_lists,
 )
+from tablemill.llm.suffix_arrays import SHORTEST_MATCH, elect
 from tablemill.llm.suffix_index import SuffixIndex
 from tablemill.llm.texts import Texts, text_batches, text_bytes, total_bytes
 from tablemill.llm.workers import in_small_batches
-from tablemill.scratch import ScratchFolder
+from tablemill.scratch import ScratchFolder, ScratchTable, written
 
+_EXCERPT_WINDOWS = 1 << 18
+_LEFT = "block long, windows long"
+_HEAD = np.dtype([("key", "u8")])
 _WINDOW = np.dtype([("key", "u8"), ("check", "u4")])
 
 
@@ -42,7 +59,8 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = 200, batches: int
     which divides the disk that shuffles need and changes no result.
 
     Ids play no part: rows without one are treated like others, and repeated rows remove each other. A null text is
-    empty. Other columns stay, except that the new ones replace any of their names. An empty table stays empty.
+    empty. Other columns stay, except that the new ones replace any of their names. An empty table stays empty. A very
+    long text is indexed and compared in overlapping portions.
     """
     if batches < 1:
         raise ValueError("batches must be positive")
@@ -60,38 +78,68 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     findings = index.findings()
     texts = docs.select(text_bytes().alias("text"), *row_key())
     disputed = texts.join(gather_marks(findings.where("disputed")), ["doc", "version"]).select(*texts.columns, "marks")
-    blocks = Blocks(disputed, _excerpts)
-    edges = blocks.inquire(partial(_compare, index.min_length), Owner(_WINDOW, np.dtype(bool), _seen_elsewhere), MARKS)
-    gathered = gather_marks(findings.where("NOT disputed").drop("disputed").union(edges))
+    blocks = Blocks(disputed, partial(_excerpts, index.min_length))
+    sifted = blocks.inquire(partial(_sift, index.min_length), Owner(_HEAD, np.dtype(bool), _seen_twice), _LEFT)
+    left = ScratchTable(sifted, windows=F.sum("windows"))
+    turns = math.ceil((left.totals["windows"] or 0) * _WINDOW.itemsize / max(index.expected_bytes, blocks.keys, 1))
+    owner, among = Owner(_WINDOW, np.dtype(bool), _seen_twice), left.rows.where("windows > 0")
+    edges = [
+        written(blocks.inquire(partial(_compare, index.min_length, turn, turns), owner, MARKS, among))
+        for turn in range(turns)
+    ]
     blocks.drop()
+    gathered = gather_marks(reduce(DataFrame.union, edges, findings.where("NOT disputed").drop("disputed")))
     return apply_marks(docs, gathered, _cut, f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary")
 
 
-def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Arrays, int]]:
+def _excerpts(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Arrays, int]]:
+    """The disputed stretches. A long one is cut into overlapping excerpts, which have each of its windows once."""
     for texts, docs, versions, marks in text_batches(batches):
-        disputed = marked_positions(marks, texts.bounds)
-        runs, data = texts.runs(disputed), texts.data[disputed]
-        owners = runs.owners()
-        places = {"doc": docs[owners], "version": versions[owners], "start": runs.starts - texts.bounds[owners]}
-        yield {"data": data, "length": runs.ends - runs.starts, **places}, len(data)
-
-
-def _compare(length: int, block: Block) -> Inquiry:
-    """Mark the windows of the block's excerpts that occur twice among all excerpts."""
-    content = block.load()
+        runs = texts.runs(marked_positions(marks, texts.bounds))
+        counts = (runs.ends - runs.starts - length) // _EXCERPT_WINDOWS + 1
+        starts = np.repeat(runs.starts, counts) + _EXCERPT_WINDOWS * ranges(0, counts)
+        ends = np.minimum(starts + _EXCERPT_WINDOWS + length - 1, np.repeat(runs.ends, counts))
+        owners = np.repeat(runs.owners(), counts)
+        places = {"doc": docs[owners], "version": versions[owners], "start": starts - texts.bounds[owners]}
+        for part in np.split(np.arange(len(starts)), run_starts(starts // _EXCERPT_WINDOWS)[1:]):
+            data, bounds = texts.excerpts(starts[part], ends[part])
+            yield {"data": data, "length": np.diff(bounds), **{name: places[name][part] for name in places}}, len(data)
+
+
+def _sift(length: int, block: Block) -> Inquiry:
+    """Save as ``left`` the windows whose elected suffix shares five sixths of a window with another."""
+    content, head = block.load(), max(length - length // 6, SHORTEST_MATCH)
+    excerpts = Texts(content["data"], bounds_of(content["length"]))
+    starts = window_starts(excerpts.bounds, length)
+    elected = elect(excerpts.data, length - head + 1)[starts]
+    firsts = run_starts(elected)
+    groups = HashGroups(slide(mix(eight_bytes(excerpts.data)), head, chain, reached=8)[elected[firsts]])
+    elsewhere = yield Questions(groups.keys)
+
+    is_left = np.repeat(groups.spread(elsewhere | (groups.sizes > 1)), np.diff(firsts, append=len(starts)))
+    owners, lows, highs = mark_windows(starts[is_left], length, excerpts.bounds)
+    data = excerpts.excerpts(excerpts.bounds[owners] + lows, excerpts.bounds[owners] + highs).data
+    places = {name: content[name][owners] for name in ("doc", "version")}
+    block.save("left", data=data, length=highs - lows, start=content["start"][owners] + lows, **places)
+    yield [block.number], [len(data) - (length - 1) * len(owners)]
+
+
+def _compare(length: int, turn: int, turns: int, block: Block) -> Inquiry:
+    """Of the windows that are left and whose turn it is, mark those that occur twice."""
+    content = block.load("left")
     bounds = bounds_of(content["length"])
     starts, octets = window_starts(bounds, length), mix(eight_bytes(content["data"]))
-    keys = slide(octets, length, chain, reached=8)[starts]
-    checks = slide(mix(octets), length, chain, reached=8)[starts].astype(np.uint32)
-    groups = HashGroups(keys, checks)
-    elsewhere = yield Questions(groups.keys, lambda: {"check": checks[groups.firsts]})
+    checks = slide(mix(octets), length, chain, reached=8).astype(np.uint32)
+    starts = starts[checks[starts] % turns == turn]
+    groups = HashGroups(slide(octets, length, chain, reached=8)[starts], checks[starts])
+    elsewhere = yield Questions(groups.keys, lambda: {"check": checks[starts[groups.firsts]]})
 
     owners, *span = mark_windows(starts[groups.spread(elsewhere | (groups.sizes > 1))], length, bounds)
     yield content["doc"][owners], content["version"][owners], *(edge + content["start"][owners] for edge in span)
 
 
-def _seen_elsewhere(_: int, questions: np.ndarray) -> np.ndarray:
-    groups = HashGroups(questions["key"], questions["check"])
+def _seen_twice(_: int, questions: np.ndarray) -> np.ndarray:
+    groups = HashGroups(*(questions[name] for name in questions.dtype.names))
     return groups.spread(groups.sizes > 1)
 
 

@@ -59,7 +59,7 @@ class SuffixIndex:
             # Entries are some six times the size of usual records, and stand for about a third of a window's bytes.
             shard_bits = shard_bits_for(spark, 6 * expected_bytes // max((min_length - 32) // 3, 1))
             self._state = {"min_length": min_length, "shard_bits": shard_bits, "levels": [], "batches": {}}
-        self.min_length = self._state["min_length"]
+        self.min_length, self.expected_bytes = self._state["min_length"], expected_bytes
 
     def level_sizes(self) -> list[int]:
         """How many batches each level holds, oldest first."""
@@ -139,6 +139,6 @@ def _extend_shard(
     target.save(str(shard), {"entries": merge([*levels[staying:], array]).view(np.uint8)})
 
     found = np.concatenate([entries[passing], within_batch, across_levels])
-    starts, disputed = found["start"].astype(np.int64), found["state"] & DISPUTED > 0
+    starts, disputed = found["start"].astype(np.int64), (found["state"] & DISPUTED) > 0
     columns = {"start": starts, "end": starts + found["length"], "disputed": disputed}
     return pa.table({"doc": found["doc"].copy(), "version": found["version"].copy(), **columns})

@@ -7,12 +7,13 @@ from collections import Counter
 
 import pytest
 
+from tablemill.llm import suffix_dedup
 from tablemill.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages, repeated_strings
 from tablemill.llm.substring_dedup import remove_repeated_passages
 from tablemill.llm.suffix_dedup import remove_indexed_repeats, remove_repeated_strings
 from tablemill.llm.suffix_index import SuffixIndex
 from tests.awkward_tables import read_rows
-from tests.llm.corpora import table, untidy_corpus, with_clashes, words_of
+from tests.llm.corpora import FORGED_WORDS, long_corpus, table, untidy_corpus, with_clashes, words_of
 from tests.support import assert_matches_sql, bag, data_folder
 
 PASSAGE_COLUMNS = ["doc_id", "n_words", "n_removed", "removed_spans", "kept_text"]
@@ -98,6 +99,29 @@ def test_very_long_texts_and_long_runs_of_one_byte(spark):
     assert bag(result.select(STRING_COLUMNS)) == bag(plain_strings(rows, 200))
 
 
+def test_texts_of_several_megabytes_and_forged_words(spark):
+    rows = [*long_corpus(), *((number, word + " and" * 12) for number, word in enumerate(FORGED_WORDS, 7))]
+    assert bag(remove_repeated_passages(table(spark, rows)).select(PASSAGE_COLUMNS)) == bag(plain_passages(rows, 13))
+    cut = remove_repeated_strings(table(spark, rows[1:]), batches=2)
+    assert bag(cut.select(STRING_COLUMNS)) == bag(plain_strings(rows[1:], 200))
+
+
+@pytest.mark.parametrize(("sentence_bytes", "share_left"), [(100, 0.02), (195, 1)])
+def test_few_windows_of_log_lines_are_compared_one_by_one(spark, monkeypatch, sentence_bytes, share_left):
+    def watched(*arguments, **totals):
+        tables.append(stored(*arguments, **totals))
+        return tables[-1]
+
+    draw, tables, stored = random.Random(0), [], suffix_dedup.ScratchTable
+    sentence = "".join(draw.choices("abcdefgh ", k=sentence_bytes))
+    texts = ["".join(f"{draw.randrange(10**9):09} {sentence}\n" for _ in range(20)) for _ in range(100)]
+    rows = list(enumerate([*texts, texts[3][500:900]]))
+    monkeypatch.setattr(suffix_dedup, "ScratchTable", watched)
+    cut = remove_repeated_strings(table(spark, rows), batches=1)
+    assert bag(cut.select(STRING_COLUMNS)) == bag(plain_strings(rows, 200))
+    assert 0 < tables[0].totals["windows"] < share_left * sum(map(len, texts))
+
+
 def test_a_lasting_index_merges_equal_levels_and_takes_no_batch_twice(spark, tmp_path, through_relays):
     rows, sizes = untidy_corpus(2), []
     for number in range(5):
