@@ -4,16 +4,20 @@ Sequences lie end to end, and all of them take each step together. Label 0 is th
 stand before and after every sequence.
 """
 
+from functools import reduce
+
 import numpy as np
 
-from tablemill.llm.arrays import bounds_of, run_starts
+from tablemill.llm.arrays import bounds_of, ranges, run_starts
+
+_PIECE = 128
 
 
 def viterbi(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best label for each position, given its ``scores`` and those of ``transitions[from, to]``.
 
     Where the background leads by more than any neighbours could make up for, it is on the best path. Only the
-    stretches between such positions are searched, so a long sequence does not take many steps.
+    stretches between such positions are searched, and long ones in pieces side by side.
     """
     swings = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[:1]).max(axis=1)
     doubtful = np.zeros(len(scores), bool)
@@ -61,12 +65,52 @@ def _steps(bounds: np.ndarray) -> list[np.ndarray]:
 
 
 def _best_paths(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    steps, best = _steps(bounds), scores.astype(np.float64)
-    for number, places in enumerate(steps):
-        best[places] += (best[places - 1, :, None] + transitions).max(axis=1) if number else transitions[0]
+    """Long sequences are cut into pieces. Once the label at each cut is known, all pieces are decoded side by side."""
+    counts = -(-np.diff(bounds) // _PIECE)
+    turns = ranges(0, counts)
+    starts = np.repeat(bounds[:-1], counts) + _PIECE * turns
+    ends, best = np.append(starts[1:], len(scores))[: len(starts)], scores.astype(np.float64)
+    entering, is_cut = np.zeros(len(starts), np.int64), np.repeat(counts > 1, counts)
+    if is_cut.any():
+        lasts = _last_labels(scores, starts[is_cut], ends[is_cut], turns[is_cut] == 0, transitions)
+        best[ends[is_cut] - 1] += np.where(np.eye(len(transitions), dtype=bool), 0, -np.inf)[lasts]
+        entering[is_cut] = np.roll(lasts, 1) * (turns[is_cut] > 0)
+
+    steps = _steps(np.append(starts, len(scores)))
+    best[starts] += transitions[entering]
+    for places in steps[1:]:
+        best[places] += _advance(best[places - 1].T, transitions).T
     labels, following = np.zeros((2, len(scores)), np.int64)
     for number, places in reversed(list(enumerate(steps))):
         labels[places] = (best[places] + transitions.T[following[places]]).argmax(axis=1)
         if number:
             following[places - 1] = labels[places]
     return labels
+
+
+def _last_labels(
+    scores: np.ndarray, starts: np.ndarray, ends: np.ndarray, opens: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
+    """The label with which the best path leaves each piece. Some pieces are marked as ``opens`` of a sequence."""
+    # through[last label, label before the piece, piece] is the score of the best way through.
+    through = transitions.T[:, :, None] + scores[starts].T[:, None]
+    for step in range(1, _PIECE):
+        advanced = _advance(through, transitions) + scores.take(starts + step, axis=0, mode="clip").T[:, None]
+        np.copyto(through, advanced, where=starts + step < ends)
+
+    background = np.where(np.arange(len(transitions)) == 0, 0, -np.inf)
+    reached, origins, closings = background, [], []
+    for piece, is_first in enumerate(opens):
+        totals = through[:, :, piece] + (background if is_first else reached)
+        reached = totals.max(axis=1)
+        origins.append(totals.argmax(axis=1))
+        closings.append((reached + transitions[:, 0]).argmax())
+    lasts = np.array(closings)
+    for piece in np.flatnonzero(~opens)[::-1]:
+        lasts[piece - 1] = origins[piece][lasts[piece]]
+    return lasts
+
+
+def _advance(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The best score of arriving at each label, from the best of leaving each. Labels are on the first axis."""
+    return reduce(np.maximum, (np.add.outer(onward, leaving) for onward, leaving in zip(transitions, best)))

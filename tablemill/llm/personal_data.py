@@ -61,7 +61,8 @@ def find_personal_data(docs: DataFrame, model: ShapeModel) -> DataFrame:
     model is added unless it overlaps one of these. Spans are in order of start, then in that of the rules.
 
     Every row is searched by itself, whatever its id and however often it comes. A null or empty text has no spans.
-    Other columns stay, except one named ``spans``. An empty table stays empty.
+    Other columns stay, except one named ``spans``. An empty table stays empty. A very long text is tagged a megabyte
+    of lines at a time, and a very long line whole.
     """
     tagger = PerWorker(docs.sparkSession, Tagger, *model)
 

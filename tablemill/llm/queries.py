@@ -1,20 +1,24 @@
 """Ready-made reports: each applies one operator, with production settings, to a whole table of documents."""
 
 import os
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.llm.decontamination import NORMAL_WORD_PATTERN, decontaminate, index_items
 from tablemill.llm.exact_dedup import find_copies
 from tablemill.llm.fill_in_middle import fill_in_middle, restore_text
 from tablemill.llm.jaccard_join import JaccardJoin
+from tablemill.llm.labelled_lines import labelled_lines
 from tablemill.llm.language_model import score_documents, train_language_model
 from tablemill.llm.mixing import plan_mixture, repeating_weights
 from tablemill.llm.packing import pack_documents
 from tablemill.llm.periodic_runs import collapse_runs, strongest_run
+from tablemill.llm.personal_data import find_personal_data, summarize_spans
 from tablemill.llm.quality import fit_log_ratios, judge_quality
+from tablemill.llm.shape_tagger import train_tagger
 from tablemill.llm.substring_dedup import remove_repeated_passages
 from tablemill.llm.suffix_dedup import remove_repeated_strings
 from tablemill.llm.texts import WORD_PATTERN
@@ -24,6 +28,7 @@ from tablemill.sources.tables import load_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
+WINDOW, END_ID = 2048, 1
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,16 +42,15 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 2048 tokens, with a checksum of its ids."""
-    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = pack_documents(docs, tokenizer, end_id=1, window=2048, payload={"ids_crc32": F.crc32("ids")})
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None, **options: Mapping[str, Column]) -> DataFrame:
+    """The pieces of ``docs`` with their token ids and their places in sequences of ``WINDOW`` tokens."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), END_ID, WINDOW, **options)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(_texts(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = training_pieces(_texts(spark, data_dir), tokenizer_dir, payload={"ids_crc32": F.crc32("ids")})
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +141,12 @@ REPEATED_PASSAGES_SQL = f"""
 """
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """The personal data in each document. The tagger learns from ``labelled``, or else from the built-in lines."""
+    model = train_tagger(labelled_lines(spark) if labelled is None else labelled)
+    return summarize_spans(find_personal_data(_texts(spark, data_dir), model))
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses with the 200-byte strings that occur twice in the corpus, and a digest of the rest."""
     cut = remove_repeated_strings(_texts(spark, data_dir), min_length=200)

@@ -1,32 +1,60 @@
 """Tagging spans of words by their shapes alone, with a conditional random field.
 
-A shape writes every capital as ``A``, every digit as ``9`` and every other letter as ``a``, and keeps punctuation. The
-model therefore holds no personal data, and does not depend on a language. Each line is one sequence. A word is labelled
-as background, or as the beginning or the continuation of a span of some kind.
+A shape writes every capital as ``A``, every other letter as ``a`` and every digit as ``9``, and keeps punctuation. It
+also tells whether a number looks like a year, how it begins, and whether a word is one of a few cues such as "at" or
+"phone". The model therefore holds no personal data. Each line is one sequence, in which a number that is written in
+groups is one word. A word is labelled as background, or as the beginning or the continuation of a span of some kind.
 """
 
 import re
 import string
-from collections.abc import Sequence
+from bisect import bisect
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm import crf
-from tablemill.llm.arrays import number_groups, owners_of
+from tablemill.llm.arrays import eight_bytes, first_bytes, number_groups, owners_of
 from tablemill.llm.texts import Spans, Texts, continues_character, text_bytes
 
 _SHAPE = np.arange(256, dtype=np.uint8)
 for _first, _last, _symbol in (b"aza", b"AZA", b"099", b"\x80\xffa"):
     _SHAPE[_first : _last + 1] = _symbol
 
+# Words that disguise an address, or that announce a value of some kind or an ``other`` number. Case plays no part.
+CUES = {
+    "at": ["at"],
+    "dot": ["dot"],
+    "domain": ["com", "edu", "gov", "net", "org"],
+    "phone": ["call", "cell", "fax", "mobile", "phone", "tel", "telefon"],
+    "card": ["amex", "card", "carte", "karte", "visa"],
+    "ip": ["addr", "host", "ip", "server"],
+    "other": ["id", "invoice", "isbn", "order", "ref", "serial", "sku", "version"],
+}
+# A cue's first letter is shaped as a byte from 128 on, which no other shape has.
+_CUE_MARKS = {cue: mark for mark, cues in enumerate(CUES.values(), 128) for cue in cues}
+_CUE_KEYS = pd.Index(np.array([int.from_bytes(cue.encode(), "little") for cue in _CUE_MARKS], np.uint64))
+# The shape of a number's first digit: trunk prefixes begin with 0 or 1, and payment cards with 3 to 6.
+_LEADING_DIGITS = np.frombuffer(b"0194444999", np.uint8)
+_CENTURIES = [int.from_bytes(century, "little") for century in (b"18", b"19", b"20")]
+_YEAR = b"2999"
+_LONGEST_GROUP = 6
+# Phone numbers have 9 to 13 digits, and payment cards 14 to 19.
+_NUMBER_SIZES = (9, 14, 20)
+
 _NEIGHBOURS = range(-2, 3)
+# A word's own shape should count for more than chance neighbours, so their weights are penalised harder.
+_PENALTY_FACTORS = np.array([[1 + 4 * abs(offset)] for offset in _NEIGHBOURS])
 _LEARNING_RATE, _MEAN_DECAY, _SQUARE_DECAY = 0.3, 0.8, 0.9
 _OPENING = string.punctuation.replace("+", "").replace("(", "").encode()
 _CLOSING = string.punctuation.encode()
+_ONE_BRACKET = bytes.maketrans(b"[]{}<>", b"()()()")
 
 
 class ShapeModel(NamedTuple):
@@ -39,7 +67,7 @@ class ShapeModel(NamedTuple):
 
 
 def train_tagger(
-    labelled: DataFrame, max_examples: int = 2000, max_bytes: int = 4 << 20, steps: int = 80, penalty: float = 0.02
+    labelled: DataFrame, max_examples: int = 5000, max_bytes: int = 4 << 20, steps: int = 60, penalty: float = 0.3
 ) -> ShapeModel:
     """Fit a model to rows of ``text`` and ``spans``, each with a ``kind``, and a ``start`` and ``end`` in code points.
 
@@ -53,17 +81,8 @@ def train_tagger(
     if (sample.agg(F.sum(F.length("text"))).first()[0] or 0) > max_bytes:
         raise ValueError(f"The examples hold more than {max_bytes} bytes; label single lines, or lower max_examples")
     examples = sample.toArrow()
-    texts, spans = Texts.of(examples["text"].combine_chunks()), [row or [] for row in examples["spans"].to_pylist()]
-    kinds = sorted({span["kind"] for row in spans for span in row})
-    words, lines, shapes, contexts = _read(texts)
-    labels = _labels(texts, words, spans, kinds)
-
-    features = sorted({feature for shape in shapes for feature in shape_features(shape)})
-    numbers = {feature: number for number, feature in enumerate(features)}
-    has = np.zeros((len(shapes), len(features)))
-    for row, shape in zip(has, shapes):
-        row[[numbers[feature] for feature in shape_features(shape)]] = 1
-    return ShapeModel(kinds, features, *_fit(has, contexts, lines, labels, 2 * len(kinds) + 1, steps, penalty))
+    spans = [row or [] for row in examples["spans"].to_pylist()]
+    return _train(Texts.of(examples["text"].combine_chunks()), spans, steps, penalty)
 
 
 class Tagger:
@@ -74,8 +93,15 @@ class Tagger:
         self._numbers = {feature: number for number, feature in enumerate(features)}
         self._scores = lru_cache(1 << 16)(self._shape_scores)
 
-    def spans(self, texts: Texts) -> list[tuple[int, int, str]]:
+    def spans(self, texts: Texts) -> Iterator[tuple[int, int, str]]:
         """The start and end in ``texts.data``, and the kind, of each span. Punctuation around it is left out."""
+        for lines in texts.portions(texts.data != ord("\n")):
+            if len(lines.starts):
+                low, high = int(lines.starts[0]), lines.ends[-1]
+                found = self._spans_of_lines(Texts(texts.data[low:high], np.append(lines.starts, high) - low))
+                yield from ((low + start, low + end, kind) for start, end, kind in found)
+
+    def _spans_of_lines(self, texts: Texts) -> list[tuple[int, int, str]]:
         words, lines, shapes, contexts = _read(texts)
         scores = _word_scores(np.array(list(map(self._scores, shapes)), np.float32), contexts)
         labels = crf.viterbi(scores, lines, self._transitions)
@@ -97,33 +123,82 @@ class Tagger:
 
 def shape_features(shape: bytes) -> list[bytes]:
     """What the model knows about a word. The empty shape stands beyond the ends of a line."""
-    core = re.sub(rb"[Aa]+", b"a", shape).rstrip(b".,;:!?")
-    outline = re.sub(rb"(.)\1+", rb"\1", core)
-    return [
+    core = re.sub(rb"([\x80-\xff])a", rb"\1", re.sub(rb"[Aa]+", b"a", shape)).rstrip(b".,;:!?")
+    inner = core.lstrip(_OPENING).rstrip(_CLOSING)
+    outline = re.sub(rb"(.)\1+", rb"\1", re.sub(rb"[0-9]", b"9", inner.translate(_ONE_BRACKET)))
+    features = [
         b"word" if shape else b"edge",
-        b"shape " + (core if len(core) <= 24 else b"long"),
+        b"shape " + (core.translate(_ONE_BRACKET) if len(core) <= 24 else b"long"),
         b"outline " + (outline if len(outline) <= 12 else b"long"),
-        b"digits %d" % min(shape.count(b"9"), 20),
         b"first " + shape[:1],
         b"last " + shape[-1:],
-        *(b"%d of %c" % (min(core.count(mark), 8), mark) for mark in sorted(set(core) - set(b"a9"))),
+        b"cues " + bytes(mark for mark in core if mark >= 128 or mark == ord("@"))[:3],
+        b"name at domain %d" % (b"@a" in outline[1:] and b".a" in outline.rpartition(b"@")[2]),
+        *(b"%d of %c" % (min(inner.count(mark), 4), mark) for mark in sorted(set(inner) - set(b"a0123456789"))),
+        *(b"set off " + cue for cue in re.findall(rb"\(([.\x80-\xff])\)", core.translate(_ONE_BRACKET))),
     ]
+    if numbers := re.findall(rb"[0-9]+", inner):
+        digits, parts = min(sum(map(len, numbers)), 20), re.findall(rb"[0-9Aa\x80-\xff]+", shape)
+        longest, has_year = min(max(map(len, parts)), 5), _YEAR in numbers
+        features += [b"colons %d %d, longest %d" % (min(inner.count(b":"), 3), b"::" in inner, longest)]
+        if len(parts) == len(numbers) and b"a" not in inner:
+            features += [
+                b"digits %d" % digits,
+                b"about %d digits, grouped %d, year %d" % ((digits + 1) // 3, min(len(numbers), 3), has_year),
+                b"groups " + bytes(min(len(number), 20) for number in numbers[:6]),
+                b"%d digits from %b" % (digits, inner.lstrip(b"(")[:1]),
+                b"number from " + inner.lstrip(b"(")[:1],
+                b"size %d from %b" % (bisect(_NUMBER_SIZES, digits), inner.lstrip(b"(")[:1]),
+                b"size %d, grouped %d" % (bisect(_NUMBER_SIZES, digits), len(numbers) > 1),
+                b"joined as usual %d" % (not inner.translate(None, b"0123456789 ()[]+-./")),
+                b"four parts with dots %d" % (inner.translate(None, b"0123456789()[]") == b"..." and longest <= 3),
+            ]
+    return sorted(set(features))
+
+
+def _shaped(texts: Texts) -> Texts:
+    shaped = _SHAPE[texts.data]
+    is_digit = shaped == ord("9")
+    starts, ends, _ = texts.runs(((shaped | 0x20) == ord("a")) + 2 * is_digit.view(np.uint8))
+    spelled = first_bytes(eight_bytes(texts.data | 0x20), starts, ends - starts)
+    cues, numbers = _CUE_KEYS.get_indexer(spelled), starts[is_digit[starts]]
+    shaped[starts[cues >= 0]] = np.array(list(_CUE_MARKS.values()))[cues[cues >= 0]]
+    shaped[numbers] = _LEADING_DIGITS[texts.data[numbers] - ord("0")]
+    shaped[starts[(ends - starts == len(_YEAR)) & np.isin(spelled & 0xFFFF, _CENTURIES)]] = _YEAR[0]
+    return Texts(shaped, texts.bounds)
 
 
 def _read(texts: Texts) -> tuple[Spans, np.ndarray, list[bytes], np.ndarray]:
     """The words, the bounds of their lines, the distinct shapes, and the shape of each neighbour of each word."""
-    words, shaped = texts.words(), Texts(_SHAPE[texts.data], texts.bounds)
+    words, shaped = _join_groups(texts, texts.words()), _shaped(texts)
     numbers, firsts = number_groups(shaped.hashes(words))
     shapes = [b"", *shaped.excerpts(words.starts[firsts], words.ends[firsts]).to_arrow().to_pylist()]
     lines = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n"))))
     # Lines are laid out with gaps between them, in which the empty shape stands.
     gap = max(_NEIGHBOURS)
     places = np.arange(len(numbers)) + gap * (owners_of(lines) + 1)
-    spaced = np.zeros(len(numbers) + gap * len(lines), np.int64)
+    spaced = np.zeros(len(numbers) + gap * len(lines), np.int32)
     spaced[places] = numbers + 1
     return words, lines, shapes, np.array([spaced[places + offset] for offset in _NEIGHBOURS])
 
 
+def _join_groups(texts: Texts, words: Spans) -> Spans:
+    """Make one word of groups of digits with single spaces between them. A group may stand in brackets."""
+    data, (starts, ends, bounds) = texts.data, words
+
+    def is_digit_at(places: np.ndarray, bracket: str, inward: int) -> np.ndarray:
+        return data.take(places + inward * (data[places] == ord(bracket)), mode="clip") - np.uint8(ord("0")) < 10
+
+    is_lettered = (_SHAPE[data[starts]] | 0x20) == ord("a")
+    is_group = is_digit_at(ends - 1, ")", -1) & ~is_lettered & (ends - starts <= _LONGEST_GROUP)
+    is_spaced = (starts[1:] == ends[:-1] + 1) & (data[ends[:-1]] == ord(" "))
+    joined = np.zeros(len(starts) + 1, bool)
+    joined[1:-1] = is_group[:-1] & is_spaced & is_digit_at(starts[1:], "(", 1)
+    joined[bounds] = False
+    starts = starts[~joined[:-1]]
+    return Spans(starts, ends[~joined[1:]], np.searchsorted(starts, texts.bounds))
+
+
 def _word_scores(shape_scores: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return sum(shape_scores[:, neighbour].take(shapes, axis=0) for neighbour, shapes in enumerate(contexts))
 
@@ -140,11 +215,28 @@ def _labels(texts: Texts, words: Spans, spans: Sequence[Sequence[dict]], kinds:
     return labels
 
 
+def _train(texts: Texts, spans: Sequence[Sequence[dict]], steps: int, penalty: float) -> ShapeModel:
+    kinds = sorted({span["kind"] for row in spans for span in row})
+    words, lines, shapes, contexts = _read(texts)
+    described, seen = list(map(shape_features, shapes)), Counter()
+    for own, count in zip(described, np.bincount(contexts.ravel(), minlength=len(shapes)).tolist()):
+        seen.update(dict.fromkeys(own, count))
+    # A feature of a single word teaches nothing about others. Shapes that differ only in such features train as one.
+    features = sorted(feature for feature, count in seen.items() if count > len(_NEIGHBOURS))
+    numbers, rows = {feature: number for number, feature in enumerate(features)}, {}
+    alike = [rows.setdefault(tuple(numbers[name] for name in own if name in numbers), len(rows)) for own in described]
+    has = np.zeros((len(rows), len(features)), np.float32)
+    for row, own in zip(has, rows):
+        row[list(own)] = 1
+    labels, contexts = _labels(texts, words, spans, kinds), np.array(alike)[contexts]
+    return ShapeModel(kinds, features, *_fit(has, contexts, lines, labels, 2 * len(kinds) + 1, steps, penalty))
+
+
 def _fit(
     has: np.ndarray, contexts: np.ndarray, lines: np.ndarray, labels: np.ndarray, count: int, steps: int, penalty: float
 ) -> list[np.ndarray]:
     """The weights and transitions for ``count`` labels. ``has[shape, feature]`` is 1 or 0."""
-    parameters = [np.zeros((has.shape[1], len(contexts), count)), np.zeros((count, count))]
+    parameters = [np.zeros((has.shape[1], len(contexts), count), np.float32), np.zeros((count, count))]
     moments = [np.zeros((2, *values.shape)) for values in parameters]
     seen_labels, seen_transitions = np.eye(count)[labels], crf.transition_counts(labels, lines, count)
     for step in range(1, steps + 1):
@@ -152,10 +244,10 @@ def _fit(
         probabilities, transitions = crf.expectations(scores, lines, parameters[1])
         errors = (probabilities - seen_labels).T.copy()
         by_shape = np.array([[np.bincount(shapes, error, len(has)) for error in errors] for shapes in contexts])
-        gradients = np.moveaxis(by_shape @ has, 2, 0), transitions - seen_transitions
+        gradients = np.tensordot(has, by_shape.astype(np.float32), (0, 2)), transitions - seen_transitions
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-        for values, gradient, (mean, square) in zip(parameters, gradients, moments):
-            gradient = gradient + penalty * values
+        for values, gradient, (mean, square), factor in zip(parameters, gradients, moments, (_PENALTY_FACTORS, 1)):
+            gradient = gradient + penalty * factor * values
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

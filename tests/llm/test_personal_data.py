@@ -6,18 +6,26 @@ All addresses and numbers here are made up for the tests.
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import product
+from pydoc_data.topics import topics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablemill.llm import crf
 from tablemill.llm.arrays import bounds_of
+from tablemill.llm.labelled_lines import FORMS, labelled_line
+from tablemill.llm.labelled_lines import labelled_lines as built_in_lines
 from tablemill.llm.personal_data import find_personal_data, mask_personal_data, summarize_spans
-from tablemill.llm.shape_tagger import train_tagger
+from tablemill.llm.queries import personal_data_spans
+from tablemill.llm.shape_tagger import Tagger, train_tagger
+from tablemill.llm.texts import Texts
 from tablemill.sources.tables import table_from_rows
-from tests.llm.corpora import prose, table, untidy_corpus, with_clashes
-from tests.support import bag
+from tests.awkward_tables import read_rows
+from tests.llm.corpora import long_corpus, prose, table, untidy_corpus, with_clashes
+from tests.support import bag, data_folder
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 PATTERNS = {
@@ -27,6 +35,33 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+# Written by hand, with no regard to the built-in forms. Personal data stands between «kind: and ».
+HANDWRITTEN = """\
+He said [the] man [who] came was born (around) 1950 [sic] and died at home.
+Results for 2019 2020 2021 2022 are in table 4.2.1, pp. 113-127.
+Our London office is on «phone:020 7946 0958», Monday to Friday 09:00-17:30.
+Just ring «phone:555 123 4567» if the parcel is late.
+Fax: «phone:(0221) 555 0199» or «phone:0221/5550198»
+Joignable au «phone:06 39 98 12 34» après 18 h.
+Toll free «phone:1-800-555-0175», local «phone:(312) 555-0148».
+Móvil «phone:612 555 019» por las tardes
+The router answers on «ip:2001:db8::1» and «ip:fe80::1c2b:3aff:fe4d:5e6f».
+Blocked «ip:203[.]0[.]113[.]77» after 1,204,551 requests in 00:04:31.
+Write to «email:maria.lopez (at) uni-example (dot) edu» for the data.
+Contact: «email:support[at]shop-example[dot]de»
+Mail «email:tom42 [at] example.net» today!
+Paid with «card:4000 1234 5678 9011», expiry 04/27.
+Card no. «card:5105-1051-0510-5101» was declined, as was «card:3400 123456 12345».
+x = np.zeros((1024, 768))[::2, 1:-1] + cache[key][idx]
+std::map<int, float>::iterator it = m.begin();
+@pytest.fixture def app(): return create_app(debug=False)
+The population rose from 1 234 567 to 12,345,678,901 between 1901-1950.
+Upgrade to 10.4.12 or v2.0.0-rc.1 (build 20240131).
+pi is 3.14159265358979 and e is 2.718281828459045
+Meet me at noon at Luigi's, or look at example.org first.
+ISBN 978-3-16-148410-0, doi:10.1000/182, RFC 2616
+Scores were 12 15 9 22 31 18 7 in the final."""
+
 
 def passes(kind, value):
     digits = [int(digit) for digit in reversed(value) if digit.isdigit()]
@@ -66,8 +101,26 @@ def model(spark):
     return train_tagger(table_from_rows(spark, [*labelled_lines(0, 300), *odd], LABELLED))
 
 
+@pytest.fixture(scope="module")
+def built_in_tagger(spark):
+    return Tagger(*train_tagger(built_in_lines(spark)))
+
+
+def tagged(tagger, text):
+    return {(kind, text.encode()[start:end].decode()) for start, end, kind in tagger.spans(Texts.of(pa.array([text])))}
+
+
+def precision_and_recall(outcomes):
+    counts = Counter()
+    for found, wanted in outcomes:
+        counts.update(right=len(found & wanted), found=len(found), wanted=len(wanted))
+    return counts["right"] / counts["found"], counts["right"] / counts["wanted"]
+
+
+@pytest.mark.parametrize("piece", [1, 2, 128])
 @pytest.mark.parametrize("background_lead", [0, 6])
-def test_viterbi_and_forward_backward_agree_with_all_paths(background_lead):
+def test_viterbi_and_forward_backward_agree_with_all_paths(monkeypatch, background_lead, piece):
+    monkeypatch.setattr(crf, "_PIECE", piece)
     draw, bounds = np.random.default_rng(0), bounds_of([3, 0, 1, 6, 2, 5, 5, 4])
     scores, transitions = 3 * draw.normal(size=(bounds[-1], 3)) + [background_lead, 0, 0], draw.normal(size=(3, 3))
     best, probabilities, counts = [], [], 0
@@ -101,6 +154,57 @@ def test_the_tagger_finds_held_out_spans_and_leaves_look_alikes_alone(spark, mod
     assert np.mean([row.spans == spans for row, spans in zip(found, expected)]) >= 0.99
 
 
+def test_the_built_in_lines_teach_forms_that_they_lack(spark):
+    def outcomes(fold):
+        taught = {kind: [form for form in own if form not in own[fold::4]] for kind, own in FORMS.items()}
+        tagger, draw = Tagger(*train_tagger(built_in_lines(spark, forms=taught))), random.Random(fold)
+        for _ in range(500):
+            text, spans = labelled_line(draw, {kind: own[fold::4] for kind, own in FORMS.items()})
+            yield tagged(tagger, text), {(span["kind"], text[span["start"] : span["end"]]) for span in spans}
+
+    assert min(precision_and_recall(outcome for fold in range(4) for outcome in outcomes(fold))) >= 0.9
+
+
+def test_the_built_in_tagger_on_handwritten_lines_and_on_technical_prose(built_in_tagger):
+    outcomes = (
+        (tagged(built_in_tagger, re.sub(r"«\w+:|»", "", line)), set(re.findall(r"«(\w+):(.*?)»", line)))
+        for line in HANDWRITTEN.splitlines()
+    )
+    assert min(precision_and_recall(outcomes)) >= 0.9
+    assert len(tagged(built_in_tagger, "\n".join(topics.values()))) <= 2
+
+
+def test_a_long_line_of_doubtful_words_takes_no_more_steps_than_a_short_one(monkeypatch):
+    steps, advance, draw = [], crf._advance, np.random.default_rng(0)
+    scores, transitions = draw.normal(size=(20_000, 5)), draw.normal(size=(5, 5))
+    monkeypatch.setattr(crf, "_advance", lambda *arguments: steps.append(1) or advance(*arguments))
+    in_pieces = crf.viterbi(scores - [50, 0, 0, 0, 0], bounds_of([20_000]), transitions)
+    assert len(steps) < 2 * crf._PIECE
+    monkeypatch.setattr(crf, "_PIECE", 20_000)
+    assert np.array_equal(in_pieces, crf.viterbi(scores - [50, 0, 0, 0, 0], bounds_of([20_000]), transitions))
+
+
+def test_a_text_of_several_megabytes_has_the_spans_of_its_lines(spark, model):
+    lines = long_corpus()[0][1].split("\n")
+    lines[::100] = [f"{line} (555) 010-1234, 10.0.0.{number % 300}" for number, line in enumerate(lines[::100])]
+    text = "\n".join(lines)
+    (row,) = summarize_spans(find_personal_data(table(spark, [(1, text)]), model)).collect()
+    *summary, by_rule = plain_summary(text)
+    phones = [f"phone:{match.start()}:{match.end()}" for match in re.finditer(r"\(555\) 010-1234", text)]
+    assert list(row[1:-1]) == summary and sorted(row.spans.split(",")) == sorted(by_rule.split(",") + phones)
+
+
+def test_the_report_equals_plain_patterns_and_adds_only_the_mistyped_cards(spark):
+    folder = data_folder("sf0.01")
+    found = {row.doc_id: row for row in personal_data_spans(spark, folder).collect()}
+    for document in read_rows(folder, "documents"):
+        row, text = found[document["doc_id"]], document["text"]
+        *summary, by_rule = plain_summary(text)
+        cards = {f"card:{match.start()}:{match.end()}" for match in re.finditer(r"\b[0-9]{16}\b", text)}
+        assert list(row[1:-1]) == summary
+        assert set(row.spans.split(",")) - {""} == set(by_rule.split(",")) - {""} | cards
+
+
 def test_masking_replaces_the_spans_of_rules_and_model(spark, model):
     rows = [(1, "Écris à jo@mail.example, (555) 010-1234 ou 1.2.3.4@host.example."), (2, None)]
     rows.append((3, "+1 (555) 010-1234"))
