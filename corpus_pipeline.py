@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all that the stage
-before it kept. All but the last return rows of the documents table.
+before it kept. All but the last return rows of the documents table. No result depends on the order of the rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +9,56 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemill.llm.exact_dedup import drop_copies
 from tablemill.llm.jaccard_join import drop_near_copies
 from tablemill.llm.mixing import mix_sources, repeating_weights
+from tablemill.llm.packing import assemble_sequences
 from tablemill.llm.quality import drop_low_quality, fit_log_ratios
-from tablemill.llm.queries import MAX_EPOCHS, SOURCE_WEIGHTS, packing_manifest, trusted_ids
-from tablemill.scratch import ScratchTable
+from tablemill.llm.queries import END_ID, MAX_EPOCHS, SOURCE_WEIGHTS, WINDOW, training_pieces, trusted_ids
+from tablemill.scratch import ScratchFolder, freeing_shuffles, scratch_scope
 from tablemill.sources.tables import load_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or are unlike the well-labelled ones. Null texts go too."""
+    """Drop documents that are too short, repeat themselves, or are unlike the well-labelled ones.
+
+    Null and empty texts go. Repeated rows stay or go together, and a very long text is judged by all its words. Extra
+    columns are carried along, and an empty table stays empty.
+    """
     return drop_low_quality(docs, fit_log_ratios(docs, trusted_ids(spark, sf_dir)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the least id. A null text equals the empty one."""
+    """Of identical texts, keep the one with the least id.
+
+    A null text equals the empty one, and a very long text is compared to its last byte. Of repeated rows one stays;
+    rows without an id all stay. Extra columns are carried along, and an empty table stays empty.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% similarity of five-word shingles. Texts without words all stay."""
+    """Keep the least id of each group linked by 80% similarity of five-word shingles.
+
+    Texts without words and rows without an id all stay. Rows that share an id are told apart by their texts, and a very
+    long text is compared by all its shingles. Extra columns are carried along, and an empty table stays empty.
+    """
     return drop_near_copies(docs, length=5, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until the sources have their weights. A null source is a source of its own."""
+    """Sample and repeat documents until the sources have their weights.
+
+    A null source is a source of its own, and a null text weighs nothing. Repeated rows count one by one, and a very
+    long text is taken whole or not at all. Extra columns are carried along, and an empty table stays empty.
+    """
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS), MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row, repeats included, out in sequences of 2048 tokens. A null text is an end token alone."""
-    return packing_manifest(docs)
+    """Cut every row into pieces with their token ``ids``, and lay these out in sequences of 2048 tokens.
+
+    Repeated rows are numbered as ``copy`` and placed far apart. A null text is an end token alone, and a very long one
+    fills many sequences. Extra columns are left behind, and an empty table gives no pieces.
+    """
+    return training_pieces(docs)
 
 
 STAGES = [
@@ -49,12 +70,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``<sf_dir>/documents.parquet``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
+    """Apply all stages to ``<sf_dir>/documents.parquet``, and return the packed pieces with their token ids.
+
+    Each result is written as Parquet and read by the next stage; only the last stays in the shared folder. With an
+    ``output_path``, a new folder, the pieces are also put together there as padded sequences, ready for training.
+    """
     docs, stored = load_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        earlier, stored = stored, ScratchTable(stage(spark, docs, sf_dir))
-        docs = stored.rows
+    for name, stage in STAGES:
+        earlier, stored = stored, ScratchFolder(spark, name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                result.write.parquet(stored.path, mode="append")
+        docs = spark.read.schema(result.schema).parquet(stored.path)
         if earlier:
             earlier.drop()
+    if output_path:
+        assemble_sequences(docs, pad_id=END_ID, window=WINDOW).write.parquet(output_path)
     return docs
