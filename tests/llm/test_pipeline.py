@@ -1,20 +1,24 @@
 """The stages from raw documents to packed sequences."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablemill.scratch import written
+from tablemill.scratch import shared_folder, written
 from tablemill.sources.tables import load_table, table_from_rows
 from tests.llm.corpora import table, untidy_corpus, with_clashes
 from tests.llm.test_jaccard_join import plain_components
 from tests.llm.test_quality import plain_measures
+from tests.llm.test_tokens import WORDS, encoder
 from tests.support import bag, data_folder
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     folder = data_folder("sf0.001")
     results = [load_table(spark, folder, "documents")]
     for _, stage in corpus_pipeline.STAGES:
@@ -28,7 +32,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert len(unlike) < len(distinct) < len(good)
     assert set(mixed) < set(unlike) and max(Counter(mixed).values()) in (2, 3)
     assert bag(results[-1].where("start = 0").select("doc_id")) == bag((doc_id,) for doc_id, _ in mixed)
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(results[-1])
+
+    scratch = Path(urlsplit(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    pieces = corpus_pipeline.run(spark, folder, f"{tmp_path}/sequences").collect()
+    assert bag(pieces) == bag(results[-1])
+    assert [path.name.partition("-")[0] for path in set(scratch.iterdir()) - before] == ["packing"]
+
+    stored = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    sequences, read_back = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in stored}, defaultdict(list)
+    assert all(len(ids).bit_count() == 1 and len(ids) <= 2048 for ids in sequences.values())
+    for piece in sorted(pieces):
+        read_back[piece.doc_id, piece["copy"]] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
+    copies = ((row, copy) for row, count in Counter(mixed).items() for copy in range(count))
+    assert read_back == {(row.doc_id, copy): [*encoder(WORDS)(row.text), 1] for row, copy in copies}
+
+
+def test_no_stage_depends_on_the_order_of_the_rows(spark):
+    rows = untidy_corpus() + [(7, "one text " * 3), (7, "another text")]
+    rows = [(*row, "ab"[len(row[1] or "") % 2], number) for number, row in enumerate(rows * 2)]
+    forward, backward = (
+        table_from_rows(spark, rows[::step], "doc_id long, text string, source string, extra int").coalesce(2 + step)
+        for step in (1, -1)
+    )
+    for _, stage in corpus_pipeline.STAGES:
+        assert bag(stage(spark, forward, data_folder("sf0.001"))) == bag(stage(spark, backward, data_folder("sf0.001")))
 
 
 @pytest.mark.parametrize("rows", [untidy_corpus(), []], ids=["odd rows", "no rows"])
