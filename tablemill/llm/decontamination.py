@@ -5,6 +5,7 @@ in the shared folder. Workers map these files and stream the documents' words th
 never shuffled, and the items are neither collected nor broadcast.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.llm.array_files import ArrayFolder
@@ -24,11 +25,13 @@ from tablemill.llm.marks import SPANS, kept_bytes, span_lists
 from tablemill.llm.suffix_automaton import NONE, SuffixAutomaton
 from tablemill.llm.texts import Texts, annotate, spread
 from tablemill.scratch import ScratchFolder
+from tablemill.sources.filesystem import Folder
 
 # After A to Z are lower-cased, a word is a run of digits, small letters and characters beyond ASCII.
 NORMAL_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _PIECES_PER_SHARD = 16
+_DESCRIPTION = "index.json"
 
 
 class ItemIndex(NamedTuple):
@@ -38,6 +41,12 @@ class ItemIndex(NamedTuple):
     shortest: dict[int, int]
     reach: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ItemIndex":
+        """The index that ``index_items`` left at ``path``."""
+        described = json.loads(Folder(spark, path).read(_DESCRIPTION))
+        return cls(ArrayFolder.create(spark, path), dict(described["shortest"]), described["reach"])
+
     def automata(self) -> Iterator[tuple[SuffixAutomaton, int]]:
         """One memory-mapped automaton after the other, each with the length of its shortest window."""
         return ((SuffixAutomaton(**self.folder.load(str(shard))), length) for shard, length in self.shortest.items())
@@ -50,7 +59,7 @@ def index_items(
     path: str | None = None,
     shard_words: int = 400_000,
 ) -> ItemIndex:
-    """Build the automata of ``items``, which have an integer ``item_id`` and a ``text``, in the folder ``path``.
+    """Build the automata of ``items``, which have an integer ``item_id`` and a ``text``, in a new folder ``path``.
 
     A passage gives an item away if it has ``min_length`` of its consecutive words, or if it is shorter but covers
     ``coverage_percent`` of the item. Case (A to Z), ASCII punctuation and white space are ignored.
@@ -63,7 +72,10 @@ def index_items(
     if min_length < 1 or not 0 < coverage_percent <= 100:
         raise ValueError("min_length must be positive, and coverage_percent between 1 and 100")
     spark = items.sparkSession
-    folder = ArrayFolder.create(spark, path or ScratchFolder(spark, "item-index").path)
+    path = path or ScratchFolder(spark, "item-index").path
+    if Folder(spark, path).has(_DESCRIPTION):
+        raise FileExistsError(f"{path} already holds an index")
+    folder = ArrayFolder.create(spark, path)
     pieces = _item_pieces(items, min_length, coverage_percent, max(shard_words // _PIECES_PER_SHARD, min_length))
     shards = math.ceil((pieces.select(F.sum(F.size("words"))).first()[0] or 1) / shard_words)
 
@@ -75,7 +87,8 @@ def index_items(
 
     dealt = pieces.distinct().withColumn("digest", F.xxhash64("*")).withColumn("shard", F.pmod("digest", F.lit(shards)))
     built = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(build, "shard long, shortest long")
-    return ItemIndex(folder, dict(built.collect()), min_length)
+    Folder(spark, path).publish(_DESCRIPTION, json.dumps({"shortest": built.collect(), "reach": min_length}))
+    return ItemIndex.load(spark, path)
 
 
 def decontaminate(docs: DataFrame, index: ItemIndex) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablemill.llm import queries
-from tablemill.llm.decontamination import decontaminate, index_items
+from tablemill.llm.decontamination import ItemIndex, decontaminate, index_items
 from tablemill.llm.suffix_automaton import SuffixAutomaton
 from tablemill.sources.tables import table_from_rows
 from tests.llm.corpora import prose, table, untidy_corpus, with_clashes
@@ -78,8 +78,11 @@ def test_passages_and_items_equal_a_search_of_every_window(spark, min_length, pe
     assert judged.where("size <> 'mine'").isEmpty()
 
 
-def test_matches_cross_neither_documents_nor_items(spark):
-    index = index_items(item_table(spark, [(1, "a b c d"), (2, "e f g h")]), min_length=3)
+def test_matches_cross_neither_documents_nor_items(spark, tmp_path):
+    index_items(item_table(spark, [(1, "a b c d"), (2, "e f g h")]), min_length=3, path=str(tmp_path))
+    with pytest.raises(FileExistsError):
+        index_items(item_table(spark, []), path=str(tmp_path))
+    index = ItemIndex.load(spark, str(tmp_path))
     rows = [(1, "x a b"), (2, "c d e f"), (3, "g h"), (4, "X: B, c (d)! y")]
     judged = decontaminate(table(spark, rows, 1).sortWithinPartitions("doc_id"), index).where("contaminated")
     assert bag(judged.select("doc_id", "removed_spans", "kept_text")) == bag([(4, [(3, 10)], "X: )! y")])
@@ -93,10 +96,13 @@ def test_a_text_of_several_megabytes_and_a_very_long_item(spark):
     assert bag(judged.select(*RESULT)) == bag(plain_result(rows, items, 10, 100))
 
 
-def test_empty_tables(spark):
+def test_empty_tables_and_tables_without_words(spark):
     nothing, something = (index_items(item_table(spark, items)) for items in ([], [(1, "a")]))
     assert bag(decontaminate(table(spark, [(1, "a")]), nothing).select(*RESULT)) == bag([(1, 1, 0, [], False, "a")])
     assert decontaminate(table(spark, []), something).isEmpty()
+    for text in (None, " ?"):
+        judged = decontaminate(table(spark, [(1, text)]), something)
+        assert bag(judged.select(*RESULT)) == bag([(1, 0, 0, [], False, text or "")])
 
 
 def test_the_report_matches_its_sql_and_shuffles_no_document(spark):

@@ -74,8 +74,9 @@ def test_texts_of_several_megabytes(spark):
     assert bag(fill_in_middle(table(spark, rows)).select(*RESULT)) == bag(plain_result(rows, "token"))
 
 
-def test_an_empty_table_and_unusable_settings(spark):
-    assert fill_in_middle(table(spark, [])).isEmpty()
+def test_tables_without_text_and_unusable_settings(spark):
+    for rows in ([], [(1, None)]):
+        assert bag(fill_in_middle(table(spark, rows)).select(*RESULT)) == bag(plain_result(rows, "token"))
     with pytest.raises(ValueError, match="unit"):
         fill_in_middle(table(spark, []), "sentence")
     for marks in [("<a>", "<a>", "<b>"), ("ab", "bc", "x"), ("", "a", "b"), ("##", "a", "b")]:

@@ -125,7 +125,8 @@ def test_the_report_names_the_earliest_of_the_strongest_runs(spark):
     assert bag(queries.run_report(table(spark, rows))) == bag(plain_report(key, words_of(text)) for key, text in rows)
 
 
-def test_an_empty_table_and_too_few_repeats(spark):
-    assert queries.run_report(table(spark, [])).isEmpty()
+def test_tables_without_words_and_too_few_repeats(spark):
+    for rows in ([], [(1, None)], [(1, " ")]):
+        assert bag(queries.run_report(table(spark, rows))) == bag(plain_report(key, []) for key, _ in rows)
     with pytest.raises(ValueError, match="twice"):
         collapse_runs(table(spark, []), min_repeats=1)

@@ -1,15 +1,13 @@
 """The stages from raw documents to packed sequences."""
 
 from collections import Counter, defaultdict
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablemill.scratch import shared_folder, written
+from tablemill.scratch import written
 from tablemill.sources.tables import load_table, table_from_rows
 from tests.llm.corpora import table, untidy_corpus, with_clashes
 from tests.llm.test_jaccard_join import plain_components
@@ -18,7 +16,7 @@ from tests.llm.test_tokens import WORDS, encoder
 from tests.support import bag, data_folder
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, own_scratch):
     folder = data_folder("sf0.001")
     results = [load_table(spark, folder, "documents")]
     for _, stage in corpus_pipeline.STAGES:
@@ -33,11 +31,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(mixed) < set(unlike) and max(Counter(mixed).values()) in (2, 3)
     assert bag(results[-1].where("start = 0").select("doc_id")) == bag((doc_id,) for doc_id, _ in mixed)
 
-    scratch = Path(urlsplit(shared_folder(spark)).path)
-    before = set(scratch.iterdir())
+    before = set(own_scratch.iterdir())
     pieces = corpus_pipeline.run(spark, folder, f"{tmp_path}/sequences").collect()
     assert bag(pieces) == bag(results[-1])
-    assert [path.name.partition("-")[0] for path in set(scratch.iterdir()) - before] == ["packing"]
+    assert [path.name.partition("-")[0] for path in set(own_scratch.iterdir()) - before] == ["packing"]
 
     stored = spark.read.parquet(f"{tmp_path}/sequences").collect()
     sequences, read_back = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in stored}, defaultdict(list)
