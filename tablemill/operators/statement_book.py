@@ -9,7 +9,6 @@ once for each *edition*: a closing that reaches back, with the punctual ones aft
 side, as if they were accounts.
 """
 
-from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from tablemill.operators.joins import join_skewed
 from tablemill.operators.money import AMOUNT, BALANCE
 from tablemill.operators.settlement import TRANSACTION_ORDER, own_movements
 from tablemill.operators.sliced_window import SlicedWindow
-from tablemill.scratch import ScratchTable
+from tablemill.scratch import ScratchTable, scratch_scope, written
 from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import as_struct
 
@@ -97,25 +96,18 @@ class StatementBook:
     def _record(self, accounts: DataFrame, movements: DataFrame, closing: date | None = None) -> None:
         """Store the statements that the new ones among ``movements`` call for, and the journal of those."""
         stored, journal, earlier = self._table.read(), self.journal(), self.last_closing()
-        movements = movements.to(as_struct(_JOURNAL_SCHEMA))
-        if earlier:
-            # Copies of a row were made at the same time, so the journal is read no further back than the log reaches.
-            within_reach = journal.where(F.col("made_at") >= movements.select(F.min("made_at")).scalar())
-            movements = movements.distinct().join(within_reach, "txn_id", "anti")
-        known = join_skewed(movements, accounts.select("account_id"), "account_id", "semi").distinct()
-
+        known = _unrecorded(accounts, movements.to(as_struct(_JOURNAL_SCHEMA)), journal if earlier else None)
         totals = {"since": F.min(month_of("made_at")), "last": F.max("stated_on"), "late": F.bool_or(_reaches_back())}
-        with ExitStack() as scratch:
-            new = scratch.enter_context(ScratchTable(known, **totals))
+        with scratch_scope():
+            new = ScratchTable(known, **totals)
             since, latest = new.totals["since"], max(filter(None, [earlier, closing, new.totals["last"]]), default=None)
             if since is None:
                 if latest != earlier:
                     self._table.append(stored.limit(0), latest.toordinal())
                 return
             if earlier or new.totals["late"]:
-                editions = scratch.enter_context(ScratchTable(_editions(accounts, new.rows, stored))).rows
-                covered = _covered(editions, journal.where(F.col("made_at") >= since), new.rows)
-                covered = scratch.enter_context(ScratchTable(covered)).rows
+                editions = written(_editions(accounts, new.rows, stored))
+                covered = written(_covered(editions, journal.where(F.col("made_at") >= since), new.rows))
                 openings = editions.select(F.col("edition").alias("account_id"), "opening", "overdraft")
                 recent = stored.where(F.col("month_start") >= since).join(editions.where("until IS NULL"), "account_id")
                 standing = _latest(recent.where("month_start >= since"))
@@ -127,6 +119,17 @@ class StatementBook:
             self._table.append(_changes(standing, statements).select(stored.columns), latest.toordinal(), new.rows)
 
 
+def _unrecorded(accounts: DataFrame, deliveries: DataFrame, journal: DataFrame | None) -> DataFrame:
+    """The first delivery of each movement that has a known account and is not in the journal."""
+    known = join_skewed(deliveries, accounts.select("account_id"), "account_id", "semi")
+    movements = known.groupBy("txn_id").agg(*(F.min(name).alias(name) for name in known.drop("txn_id").columns))
+    if journal is None:
+        return movements
+    # Copies of a row were made at the same time, so the journal is read no further back than the log reaches.
+    within_reach = journal.where(F.col("made_at") >= deliveries.select(F.min("made_at")).scalar())
+    return movements.join(within_reach, "txn_id", "anti")
+
+
 def _reaches_back() -> Column:
     """Whether a movement belongs to a month that an earlier closing than its own could state."""
     return F.add_months(month_of("made_at"), 1) < F.col("stated_on")

@@ -13,7 +13,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -185,17 +185,14 @@ def _survey_columns(records: DataFrame, count: int | None = None) -> tuple[list[
     split = records.select("is_header", F.explode(F.array(record_fields(F.col("record"), count))).alias("fields"))
     fitting = split.where(F.array_size("fields") == count if count else F.array_size("fields") <= _MAX_COLUMNS)
     fields = fitting.select("is_header", F.posexplode("fields").alias("place", "field"))
-    text, is_header = field_value(F.col("field")), F.col("is_header")
-    found = fields.groupBy("place").agg(
-        F.bool_or(is_header).alias("named"),
-        F.collect_set(F.when(is_header, text)).alias("names"),
-        needed_types(F.when(~is_header, text)).alias("types"),
-    )
-    columns = {row.place: row for row in found.withColumn("names", F.array_min("names")).collect()}
-    if not (count := count or sum(row.named for row in columns.values())):
+    name = F.when(F.col("is_header"), F.coalesce("text", F.lit(""))).alias("name")
+    texts = fields.withColumn("text", field_value(F.col("field")))
+    by_name = texts.groupBy("place", name).agg(needed_types(F.col("text")).alias("types"))
+    found = by_name.groupBy("place").agg(F.min("name"), F.bit_or(F.when(F.isnull("name"), F.col("types")))).collect()
+    names, types = ({row[0]: row[field] for row in found if row[field] is not None} for field in (1, 2))
+    if not (places := range(count or len(names))):
         raise ValueError("The CSV files have no readable header to take the columns from")
-    rows = [columns.get(place, Row(names=None, types=None)) for place in range(count)]
-    return [row.names or "" for row in rows], [DataType.fromDDL(common_type(row.types)) for row in rows]
+    return list(map(names.get, places)), [DataType.fromDDL(common_type(types.get(place))) for place in places]
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:

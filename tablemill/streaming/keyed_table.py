@@ -21,7 +21,7 @@ from tablemill.scratch import ScratchTable
 from tablemill.session import changed_settings, estimated_bytes
 from tablemill.sources.filesystem import Folder
 from tablemill.sources.stored_table import StoredTable
-from tablemill.sources.tables import Schema, as_struct
+from tablemill.sources.tables import Schema, as_struct, table_from_rows
 
 LOOKUP_KEYS_SETTING = "spark.tablemill.lookupKeys"
 _LOOKUP_KEYS = 100_000
@@ -42,7 +42,7 @@ _FILE_LAYOUT = {
 
 
 class KeyedTable:
-    """The table in ``path``, which is created without rows if there is none.
+    """The table in ``path``, which has no rows until some are added.
 
     ``merge`` turns rows into the rows that they amount to, key by key. It must give the same result whichever of them
     were merged before. A layer has a folder for about every ``bucket_bytes`` of its size.
@@ -58,7 +58,7 @@ class KeyedTable:
         bucket_bytes: int = 128 << 20,
     ):
         self._schema, self._key, self._merge, self._bucket_bytes = as_struct(schema), key, merge, bucket_bytes
-        self.stored = StoredTable.open_or_create(spark, path, f"{self._schema.toDDL()}, {_SLOT} int")
+        self.stored = StoredTable(spark, path, table_from_rows(spark, [], f"{self._schema.toDDL()}, {_SLOT} int"))
         self._bytes_of = cache(lambda layer: Folder(spark, f"{path}/{layer}").size())
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from tablemill.operators.guarded_replay import replay
 from tablemill.operators.money import AMOUNT, BALANCE
 from tablemill.operators.settlement import own_movements
 from tablemill.operators.sliced_window import SlicedWindow
-from tablemill.scratch import ScratchTable
+from tablemill.scratch import scratch_scope, written
 from tablemill.session import estimated_bytes
 from tablemill.streaming.batches import Pace, arriving_files, store_batches
 from tablemill.streaming.keyed_table import KeyedTable
@@ -49,7 +49,7 @@ def register_accounts(accounts: DataFrame, table_path: str) -> None:
             .withColumns({"overdraft": F.col("granted"), "revision": F.zeroifnull("revision") + 1})
             .withColumns({"accepted": F.lit(0), "refused": F.lit(0)})
         )
-        if not changes.isEmpty():
+        if not (table.stored.version() and changes.isEmpty()):
             table.add(changes, size=estimated_bytes(accounts))
 
 
@@ -64,12 +64,16 @@ def resume_balances(spark: SparkSession, inbox: str, table_path: str, pace: Pace
     batch to one task.
     """
     table = _balances(spark, table_path)
+    if not table.stored.version():
+        raise FileNotFoundError(f"No accounts were registered in {table_path}")
     deliveries = arriving_files(spark, pace).schema(TRANSACTION_SCHEMA).parquet(inbox)
     movements = own_movements(deliveries, ARRIVAL_ORDER).dropDuplicates(["txn_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with ScratchTable(batch) as arrived, table.look_up(arrived.rows) as named:
-            table.add(_changes(named.rows, arrived.rows), batch_id, estimated_bytes(named.rows))
+        with scratch_scope():
+            arrived = written(batch)
+            named = table.look_up(arrived).rows
+            table.add(_changes(named, arrived), batch_id, estimated_bytes(named))
 
     return store_batches(movements, table.stored, store, pace)
 

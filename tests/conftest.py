@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from tablemill import scratch
 from tablemill.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import AT_SCALE, settings
@@ -33,6 +36,14 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def own_scratch(tmp_path_factory, monkeypatch):
+    """A folder that gets the scratch tables of this test and nothing else."""
+    folder, shared_path = tmp_path_factory.mktemp("scratch"), scratch.scratch_path
+    monkeypatch.setattr(scratch, "scratch_path", lambda *arguments: str(folder / Path(shared_path(*arguments)).name))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     """A folder with small versions of all tables, full of gaps, repeats, ties and extreme values."""

@@ -2,14 +2,11 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import pytest
 
 from tablemill.operators.statement_book import StatementBook
 from tablemill.plans import statements
-from tablemill.scratch import shared_folder
 from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import table_from_rows
 from tests import brute_force
@@ -78,7 +75,8 @@ def test_closing_months_in_steps_equals_closing_them_at_once(spark, awkward_fold
 
 def test_a_late_row_restates_its_month_and_the_following_ones(spark, book, account):
     rows = (1, 10, "01-05", "01-05"), (2, -50, "02-02", "02-02"), (3, 100, "01-25", "03-01"), (4, 1, "04-01", "03-30")
-    book.close_as_received(account, log(spark, *rows))
+    sent_again = 1, 10, "01-05", "03-20"
+    book.close_as_received(account, log(spark, *rows, sent_again))
     assert bag(book.issued()) == bag(
         [
             (1, JANUARY, FEBRUARY, False, 0, 10, 0, 0, 10),
@@ -120,7 +118,7 @@ def test_a_run_fails_if_the_history_that_it_needs_is_gone(spark, book, account,
     assert bag(book.current()) == before
 
 
-def test_a_job_that_fails_between_runs_resumes_and_stores_nothing_twice(spark, awkward_folder, tmp_path):
+def test_a_job_that_fails_between_runs_resumes_and_stores_nothing_twice(spark, awkward_folder, tmp_path, own_scratch):
     def run():
         return statements.ledger_restated_months(spark, awkward_folder, str(tmp_path), closings_per_run=8)
 
@@ -129,8 +127,7 @@ def test_a_job_that_fails_between_runs_resumes_and_stores_nothing_twice(spark, a
             raise RuntimeError("power cut")
         publish(table, base, *change)
 
-    publish, scratch = StoredTable._publish, Path(urlsplit(shared_folder(spark)).path)
-    left_by_others = set(scratch.glob("rows-*"))
+    publish = StoredTable._publish
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
         patch.setattr(StoredTable, "_publish", publish_once)
         run()
@@ -143,4 +140,4 @@ def test_a_job_that_fails_between_runs_resumes_and_stores_nothing_twice(spark, a
     closings = [date(year, month, 1) for year in (2024, 2025) for month in range(1, 13)]
     for _ in range(2):
         assert bag(run()) == bag(brute_force.issued_statements(accounts, once, closings))
-    assert set(scratch.glob("rows-*")) == left_by_others
+    assert not list(own_scratch.iterdir())

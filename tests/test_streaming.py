@@ -119,6 +119,8 @@ def test_accounts_can_be_opened_and_changed_between_runs_and_are_not_read_by_bat
         deliver(inbox, table_from_rows(spark, rows, ledger.TRANSACTION_SCHEMA).toArrow())
         ledger.resume_balances(spark, str(inbox), path).awaitTermination()
 
+    with pytest.raises(FileNotFoundError):
+        ledger.resume_balances(spark, str(inbox), path)
     register((1, 40, None), (2, 0, 0), (3, 0, 60))
     withdraw(0, 1, 3)
     register((1, 999, 20), (2, 30, 0), (3, 0, None), (4, 5, 25))
