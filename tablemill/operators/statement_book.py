@@ -116,7 +116,9 @@ class StatementBook:
                 only = {"account": F.col("account_id"), "first": F.lit(since), "journaled": F.lit(False)}
                 covered, openings, standing = new.rows.withColumns(only), accounts, stored
             statements = _statements(openings, covered).withColumn("run", F.lit(self._table.version()))
-            self._table.append(_changes(standing, statements).select(stored.columns), latest.toordinal(), new.rows)
+            # In order of time, the files let later runs skip the months that they do not reach back to.
+            entries = new.rows.sortWithinPartitions("made_at")
+            self._table.append(_changes(standing, statements).select(stored.columns), latest.toordinal(), entries)
 
 
 def _unrecorded(accounts: DataFrame, deliveries: DataFrame, journal: DataFrame | None) -> DataFrame:

@@ -105,7 +105,7 @@ def read_csv_by_position(spark: SparkSession, path: str, columns: Schema | Seque
     schema = as_struct(columns) if isinstance(columns, Schema) else None
     names = schema.names if schema else list(columns)
     records = read_records(spark, path).where(~F.col("is_header"))
-    types = [field.dataType for field in schema] if schema else _survey_columns(records, len(names))[1]
+    types = [field.dataType for field in schema] if schema else _infer_columns(records, len(names))[1]
     split, (values, fits) = _split(records, len(names)), zip(*_convert(types))
     text = F.coalesce("record", F.lit(f"(more than {MAX_RECORD_BYTES} bytes)"))
     record = F.struct(*(value.alias(name) for name, value in zip(names, values)))
@@ -164,7 +164,7 @@ def _scan_records(records: DataFrame, schema: StructType | None, infer: bool) ->
     if schema:
         header, types = zip(*((field.name, field.dataType) for field in schema if field.name not in folders))
     else:
-        header, types = _survey_columns(records if infer else records.where("is_header").limit(1))
+        header, types = _infer_columns(records if infer else records.where("is_header").limit(1))
 
     def fail(problem: str) -> Column:
         return F.raise_error(F.concat_ws(" ", "origin.file_name", F.lit(problem), F.left("record", F.lit(200))))
@@ -180,7 +180,7 @@ def _scan_records(records: DataFrame, schema: StructType | None, infer: bool) ->
     return split.select(*values, *(F.col("origin")[name] for name in folders)).toDF(*_distinct_names(header), *folders)
 
 
-def _survey_columns(records: DataFrame, count: int | None = None) -> tuple[list[str], list[DataType]]:
+def _infer_columns(records: DataFrame, count: int | None = None) -> tuple[list[str], list[DataType]]:
     """The names and types of the columns, in one pass. With a ``count``, records of other widths play no part."""
     split = records.select("is_header", F.explode(F.array(record_fields(F.col("record"), count))).alias("fields"))
     fitting = split.where(F.array_size("fields") == count if count else F.array_size("fields") <= _MAX_COLUMNS)

@@ -59,22 +59,22 @@ def _blocks(files: DataFrame, block: int, tasks: int) -> DataFrame:
     is_compressed = F.substring_index("file_path", ".", -1).isin(*_CODECS)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block)))
     blocks = files.where(~is_compressed).withColumn("start", starts).withColumn("size", F.lit(block))
-    survey = F.arrow_udf(_survey, "quotes long, has_text boolean")("file_path", "start", "size")
-    surveyed = blocks.repartition(tasks, "file_path", "start").withColumn("survey", survey)
+    counts = F.arrow_udf(_count_quotes, "quotes long, has_text boolean")("file_path", "start", "size")
+    counted = blocks.repartition(tasks, "file_path", "start").withColumn("counts", counts)
     before = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    states = {"quotes_before": F.sum("survey.quotes").over(before), "after_text": F.max("survey.has_text").over(before)}
-    known = surveyed.withColumns(states).unionByName(files.where(is_compressed), allowMissingColumns=True)
-    return checkpointed(known.drop("survey", "length").repartition(tasks, "file_path", "start"))
+    states = {"quotes_before": F.sum("counts.quotes").over(before), "after_text": F.max("counts.has_text").over(before)}
+    known = counted.withColumns(states).unionByName(files.where(is_compressed), allowMissingColumns=True)
+    return checkpointed(known.drop("counts", "length").repartition(tasks, "file_path", "start"))
 
 
-def _survey(uris: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
-    def survey(uri: str, start: int, size: int) -> dict:
+def _count_quotes(uris: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
+    def count(uri: str, start: int, size: int) -> dict:
         files, path = task_file_system(uri)
         with files.open_input_file(path) as stream:
             content = stream.read_at(size, start).removeprefix(b"" if start else BYTE_ORDER_MARK.encode())
         return {"quotes": content.count(b'"'), "has_text": bool(content.strip(b"\r\n"))}
 
-    found = map(survey, uris.to_pylist(), starts.to_pylist(), sizes.to_pylist())
+    found = map(count, uris.to_pylist(), starts.to_pylist(), sizes.to_pylist())
     return pa.array(found, pa.struct({"quotes": pa.int64(), "has_text": pa.bool_()}))
 
 

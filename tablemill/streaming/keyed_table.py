@@ -98,8 +98,9 @@ class KeyedTable:
             return F.shiftright((F.col(_SLOT) + F.lit(1 << 31)) * ranges, 32)
 
         # Tasks write narrow ranges of hashes, so a key lies in one file of a layer, unless Spark splits a hot one.
-        dealt = hashed.withColumn(name, range_among(count * _FILES_PER_BUCKET)).hint("rebalance", name)
-        dealt = dealt.withColumn(name, range_among(count))
+        narrow = hashed.withColumn(name, range_among(count * _FILES_PER_BUCKET)).hint("rebalance", name)
+        is_one_file = size * _FILES_PER_BUCKET < self._bucket_bytes
+        dealt = (hashed.coalesce(1) if is_one_file else narrow).withColumn(name, range_among(count))
         self.stored.replace_folders(old, dealt.sortWithinPartitions(name, _SLOT), name, batch_id, **_FILE_LAYOUT)
 
     def _pages_of(self, keys: DataFrame, most: int) -> DataFrame:
