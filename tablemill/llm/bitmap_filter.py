@@ -7,7 +7,7 @@ A crowded bucket is dealt into tiles of bounded size, and each task compares two
 """
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
@@ -75,17 +75,20 @@ def close_pairs(postings: DataFrame, percent: int) -> DataFrame:
     dealt = postings.withColumn("tile", own).withColumn("partner", partners).withColumns(tiles)
     cell = "ordering", "token", *tiles
     cells = dealt.select(*cell, tile, *_Tile._fields[:-1], "bitmap").repartition(shuffle_partitions(spark), *cell)
-    schema = from_arrow_schema(_PAIRS)
-    return cells.groupBy(*cell).applyInArrow(lambda key, table: _compare_tiles(percent, key, table), schema)
 
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _compare_tiles(percent, key, pa.Table.from_batches(batches))
 
-def _compare_tiles(percent: int, cell: tuple, postings: pa.Table) -> pa.Table:
+    return cells.groupBy(*cell).applyInArrow(compare, from_arrow_schema(_PAIRS))
+
+
+def _compare_tiles(percent: int, cell: tuple, postings: pa.Table) -> Iterator[pa.RecordBatch]:
     ordering, _, low, high = (value.as_py() for value in cell)
     lows, highs = (list(_by_width(postings.filter(pc.equal(postings["tile"], tile)))) for tile in (low, high))
-    found = (pairs for ones, others in product(lows, highs) for pairs in _survivors(ones, others, percent))
-    ones, others = pairs = np.hstack([np.zeros((2, 0), np.int64), *found])
-    ones, others = pairs[:, ones < others] if low == high else pairs
-    return pa.table([np.full(len(ones), ordering, np.int32), ones, others], schema=_PAIRS)
+    for pairs in chain.from_iterable(_survivors(ones, others, percent) for ones, others in product(lows, highs)):
+        ones, others = pairs[:, pairs[0] < pairs[1]] if low == high else pairs
+        if len(ones):
+            yield pa.record_batch([np.full(len(ones), ordering, np.int32), ones, others], schema=_PAIRS)
 
 
 def _by_width(postings: pa.Table) -> Iterator[_Tile]:

@@ -21,6 +21,7 @@ from tablemill.llm.array_files import ArrayFolder
 from tablemill.llm.arrays import NumberedGroups, bounds_of, number_groups
 from tablemill.llm.packets import PACKETS, Route, empty_packets, records_of, shard_bits_for, shards_of, unpack_replies
 from tablemill.llm.texts import as_arrow, text_batches
+from tablemill.llm.workers import release_memory
 from tablemill.scratch import ScratchFolder, ScratchTable
 from tablemill.session import shuffle_partitions
 from tablemill.sources.tables import as_struct
@@ -71,7 +72,8 @@ class Blocks:
     """Blocks written once to the shared folder. ``numbers`` is a table of them, and ``keys`` their total size.
 
     ``cut`` turns a partition's batches into small parts, each with its number of keys. The parts' arrays are laid end
-    to end until a block is full, and ``finish`` may recode them.
+    to end until a block is full, and ``finish`` may recode them. Work that needs much memory for each key takes
+    blocks of only a ``share`` of the usual size.
     """
 
     def __init__(
@@ -79,11 +81,12 @@ class Blocks:
         rows: DataFrame,
         cut: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[Arrays, int]]],
         finish: Callable[[Arrays], Arrays] = dict,
+        share: float = 1.0,
     ):
         spark = rows.sparkSession
         self._scratch = ScratchFolder(spark, "blocks")
         self._folder = ArrayFolder.create(spark, self._scratch.path)
-        store = partial(_store, self._folder, int(spark.conf.get(BLOCK_SIZE_SETTING, "1000000")), cut, finish)
+        store = partial(_store, self._folder, share * int(spark.conf.get(BLOCK_SIZE_SETTING, "1000000")), cut, finish)
         self._listing = ScratchTable(rows.mapInArrow(store, "block long, keys long"), keys=F.sum("keys"))
         self.numbers, self.keys = self._listing.rows.select("block"), self._listing.totals["keys"] or 0
 
@@ -112,7 +115,10 @@ class Blocks:
         def conclude(block: tuple, replies: pa.Table) -> pa.Table:
             inquiry = work(Block(folder, block[0].as_py()))
             answers = unpack_replies(replies, owner.answer_layout, shards_of(next(inquiry).keys, route.first_bits))
-            return pa.table(list(map(as_arrow, inquiry.send(answers), result.types)), schema=result)
+            columns = list(map(as_arrow, inquiry.send(answers), result.types))
+            inquiry.close()
+            release_memory()
+            return pa.table(columns, schema=result)
 
         questions = numbers.repartition(partitions, "block").groupBy("block").applyInArrow(ask, PACKETS)
         # A block without questions gets no answers, but must still conclude.
@@ -125,7 +131,7 @@ class Blocks:
         self._listing.drop()
 
 
-def word_blocks(rows: DataFrame, lower_case: bool = False) -> Blocks:
+def word_blocks(rows: DataFrame, lower_case: bool = False, share: float = 1.0) -> Blocks:
     """Blocks of the words of the first column, a text. The other columns, numbers that are never null, go along."""
     names = rows.columns[1:]
 
@@ -135,7 +141,7 @@ def word_blocks(rows: DataFrame, lower_case: bool = False) -> Blocks:
             hashes, counts = (texts.lower() if lower_case else texts).hashes(words), words.counts()
             yield {"words": hashes, "counts": counts, **dict(zip(names, others))}, len(hashes) + len(counts)
 
-    return Blocks(rows, cut, _code_words)
+    return Blocks(rows, cut, _code_words, share)
 
 
 def load_vocabulary(block: Block) -> tuple[NumberedGroups, np.ndarray, Arrays]:
@@ -159,7 +165,7 @@ def _code_words(content: Arrays) -> Arrays:
 
 
 def _store(
-    folder: ArrayFolder, size: int, cut: Callable, finish: Callable, batches: Iterator[pa.RecordBatch]
+    folder: ArrayFolder, size: float, cut: Callable, finish: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # Each attempt has numbers of its own, so the blocks of one that fails are never listed and never read.
     number, parts = TaskContext.get().taskAttemptId() << 20, cut(batches)

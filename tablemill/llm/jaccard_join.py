@@ -18,6 +18,7 @@ from tablemill.llm.components import connected_components, with_component
 from tablemill.llm.selection import drop_documents
 from tablemill.llm.shingle_sets import shingle_sets
 from tablemill.llm.texts import text_bytes
+from tablemill.llm.workers import in_small_batches
 from tablemill.operators.joins import join_skewed
 from tablemill.operators.ordering import number_rows
 from tablemill.scratch import written
@@ -35,7 +36,7 @@ class JaccardJoin:
 
     A null text or one without words has an empty set and no links, and neither has a row without an id. Rows that share
     an id are one document with the links of them all. Other columns are ignored; an empty table gives empty results.
-    A very long text has all its shingles in its set, which takes about 100 bytes of memory per word to make.
+    A very long text has all its shingles in its set, which takes about 130 bytes of memory per word to make.
     """
 
     def __init__(self, docs: DataFrame, length: int = 5, percent: int = 80, orders: int = 3):
@@ -142,6 +143,7 @@ class JaccardJoin:
         return overlap * (100 + self._percent) >= (size + other_size) * self._percent
 
 
+@in_small_batches
 def drop_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Of each component of the ``JaccardJoin``, the row with the least id, with all its columns.
 

@@ -70,7 +70,7 @@ def train_language_model(docs: DataFrame, path: str, order: int = 3) -> Language
 
     Every row counts, also one that is repeated or has no id. A null or empty text is an end token alone. A length with
     too few n-grams to estimate its discounts gets 0.5, 1 and 1.5. Without any row, all tokens are one unknown word.
-    A very long text is counted whole, in a block of its own that takes about 150 bytes of memory per word.
+    A very long text is counted whole, in a block of its own that takes about 90 bytes of memory per word.
     """
     spark = docs.sparkSession
     if order < 1:
@@ -112,7 +112,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> Da
 
     Every row is scored by itself, whatever its id and however often it comes. A null or empty text is an end token
     alone. Other columns are ignored, and an empty table gives no rows. A very long text is scored whole, in a block of
-    its own that takes about 300 bytes of memory per word.
+    its own that takes about 200 bytes of memory per word.
     """
     spark, blocks = docs.sparkSession, word_blocks(numbered_texts(docs), lower_case=True)
     waves = min(waves, blocks.keys // _WORTH_A_WAVE + 1)

@@ -110,8 +110,8 @@ def place_pieces(
 
     in_lane = Window.partitionBy("_lane").orderBy("_draw")
     ranked = laned.withColumns({"_rank": F.row_number().over(in_lane), "copy": F.rank().over(in_lane)})
-    position = layout.position(length, _entry(lane_starts, F.col("_lane")) + F.col("_rank") - 1)
-    placed = _cut_at_windows(ranked.withColumn("copy", F.col("_rank") - F.col("copy")), position, window)
+    positioned = layout.with_positions(ranked, _entry(lane_starts, F.col("_lane")) + F.col("_rank") - 1)
+    placed = _cut_at_windows(positioned.withColumn("copy", F.col("_rank") - F.col("copy")), window)
     if payload is not None:
         carried = {name: F.when(F.isnull("ids"), F.col(name)).otherwise(value) for name, value in payload.items()}
         placed = placed.withColumns(carried).drop("ids")
@@ -169,22 +169,25 @@ class _Layout(NamedTuple):
         length_starts = run_starts[np.searchsorted(lengths, np.arange(window + 2))]
         return cls(length_starts, run_starts, origins, strides, repeats, lengths[strides < window])
 
-    def position(self, length: Column, place: Column) -> Column:
-        """The position of the piece that has this ``place`` in the line."""
-        length_starts, run_starts, origins, strides, repeats, _ = self
+    def with_positions(self, pieces: DataFrame, place: Column) -> DataFrame:
+        """Add the ``_position`` of pieces that have this ``place`` in the line."""
+        length, first, count, turn, run = map(F.col, ["length", "_first", "_count", "_turn", "_run"])
 
-        @F.arrow_udf("long")
-        def position(lengths: pa.Array, places: pa.Array) -> pa.Array:
-            lengths = lengths.to_numpy()
-            first = length_starts[lengths]
-            hand_size, longer_hands = np.divmod(length_starts[lengths + 1] - first, _HANDS)
-            in_hand, hand = np.divmod(places.to_numpy() - first, _HANDS)
-            dealt = first + hand * hand_size + np.minimum(hand, longer_hands) + in_hand
-            runs = np.searchsorted(run_starts, dealt, "right") - 1
-            slots, turns = np.divmod(dealt - run_starts[runs], repeats[runs])
-            return pa.array(origins[runs] + turns * strides[runs] + slots * lengths)
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(_entry(self.run_starts, found + step) <= F.col("_dealt"), found + step).otherwise(found)
 
-        return position.asNondeterministic()(length, place)
+        hand, repeats = turn % _HANDS, _entry(self.repeats, run)
+        hand_start = first + hand * _quotient(count, _HANDS) + F.least(hand, count % _HANDS)
+        halving_steps = F.lit([2**bit for bit in reversed(range(len(self.run_starts).bit_length()))])
+        own_origin = _entry(self.origins, run) + turn % repeats * _entry(self.strides, run)
+        return (
+            pieces.withColumn("_first", _entry(self.length_starts, length))
+            .withColumns({"_count": _entry(self.length_starts, length + 1) - first, "_turn": place - first})
+            .withColumn("_dealt", hand_start + _quotient(turn, _HANDS))
+            .withColumn("_run", F.aggregate(halving_steps, F.lit(0), advance))
+            .withColumn("_turn", F.col("_dealt") - _entry(self.run_starts, run))
+            .withColumn("_position", own_origin + _quotient(turn, repeats) * length)
+        )
 
 
 def _counts(rows: DataFrame, number: Column, size: int) -> np.ndarray:
@@ -197,7 +200,11 @@ def _entry(values: np.ndarray, place: Column) -> Column:
     return F.get(constant_array(values.astype(np.int64).tolist(), "long"), place.cast("int"))
 
 
-def _cut_at_windows(pieces: DataFrame, position: Column, window: int) -> DataFrame:
+def _quotient(number: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
+def _cut_at_windows(pieces: DataFrame, window: int) -> DataFrame:
     """Add the ``sequence_id`` and ``offset`` of a position. What a piece has beyond that window opens the next one."""
     room, skipped = window - F.col("_position") % window, F.col("_skipped")
     skips = F.when(F.col("length") > room, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
@@ -206,5 +213,5 @@ def _cut_at_windows(pieces: DataFrame, position: Column, window: int) -> DataFra
     parts = {"start": F.col("start") + skipped, "length": length, "offset": begins % window}
     if "ids" in pieces.columns:
         parts["ids"] = F.substring("ids", (_ID_BYTES * skipped + 1).cast("int"), (_ID_BYTES * length).cast("int"))
-    cut = pieces.withColumn("_position", position).withColumn("_skipped", F.explode(skips))
-    return cut.withColumns({**parts, "sequence_id": F.call_function("div", begins, F.lit(window))})
+    cut = pieces.withColumn("_skipped", F.explode(skips))
+    return cut.withColumns({**parts, "sequence_id": _quotient(begins, window)})

@@ -31,7 +31,7 @@ def collapse_runs(docs: DataFrame, min_length: int = 24, min_repeats: int = 3) -
     and then by period. A word is dropped if any run has it after its first period; the rest are joined by one space.
 
     Every row is judged by itself, whether it repeats or has no id. A null text counts as empty and has no runs. A very
-    long text is appended in portions, and its runs may span all of it; that takes about 40 bytes of memory per word.
+    long text is appended in portions, and its runs may span all of it; that takes about 80 bytes of memory per word.
     Columns of the same names are replaced, and an empty table stays empty.
     """
     if min_repeats < 2:

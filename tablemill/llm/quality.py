@@ -80,7 +80,7 @@ def judge_quality(
 
     Every row is judged by itself, whatever its id and however often it comes. A null or empty text measures and scores
     0. Other columns stay, except that the new ones replace any of their names. An empty table stays empty. A very long
-    text is scored in portions; finding its repeats however far apart they are takes about 70 bytes of memory per word.
+    text is scored in portions; finding its repeats however far apart they are takes about 90 bytes of memory per word.
     """
     bucket_bits = (len(log_ratios) - 1).bit_length()
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)

@@ -35,7 +35,7 @@ def shingle_sets(docs: DataFrame, length: int, percent: int, orders: int) -> Dat
     each ``ordering`` in turn, each with the size of the ``rest`` from there on. ``oddness`` is low for the most typical
     of many near copies.
     """
-    blocks = word_blocks(numbered_texts(docs), lower_case=True)
+    blocks = word_blocks(numbered_texts(docs), lower_case=True, share=0.5)
     owner = Owner(_HOLDERS, np.dtype("u1"), _magnitudes)
     sets = written(restore_ids(blocks.inquire(partial(_describe, length, percent, orders), owner, _SETS)))
     blocks.drop()

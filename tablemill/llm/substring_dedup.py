@@ -46,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_length: in
     A null or empty text has no words. Repeats within a document stay, and so do those between rows with the same id.
     A row without an id loses nothing and takes nothing from others. Other columns stay, except that the new ones
     replace any of their names. An empty table stays empty. A very long text is judged whole, in a block of its own
-    that takes about 100 bytes of memory per word.
+    that takes about 120 bytes of memory per word.
     """
     if min(window, first_length) < 1:
         raise ValueError("window and first_length must be positive")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablemill.llm.arrays import bounds_of, owners_of, ranges, run_starts, span_hashes, window_starts
+from tablemill.llm.workers import release_memory
 from tablemill.session import estimated_bytes
 from tablemill.sources.tables import as_struct
 
@@ -178,6 +179,7 @@ def text_batches(batches: Iterable[pa.RecordBatch | Sequence[pa.Array]], size: i
         for low, high in zip(cuts, cuts[1:]):
             texts = Texts(data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low])
             yield texts, *(column[low:high] for column in others)
+    release_memory()
 
 
 def annotate(docs: DataFrame, function: Callable[..., Sequence], schema: str, extra: Column | None = None) -> DataFrame:

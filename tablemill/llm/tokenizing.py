@@ -15,6 +15,7 @@ from tablemill.llm.arrays import HashIndex, ranges, slices, span_hashes
 from tablemill.llm.texts import Spans, Texts, is_space
 
 _CACHED_PRETOKENS = 1 << 21
+_FIRST_ROOM = 1 << 16
 _VALUES_PER_RUN = 16
 
 # How a tokenizer file describes the two ways of splitting for which ``Encoder.pretokens`` is known to be exact:
@@ -135,12 +136,12 @@ class SpellingIndex:
 
 
 class PretokenCache:
-    """The ids of the pre-tokens that a worker has met. When it is full, it starts afresh."""
+    """The ids of the pre-tokens that a worker has met. When it is full, it starts afresh, at full ``capacity``."""
 
     def __init__(self, kind: str, content: bytes, capacity: int = _CACHED_PRETOKENS):
         self.encoder = Encoder(kind, content)
         self._capacity = capacity
-        self._clear(capacity)
+        self._clear(min(capacity, _FIRST_ROOM))
 
     def lengths(self, spellings: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """How many ids each of these distinct pre-tokens has."""
@@ -158,10 +159,10 @@ class PretokenCache:
         return tuple(map(np.concatenate, zip(*portions)))
 
     def _clear(self, room: int) -> None:
-        self._index, self._ids = SpellingIndex(room), _Runs(room, np.uint32)
+        self._room, self._index, self._ids = room, SpellingIndex(room), _Runs(room, np.uint32)
 
     def _entries(self, spellings: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        if len(self._index) + len(hashes) > self._capacity or self._index.is_full() or self._ids.is_full():
+        if len(self._index) + len(hashes) > self._room or self._index.is_full() or self._ids.is_full():
             self._clear(max(self._capacity, len(hashes)))
         entries = self._index.find(spellings, hashes)
         if len(missing := np.flatnonzero(entries < 0)):

@@ -16,22 +16,33 @@ from tablemill.session import changed_settings, shuffle_partitions
 T = TypeVar("T")
 
 _FAN_IN = 8
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "parquet.block.size": str(4 << 20),
+}
 
 
 def in_small_batches(operator: Callable[..., T]) -> Callable[..., T]:
-    """Let the jobs that an operator on a DataFrame runs hand Python a few MB at a time.
+    """Let the jobs that an operator on a DataFrame runs read, write and hand Python a few MB at a time.
 
-    Spark's usual batches of long rows take hundreds of MB outside the heap, in the JVM and in the workers.
+    Spark's usual batches of long rows take hundreds of MB, in the JVM and in the workers.
     """
 
     @wraps(operator)
     def run(docs: DataFrame, *arguments: Any, **options: Any) -> T:
-        with changed_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}):
+        with changed_settings(docs.sparkSession, _SMALL_BATCHES):
             return operator(docs, *arguments, **options)
 
     return run
 
 
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system. Spark keeps idle workers, which would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class PerWorker(Generic[T]):
     """An object that each Python worker builds once, as ``build(*arguments)``, and keeps from task to task.
 
@@ -48,6 +59,7 @@ class PerWorker(Generic[T]):
         holder = self._holder.value
         if "built" not in holder:
             holder["built"] = self._build(*holder["arguments"])
+            release_memory()
         return holder["built"]
 
 
