@@ -12,6 +12,9 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
+# So few pieces of one length are often the copies of one document, and get no common sequence.
+_FEW_PIECES = 8
+
 
 def plan_sequences(histogram: np.ndarray, depth: int = 3, sizes: int = 256) -> list[tuple[Pattern, int]]:
     """Patterns of lengths, and how often to repeat each so that every piece has exactly one place.
@@ -52,7 +55,9 @@ def least_squares_plan(histogram: np.ndarray, depth: int = 3, sizes: int = 256)
         slots = [_take(stock[size], repeats) for size in patterns[number]]
         while slots[0]:
             alike = min(slot[0][1] for slot in slots)
-            plan.append((tuple(_take(slot, alike)[0][0] for slot in slots), alike))
+            lengths = tuple(_take(slot, alike)[0][0] for slot in slots)
+            if all(lengths.count(length) == 1 or histogram[length] > _FEW_PIECES for length in lengths):
+                plan.append((lengths, alike))
     return plan
 
 
@@ -115,14 +120,17 @@ def _best_fit(histogram: Sequence[int]) -> list[tuple[Pattern, int]]:
     room = len(histogram) - 1
     by_space: dict[int, list[tuple[Pattern, int]]] = defaultdict(list)
     for size in range(room, 0, -1):
-        left = histogram[size]
+        left, served = histogram[size], []
+        is_rare = left <= _FEW_PIECES
         while left:
             space = next((space for space in range(size, room) if by_space[space]), room)
             pattern, available = by_space[space].pop() if space < room else ((), left)
-            each = min(space // size, left)
+            each = 1 if is_rare else min(space // size, left)
             repeats = min(available, left // each)
-            by_space[space - each * size].append((pattern + (size,) * each, repeats))
+            (served if is_rare else by_space[space - each * size]).append((pattern + (size,) * each, repeats))
             if pattern and repeats < available:
                 by_space[space].append((pattern, available - repeats))
             left -= each * repeats
+        for pattern, repeats in served:
+            by_space[room - sum(pattern)].append((pattern, repeats))
     return [entry for space in sorted(by_space) for entry in by_space[space]]

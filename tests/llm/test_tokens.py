@@ -152,6 +152,11 @@ def test_any_lengths_are_packed_with_little_padding(spark, shortest, longest):
     assert reached == lengths
 
 
+def test_the_few_pieces_of_a_rare_length_get_no_common_sequence():
+    histogram = np.bincount(random.Random(0).sample(range(1, 1200), 150) * 3, minlength=2049)
+    assert all(len(set(pattern)) == len(pattern) for pattern, _ in plan_sequences(histogram))
+
+
 def test_copies_are_numbered_and_kept_apart(spark):
     rows = [(number, 0, 30 + number % 4) for number in range(1000)] * 3
     pieces = place_pieces(table_from_rows(spark, rows, "doc_id long, start long, length long"), 512).where("start = 0")
