@@ -23,10 +23,10 @@ Forms = Mapping[str | None, Sequence[str]]
 # a kind are harmless.
 FORMS: Forms = {
     "email": [
-        "W@W.T", "W.W@W.W.T", "WNN@W-W.T", "C.C@W.T", "W_W@WN.T", "W[at]W.T", "W(at)W.T", "W.W{at}W.T",
-        "W[at]W[dot]T", "W(at)W(dot)T", "W.W(at)W(dot)W(dot)T", "W@W[.]T", "W@W[dot]T", "W [at] W.T", "W.W (at) W.T",
-        "WNN {at} W.T", "W [at] W [dot] T", "W (at) W (dot) T", "W.W {at} W {dot} T", "C [AT] W [DOT] T",
-        "W (at) W dot T", "W [at] W dot T",
+        "W@W.T", "W.W@W.W.T", "WNN@W-W.T", "C.C@W.T", "W_W@WN.T", "W[at]W.T", "W(at)W.T", "W.W{at}W.T", "W[at]W[dot]T",
+        "W(at)W(dot)T", "W.W(at)W(dot)W(dot)T", "W@W[.]T", "W@W[dot]T", "W [at] W.T", "W.W (at) W.T", "WNN {at} W.T",
+        "W [at] W [dot] T", "W (at) W (dot) T", "W.W {at} W {dot} T", "C [AT] W [DOT] T", "W (at) W dot T",
+        "W [at] W dot T",
     ],
     "ip": [
         "B.B.B.B", "10.B.B.B", "192.168.B.B", "B.B.0.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "B(.)B(.)B(.)B",
@@ -35,17 +35,16 @@ FORMS: Forms = {
     ],
     "card": [
         "KNNNNNNNNNNNNNNN", "4NNNNNNNNNNNNNNN", "37NNNNNNNNNNNNN", "NNNNNNNNNNNNNNNN", "2NNNNNNNNNNNNNNN",
-        "KNNN NNNN NNNN NNNN", "30NN NNNNNN NNNN",
-        "4NNN NNNN NNNN NNNN", "KNNN-NNNN-NNNN-NNNN", "5NNNSNNNNSNNNNSNNNN", "37NN NNNNNN NNNNN", "34NN-NNNNNN-NNNNN",
-        "36NNSNNNNNNSNNNN",
+        "KNNN NNNN NNNN NNNN", "30NN NNNNNN NNNN", "4NNN NNNN NNNN NNNN", "KNNN-NNNN-NNNN-NNNN", "5NNNSNNNNSNNNNSNNNN",
+        "37NN NNNNNN NNNNN", "34NN-NNNNNN-NNNNN", "36NNSNNNNNNSNNNN",
     ],
     "phone": [
         "+1 (MNN) MNN-NNNN", "+MN MN NNNN NNNN", "+MNSMNNSNNNSNNN", "+MN (0)MN NNNNNNN", "+MNNNNNNNNNN",
-        "+MN M NN NN NN NN", "00MN MN NNNNNNN", "00MN MNN NNN NNN", "(MNN) MNN-NNNN", "(MNN)MNN-NNNN",
-        "(MNN) MNN NNNN", "MNN-MNN-NNNN", "MNN.MNN.NNNN", "MNN MNN NNNN", "MNNSNNNSNNNN", "MNN MNN-NNNN",
-        "1-MNN-MNN-NNNN", "0MN NNNN NNNN", "0MNSNNNNSNNNN", "01NN NNN NNNN", "0MNNN NNNNNN", "0MN NNNNNNNN",
-        "0MNN/NNNNNNN", "0MN-NNNNNNN", "0M NN NN NN NN", "0MSNNSNNSNNSNN", "0MNNSNNNSNNN", "(0MN) NNNN NNNN",
-        "(0M) NNNN-NNNN", "(MN) 9NNNN-NNNN", "0MN NNN NN NN", "0MNSNNNSNNNN",
+        "+MN M NN NN NN NN", "00MN MN NNNNNNN", "00MN MNN NNN NNN", "(MNN) MNN-NNNN", "(MNN)MNN-NNNN", "(MNN) MNN NNNN",
+        "MNN-MNN-NNNN", "MNN.MNN.NNNN", "MNN MNN NNNN", "MNNSNNNSNNNN", "MNN MNN-NNNN", "1-MNN-MNN-NNNN",
+        "0MN NNNN NNNN", "0MNSNNNNSNNNN", "01NN NNN NNNN", "0MNNN NNNNNN", "0MN NNNNNNNN", "0MNN/NNNNNNN",
+        "0MN-NNNNNNN", "0M NN NN NN NN", "0MSNNSNNSNNSNN", "0MNNSNNNSNNN", "(0MN) NNNN NNNN", "(0M) NNNN-NNNN",
+        "(MN) 9NNNN-NNNN", "0MN NNN NN NN", "0MNSNNNSNNNN",
     ],
     None: [
         "X", "X", "NN", "MNN", "MNNN", "MNNNNNNNNN", "1NNNNNNNNNNNN", "0NNN", "00N", "M,NNN,NNN", "M NNN NNN",
@@ -57,13 +56,12 @@ FORMS: Forms = {
         "N.N.N", "vN.NN.N", "N.NN.NNNNN", "978-N-NNN-NNNNN-N", "10.NNNN/W.Y.X", "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH",
         "HHHHHHH", "H" * 32, "H" * 40, "W.T", "www.W.T", "https://W.W.T/W/X", "W.T:MNNN", "@W", "@W.W", "@W(W)",
         "W @ W", "W@N.N.N", "at W.T", "W at W", "at C", "W dot W", "(at W)", "W (at W W)", "WPW at W", "W at WPW",
-        "[W]", "(W)", "{W}", "<W>", "[C]",
-        "W [W] W [W] W", "W (W) W (W) W", "W [W] W.W", "W (W) W.T", "W-W", "W/W", "W.W", "W.W.W", "W_W", "WN", "W(W)",
-        "W(W).W", "W[W]", "W[W].W", "W[W][W]", "W.W(W, X)", "W[N:N]", "W[::N]", "W[N:N:N]", "W::W", "C::W(W)", "::=",
-        "W = X", "W=W", "{W:N.Nf}", "__W__", '"W"', '"W.W()"', "*W*", "| W |", "W...", "-", "*", "->", ">>>", "=====",
-        "MN,NNN,NNN,NNN", "M_NNN_NNN_NNN", "X   X    X   X", "0NN  NNN   0NNN", "WPW", "WPWPW", "PWPWPWP", "W.WPWPW.WP",
-        "WPXPW", "WPPW.WPWPP", "C.W(WPWP).W", "XPWPPW.W", "MNN,NNN,NNN.NN", "MNN_NNN_NNN", "XPXPXPX", "X X X X",
-        "at at at at", "W at W dot W", "W.C(W=['W.P']).W()", "{:0Nx}:{:0Nx}'.W(W)",
+        "[W]", "(W)", "{W}", "<W>", "[C]", "W [W] W [W] W", "W (W) W (W) W", "W [W] W.W", "W (W) W.T", "W-W", "W/W",
+        "W.W", "W.W.W", "W_W", "WN", "W(W)", "W(W).W", "W[W]", "W[W].W", "W[W][W]", "W.W(W, X)", "W[N:N]", "W[::N]",
+        "W[N:N:N]", "W::W", "C::W(W)", "::=", "W = X", "W=W", "{W:N.Nf}", "__W__", '"W"', '"W.W()"', "*W*", "| W |",
+        "W...", "-", "*", "->", ">>>", "=====", "MN,NNN,NNN,NNN", "M_NNN_NNN_NNN", "X   X    X   X", "0NN  NNN   0NNN",
+        "WPW", "WPWPW", "PWPWPWP", "W.WPWPW.WP", "WPXPW", "WPPW.WPWPP", "C.W(WPWP).W", "XPWPPW.W", "MNN,NNN,NNN.NN",
+        "MNN_NNN_NNN", "XPXPXPX", "X X X X", "at at at at", "W at W dot W", "W.C(W=['W.P']).W()", "{:0Nx}:{:0Nx}'.W(W)",
     ],
 }
 
