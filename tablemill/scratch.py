@@ -2,10 +2,10 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
-from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,18 @@ from tablemill.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+class _Scope(threading.local):
+    """The folders that a thread has made in its innermost ``scratch_scope``."""
+
+    made: ExitStack | None = None
+
+    def __reduce__(self) -> tuple:
+        # Code that travels with a task is in no scope there.
+        return _Scope, ()
+
+
+_scope = _Scope()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +66,8 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
 def scratch_scope() -> Iterator[None]:
     """A block at whose end all scratch folders that were made in it are dropped. Results must be stored elsewhere."""
     with ExitStack() as made:
-        made.callback(_scope.reset, _scope.set(made))
+        made.callback(setattr, _scope, "made", _scope.made)
+        _scope.made = made
         yield
 
 
@@ -67,8 +79,8 @@ class ScratchFolder:
         self._folder = Folder(spark, self.path)
         self._folder.create()
         self._folder.remove_on_exit()
-        if scope := _scope.get():
-            scope.enter_context(self)
+        if _scope.made:
+            _scope.made.enter_context(self)
 
     def __enter__(self) -> Self:
         return self
