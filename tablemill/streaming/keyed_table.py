@@ -30,14 +30,16 @@ _BYTES_PER_KEY = 64 << 10
 # Parquet evaluates a list of values by recursion, so long lists are cut into scans of their own.
 _KEYS_PER_SCAN = 250
 _FEWEST_MERGED = 4
-_MAX_BUCKETS, _FILES_PER_BUCKET = 4096, 8
+_MAX_BUCKETS, _FILES_PER_BUCKET = 4096, 4
 
 _SLOT = "key_hash"
 _BUCKET_FOLDER = re.compile(r"(.*)/bucket_of_(\d+)=(\d+)")
+# A lookup reads the whole dictionary and page index of each row group that it touches, so both are kept small.
 _FILE_LAYOUT = {
     "parquet.page.row.count.limit": 512,
     "parquet.block.size": 8 << 20,
-    "parquet.enable.dictionary": False,
+    "parquet.dictionary.page.size": 2048,
+    f"parquet.enable.dictionary#{_SLOT}": False,
 }
 
 
@@ -92,15 +94,14 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, size: int, old: Sequence[str], batch_id: int | None = None) -> None:
         count = min(size // self._bucket_bytes + 1, _MAX_BUCKETS)
-        name, hashed = f"bucket_of_{count}", rows.to(self._schema).withColumn(_SLOT, self._slot())
-
-        def range_among(ranges: int) -> Column:
-            return F.shiftright((F.col(_SLOT) + F.lit(1 << 31)) * ranges, 32)
-
-        # Tasks write narrow ranges of hashes, so a key lies in one file of a layer, unless Spark splits a hot one.
-        narrow = hashed.withColumn(name, range_among(count * _FILES_PER_BUCKET)).hint("rebalance", name)
-        is_one_file = size * _FILES_PER_BUCKET < self._bucket_bytes
-        dealt = (hashed.coalesce(1) if is_one_file else narrow).withColumn(name, range_among(count))
+        hashed, files = rows.to(self._schema).withColumn(_SLOT, self._slot()), count * _FILES_PER_BUCKET
+        if size * _FILES_PER_BUCKET < self._bucket_bytes:
+            ranged = hashed.coalesce(1)
+        else:
+            # Each file has a range of hashes to itself, except that the rows of a hot key go on into further files.
+            ranged = hashed.repartitionByRange(files, _SLOT, F.xxhash64(*self._schema.names))
+        name = f"bucket_of_{count}"
+        dealt = ranged.withColumn(name, F.shiftright((F.col(_SLOT) + F.lit(1 << 31)) * count, 32))
         self.stored.replace_folders(old, dealt.sortWithinPartitions(name, _SLOT), name, batch_id, **_FILE_LAYOUT)
 
     def _pages_of(self, keys: DataFrame, most: int) -> DataFrame:
