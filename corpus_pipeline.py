@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all that the stage
 before it kept. All but the last return rows of the documents table. No result depends on the order of the rows.
+
+Python workers share an executor's memory with its JVM, so the stages that use them first release the unused heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from tablemill.llm.mixing import mix_sources, repeating_weights
 from tablemill.llm.packing import assemble_sequences
 from tablemill.llm.quality import drop_low_quality, fit_log_ratios
 from tablemill.llm.queries import END_ID, MAX_EPOCHS, SOURCE_WEIGHTS, WINDOW, training_pieces, trusted_ids
+from tablemill.llm.workers import release_heaps
 from tablemill.scratch import ScratchFolder, freeing_shuffles, scratch_scope
 from tablemill.sources.tables import load_table
 
@@ -22,6 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null and empty texts go. Repeated rows stay or go together, and a very long text is judged by all its words. Extra
     columns are carried along, and an empty table stays empty.
     """
+    release_heaps(spark)
     return drop_low_quality(docs, fit_log_ratios(docs, trusted_ids(spark, sf_dir)))
 
 
@@ -31,6 +35,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null text equals the empty one, and a very long text is compared to its last byte. Of repeated rows one stays;
     rows without an id all stay. Extra columns are carried along, and an empty table stays empty.
     """
+    release_heaps(spark)
     return drop_copies(docs)
 
 
@@ -40,6 +45,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Texts without words and rows without an id all stay. Rows that share an id are told apart by their texts, and a very
     long text is compared by all its shingles. Extra columns are carried along, and an empty table stays empty.
     """
+    release_heaps(spark)
     return drop_near_copies(docs, length=5, percent=80)
 
 
@@ -58,6 +64,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Repeated rows are numbered as ``copy`` and placed far apart. A null text is an end token alone, and a very long one
     fills many sequences. Extra columns are left behind, and an empty table gives no pieces.
     """
+    release_heaps(spark)
     return training_pieces(docs)
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import column
 from tablemill.llm.arrays import combine, covered, mix, number_groups, run_sums, slices, window_hashes
 from tablemill.llm.texts import Spans, Texts, annotate, continues_character, spread, text_batches, text_bytes
-from tablemill.llm.workers import summarize
+from tablemill.llm.workers import in_small_batches, summarize
+from tablemill.scratch import written
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -105,10 +106,14 @@ def judge_quality(
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
 
 
+@in_small_batches
 def drop_low_quality(docs: DataFrame, log_ratios: np.ndarray, **limits: float) -> DataFrame:
-    """The rows that ``judge_quality`` keeps under these ``limits``, with their own columns and no others."""
+    """The rows that ``judge_quality`` keeps under these ``limits``, with their own columns and no others.
+
+    They are judged at once and stored, so that Python gets a few MB at a time whichever job reads them.
+    """
     wrapped = docs.select("text", F.struct(*map(column, docs.columns)).alias("document"))
-    return judge_quality(wrapped, log_ratios, **limits).where("kept").select("document.*")
+    return written(judge_quality(wrapped, log_ratios, **limits).where("kept").select("document.*"))
 
 
 def _ngram_buckets(texts: Texts, words: Spans, hashes: np.ndarray, bits: int) -> Iterator[tuple[slice, np.ndarray]]:

@@ -66,3 +66,13 @@ def test_every_stage_takes_odd_input(spark, tmp_path, rows):
         kept = set(bag(selection))
         assert selection.columns == docs.columns and kept <= set(bag(docs)) and bool(kept) == bool(rows)
     assert packed.where("start = 0").count() == len(rows)
+
+
+def test_packing_frees_what_earlier_work_has_left_in_the_heap(spark):
+    held = spark._jvm.java.util.ArrayList()
+    left = spark._jvm.java.lang.ref.WeakReference(held)
+    # Having survived this, the object is out of reach of the frequent small collections.
+    spark._jvm.System.gc()
+    spark.sparkContext._gateway.detach(held)
+    corpus_pipeline.pack(spark, table(spark, [(1, "a few words")]), data_folder("sf0.001"))
+    assert left.get() is None
