@@ -96,7 +96,8 @@ class KeyedTable:
         count = min(size // self._bucket_bytes + 1, _MAX_BUCKETS)
         hashed, files = rows.to(self._schema).withColumn(_SLOT, self._slot()), count * _FILES_PER_BUCKET
         if size * _FILES_PER_BUCKET < self._bucket_bytes:
-            ranged = hashed.coalesce(1)
+            # Without a shuffle, the one writer would also compute all partitions of the rows, with memory for each.
+            ranged = hashed.repartition(1)
         else:
             # Each file has a range of hashes to itself, except that the rows of a hot key go on into further files.
             ranged = hashed.repartitionByRange(files, _SLOT, F.xxhash64(*self._schema.names))

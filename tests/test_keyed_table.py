@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablemill.sources.tables import table_from_rows
@@ -107,3 +108,12 @@ def test_a_batch_of_requests_costs_the_same_however_many_users_are_stored(spark,
     requests = registered.where("user_id % 300 = 0").selectExpr("user_id AS request_id", "username", *update)
     alone, among_many = batch_bytes(300), batch_bytes(1)
     assert among_many - alone < stored_bytes(f"{tmp_path}/1") / 100
+
+
+def test_a_small_layer_is_computed_by_many_tasks_and_stored_as_one_file(spark, tmp_path):
+    rows = spark.range(600, numPartitions=6).select(F.col("id").cast("string").alias("key"))
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "long")
+    table = totals(spark, tmp_path)
+    table.add(rows.withColumn("total", task()), size=1000)
+    assert [count for _, count in table.read().groupBy("total").count().collect()] == [100] * 6
+    assert len(list(tmp_path.glob("data/**/*.parquet"))) == 1
