@@ -56,7 +56,7 @@ def replay(accounts: DataFrame, movements: DataFrame, history: SlicedWindow, kee
         entries = entries.where(~history.is_split).unionByName(split, allowMissingColumns=True)
 
     shown = ["account_id", "delta", *keep]
-    hoped = _without_refusals(entries, history.order).select(*shown, "balance", "shortfall", "shortfalls")
+    hoped = _without_refusals(entries, history).select(*shown, "balance", "shortfall", "shortfalls")
     funded = hoped.where("shortfalls = 0").select(*shown, F.lit(True).alias("accepted"), "balance")
     schema = f"{hoped.schema.toDDL()}, accepted boolean, saved {BALANCE}"
     doubtful = hoped.where("shortfalls > 0").mapInArrow(_decide, schema)
@@ -72,14 +72,14 @@ def closing_balances(accounts: DataFrame, decided: DataFrame, **counted: Column)
     return per_account.agg(F.sum("change").cast(BALANCE).alias("balance"), *counts)
 
 
-def _without_refusals(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+def _without_refusals(entries: DataFrame, history: SlicedWindow) -> DataFrame:
     """The movements in order, with their ``balance`` if all pass, a debit's ``shortfall`` and the count of those."""
-    in_turn = Window.partitionBy("account_id", SLICE).orderBy(F.isnull("opening"), *order)
+    in_turn = Window.partitionBy("account_id", SLICE).orderBy(F.isnull("opening"), *history.order)
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
     lacking = -(F.col("balance") + F.col("overdraft")).cast(BALANCE)
     sums = {"balance": F.sum(F.coalesce("opening", "delta")), "overdraft": F.max("overdraft")}
     return (
-        entries.repartition("account_id", SLICE)
+        history.spread(entries)
         .withColumns({name: total.over(so_far).cast(BALANCE) for name, total in sums.items()})
         .withColumn("shortfall", F.when((F.col("delta") < 0) & (lacking > 0), lacking))
         .withColumn("shortfalls", F.count("shortfall").over(so_far))
@@ -122,7 +122,7 @@ def _packed_debits(sliced: DataFrame, history: SlicedWindow) -> DataFrame:
     A debit has its ``delta`` and what the slice has ``spent`` with it. A pack's largest such sum is what it ``needed``.
     """
     so_far = Window.partitionBy("account_id", SLICE).orderBy(*history.order).rowsBetween(Window.unboundedPreceding, 0)
-    counted = sliced.repartition("account_id", SLICE).withColumns(
+    counted = history.spread(sliced).withColumns(
         {"turn": F.row_number().over(so_far), "spent": -F.sum("delta").over(so_far).cast(BALANCE)}
     )
     is_debit = F.col("delta") < 0

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tablemill.session import shuffle_partitions
+from tablemill.session import shuffle_partitions, tasks_for
 
 SLICE = "_slice"
 
@@ -38,6 +38,7 @@ class SlicedWindow:
     cuts: Column | None = None
     cut_key_hashes: Sequence[int] = ()
     key_types: Sequence[DataType] = ()
+    row_count: int = 0
 
     @classmethod
     def fit(
@@ -51,7 +52,7 @@ class SlicedWindow:
         total = rows.count()
         slices = min(slices or _slices_for(rows, total), total)
         if slices <= 1:
-            return cls(keys, order)
+            return cls(keys, order, row_count=total)
         step = min(_SAMPLES_PER_SLICE, total // slices)
         positions = rows.select(F.struct(*keys, *order).alias("position"))
         cuts_type = ArrayType(positions.schema.toNullable()["position"].dataType)
@@ -72,7 +73,7 @@ class SlicedWindow:
             .first()
         )
         key_types = [rows.schema[key].dataType for key in keys]
-        return cls(keys, order, F.from_json(F.lit(text), cuts_type, _FULL_PRECISION), hashes, key_types)
+        return cls(keys, order, F.from_json(F.lit(text), cuts_type, _FULL_PRECISION), hashes, key_types, total)
 
     @property
     def cut_count(self) -> int:
@@ -98,6 +99,13 @@ class SlicedWindow:
         cuts_passed = F.aggregate(halving_steps, F.lit(0), advance)
         return rows.withColumn(SLICE, F.when(self.is_split, cuts_passed).otherwise(0))
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Bring the rows of each key and slice together, in as many tasks as the fitted rows call for."""
+        spark = sliced.sparkSession
+        if (tasks := tasks_for(spark, self.row_count)) <= 1:
+            return sliced.repartition(*self.keys, SLICE)
+        return sliced.repartition(max(tasks, spark.sparkContext.defaultParallelism), *self.keys, SLICE)
+
     def running(
         self,
         rows: DataFrame,
@@ -156,7 +164,8 @@ class SlicedWindow:
 def _slices_for(rows: DataFrame, total: int) -> int:
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    return min(math.ceil(total / min_rows), _SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
+    tasks = max(shuffle_partitions(spark), tasks_for(spark, total))
+    return min(math.ceil(total / min_rows), _SLICES_PER_TASK * tasks, _MAX_SLICES)
 
 
 def _key_hash(keys: Sequence[Column]) -> Column:

@@ -20,6 +20,7 @@ from tablemill.operators.money import AMOUNT, BALANCE
 from tablemill.operators.settlement import TRANSACTION_ORDER, own_movements
 from tablemill.operators.sliced_window import SlicedWindow
 from tablemill.scratch import ScratchTable, scratch_scope, written
+from tablemill.session import bounded_tasks
 from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import as_struct
 
@@ -98,7 +99,7 @@ class StatementBook:
         stored, journal, earlier = self._table.read(), self.journal(), self.last_closing()
         known = _unrecorded(accounts, movements.to(as_struct(_JOURNAL_SCHEMA)), journal if earlier else None)
         totals = {"since": F.min(month_of("made_at")), "last": F.max("stated_on"), "late": F.bool_or(_reaches_back())}
-        with scratch_scope():
+        with scratch_scope(), bounded_tasks(self._table.spark, movements.count()):
             new = ScratchTable(known, **totals)
             since, latest = new.totals["since"], max(filter(None, [earlier, closing, new.totals["last"]]), default=None)
             if since is None:

@@ -1,7 +1,8 @@
 """Spark sessions with the settings that suit the library's jobs."""
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+TASK_ROWS_SETTING = "spark.tablemill.taskRows"
+_TASK_ROWS = 250_000
 _BUCKET_BYTES = 256 << 20
 
 
@@ -43,6 +46,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes to give each at most ``spark.tablemill.taskRows`` rows on average."""
+    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS))))
+
+
+def bounded_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager:
+    """A block for jobs on about ``row_count`` narrow rows, in which more rows make more tasks and not larger ones.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take ten times as much once they are sorted or grouped.
+    """
+    partitions = str(max(shuffle_partitions(spark), tasks_for(spark, row_count)))
+    sizes = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.files.maxPartitionBytes": "16m",
+    }
+    return changed_settings(spark, sizes)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of ``rows``. It runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

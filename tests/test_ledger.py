@@ -7,10 +7,12 @@ from functools import partial
 from importlib import import_module
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablemill.operators import guarded_replay, settlement
 from tablemill.operators.settlement import settle
 from tablemill.plans import ledger
+from tablemill.session import TASK_ROWS_SETTING
 from tablemill.sources.tables import load_table, table_from_rows
 from tests import brute_force
 from tests.awkward_tables import read_rows
@@ -123,3 +125,13 @@ def test_a_chain_among_typical_tables_is_swept_without_the_unrelated_accounts(sp
     monkeypatch.setattr(settlement, "_corrections", watched)
     assert bag(settle(accounts, transactions)) == bag(brute_force.settle(*as_dicts(accounts, transactions)))
     assert swept[-4:] == [{chain[7]}, {chain[8]}, {chain[9]}, set()]
+
+
+@pytest.mark.parametrize("count", [1_000, 3_000])
+def test_a_longer_log_is_replayed_in_more_tasks_and_not_in_larger_ones(spark, count):
+    operations = [(number % 499, "withdrawal" if number % 3 else "deposit", 7, None) for number in range(count)]
+    tables = bank(spark, [(key, key % 50, 0) for key in range(499)], operations)
+    with settings(spark, {TASK_ROWS_SETTING: "150"}):
+        decided = decisions(*tables).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in decided) == bag(brute_force.replay(*as_dicts(*tables)))
+    assert max(bag(row[-1:] for row in decided).values()) < 300

@@ -7,11 +7,12 @@ import pytest
 
 from tablemill.operators.statement_book import StatementBook
 from tablemill.plans import statements
+from tablemill.session import TASK_ROWS_SETTING, shuffle_partitions
 from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import table_from_rows
 from tests import brute_force
 from tests.awkward_tables import read_rows
-from tests.support import bag
+from tests.support import bag, settings
 from tests.test_ledger import ACCOUNTS, bank
 
 LOG = "txn_id long, account_id long, kind string, amount dec(18,2), made_at timestamp_ntz, received_at timestamp_ntz"
@@ -141,3 +142,17 @@ def test_a_job_that_fails_between_runs_resumes_and_stores_nothing_twice(spark, a
     for _ in range(2):
         assert bag(run()) == bag(brute_force.issued_statements(accounts, once, closings))
     assert not list(own_scratch.iterdir())
+
+
+def test_a_closing_takes_the_partitions_that_its_log_needs_and_restores_the_session(spark, book, account, monkeypatch):
+    append, used, usual = StoredTable.append, [], shuffle_partitions(spark)
+
+    def watched_append(*arguments):
+        used.append(shuffle_partitions(spark))
+        return append(*arguments)
+
+    monkeypatch.setattr(StoredTable, "append", watched_append)
+    with settings(spark, {TASK_ROWS_SETTING: "2"}):
+        book.close_as_received(account, log(spark, *((txn_id, 1, "01-05", "01-05") for txn_id in range(24))))
+    assert used == [12] and shuffle_partitions(spark) == usual
+    assert bag(book.current()) == bag([(1, JANUARY, 0, 24, 0, 0, 24)])
