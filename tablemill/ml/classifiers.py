@@ -13,10 +13,12 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.ml.forest import grow_forest, has_only_numbers
 from tablemill.ml.network import DenseNetworkClassifier
 from tablemill.ml.splits import ROW_ID
 
 _FOREST_PARTITION_ROWS = 250_000
+_LARGE_FOREST_ROWS = 1_000_000
 
 
 def logistic_regression(**params: Any) -> LogisticRegression:
@@ -40,7 +42,8 @@ class RandomForest(Estimator):
     """A forest of bootstrapped trees that try the square root of the features at each split.
 
     Spark draws its samples by partition, so the rows are first laid out by their content and their ``ROW_ID``, if any.
-    Then a seed gives the same forest on any cluster.
+    Then a seed gives the same forest on any cluster. From a million rows on, ``grow_forest`` does the counting, by the
+    same method and far faster, but with random numbers of its own. Its model has no training ``summary``.
     """
 
     def __init__(self, trees: int = 100, max_depth: int = 8, seed: int = 42):
@@ -50,10 +53,14 @@ class RandomForest(Estimator):
         )
 
     def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        count = dataset.count()
         # Every row is worked on once per tree, so even a small table is worth several tasks.
-        partitions = max(dataset.count() // _FOREST_PARTITION_ROWS, 8)
+        partitions = max(count // _FOREST_PARTITION_ROWS, 8)
         lot = F.xxhash64(F.unwrap_udt("features"), *(name for name in ("label", ROW_ID) if name in dataset.columns))
-        return self.forest.fit(dataset.repartition(partitions, lot).sortWithinPartitions(lot))
+        examples = dataset.repartition(partitions, lot).sortWithinPartitions(lot)
+        if count >= _LARGE_FOREST_ROWS and has_only_numbers(examples):
+            return grow_forest(examples, count, self.forest)
+        return self.forest.fit(examples)
 
 
 ALGORITHMS: dict[str, Callable[..., Estimator]] = {

@@ -17,6 +17,7 @@ from tablemill.ml.scoring import score
 from tablemill.ml.tracking import RunLog
 from tablemill.ml.training import TrackedModel, class_probabilities, fill_and_drop, train_multiclass
 from tablemill.operators.cleaning import cast_columns, present_value
+from tablemill.session import even_tasks
 from tablemill.sources.csv import CsvFiles, CsvSource
 from tablemill.sources.tables import load_table
 
@@ -54,7 +55,9 @@ def train_heart_model(
 def diagnosis_probabilities(spark: SparkSession, source: CsvSource, classifier: Estimator, **options: Any) -> DataFrame:
     """Run ``train_heart_model`` with a caller's classifier, and give every exam's probability for each diagnosis."""
     trained = train_heart_model(spark, source, classifier=classifier, **options)
-    chances = class_probabilities(trained.model, trained.samples)
+    # Scoring can cost far more than the rows' bytes suggest, so its tasks are sized by their count.
+    exams = trained.samples.repartition(even_tasks(spark, trained.run.metrics["cleaned_rows"]))
+    chances = class_probabilities(trained.model, exams)
     return chances.select("exam_id", "class_label", "num", "probability", "predicted")
 
 

@@ -51,6 +51,12 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS))))
 
 
+def even_tasks(spark: SparkSession, row_count: int) -> int:
+    """``tasks_for``, rounded up so that every core gets equally many."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(tasks_for(spark, row_count) / cores)
+
+
 def bounded_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager:
     """A block for jobs on about ``row_count`` narrow rows, in which more rows make more tasks and not larger ones.
 

@@ -18,6 +18,7 @@ from tablemill.ml.splits import ROW_ID
 from tablemill.ml.tracking import RunLog
 from tablemill.ml.training import train_classifier, train_multiclass
 from tablemill.plans.exams import (
+    EXAM_SCHEMA,
     HEART_FEATURES,
     diagnosis_probabilities,
     heart_feature_table,
@@ -32,6 +33,7 @@ from tablemill.plans.samples import (
     saved_model_scoring,
     train_only_experiment,
 )
+from tablemill.session import TASK_ROWS_SETTING
 from tablemill.sources.csv import CsvFiles, write_csv
 from tablemill.sources.tables import load_table
 from tests.support import bag, data_folder, settings
@@ -211,6 +213,16 @@ def test_a_callers_classifier_gives_a_probability_for_every_class(spark, exporte
     assert (means[True] > means[False]).all()
 
 
+def test_every_core_gets_equally_many_small_scoring_tasks(spark, tmp_path):
+    columns = (field.split() for field in EXAM_SCHEMA.split(","))
+    values = [(F.col("id") % 3).cast(kind).alias(name) for name, kind in columns]
+    write_csv(spark.range(500, numPartitions=1).select(values), path := f"{tmp_path}/exams")
+    with settings(spark, {TASK_ROWS_SETTING: "25"}):
+        chosen = diagnosis_probabilities(spark, path, DecisionTreeClassifier(maxDepth=1)).where("predicted")
+    sizes = [size for _, size in chosen.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0 and max(sizes) <= 25
+
+
 def test_the_mixed_logistic_experiment(spark, exported):
     rows, path = exported("mixed_samples", data_folder("sf0.001"))
     trained = mixed_experiment(spark, "LogisticRegression", path)
