@@ -9,7 +9,8 @@ once for each *edition*: a closing that reaches back, with the punctual ones aft
 side, as if they were accounts.
 """
 
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,18 @@ def first_closing() -> Column:
     return F.add_months(F.greatest(month_of("made_at"), month_of("received_at")), 1)
 
 
+class LogExtent(NamedTuple):
+    """How many ``rows`` a log has, which sizes a run's tasks, and when the ``earliest`` was made."""
+
+    rows: int
+    earliest: datetime | None
+
+    @staticmethod
+    def aggregates() -> tuple[Column, Column]:
+        """The aggregates that measure a log, or a part of one."""
+        return F.count("*").alias("rows"), F.min(F.col("made_at").cast("timestamp_ntz")).alias("earliest")
+
+
 class StatementBook:
     """The statements stored in ``path``. A run that fails changes nothing, and one that is repeated adds nothing.
 
@@ -82,24 +95,31 @@ class StatementBook:
         stated_on = F.greatest(F.add_months(month_of("made_at"), 1), F.lit(self.last_closing()))
         self._record(accounts, movements.withColumn("stated_on", stated_on))
 
-    def close_as_received(self, accounts: DataFrame, transactions: DataFrame, through: date | None = None) -> None:
+    def close_as_received(
+        self, accounts: DataFrame, transactions: DataFrame, through: date | None = None, extent: LogExtent | None = None
+    ) -> None:
         """Make the closings that are due up to the day ``through``, or until the log is covered.
 
         As each month begins, a closing covers what was made and received before. A row that turns up after its closing
         was made goes into the next one. The work grows with the closings of a run that reach back into one account.
+        A caller who knows the ``extent`` of the log that the transactions come from spares the run a pass over them.
         """
         stated_on = F.greatest(first_closing(), F.add_months(F.lit(self.last_closing()).cast("date"), 1))
         movements = own_movements(transactions, (*TRANSACTION_ORDER, "received_at")).withColumn("stated_on", stated_on)
         if through:
             movements = movements.where(F.col("stated_on") <= through)
-        self._record(accounts, movements, through and through.replace(day=1))
+        self._record(accounts, movements, through and through.replace(day=1), extent)
 
-    def _record(self, accounts: DataFrame, movements: DataFrame, closing: date | None = None) -> None:
+    def _record(
+        self, accounts: DataFrame, movements: DataFrame, closing: date | None = None, extent: LogExtent | None = None
+    ) -> None:
         """Store the statements that the new ones among ``movements`` call for, and the journal of those."""
         stored, journal, earlier = self._table.read(), self.journal(), self.last_closing()
-        known = _unrecorded(accounts, movements.to(as_struct(_JOURNAL_SCHEMA)), journal if earlier else None)
+        extent = extent or LogExtent(*movements.agg(*LogExtent.aggregates()).first())
+        deliveries = movements.to(as_struct(_JOURNAL_SCHEMA))
+        known = _unrecorded(accounts, deliveries, journal if earlier else None, extent.earliest)
         totals = {"since": F.min(month_of("made_at")), "last": F.max("stated_on"), "late": F.bool_or(_reaches_back())}
-        with scratch_scope(), bounded_tasks(self._table.spark, movements.count()):
+        with scratch_scope(), bounded_tasks(self._table.spark, extent.rows):
             new = ScratchTable(known, **totals)
             since, latest = new.totals["since"], max(filter(None, [earlier, closing, new.totals["last"]]), default=None)
             if since is None:
@@ -114,22 +134,25 @@ class StatementBook:
                 standing = _latest(recent.where("month_start >= since"))
             else:
                 # In a new book without late rows, each account is its own only edition.
-                only = {"account": F.col("account_id"), "first": F.lit(since), "journaled": F.lit(False)}
+                only = {"account": F.col("account_id"), "first": F.lit(since)}
                 covered, openings, standing = new.rows.withColumns(only), accounts, stored
-            statements = _statements(openings, covered).withColumn("run", F.lit(self._table.version()))
+            statements = _statements(openings, covered, bool(earlier)).withColumn("run", F.lit(self._table.version()))
             # In order of time, the files let later runs skip the months that they do not reach back to.
             entries = new.rows.sortWithinPartitions("made_at")
             self._table.append(_changes(standing, statements).select(stored.columns), latest.toordinal(), entries)
 
 
-def _unrecorded(accounts: DataFrame, deliveries: DataFrame, journal: DataFrame | None) -> DataFrame:
+def _unrecorded(
+    accounts: DataFrame, deliveries: DataFrame, journal: DataFrame | None, earliest: datetime | None
+) -> DataFrame:
     """The first delivery of each movement that has a known account and is not in the journal."""
     known = join_skewed(deliveries, accounts.select("account_id"), "account_id", "semi")
     movements = known.groupBy("txn_id").agg(*(F.min(name).alias(name) for name in known.drop("txn_id").columns))
-    if journal is None:
+    if journal is None or earliest is None:
         return movements
     # Copies of a row were made at the same time, so the journal is read no further back than the log reaches.
-    within_reach = journal.where(F.col("made_at") >= deliveries.select(F.min("made_at")).scalar())
+    # As text, the time is not shifted by any time zone.
+    within_reach = journal.where(F.col("made_at") >= F.lit(earliest.isoformat()).cast("timestamp_ntz"))
     return movements.join(within_reach, "txn_id", "anti")
 
 
@@ -178,12 +201,14 @@ def _covered(editions: DataFrame, journal: DataFrame, new: DataFrame) -> DataFra
     )
 
 
-def _statements(openings: DataFrame, covered: DataFrame) -> DataFrame:
+def _statements(openings: DataFrame, covered: DataFrame, has_journal: bool) -> DataFrame:
     """Each edition's statements, dated by the first of its closings that can cover their month."""
     history = SlicedWindow.fit(covered, ["account_id"], TRANSACTION_ORDER)
     delta, accepted = F.col("delta"), F.col("accepted")
+    # The replay's two branches share one scan and shuffle only if every kept column is used afterwards.
+    marks, journaled = (["journaled"], F.count_if("journaled")) if has_journal else ([], F.lit(0))
     return (
-        replay(openings, covered, history, keep=(*TRANSACTION_ORDER, "account", "first", "journaled"))
+        replay(openings, covered, history, keep=(*TRANSACTION_ORDER, "account", "first", *marks))
         .groupBy(F.col("account").alias("account_id"), "first", month_of("made_at").alias("month_start"))
         .agg(
             F.sum(F.when(delta > 0, delta).otherwise(0)).alias("deposited"),
@@ -191,7 +216,7 @@ def _statements(openings: DataFrame, covered: DataFrame) -> DataFrame:
             F.count_if(~accepted).alias("refused"),
             F.max_by("balance", F.struct(*TRANSACTION_ORDER)).alias("closing_balance"),
             F.count("*").alias("movements"),
-            F.count_if("journaled").alias("journaled"),
+            journaled.alias("journaled"),
         )
         .withColumn("opening_balance", F.col("closing_balance") - F.col("deposited") + F.col("withdrawn"))
         .withColumn("stated_on", F.greatest("first", F.add_months("month_start", 1)))

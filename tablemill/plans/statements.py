@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.operators.statement_book import StatementBook, first_closing
+from tablemill.operators.statement_book import LogExtent, StatementBook, first_closing
 from tablemill.plans.ledger import GUARDED_WALK_SQL
 from tablemill.scratch import ScratchTable, scratch_path
 from tablemill.sources.tables import load_table
@@ -60,12 +60,22 @@ def ledger_restated_months(
 
 
 def catch_up(book: StatementBook, accounts: DataFrame, log: DataFrame, closings_per_run: int = 6) -> None:
-    """Make all closings that it takes to cover the log. Each run is stored before the next begins."""
+    """Make all closings that it takes to cover the log. Each run is stored before the next begins.
+
+    The log is measured once, and a run is not given again what the runs before it have covered.
+    """
     last = book.last_closing() or date.min
-    due = sorted(day for (day,) in log.select(first_closing()).distinct().collect() if day > last)
+    closings = log.groupBy(first_closing().alias("day")).agg(*LogExtent.aggregates()).collect()
+    due = sorted(closing.day for closing in closings if closing.day > last)
+    earliest = min((closing.earliest for closing in closings if closing.earliest), default=None)
+    extent, pending = LogExtent(sum(closing.rows for closing in closings), earliest), log
     for through in due[closings_per_run - 1 : -1 : closings_per_run]:
-        book.close_as_received(accounts, log.where(F.col("received_at") < through), through)
-    book.close_as_received(accounts, log)
+        received = F.col("received_at") < through
+        book.close_as_received(accounts, pending.where(received), through, extent)
+        # The journal cannot recognise a row without an id or a time, so such a row stays pending.
+        covered = received & (F.col("made_at") < through) & F.col("txn_id").isNotNull()
+        pending = log.where(~covered.eqNullSafe(True))
+    book.close_as_received(accounts, pending, extent=extent)
 
 
 LEDGER_RESTATED_MONTHS_SQL = f"""

@@ -12,7 +12,7 @@ from tablemill.sources.stored_table import StoredTable
 from tablemill.sources.tables import table_from_rows
 from tests import brute_force
 from tests.awkward_tables import read_rows
-from tests.support import bag, settings
+from tests.support import bag, executed_plan, settings
 from tests.test_ledger import ACCOUNTS, bank
 
 LOG = "txn_id long, account_id long, kind string, amount dec(18,2), made_at timestamp_ntz, received_at timestamp_ntz"
@@ -156,3 +156,61 @@ def test_a_closing_takes_the_partitions_that_its_log_needs_and_restores_the_sess
         book.close_as_received(account, log(spark, *((txn_id, 1, "01-05", "01-05") for txn_id in range(24))))
     assert used == [12] and shuffle_partitions(spark) == usual
     assert bag(book.current()) == bag([(1, JANUARY, 0, 24, 0, 0, 24)])
+
+
+def test_catching_up_reads_the_log_once_to_plan_and_once_for_each_run(spark, book, account):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = log(spark, (1, 10, "01-05", "01-05"), (2, 5, "02-02", "02-02"))
+    statements.catch_up(book, account, rows.mapInArrow(counted, LOG), closings_per_run=1)
+    assert bag(book.current()) == bag([(1, JANUARY, 0, 10, 0, 0, 10), (1, FEBRUARY, 10, 5, 0, 0, 15)])
+    assert seen.value == 3 * rows.count()
+
+
+def test_a_run_is_not_given_what_earlier_runs_have_covered(spark, book, account, monkeypatch):
+    given = []
+    monkeypatch.setattr(book, "close_as_received", lambda _, rows, *__, **___: given.append(bag(rows.select("txn_id"))))
+    rows = (1, 10, "01-05", "01-05"), (2, 5, "01-20", "02-01"), (3, 1, "03-01", "01-31")
+    statements.catch_up(book, account, log(spark, *rows), closings_per_run=1)
+    assert given == [bag([(1,), (3,)]), bag([(2,), (3,)]), bag([(3,)])]
+
+
+def test_catching_up_treats_odd_rows_as_runs_on_the_whole_log_do(spark, book, account, tmp_path):
+    early, late = datetime(2024, 1, 5), datetime(2024, 2, 5)
+    odd = [
+        (1, 1, "deposit", 10, early, early),
+        (1, 1, "deposit", 10, early, early),
+        (1, 1, "deposit", 7, late, late),
+        (2, 1, "deposit", 20, None, early),
+        (3, 1, "deposit", 30, early, None),
+        (4, None, "deposit", 40, early, early),
+        (5, 1, None, None, datetime.min, early),
+        (None, 1, "withdrawal", 1, early, early),
+    ]
+    rows, plain = table_from_rows(spark, odd, LOG), StatementBook(spark, f"{tmp_path}/plain")
+    statements.catch_up(book, account, rows.limit(0))
+    assert book.last_closing() is None
+
+    statements.catch_up(book, account, rows, closings_per_run=1)
+    plain.close_as_received(account, rows.where("received_at < '2024-02-01'"), FEBRUARY)
+    plain.close_as_received(account, rows)
+    assert bag(book.journal()) == bag(plain.journal())
+    assert bag(book.issued()) == bag(plain.issued())
+
+
+@pytest.mark.parametrize("received", ["01-06", "02-06"], ids=["on time", "late"])
+def test_a_new_book_shuffles_its_movements_once_for_the_replay(spark, book, account, monkeypatch, received):
+    plans = []
+
+    def explain(_, rows, *__):
+        rows.collect()
+        plans.append(executed_plan(rows).partition("== Initial Plan ==")[0])
+
+    monkeypatch.setattr(StoredTable, "append", explain)
+    book.close_as_received(account, log(spark, (1, 10, "01-05", "01-05"), (2, -50, "01-06", received)))
+    assert "ReusedExchange" in plans[0]
