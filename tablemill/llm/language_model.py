@@ -9,7 +9,7 @@ Tokens are words with A to Z in lower case, and one end token per text. The firs
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablemill.llm.array_files import ArrayFolder
 from tablemill.llm.arrays import HashGroups, NumberedGroups, bounds_of, chain, mix, run_sums
-from tablemill.llm.blocks import Arrays, Block, Inquiry, Owner, Questions, load_vocabulary, word_blocks
+from tablemill.llm.blocks import Arrays, Block, Blocks, Inquiry, Owner, Questions, load_vocabulary, word_blocks
 from tablemill.llm.hash_arrays import build_table, find_rows
 from tablemill.llm.packets import records_of, shard_bits_for
 from tablemill.llm.texts import numbered_texts, restore_ids
@@ -37,6 +37,7 @@ _WORTH_A_WAVE = 5_000_000
 _EXTENSIONS = ("once", "twice", "often")
 _CONTEXT_FIELDS = [("total", "u8"), *((name, "u4") for name in _EXTENSIONS)]
 _TALLIES = "n1 long, n2 long, n3 long, n4 long, ngrams long, total long, tokens long"
+_TOLD = np.dtype([("count", "u8"), ("represented_elsewhere", "?")])
 _LOOKUP = np.dtype([("key", "u8"), ("length", "u1")])
 _ENTRY = np.dtype([("count", "f4"), ("total", "f4"), ("backoff", "f4"), ("occurrences", "f4")])
 
@@ -64,8 +65,24 @@ class LanguageModel:
         return cls(**{**described, "uri": ArrayFolder.create(spark, path).uri})
 
 
+class CutTexts:
+    """Documents cut into blocks once, which training and scoring take in place of a DataFrame.
+
+    Training leaves the counts of the longest n-grams in the blocks. So the ``model`` that was trained on these texts
+    scores them without sending those n-grams to their shards a second time.
+    """
+
+    def __init__(self, docs: DataFrame):
+        self.sparkSession, self.blocks = docs.sparkSession, _cut(docs)
+        self.model: LanguageModel | None = None
+
+    def drop(self) -> None:
+        """Free the space. Models and scores stay valid."""
+        self.blocks.drop()
+
+
 @in_small_batches
-def train_language_model(docs: DataFrame, path: str, order: int = 3) -> LanguageModel:
+def train_language_model(docs: DataFrame | CutTexts, path: str, order: int = 3) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens into the new folder ``path``, which all workers must reach.
 
     Every row counts, also one that is repeated or has no id. A null or empty text is an end token alone. A length with
@@ -77,18 +94,24 @@ def train_language_model(docs: DataFrame, path: str, order: int = 3) -> Language
         raise ValueError("order must be positive")
     if Folder(spark, path).has(_DESCRIPTION):
         raise FileExistsError(f"{path} already holds a model")
-    blocks, folder = word_blocks(numbered_texts(docs), lower_case=True), ArrayFolder.create(spark, path)
+    is_kept = isinstance(docs, CutTexts)
+    blocks, folder = docs.blocks if is_kept else _cut(docs), ArrayFolder.create(spark, path)
     shard_bits, discounts = shard_bits_for(spark, blocks.keys), []
     for length in range(order, 0, -1):
-        owner = Owner(_count_layout(length, order), np.dtype("u8"), partial(_store_counts, folder, length, shard_bits))
-        tallies = blocks.inquire(partial(_count, length, order, shard_bits), owner, _TALLIES, shard_bits=shard_bits)
+        remember = is_kept and length == order
+        owner = Owner(_count_layout(length, order), _TOLD, partial(_store_counts, folder, length, shard_bits, remember))
+        count = partial(_count, length, order, shard_bits, remember)
+        tallies = blocks.inquire(count, owner, _TALLIES, shard_bits=shard_bits)
         with freeing_shuffles(spark):
             *rare, distinct, total, tokens = (value or 0 for value in tallies.groupBy().sum().first())
         discounts.insert(0, estimate_discounts(*rare))
-    blocks.drop()
     freed = np.dot(discounts[0], [rare[0], rare[1], distinct - rare[0] - rare[1]])
     model = LanguageModel(folder.uri, shard_bits, discounts, total, freed / total if total else 1.0, tokens, distinct)
     Folder(spark, path).publish(_DESCRIPTION, json.dumps(asdict(model)))
+    if is_kept:
+        docs.model = model
+    else:
+        blocks.drop()
     return model
 
 
@@ -103,7 +126,7 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
 
 
 @in_small_batches
-def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> DataFrame:
+def score_documents(docs: DataFrame | CutTexts, model: LanguageModel, waves: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the log10 probability of the text, and ``base_score`` that under add-one word counts. ``n_known``
@@ -114,21 +137,31 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> Da
     alone. Other columns are ignored, and an empty table gives no rows. A very long text is scored whole, in a block of
     its own that takes about 200 bytes of memory per word.
     """
-    spark, blocks = docs.sparkSession, word_blocks(numbered_texts(docs), lower_case=True)
+    is_kept, order = isinstance(docs, CutTexts), len(model.discounts)
+    spark, blocks = docs.sparkSession, docs.blocks if is_kept else _cut(docs)
+    # Words are always looked up, for their occurrences.
+    longest_asked = max(order - 1, 1) if is_kept and docs.model == model else order
     waves = min(waves, blocks.keys // _WORTH_A_WAVE + 1)
-    shard_bits = max(model.shard_bits, shard_bits_for(spark, blocks.keys * len(model.discounts) // waves))
-    owner = Owner(_LOOKUP, _ENTRY, partial(_look_up, model, shard_bits))
+    shard_bits = max(model.shard_bits, shard_bits_for(spark, blocks.keys * longest_asked // waves))
+    owner = Owner(_LOOKUP, _ENTRY, partial(_look_up, model, longest_asked, shard_bits))
     schema = "doc_id long, named boolean, n_tokens long, n_known long, base_score double, score double"
     parts, partitions = [], max(shuffle_partitions(spark) // waves, spark.sparkContext.defaultParallelism)
     with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for wave in range(waves):
             among = blocks.numbers.where(F.pmod(F.col("block") + F.shiftright("block", 20), F.lit(waves)) == wave)
-            parts.append(written(blocks.inquire(partial(_score, model), owner, schema, among, shard_bits)))
-    blocks.drop()
+            scored = blocks.inquire(partial(_score, model, longest_asked), owner, schema, among, shard_bits)
+            parts.append(written(scored))
+    if not is_kept:
+        blocks.drop()
     scores = restore_ids(reduce(lambda earlier, later: earlier.union(later), parts))
     return scores.withColumn("perplexity", 10 ** (-F.col("score") / F.col("n_tokens")))
 
 
+@in_small_batches
+def _cut(docs: DataFrame) -> Blocks:
+    return word_blocks(numbered_texts(docs), lower_case=True)
+
+
 def _load_tokens(block: Block) -> tuple[NumberedGroups, np.ndarray, Arrays]:
     """Each text's words between a begin mark and an end token, the texts' bounds, and their other columns."""
     words, word_bounds, columns = load_vocabulary(block)
@@ -156,8 +189,11 @@ def _count_layout(length: int, order: int) -> np.dtype:
     return np.dtype([("key", "u8"), ("count", "u4"), *as_context, *([("occurrences", "u4")] if length == 1 else [])])
 
 
-def _count(length: int, order: int, shard_bits: int, block: Block) -> Inquiry:
-    """Contribute to the counts of one length, and save the counts of the n-grams that this block represents."""
+def _count(length: int, order: int, shard_bits: int, remember: bool, block: Block) -> Inquiry:
+    """Contribute to the counts of one length, and save the counts of the n-grams that this block represents.
+
+    With ``remember``, the count of the n-gram at every position is saved too, for scoring.
+    """
     tokens, bounds, _ = _load_tokens(block)
     groups, predicted = _ngrams(tokens, bounds, length, shard_bits), np.ones(bounds[-1], bool)
     predicted[bounds[:-1]] = False
@@ -170,8 +206,12 @@ def _count(length: int, order: int, shard_bits: int, block: Block) -> Inquiry:
             shares |= {"count": longer > 0, "total": after, "once": after == 1, "twice": after == 2, "often": after > 2}
         return {name: groups.sums(shares[name]) for name in _count_layout(length, order).names[1:]}
 
-    counts = yield Questions(groups.keys, contributions)
+    told = yield Questions(groups.keys, contributions)
 
+    if remember:
+        narrow = told["count"].astype(np.min_scalar_type(told["count"].max()))
+        block.save(f"counts{length}", counts=groups.spread(narrow))
+    counts = np.where(told["represented_elsewhere"], 0, told["count"])
     if length > 1:
         represented = np.zeros(bounds[-1], np.min_scalar_type(counts.max()))
         represented[groups.firsts] = counts
@@ -180,28 +220,41 @@ def _count(length: int, order: int, shard_bits: int, block: Block) -> Inquiry:
     yield [[int(value)] for value in (*rare, np.count_nonzero(counts), counts.sum(), predicted.sum())]
 
 
-def _store_counts(folder: ArrayFolder, length: int, shard_bits: int, shard: int, shares: np.ndarray) -> np.ndarray:
-    """Store one shard of one length. The first block with an n-gram is told its count, and the others 0."""
+def _store_counts(
+    folder: ArrayFolder, length: int, shard_bits: int, tell_all: bool, shard: int, shares: np.ndarray
+) -> np.ndarray:
+    """Store one shard of one length. The first block with an n-gram is told its count, and the others 0.
+
+    With ``tell_all``, the others are told the count too, and that they do not represent the n-gram.
+    """
     groups = HashGroups(shares["key"])
     counts = {name: groups.sums(shares[name]) for name in shares.dtype.names[1:]}
     table = build_table(groups.keys, counts, shard_bits, np.uint64 if length == 1 else np.uint32)
     folder.save(f"{length}-grams-{shard}", table)
-    answers = np.zeros(len(shares), np.uint64)
-    answers[groups.firsts] = counts["count"]
+    answers = np.zeros(len(shares), _TOLD)
+    if tell_all:
+        answers["count"], answers["represented_elsewhere"] = groups.spread(counts["count"]), True
+    answers["count"][groups.firsts], answers["represented_elsewhere"][groups.firsts] = counts["count"], False
     return answers
 
 
-def _score(model: LanguageModel, block: Block) -> Inquiry:
+def _score(model: LanguageModel, longest_asked: int, block: Block) -> Inquiry:
     tokens, bounds, columns = _load_tokens(block)
-    lengths = range(1, len(model.discounts) + 1)
+    lengths = range(1, longest_asked + 1)
     levels = [_ngrams(tokens, bounds, length, model.shard_bits) for length in lengths]
     keys, sizes = np.concatenate([groups.keys for groups in levels]), [len(groups.keys) for groups in levels]
     answers = yield Questions(keys, lambda: {"length": np.repeat(np.array(lengths, np.uint8), sizes)})
 
     answers = np.split(answers, np.cumsum(sizes))
+
+    def entries_by_position() -> Iterator[np.ndarray]:
+        for groups, entries in zip(levels, answers):
+            yield entries.take(groups.spread(np.arange(len(entries), dtype=np.int32)))
+        if longest_asked < (order := len(model.discounts)):
+            yield records_of(_ENTRY, count=block.load(f"counts{order}")["counts"])
+
     probability, total, backoff = 1 / (model.vocabulary + 1), model.total, model.backoff
-    for groups, entries, discounts in zip(levels, answers, model.discounts):
-        entries = entries.take(groups.spread(np.arange(len(entries), dtype=np.int32)))
+    for entries, discounts in zip(entries_by_position(), model.discounts):
         discounted = entries["count"] - np.array([0, *discounts]).take(entries["count"].astype(np.int64), mode="clip")
         probability = discounted / np.maximum(total, 1) + backoff * probability
         total, backoff = np.roll(entries["total"], 1), np.roll(entries["backoff"], 1)
@@ -212,9 +265,9 @@ def _score(model: LanguageModel, block: Block) -> Inquiry:
     yield columns["doc_id"], columns["named"], np.diff(bounds) - 1, *sums
 
 
-def _look_up(model: LanguageModel, shard_bits: int, shard: int, questions: np.ndarray) -> np.ndarray:
+def _look_up(model: LanguageModel, longest: int, shard_bits: int, shard: int, questions: np.ndarray) -> np.ndarray:
     answers = np.empty(len(questions), _ENTRY)
-    for length in range(1, len(model.discounts) + 1):
+    for length in range(1, longest + 1):
         table = ArrayFolder(model.uri).load(f"{length}-grams-{shard >> shard_bits - model.shard_bits}")
         entries = records_of(_ENTRY, count=table["count"], occurrences=table.get("occurrences", 0))
         if length < len(model.discounts):

@@ -12,7 +12,7 @@ from tablemill.llm.exact_dedup import find_copies
 from tablemill.llm.fill_in_middle import fill_in_middle, restore_text
 from tablemill.llm.jaccard_join import JaccardJoin
 from tablemill.llm.labelled_lines import labelled_lines
-from tablemill.llm.language_model import score_documents, train_language_model
+from tablemill.llm.language_model import CutTexts, score_documents, train_language_model
 from tablemill.llm.mixing import plan_mixture, repeating_weights
 from tablemill.llm.packing import pack_documents
 from tablemill.llm.periodic_runs import collapse_runs, strongest_run
@@ -65,8 +65,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model of the corpus, from which about one in seven is held out."""
     docs, folder = _texts(spark, data_dir), ScratchFolder(spark, "ngrams")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = train_language_model(docs.where(~held_out), folder.path)
-    scores = score_documents(docs, model)
+    training = CutTexts(docs.where(~held_out))
+    model = train_language_model(training, folder.path)
+    scores = score_documents(training, model)
+    training.drop()
+    # A seventh of the corpus is less than a usual wave.
+    scores = scores.union(score_documents(docs.where(held_out), model, waves=1))
     folder.drop()
     scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
     counts = "n_tokens", "n_known", "train_tokens"

@@ -7,12 +7,18 @@ from collections import Counter, defaultdict
 import pytest
 
 from tablemill.llm import language_model
-from tablemill.llm.language_model import LanguageModel, estimate_discounts, score_documents, train_language_model
+from tablemill.llm.language_model import (
+    CutTexts,
+    LanguageModel,
+    estimate_discounts,
+    score_documents,
+    train_language_model,
+)
 from tablemill.llm.queries import language_model_scores
 from tablemill.session import changed_settings
 from tests.awkward_tables import read_rows
 from tests.llm.corpora import long_corpus, lower_words, table, untidy_corpus, with_clashes
-from tests.support import data_folder
+from tests.support import bag, data_folder
 
 BEGIN, END = " begin", " end"
 
@@ -110,3 +116,38 @@ def test_the_report_holds_documents_out_and_predicts_them_better_than_word_count
     unseen = scores.where("held_out").collect()
     assert {(row.doc_id, row.train_tokens) for row in unseen} == {(doc_id, plain.words.total()) for doc_id in held_out}
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
+
+
+def test_the_report_looks_up_the_trigrams_of_held_out_documents_only(spark, monkeypatch):
+    look_up, trigrams = language_model._look_up, spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        trigrams.add(int((arguments[-1]["length"] == 3).sum()))
+        return look_up(*arguments)
+
+    monkeypatch.setattr(language_model, "_look_up", counted)
+    unseen = language_model_scores(spark, data_folder("sf0.001")).where("held_out").collect()
+    assert 0 < trigrams.value <= sum(row.n_tokens + 1 for row in unseen)
+
+
+@pytest.mark.parametrize("order", [1, 3])
+def test_texts_that_are_cut_once_score_exactly_as_their_odd_rows_do(spark, tmp_path, monkeypatch, own_scratch, order):
+    monkeypatch.setattr(language_model, "_WORTH_A_WAVE", 100)
+    rows = [*untidy_corpus(), (None, "ha ha"), (-5, None), (-5, ""), (-5, "ha ha"), (-5, "ha ha")]
+    docs = table(spark, rows)
+    texts, made = CutTexts(docs), set(own_scratch.iterdir())
+    model = train_language_model(texts, str(tmp_path), order)
+    scores = score_documents(texts, model, waves=2)
+    texts.drop()
+    assert made and not made & set(own_scratch.iterdir())
+    assert bag(scores) == bag(score_documents(docs, model, waves=1))
+    assert_scores(scores, rows, PlainModel([text for _, text in rows], order))
+
+
+def test_the_counts_left_by_training_serve_no_other_model(spark, tmp_path):
+    rows = [(1, "a b c a b c"), (2, "a b d")]
+    texts, nothing = CutTexts(table(spark, rows)), CutTexts(table(spark, []))
+    train_language_model(texts, f"{tmp_path}/own", order=2)
+    other = train_language_model(table(spark, rows[1:]), f"{tmp_path}/other", order=2)
+    assert_scores(score_documents(texts, other), rows, PlainModel([rows[1][1]], 2))
+    assert score_documents(nothing, train_language_model(nothing, f"{tmp_path}/empty", order=2)).count() == 0
