@@ -89,7 +89,9 @@ def cleaning_report(rows: DataFrame, fill_values: FillValues) -> DataFrame:
     All four counts come from one scan and one shuffle. They are aggregates rather than observed metrics,
     which can count a task twice when it is run again. Fails if the last stage leaves nothing.
     """
-    copies = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+    # A shuffled row ends in the bytes of its texts. With their lengths right before them, both compress together.
+    texts_last = sorted(rows.columns, key=lambda name: isinstance(rows.schema[name].dataType, StringType))
+    copies = rows.groupBy(*map(column, texts_last)).agg(F.count("*").alias("_copies"))
     counts = fill_gaps(copies, fill_values).agg(
         F.sum("_copies").alias("loaded"),
         F.count("*").alias("deduplicated"),

@@ -1,6 +1,7 @@
 """Operators against Spark's plain versions or plain Python, and how they spread a hot key."""
 
 import random
+import re
 import statistics
 from math import inf, isfinite, nan
 
@@ -168,6 +169,23 @@ def test_cleaning_that_leaves_nothing_fails(spark):
         cleaning_report(table_from_rows(spark, [(None, None)], "a int, b int"), {"a": 0}).count()
 
 
+def test_cleaning_counts_nulls_repeated_ids_and_odd_texts_exactly(spark):
+    schema = "id bigint, product string, quantity int"
+    copies = [(1, "Kite", 2), (2, None, 1), (None, None, None)] * 2
+    lookalikes = [(1, "kite", 2), (1, "Kite ", 2), (1, "Kite", 0), (1, "Kite", None), (2, "", 1), (None, "Kite", 2)]
+    report = cleaning_report(table_from_rows(spark, copies + lookalikes, schema), {"quantity": 0})
+    assert bag(report) == bag([(1, "loaded", 12), (2, "deduplicated", 9), (3, "filled", 9), (4, "complete", 6)])
+    with pytest.raises(Exception, match="No rows are left"):
+        cleaning_report(table_from_rows(spark, [], schema), {"quantity": 0}).count()
+
+
+def test_cleaning_counts_scan_once_and_shuffle_texts_behind_numbers(spark):
+    plan = executed_plan(orders.stage_row_counts(spark, data_folder("sf0.001")))
+    (keys,) = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert re.findall(r"(\w+)#", keys) == ["order_id", "customer_id", "quantity", "price", "product"]
+    assert plan.count("FileScan") == 1
+
+
 def test_frequencies_count_all_ties_and_empty_columns(spark):
     rows = table_from_rows(spark, [(value, None) for value in (1, 2, 2, 3, 1, 4)], "a int, b int")
     assert bag(top_frequency(rows, ["a", "b"])) == bag([("a", 2, 2, 4), ("b", 0, 0, 0)])
