@@ -69,7 +69,7 @@ class CutTexts:
     """Documents cut into blocks once, which training and scoring take in place of a DataFrame.
 
     Training leaves the counts of the longest n-grams in the blocks. So the ``model`` that was trained on these texts
-    scores them without sending those n-grams to their shards a second time.
+    scores them without sending those n-grams to their shards a second time, nor shorter ones that it met only once.
     """
 
     def __init__(self, docs: DataFrame):
@@ -95,6 +95,9 @@ def train_language_model(docs: DataFrame | CutTexts, path: str, order: int = 3)
     if Folder(spark, path).has(_DESCRIPTION):
         raise FileExistsError(f"{path} already holds a model")
     is_kept = isinstance(docs, CutTexts)
+    if is_kept:
+        # The counts of an earlier model are overwritten, even if this training does not finish.
+        docs.model = None
     blocks, folder = docs.blocks if is_kept else _cut(docs), ArrayFolder.create(spark, path)
     shard_bits, discounts = shard_bits_for(spark, blocks.keys), []
     for length in range(order, 0, -1):
@@ -240,17 +243,24 @@ def _store_counts(
 
 def _score(model: LanguageModel, longest_asked: int, block: Block) -> Inquiry:
     tokens, bounds, columns = _load_tokens(block)
-    lengths = range(1, longest_asked + 1)
+    order, lengths = len(model.discounts), range(1, longest_asked + 1)
     levels = [_ngrams(tokens, bounds, length, model.shard_bits) for length in lengths]
-    keys, sizes = np.concatenate([groups.keys for groups in levels]), [len(groups.keys) for groups in levels]
+    asked = [np.ones(len(groups.keys), bool) for groups in levels]
+    if has_counts := longest_asked < order:
+        for length, groups in zip(lengths[1:], levels[1:]):
+            asked[length - 1] = ~_met_once(block, length, order)[groups.firsts]
+    keys = np.concatenate([groups.keys[is_asked] for groups, is_asked in zip(levels, asked)])
+    sizes = [np.count_nonzero(is_asked) for is_asked in asked]
     answers = yield Questions(keys, lambda: {"length": np.repeat(np.array(lengths, np.uint8), sizes)})
 
     answers = np.split(answers, np.cumsum(sizes))
 
     def entries_by_position() -> Iterator[np.ndarray]:
-        for groups, entries in zip(levels, answers):
+        for length, groups, is_asked, entries in zip(lengths, levels, asked, answers):
+            if not is_asked.all():
+                entries = _with_those_met_once(entries, is_asked, model.discounts[length][0])
             yield entries.take(groups.spread(np.arange(len(entries), dtype=np.int32)))
-        if longest_asked < (order := len(model.discounts)):
+        if has_counts:
             yield records_of(_ENTRY, count=block.load(f"counts{order}")["counts"])
 
     probability, total, backoff = 1 / (model.vocabulary + 1), model.total, model.backoff
@@ -265,6 +275,22 @@ def _score(model: LanguageModel, longest_asked: int, block: Block) -> Inquiry:
     yield columns["doc_id"], columns["named"], np.diff(bounds) - 1, *sums
 
 
+def _met_once(block: Block, length: int, order: int) -> np.ndarray:
+    """Where an n-gram ends that training met nowhere else, and that a token follows.
+
+    It has a count of 1 then, as have its extension and all longer n-grams that end in it.
+    """
+    ones = [block.load(f"length{longer}")["represented"] == 1 for longer in range(length, order + 1)]
+    return np.all(ones, axis=0) & np.roll(ones[1], -1)
+
+
+def _with_those_met_once(answers: np.ndarray, is_asked: np.ndarray, discount: float) -> np.ndarray:
+    """Add the entries that were not asked for. Each has one extension, which frees the ``discount`` of a count of 1."""
+    entries = records_of(_ENTRY, count=np.ones(len(is_asked), np.float32), total=1, backoff=discount)
+    entries[is_asked] = answers
+    return entries
+
+
 def _look_up(model: LanguageModel, longest: int, shard_bits: int, shard: int, questions: np.ndarray) -> np.ndarray:
     answers = np.empty(len(questions), _ENTRY)
     for length in range(1, longest + 1):

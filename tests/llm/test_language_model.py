@@ -130,6 +130,23 @@ def test_the_report_looks_up_the_trigrams_of_held_out_documents_only(spark, monk
     assert 0 < trigrams.value <= sum(row.n_tokens + 1 for row in unseen)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_ngrams_that_training_met_once_are_not_looked_up(spark, tmp_path, monkeypatch, order):
+    look_up, ngrams = language_model._look_up, spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        ngrams.add(int((arguments[-1]["length"] > 1).sum()))
+        return look_up(*arguments)
+
+    monkeypatch.setattr(language_model, "_look_up", counted)
+    rows = [(1, " ".join(f"w{number}" for number in range(2000))), (2, "w7 w8 w9 w3"), (2, None), (None, "")]
+    texts = CutTexts(table(spark, rows))
+    model = train_language_model(texts, str(tmp_path), order)
+    scores = score_documents(texts, model)
+    assert 0 < ngrams.value < 50
+    assert bag(scores) == bag(score_documents(table(spark, rows), model))
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_texts_that_are_cut_once_score_exactly_as_their_odd_rows_do(spark, tmp_path, monkeypatch, own_scratch, order):
     monkeypatch.setattr(language_model, "_WORTH_A_WAVE", 100)
@@ -151,3 +168,14 @@ def test_the_counts_left_by_training_serve_no_other_model(spark, tmp_path):
     other = train_language_model(table(spark, rows[1:]), f"{tmp_path}/other", order=2)
     assert_scores(score_documents(texts, other), rows, PlainModel([rows[1][1]], 2))
     assert score_documents(nothing, train_language_model(nothing, f"{tmp_path}/empty", order=2)).count() == 0
+
+
+def test_a_training_that_breaks_off_does_not_spoil_the_scores_of_an_earlier_model(spark, tmp_path, monkeypatch):
+    rows = [(1, "a b c d"), (2, "a b c e")]
+    texts = CutTexts(table(spark, rows))
+    model = train_language_model(texts, f"{tmp_path}/earlier")
+    enough_for_two_lengths = [[0.5, 1.0, 1.5]] * 2
+    monkeypatch.setattr(language_model, "estimate_discounts", lambda *_: enough_for_two_lengths.pop())
+    with pytest.raises(IndexError):
+        train_language_model(texts, f"{tmp_path}/later", order=4)
+    assert_scores(score_documents(texts, model), rows, PlainModel([text for _, text in rows], 3))
