@@ -128,15 +128,18 @@ class StatementBook:
                 return
             if earlier or new.totals["late"]:
                 editions = written(_editions(accounts, new.rows, stored))
-                covered = written(_covered(editions, journal.where(F.col("made_at") >= since), new.rows))
+                replayed = ScratchTable(_covered(editions, journal.where(F.col("made_at") >= since), new.rows))
                 openings = editions.select(F.col("edition").alias("account_id"), "opening", "overdraft")
                 recent = stored.where(F.col("month_start") >= since).join(editions.where("until IS NULL"), "account_id")
-                standing = _latest(recent.where("month_start >= since"))
+                covered, standing = replayed.rows, _latest(recent.where("month_start >= since"))
             else:
                 # In a new book without late rows, each account is its own only edition.
                 only = {"account": F.col("account_id"), "first": F.lit(since)}
-                covered, openings, standing = new.rows.withColumns(only), accounts, stored
-            statements = _statements(openings, covered, bool(earlier)).withColumn("run", F.lit(self._table.version()))
+                replayed, covered, openings, standing = new, new.rows.withColumns(only), accounts, stored
+            with replayed.counted_from_footers() as rows:
+                history = SlicedWindow.fit(rows, ["account_id"], TRANSACTION_ORDER)
+            run = F.lit(self._table.version())
+            statements = _statements(openings, covered, history, bool(earlier)).withColumn("run", run)
             # In order of time, the files let later runs skip the months that they do not reach back to.
             entries = new.rows.sortWithinPartitions("made_at")
             self._table.append(_changes(standing, statements).select(stored.columns), latest.toordinal(), entries)
@@ -201,9 +204,8 @@ def _covered(editions: DataFrame, journal: DataFrame, new: DataFrame) -> DataFra
     )
 
 
-def _statements(openings: DataFrame, covered: DataFrame, has_journal: bool) -> DataFrame:
+def _statements(openings: DataFrame, covered: DataFrame, history: SlicedWindow, has_journal: bool) -> DataFrame:
     """Each edition's statements, dated by the first of its closings that can cover their month."""
-    history = SlicedWindow.fit(covered, ["account_id"], TRANSACTION_ORDER)
     delta, accepted = F.col("delta"), F.col("accepted")
     # The replay's two branches share one scan and shuffle only if every kept column is used afterwards.
     marks, journaled = (["journaled"], F.count_if("journaled")) if has_journal else ([], F.lit(0))

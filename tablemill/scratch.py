@@ -110,6 +110,15 @@ class ScratchTable(ScratchFolder):
         named = [total.alias(name) for name, total in totals.items()]
         self.totals = self.rows.agg(*named).first().asDict() if totals else {}
 
+    @contextmanager
+    def counted_from_footers(self) -> Iterator[DataFrame]:
+        """The rows, for a block in which counting them reads only the footers of their files."""
+        spark = self.rows.sparkSession
+        # Only Spark's newer Parquet source pushes aggregates down.
+        pushdown = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+        with changed_settings(spark, pushdown):
+            yield spark.read.schema(self.rows.schema).parquet(self.path)
+
 
 def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """The rows of a ``ScratchTable`` that lasts as long as its ``scratch_scope``, or else the application."""

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from tablemill.operators.sliced_window import SlicedWindow
 from tablemill.operators.statement_book import StatementBook
 from tablemill.plans import statements
 from tablemill.session import TASK_ROWS_SETTING, shuffle_partitions
@@ -214,3 +215,33 @@ def test_a_new_book_shuffles_its_movements_once_for_the_replay(spark, book, acco
     monkeypatch.setattr(StoredTable, "append", explain)
     book.close_as_received(account, log(spark, (1, 10, "01-05", "01-05"), (2, -50, "01-06", received)))
     assert "ReusedExchange" in plans[0]
+
+
+@pytest.mark.parametrize(("received", "replayed"), [("01-06", 2), ("02-06", 3)], ids=["on time", "late"])
+def test_a_replay_is_sized_from_the_footers_of_its_files(spark, book, account, monkeypatch, received, replayed):
+    fit, sizes = SlicedWindow.fit, []
+
+    def watched_fit(rows, *arguments):
+        assert "PushedAggregation: [COUNT(*)]" in executed_plan(rows.groupBy().count())
+        sizes.append((window := fit(rows, *arguments)).row_count)
+        return window
+
+    monkeypatch.setattr(SlicedWindow, "fit", watched_fit)
+    book.close_as_received(account, log(spark, (1, 10, "01-05", "01-05"), (2, 5, "01-06", received)))
+    assert sizes == [replayed]
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_a_run_keeps_rows_without_an_id_or_a_time_and_counts_copies_once(spark, book, account):
+    made, late = datetime(2024, 1, 5), datetime(2024, 2, 5)
+    odd = [
+        (1, 1, "deposit", 10, made, made),
+        (1, 1, "deposit", 10, made, made),
+        (2, 1, "deposit", 20, None, made),
+        (3, None, "deposit", 30, made, made),
+        (None, 1, "deposit", 40, made, late),
+    ]
+    book.close_as_received(account, table_from_rows(spark, odd, LOG))
+    expected = [(1, JANUARY, FEBRUARY, False, 0, 10, 0, 0, 10), (1, JANUARY, MARCH, True, 0, 50, 0, 0, 50)]
+    assert bag(book.issued()) == bag(expected)
+    assert bag(book.journal().select("txn_id")) == bag([(1,), (2,), (None,)])
