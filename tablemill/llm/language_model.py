language_model_scores: stop shuffling bigrams that add nothing

Symptom: Training and scoring 0.1 GB of documents shuffled 547 MB, of which 134 MB went into counting bigrams.
Evidence: Every block sent all its distinct bigrams. Where other blocks represent all the trigrams around a bigram, its record was a hash followed by zeros.
Fix: A block sends a bigram, or any n-gram between the words and the longest, only if it adds to a count or a context total. The model's counts and the scores stay the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 931 -> 814 s, shuffle 4.40 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 5394 -> 4224 s, shuffle 50.08 -> 37.48 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 505 -> 202 MB; with hot keys, at 0.6 GB of input CPU 502 -> 471 s, shuffle 1.20 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -200,24 +200,27 @@ def _count(length: int, order: int, shard_bits: int, remember: bool, block: Bloc
     tokens, bounds, _ = _load_tokens(block)
     groups, predicted = _ngrams(tokens, bounds, length, shard_bits), np.ones(bounds[-1], bool)
     predicted[bounds[:-1]] = False
+    longer, sent = block.load(f"length{length + 1}")["represented"] if length < order else None, slice(None)
+    if 1 < length < order:
+        # An n-gram adds nothing if other blocks represent all the longer ones that begin or end with it.
+        sent = groups.sums((longer > 0) | np.roll(longer > 0, -1)) > 0
 
     def contributions() -> dict[str, np.ndarray]:
         shares = {"count": predicted, "occurrences": predicted}
         if length < order:
-            longer = block.load(f"length{length + 1}")["represented"]
             after = np.roll(longer, -1)
             shares |= {"count": longer > 0, "total": after, "once": after == 1, "twice": after == 2, "often": after > 2}
-        return {name: groups.sums(shares[name]) for name in _count_layout(length, order).names[1:]}
+        return {name: groups.sums(shares[name])[sent] for name in _count_layout(length, order).names[1:]}
 
-    told = yield Questions(groups.keys, contributions)
+    told = yield Questions(groups.keys[sent], contributions)
 
     if remember:
         narrow = told["count"].astype(np.min_scalar_type(told["count"].max()))
         block.save(f"counts{length}", counts=groups.spread(narrow))
     counts = np.where(told["represented_elsewhere"], 0, told["count"])
     if length > 1:
-        represented = np.zeros(bounds[-1], np.min_scalar_type(counts.max()))
-        represented[groups.firsts] = counts
+        represented = np.zeros(bounds[-1], np.min_scalar_type(counts.max(initial=0)))
+        represented[groups.firsts[sent]] = counts
         block.save(f"length{length}", represented=represented)
     rare = [np.count_nonzero(counts == count) for count in (1, 2, 3, 4)]
     yield [[int(value)] for value in (*rare, np.count_nonzero(counts), counts.sum(), predicted.sum())]
@@ -226,7 +229,7 @@ def _count(length: int, order: int, shard_bits: int, remember: bool, block: Bloc
 def _store_counts(
     folder: ArrayFolder, length: int, shard_bits: int, tell_all: bool, shard: int, shares: np.ndarray
 ) -> np.ndarray:
-    """Store one shard of one length. The first block with an n-gram is told its count, and the others 0.
+    """Store one shard of one length. The first block to send an n-gram is told its count, and the others 0.
 
     With ``tell_all``, the others are told the count too, and that they do not represent the n-gram.
     """

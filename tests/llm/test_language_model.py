@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tablemill.llm import language_model
+from tablemill.llm.blocks import BLOCK_SIZE_SETTING
 from tablemill.llm.language_model import (
     CutTexts,
     LanguageModel,
@@ -179,3 +180,23 @@ def test_a_training_that_breaks_off_does_not_spoil_the_scores_of_an_earlier_mode
     with pytest.raises(IndexError):
         train_language_model(texts, f"{tmp_path}/later", order=4)
     assert_scores(score_documents(texts, model), rows, PlainModel([text for _, text in rows], 3))
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_a_block_does_not_send_the_ngrams_that_it_adds_nothing_to(spark, tmp_path, monkeypatch, order):
+    store, idle = language_model._store_counts, spark.sparkContext.accumulator(0)
+
+    def counted(folder, length, *arguments):
+        if 1 < length < order:
+            idle.add(int(((arguments[-1]["count"] == 0) & (arguments[-1]["total"] == 0)).sum()))
+        return store(folder, length, *arguments)
+
+    monkeypatch.setattr(language_model, "_store_counts", counted)
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "e b c d"), (3, "a b c e"), (4, None), (None, ""), (None, "a b c d")]
+    docs = table(spark, rows).repartitionByRange(4, "doc_id")
+    with changed_settings(spark, {BLOCK_SIZE_SETTING: "1"}):
+        texts = CutTexts(docs)
+    assert texts.blocks.numbers.count() > 2
+    model = train_language_model(texts, str(tmp_path), order)
+    assert idle.value == 0
+    assert_scores(score_documents(texts, model), rows, PlainModel([text for _, text in rows], order))
